@@ -39,15 +39,16 @@ class Checked:
     rows: DataFrame
     raw_columns: Sequence[str]
 
+    def enforced(self, on_invalid: OnInvalid) -> DataFrame:
+        """All rows. With ``FAIL``, computing them raises an error that shows the first invalid one met."""
+        if OnInvalid(on_invalid) is OnInvalid.QUARANTINE:
+            return self.rows
+        message = F.concat(F.lit("invalid input: "), F.to_json(F.struct(*self.raw_columns, "reason")))
+        return self.rows.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message)))
+
     def valid(self, on_invalid: OnInvalid = OnInvalid.QUARANTINE) -> DataFrame:
-        """The valid rows. With ``FAIL``, computing them raises an error that shows the first other row met."""
-        keep = F.col("reason").isNull()
-        if OnInvalid(on_invalid) is OnInvalid.FAIL:
-            message = F.concat(F.lit("invalid input: "), F.to_json(F.struct(*self.raw_columns, "reason")))
-            keep = F.when(keep, True).otherwise(F.raise_error(message))
-            # As a generator, the check sees every row before any later filter can discard it.
-            return _computed_once(self.rows, "_keep", keep).where("_keep").drop("_keep", "reason", "line_text")
-        return self.rows.where(keep).drop("reason", "line_text")
+        """The valid rows, without their raw text."""
+        return self.enforced(on_invalid).where(F.col("reason").isNull()).drop("reason", "line_text")
 
     def invalid(self) -> DataFrame:
         """The other rows as they arrived, with the reason."""

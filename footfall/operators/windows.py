@@ -9,7 +9,7 @@ bounds every sorted group by the number of panes in a window, however hot the ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,15 +97,24 @@ def sliding_sums(
     panes: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str] = ("cnt",)
 ) -> Spans:
     """Sum non-negative per-pane ``measures`` over each window. Windows in which all are zero are left out."""
-    enters = F.col("pane_end")
-    next_block = floor_to(enters, window.size) + window.size
-    edges = F.array(
-        *(
-            F.struct(at.alias("first_end"), *((F.col(name) * sign).alias(name) for name in measures))
-            for at, sign in ((enters, 1), (next_block, 1), (enters + window.size, -1))
-        )
+    return range_sums(panes, window, keys, measures, F.col("pane_end"), F.col("pane_end") + window.size)
+
+
+def range_sums(
+    rows: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str], enters: Column, leaves: Column
+) -> Spans:
+    """Like ``sliding_sums``, for rows that count in the windows from ``enters`` up to but excluding ``leaves``.
+
+    Both are window ends, at most one window length apart.
+    """
+    next_block = period_end(enters, window.size)
+    changes = (
+        (enters, 1),
+        (F.when(leaves > next_block, next_block), 1),
+        (F.when(leaves != next_block, leaves), -1),
     )
-    return _accumulate(panes.select(*keys, F.inline(edges)), window, keys, measures)
+    edges = _edges(rows, keys, [(at, {name: F.col(name) * sign for name in measures}) for at, sign in changes])
+    return _accumulate(edges, window, keys, measures)
 
 
 def sliding_distinct_counts(panes: DataFrame, window: SlidingWindow, keys: Sequence[str], member: str) -> Spans:
@@ -127,30 +136,31 @@ def sliding_distinct_counts(panes: DataFrame, window: SlidingWindow, keys: Seque
         .agg(F.min("enters").alias("enters"), F.max("leaves").alias("leaves"))
     )
     stays = F.coalesce(F.col("enters") <= F.col("leaves"), F.lit(False))
-    member_edges = [
-        (F.when(F.col("leaves").isNotNull(), F.col("block")), 0, 1),
-        (F.when(~stays, F.col("leaves")), 0, -1),
-        (F.when(~stays, F.col("enters")), 0, 1),
-    ]
-    count_edges = [(enters, F.col("cnt"), 0), (block + size, F.col("cnt"), 0), (enters + size, -F.col("cnt"), 0)]
-
-    def edge_rows(rows: DataFrame, edges: list[tuple]) -> DataFrame:
-        structs = (
-            F.struct(at.alias("first_end"), F.lit(cnt).alias("cnt"), F.lit(members).alias("members"))
-            for at, cnt, members in edges
-        )
-        return rows.select(*keys, F.inline(F.array(*structs)))
-
+    member_changes = (
+        (F.when(F.col("leaves").isNotNull(), F.col("block")), 1),
+        (F.when(~stays, F.col("leaves")), -1),
+        (F.when(~stays, F.col("enters")), 1),
+    )
+    count_changes = ((enters, 1), (block + size, 1), (enters + size, -1))
+    member_edges = _edges(presence, keys, [(at, {"cnt": F.lit(0), "members": F.lit(n)}) for at, n in member_changes])
+    count_edges = _edges(panes, keys, [(at, {"cnt": F.col("cnt") * n, "members": F.lit(0)}) for at, n in count_changes])
     merged = (
-        edge_rows(presence, member_edges)
-        .unionByName(edge_rows(panes, count_edges))
-        .where(F.col("first_end").isNotNull())
+        member_edges.unionByName(count_edges)
         .groupBy(*keys, "first_end")
         .agg(F.sum("cnt").alias("cnt"), F.sum("members").alias("members"))
     )
     return _accumulate(merged, window, keys, ["cnt", "members"])
 
 
+def _edges(rows: DataFrame, keys: Sequence[str], changes: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
+    """One row for each change of the measures that a row causes at a window end, unless that end is null."""
+    structs = (
+        F.struct(at.alias("first_end"), *(amount.alias(name) for name, amount in amounts.items()))
+        for at, amounts in changes
+    )
+    return rows.select(*keys, F.inline(F.array(*structs))).where(F.col("first_end").isNotNull())
+
+
 def _accumulate(edges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> Spans:
     """Turn changes at ``first_end`` into spans. Of several edges at one instant, only the last opens a span."""
     in_block = Window.partitionBy(*keys, "block").orderBy("first_end")

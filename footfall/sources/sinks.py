@@ -1,4 +1,4 @@
-"""Writers for plain partitioned Parquet tables and for the console. Every table write can be repeated."""
+"""Writers for plain partitioned Parquet tables and for the console."""
 
 from __future__ import annotations
 
@@ -28,6 +28,11 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def append_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Add ``rows`` to a partitioned table in few, evenly sized files. Here a repeat is the caller's concern."""
+    rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """The partitions that ``rows`` belong to: one value per folder, however many rows there are."""
     return [row[column] for row in rows.select(column).distinct().collect()]

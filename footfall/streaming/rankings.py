@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import ASSET_URLS, is_page, is_view
+from footfall.functions.predicates import ASSET_URLS, is_page, is_view, pages_sql
 from footfall.functions.times import SECOND
 from footfall.operators.parsing import (
     TOPIC_REQUESTS_SQL,
@@ -147,11 +147,5 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_URLS_JOB_SQL = top_n_sql(
-    window_counts_sql(
-        f"SELECT * FROM ({TOPIC_REQUESTS_SQL}) WHERE NOT (ends_with(url, '.css') OR ends_with(url, '.js'))",
-        URL_WINDOW.ends_sql(),
-        "url",
-    ),
-    "url",
-    5,
+    window_counts_sql(pages_sql(requests=f"({TOPIC_REQUESTS_SQL})"), URL_WINDOW.ends_sql(), "url"), "url", 5
 )
