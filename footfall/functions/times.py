@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ MICROS_PER_MS = 1_000
 _FIRST_MONDAY = 4 * DAY
 
 
+def instant_ms(instant: datetime) -> int:
+    """A Python datetime, which must have a time zone, as epoch milliseconds."""
+    return (instant - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1)
+
+
 def epoch_ms(time: Column | str = "event_time") -> Column:
     """A timestamp as epoch milliseconds, rounded down."""
     return F.unix_millis(time)
