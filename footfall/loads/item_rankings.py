@@ -1,12 +1,12 @@
 """Stored item rankings that are corrected when new or late files arrive.
 
-Beside the table ``rankings`` lies ``pane_counts``, every item's views per slide and origin. A refresh reads
+Beside the table ``rankings`` lies ``pane_counts``, every item's views per five-minute pane and origin. A refresh reads
 only the panes around its new views, and replaces only the windows that hold one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view, views_sql
@@ -14,7 +14,8 @@ from footfall.functions.times import epoch_ms, event_date, utc_date, window_date
 from footfall.loads.ingest import accept_lines
 from footfall.operators.parsing import BEHAVIOR_COLUMNS, TRIMMED_SHOP_EVENTS_SQL, OnInvalid, parse_behavior
 from footfall.operators.ranking import TOP_ITEMS, top_n_sql, top_per_window, window_counts_sql
-from footfall.operators.windows import ITEM_WINDOW, pane_counts, sliding_sums
+from footfall.operators.window_totals import sum_ranges
+from footfall.operators.windows import ITEM_WINDOW
 from footfall.plans.items import HOT_ITEMS_SQL
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import materialize, scratch_path
@@ -30,7 +31,8 @@ _REACH = ITEM_WINDOW.size - ITEM_WINDOW.slide
 def run_rankings_build(spark: SparkSession, archive: str, output: str) -> None:
     """Write the three most viewed items of every sliding hour in a table of typed shop events."""
     views = read_parquet(spark, archive, BEHAVIOR_EVENTS.schema).where(is_view("item_id", "event_time"))
-    panes = _dated(pane_counts(views, ITEM_WINDOW, ["item_id"])).withColumn("file_name", F.lit(None).cast("string"))
+    counts = views.groupBy("item_id", _pane_end()).agg(F.count("*").alias("cnt"))
+    panes = _dated(counts).withColumn("file_name", F.lit(None).cast("string"))
     replace_partitions(panes.hint("rebalance", "event_date"), f"{output}/pane_counts", "event_date")
     ranking = _rank(read_output(spark, f"{output}/pane_counts", PANE_COUNTS_SCHEMA))
     replace_partitions(ranking.repartition("event_date"), f"{output}/rankings", "event_date")
@@ -56,9 +58,10 @@ def run_rankings_refresh(
     nearby = materialize(_panes_around(new_panes), "nearby-panes")
     dates = partition_values(nearby, "event_date")
     panes = read_partitions(spark, f"{output}/pane_counts", PANE_COUNTS_SCHEMA, "event_date", dates)
-    counts = panes.join(nearby, "pane_end", "left_semi").distinct().groupBy("item_id", "pane_end")
+    # A file that was offered before has left the same rows twice.
+    counts = panes.join(nearby, "pane_end", "left_semi").distinct()
     touched = nearby.where("is_touched").select(F.col("pane_end").alias("window_end"))
-    ranking = _rank(counts.agg(F.sum("cnt").alias("cnt"))).join(touched, "window_end", "left_semi")
+    ranking = _rank(counts).join(touched, "window_end", "left_semi")
 
     before = read_partitions(spark, f"{output}/rankings", RANKINGS_SCHEMA, "event_date", dates).select(
         "window_end", "rnk", F.col("item_id").alias("old_item_id"), F.col("cnt").alias("old_cnt")
@@ -68,12 +71,17 @@ def run_rankings_refresh(
     return changes.drop("event_date")
 
 
+def _pane_end() -> Column:
+    return ITEM_WINDOW.first_end(epoch_ms()).alias("pane_end")
+
+
 def _dated(panes: DataFrame) -> DataFrame:
     return panes.withColumn("event_date", utc_date(F.col("pane_end") - 1))
 
 
 def _rank(panes: DataFrame) -> DataFrame:
-    ranking = top_per_window(sliding_sums(panes, ITEM_WINDOW, ["item_id"]), "item_id", TOP_ITEMS)
+    ranges = panes.withColumns({"enters": F.col("pane_end"), "leaves": F.col("pane_end") + ITEM_WINDOW.size})
+    ranking = top_per_window(sum_ranges(ranges, ITEM_WINDOW, ["item_id"]), "item_id", TOP_ITEMS)
     return ranking.withColumn("event_date", window_date())
 
 
@@ -85,7 +93,7 @@ def _new_panes(events: DataFrame, archive: DataFrame) -> DataFrame:
     archived = archive.where(is_view() & event_date().isin(partition_values(views, "event_date"))).distinct()
     return _dated(
         views.join(archived, list(BEHAVIOR_COLUMNS), "left_anti")
-        .groupBy("file_name", "item_id", ITEM_WINDOW.first_end(epoch_ms()).alias("pane_end"))
+        .groupBy("file_name", "item_id", _pane_end())
         .agg(F.sum("count").alias("cnt"))
     )
 

@@ -8,11 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.windows import Spans
+from footfall.operators.window_totals import WindowTotals
 
 TOP_ITEMS = 3
 TOP_URLS = 5
 
+# A bar is three numbers or so, which keeps this many within a few megabytes.
+_MOST_BARS = 200_000
+
 
 def top_n(rows: DataFrame, group: Sequence[str], key: str, n: int, score: str = "cnt") -> DataFrame:
     """The ``n`` rows of each group with the highest ``score``, numbered from 1 as ``rnk``.
@@ -25,33 +28,23 @@ def top_n(rows: DataFrame, group: Sequence[str], key: str, n: int, score: str =
     return ranked.select(*group, F.col("rnk").cast("long"), *(name for name in rows.columns if name not in group))
 
 
-def top_per_window(spans: Spans, key: str, n: int, score: str = "cnt") -> DataFrame:
-    """The ``n`` best values of ``key`` in each window, separately for each value of the spans' other keys."""
-    within = [name for name in spans.keys if name != key]
-    return top_n(_contenders(spans, within, key, n, score).per_window(), ["window_end", *within], key, n, score)
+def top_per_window(totals: WindowTotals, key: str, n: int, score: str = "cnt") -> DataFrame:
+    """The ``n`` best values of ``key`` in each window, separately for each value of the other keys."""
+    within = [name for name in totals.keys if name != key]
+    return top_n(_contenders(totals, within, key, n, score).per_window(), ["window_end", *within], key, n, score)
 
 
-def _contenders(spans: Spans, within: Sequence[str], key: str, n: int, score: str) -> Spans:
-    """Leave out the spans that cannot rank, before they are multiplied into windows.
+def _contenders(totals: WindowTotals, within: Sequence[str], key: str, n: int, score: str) -> WindowTotals:
+    """Leave out what cannot rank, before it is multiplied into windows.
 
-    If ``n`` keys each score at least some bar in every window of a block, nothing below that bar ranks
-    anywhere in the block. This is exact, and it removes the long tail that makes up most of the data.
+    If ``n`` keys each reach some bar in every window of a block, nothing below that bar ranks anywhere in
+    the block. That removes the long tail, which is most of the data. The highest bars are broadcast; any
+    block without one is ranked in full, so the result is the same either way.
     """
-    window, blocks = spans.window, [*within, "block"]
-    covered = F.sum(F.col("last_end") - F.col("first_end") + window.slide)
-    steady = (
-        spans.rows.groupBy(*spans.keys, "block")
-        .agg(F.min(score).alias("bar"), covered.alias("covered"))
-        .where(F.col("covered") == window.size)
-    )
-    bars = (
-        top_n(steady, blocks, key, n, "bar")
-        .where(F.col("rnk") == n)
-        .select(F.struct(*blocks).alias("bar_block"), "bar", F.col(key).alias("bar_key"))
-    )
-    beaten = (F.col(score) < F.col("bar")) | ((F.col(score) == F.col("bar")) & (F.col(key) > F.col("bar_key")))
-    rows = spans.rows.join(bars, F.struct(*blocks) == F.col("bar_block"), "left")
-    return replace(spans, rows=rows.where(~F.coalesce(beaten, F.lit(False))).drop(*bars.columns))
+    blocks = [*within, "block"]
+    bars = top_n(totals.lowest(score), blocks, key, n, "lowest").where(F.col("rnk") == n).select(*blocks, "lowest")
+    barred = totals.rows.join(F.broadcast(bars.orderBy(F.desc("lowest")).limit(_MOST_BARS)), blocks, "left")
+    return replace(totals, rows=barred.where(F.isnull("lowest") | (totals.highest(score) >= F.col("lowest"))))
 
 
 def window_counts_sql(events: str, window_ends: str, key: str) -> str:

@@ -1,21 +1,13 @@
-"""Sliding event-time windows over batches, without a copy of each row for each of its windows.
-
-Rows are first added up per key and *pane*, the stretch of one slide. A key's total then changes only
-where a pane enters or leaves the window, so it is a running sum over those *edges*, and is constant on
-the *span* of windows between two of them. Only panes and edges are shuffled; spans become one row per
-window at the very end. The running sum starts afresh in every *block* of one window length, which
-bounds every sorted group by the number of panes in a window, however hot the key.
-"""
+"""Sliding event-time windows, and the standard ones."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.times import EVENT_MS_SQL, HOUR, MINUTE, SECOND, epoch_ms, floor_to, period_end
+from footfall.functions.times import EVENT_MS_SQL, HOUR, MINUTE, SECOND, period_end
 
 
 @dataclass(frozen=True)
@@ -35,143 +27,15 @@ class SlidingWindow:
         return self.size // self.slide
 
     def first_end(self, ms: Column) -> Column:
-        """The end of the earliest window that holds ``ms``, which is also the end of its pane."""
+        """The end of the earliest window that holds ``ms``."""
         return period_end(ms, self.slide)
 
-    def ends(self, ms: Column) -> Column:
-        """The ends of all windows that hold ``ms``, as an array."""
-        first = self.first_end(ms)
-        return F.sequence(first, first + (self.size - self.slide), F.lit(self.slide).cast("long"))
-
     def ends_sql(self, ms: str = EVENT_MS_SQL) -> str:
         """A select-list item that repeats a row once per window, with that window's ``window_end``."""
         pane = f"({ms} - ({ms} % {self.slide} + {self.slide}) % {self.slide})"
         return f"unnest(generate_series({pane} + {self.slide}, {pane} + {self.size}, {self.slide})) AS window_end"
 
 
-HOURLY = SlidingWindow(HOUR, HOUR)
 ITEM_WINDOW = SlidingWindow(HOUR, 5 * MINUTE)
 URL_WINDOW = SlidingWindow(10 * MINUTE, 5 * SECOND)
 CHANNEL_WINDOW = SlidingWindow(HOUR, 5 * SECOND)
-
-
-@dataclass(frozen=True)
-class Spans:
-    """Per key, the ``measures`` that hold in all windows from ``first_end`` to ``last_end`` of one ``block``."""
-
-    rows: DataFrame
-    window: SlidingWindow
-    keys: Sequence[str]
-    measures: Sequence[str]
-
-    def per_window(self) -> DataFrame:
-        """One row per window and key: ``window_end``, the keys and the measures."""
-        ends = F.sequence("first_end", "last_end", F.lit(self.window.slide).cast("long"))
-        return self.rows.select(F.explode(ends).alias("window_end"), *self.keys, *self.measures)
-
-    def where(self, condition: Column) -> Spans:
-        """The spans for which ``condition`` holds."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def between(self, first_end: Column, last_end: Column) -> Spans:
-        """The spans cut down to the windows that end from ``first_end`` to ``last_end``."""
-        bounds = {"first_end": F.greatest("first_end", first_end), "last_end": F.least("last_end", last_end)}
-        return replace(self, rows=self.rows.withColumns(bounds)).where(F.col("first_end") <= F.col("last_end"))
-
-    def with_measure(self, name: str, value: Column) -> Spans:
-        """Add a measure that is computed from the others."""
-        return replace(self, rows=self.rows.withColumn(name, value), measures=[*self.measures, name])
-
-
-def pane_counts(events: DataFrame, window: SlidingWindow, keys: Sequence[str]) -> DataFrame:
-    """The rows per key and pane, as the keys, ``pane_end`` and ``cnt``."""
-    return events.groupBy(*keys, window.first_end(epoch_ms()).alias("pane_end")).agg(F.count("*").alias("cnt"))
-
-
-def sliding_counts(events: DataFrame, window: SlidingWindow, keys: Sequence[str]) -> Spans:
-    """The rows per key and window, as ``cnt``."""
-    return sliding_sums(pane_counts(events, window, keys), window, keys)
-
-
-def sliding_sums(
-    panes: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str] = ("cnt",)
-) -> Spans:
-    """Sum non-negative per-pane ``measures`` over each window. Windows in which all are zero are left out."""
-    return range_sums(panes, window, keys, measures, F.col("pane_end"), F.col("pane_end") + window.size)
-
-
-def range_sums(
-    rows: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str], enters: Column, leaves: Column
-) -> Spans:
-    """Like ``sliding_sums``, for rows that count in the windows from ``enters`` up to but excluding ``leaves``.
-
-    Both are window ends, at most one window length apart.
-    """
-    next_block = period_end(enters, window.size)
-    changes = (
-        (enters, 1),
-        (F.when(leaves > next_block, next_block), 1),
-        (F.when(leaves != next_block, leaves), -1),
-    )
-    edges = _edges(rows, keys, [(at, {name: F.col(name) * sign for name in measures}) for at, sign in changes])
-    return _accumulate(edges, window, keys, measures)
-
-
-def sliding_distinct_counts(panes: DataFrame, window: SlidingWindow, keys: Sequence[str], member: str) -> Spans:
-    """Per key and window, the rows as ``cnt`` and the distinct non-null values of ``member`` as ``members``.
-
-    ``panes`` holds counts per key, member and pane. Within a block, a member is present until its last
-    pane of the block before leaves, and again once its first pane of this block enters. Those two
-    instants are all that has to be known about it.
-    """
-    enters, size = F.col("pane_end"), window.size
-    block, never = floor_to(enters, size), F.lit(None).cast("long")
-    in_both_blocks = F.array(
-        F.struct(block.alias("block"), enters.alias("enters"), never.alias("leaves")),
-        F.struct((block + size).alias("block"), never.alias("enters"), (enters + size).alias("leaves")),
-    )
-    presence = (
-        panes.select(*keys, member, F.inline(F.when(F.col(member).isNotNull() & (F.col("cnt") > 0), in_both_blocks)))
-        .groupBy(*keys, member, "block")
-        .agg(F.min("enters").alias("enters"), F.max("leaves").alias("leaves"))
-    )
-    stays = F.coalesce(F.col("enters") <= F.col("leaves"), F.lit(False))
-    member_changes = (
-        (F.when(F.col("leaves").isNotNull(), F.col("block")), 1),
-        (F.when(~stays, F.col("leaves")), -1),
-        (F.when(~stays, F.col("enters")), 1),
-    )
-    count_changes = ((enters, 1), (block + size, 1), (enters + size, -1))
-    member_edges = _edges(presence, keys, [(at, {"cnt": F.lit(0), "members": F.lit(n)}) for at, n in member_changes])
-    count_edges = _edges(panes, keys, [(at, {"cnt": F.col("cnt") * n, "members": F.lit(0)}) for at, n in count_changes])
-    merged = (
-        member_edges.unionByName(count_edges)
-        .groupBy(*keys, "first_end")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("members").alias("members"))
-    )
-    return _accumulate(merged, window, keys, ["cnt", "members"])
-
-
-def _edges(rows: DataFrame, keys: Sequence[str], changes: Sequence[tuple[Column, Mapping[str, Column]]]) -> DataFrame:
-    """One row for each change of the measures that a row causes at a window end, unless that end is null."""
-    structs = (
-        F.struct(at.alias("first_end"), *(amount.alias(name) for name, amount in amounts.items()))
-        for at, amounts in changes
-    )
-    return rows.select(*keys, F.inline(F.array(*structs))).where(F.col("first_end").isNotNull())
-
-
-def _accumulate(edges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> Spans:
-    """Turn changes at ``first_end`` into spans. Of several edges at one instant, only the last opens a span."""
-    in_block = Window.partitionBy(*keys, "block").orderBy("first_end")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_edge = F.coalesce(F.lead("first_end").over(in_block), F.col("block") + window.size)
-    spans = edges.withColumn("block", floor_to(F.col("first_end"), window.size)).select(
-        *keys,
-        "block",
-        "first_end",
-        (next_edge - window.slide).alias("last_end"),
-        *(F.sum(name).over(so_far).alias(name) for name in measures),
-    )
-    occupied = F.greatest(F.lit(0), *measures) > 0
-    return Spans(spans.where((F.col("first_end") <= F.col("last_end")) & occupied), window, keys, measures)

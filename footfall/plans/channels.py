@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behavior_is_not, filled
 from footfall.functions.times import HOUR, hour_end_sql, period_end, utc_text
 from footfall.operators.parsing import check_marketing_events
-from footfall.operators.ranking import top_per_window, window_counts_sql
-from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow, Spans, pane_counts, sliding_sums
+from footfall.operators.ranking import top_n, window_counts_sql
+from footfall.operators.window_totals import WindowTotals, sliding_counts
+from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.sources.tables import MARKETING_EVENTS
 
 
-def _channel_panes(events: DataFrame, window: SlidingWindow) -> DataFrame:
-    return pane_counts(check_marketing_events(events).valid().where(behavior_is_not(UNINSTALL)), window, ["channel"])
+def _counted(events: DataFrame) -> DataFrame:
+    return check_marketing_events(events).valid().where(behavior_is_not(UNINSTALL))
 
 
-def label_channel_counts(counts: Spans) -> DataFrame:
+def label_channel_counts(counts: WindowTotals) -> DataFrame:
     """Counts per channel in their published layout: bounds as UTC text, and an always empty ``behavior``."""
     return counts.per_window().select(
         utc_text(F.col("window_end") - counts.window.size).alias("window_start"),
@@ -30,7 +31,7 @@ def label_channel_counts(counts: Spans) -> DataFrame:
 
 def count_channel_events(events: DataFrame, window: SlidingWindow = CHANNEL_WINDOW) -> DataFrame:
     """The events other than uninstalls, per channel and sliding window."""
-    return label_channel_counts(sliding_sums(_channel_panes(events, window), window, ["channel"]))
+    return label_channel_counts(sliding_counts(_counted(events), window, ["channel"]))
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +54,9 @@ FROM ({_SLIDING_COUNTS_SQL}) AS counts
 
 def rank_channel_shares(events: DataFrame, window: SlidingWindow = CHANNEL_WINDOW, top: int = 3) -> DataFrame:
     """The busiest channels of each sliding window, with their share of all events other than uninstalls."""
-    panes = _channel_panes(events, window)
-    all_channels = panes.groupBy("pane_end").agg(F.sum("cnt").alias("total_cnt"))
-    totals = sliding_sums(all_channels, window, [], ["total_cnt"]).per_window()
-    ranking = top_per_window(sliding_sums(panes, window, ["channel"]), "channel", top)
+    totals = sliding_counts(_counted(events), window, []).per_window().withColumnRenamed("cnt", "total_cnt")
+    ranking = top_n(sliding_counts(_counted(events), window, ["channel"]).per_window(), ["window_end"], "channel", top)
+    # Size estimates miss that rows multiply into windows, so a broadcast is ruled out by hand.
     return ranking.join(totals.hint("merge"), "window_end").withColumn("event_share", F.col("cnt") / F.col("total_cnt"))
 
 

@@ -6,18 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import BUY, behavior_is, filled, is_view, views_sql
-from footfall.functions.times import EVENT_MS_SQL
+from footfall.functions.times import EVENT_MS_SQL, epoch_ms, floor_to
 from footfall.operators.ranking import TOP_ITEMS, top_n_sql, top_per_window, window_counts_sql
 from footfall.operators.reports import ITEM_REPORT, render_reports
-from footfall.operators.windows import (
-    ITEM_WINDOW,
-    SlidingWindow,
-    Spans,
-    pane_counts,
-    sliding_counts,
-    sliding_distinct_counts,
-    sliding_sums,
-)
+from footfall.operators.window_totals import WindowTotals, count_members, event_ranges, sliding_counts, sum_ranges
+from footfall.operators.windows import ITEM_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_EVENTS
 
 
@@ -25,7 +18,7 @@ def _item_views(events: DataFrame, *required: str) -> DataFrame:
     return events.where(is_view("item_id", "event_time", *required))
 
 
-def count_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> Spans:
+def count_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> WindowTotals:
     """Every item's views per sliding window."""
     return sliding_counts(_item_views(events), window, ["item_id"])
 
@@ -71,9 +64,8 @@ FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
 
 def rank_items_by_visitors(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank items by their distinct viewers, so that reloads cannot push an item to the top."""
-    panes = pane_counts(_item_views(events, "user_id"), window, ["item_id", "user_id"])
-    ranking = top_per_window(sliding_distinct_counts(panes, window, ["item_id"], "user_id"), "item_id", top, "members")
-    return ranking.select(
+    totals = count_members(event_ranges(_item_views(events, "user_id"), window), window, ["item_id"], "user_id")
+    return top_per_window(totals, "item_id", top, "members").select(
         "window_end", "rnk", "item_id", F.col("members").alias("visitors"), F.col("cnt").alias("page_views")
     )
 
@@ -93,11 +85,10 @@ GROUP BY window_end, item_id QUALIFY rnk <= 3
 
 def rank_items_per_category(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank items within each category, beside the category's views. A view belongs to the category on its row."""
-    panes = pane_counts(_item_views(events, "category_id"), window, ["category_id", "item_id"])
-    category_panes = panes.groupBy("category_id", "pane_end").agg(F.sum("cnt").alias("category_views"))
-    totals = sliding_sums(category_panes, window, ["category_id"], ["category_views"]).per_window()
-    ranking = top_per_window(sliding_sums(panes, window, ["category_id", "item_id"]), "item_id", top)
-    # Size estimates miss that spans multiply into windows, so a broadcast is ruled out by hand.
+    views = _item_views(events, "category_id")
+    totals = sliding_counts(views, window, ["category_id"]).per_window().withColumnRenamed("cnt", "category_views")
+    ranking = top_per_window(sliding_counts(views, window, ["category_id", "item_id"]), "item_id", top)
+    # Size estimates miss that rows multiply into windows, so a broadcast is ruled out by hand.
     return ranking.join(totals.hint("merge"), ["window_end", "category_id"])
 
 
@@ -117,15 +108,17 @@ WINDOW category AS (PARTITION BY window_end, category_id) QUALIFY rnk <= 3
 
 def rank_rising_items(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank the items that gained views against the window that ended one window length earlier."""
-    views, none = F.col("cnt"), F.lit(0)
-    now_and_later = F.array(
-        F.struct(F.col("pane_end"), views, none.alias("previous_cnt")),
-        F.struct((F.col("pane_end") + window.size).alias("pane_end"), none.alias("cnt"), views.alias("previous_cnt")),
+    # Each view counts for its own windows, and against those that end one window length later.
+    sign = F.col("gain")
+    delay = F.when(sign < 0, window.size).otherwise(0)
+    ranges = (
+        event_ranges(_item_views(events), window)
+        .withColumn("gain", F.explode(F.lit([1, -1])))
+        .withColumns({"enters": F.col("enters") + delay, "leaves": F.col("leaves") + delay, "cnt": (sign > 0).cast("int")})
     )
-    panes = pane_counts(_item_views(events), window, ["item_id"]).select("item_id", F.inline(now_and_later))
-    counts = sliding_sums(panes, window, ["item_id"], ["cnt", "previous_cnt"])
-    rising = counts.with_measure("gain", views - F.col("previous_cnt")).where(F.col("gain") > 0)
-    return top_per_window(rising, "item_id", top, "gain")
+    ranking = top_per_window(sum_ranges(ranges, window, ["item_id"], ["cnt", "gain"]), "item_id", top, "gain")
+    previous = (F.col("cnt") - F.col("gain")).alias("previous_cnt")
+    return ranking.where(F.col("gain") > 0).select("window_end", "rnk", "item_id", "cnt", previous, "gain")
 
 
 def trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,11 +178,11 @@ def count_listed_purchases(events: DataFrame, ranking: DataFrame, window: Slidin
     A window's list stands from the window's end until the next one replaces it.
     """
     purchases = events.where(behavior_is(BUY) & filled("item_id", "event_time"))
-    listings = ranking.select("item_id", (F.col("window_end") + window.slide).alias("pane_end"), "rnk")
     bought = F.coalesce("cnt", F.lit(0))
     return (
-        pane_counts(purchases, window, ["item_id"])
-        .join(listings, ["item_id", "pane_end"], "full")
+        purchases.groupBy("item_id", floor_to(epoch_ms(), window.slide).alias("window_end"))
+        .agg(F.count("*").alias("cnt"))
+        .join(ranking.select("item_id", "window_end", "rnk"), ["item_id", "window_end"], "full")
         .groupBy("item_id")
         .agg(
             F.count("rnk").alias("listed_windows"),

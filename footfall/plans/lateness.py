@@ -21,7 +21,8 @@ from footfall.operators.parsing import (
     parse_behavior,
 )
 from footfall.operators.sequences import with_earlier_max
-from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow, range_sums
+from footfall.operators.window_totals import event_ranges, sum_ranges
+from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, TOPIC_MESSAGES
 from footfall.sources.topics import ACCESS_LOG_TOPIC, message_lines
 
@@ -42,20 +43,21 @@ def _views_with_clock_sql(events: str) -> str:
 
 def count_late_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
     """Each item's timely and late views per window, from events with ``file_name`` and ``line_no``."""
-    first_end = window.first_end(epoch_ms())
-    first_open = F.least(F.greatest(window.first_end(F.col("clock_ms")), first_end), first_end + window.size)
-    closed_and_open = F.array(
-        F.struct(first_end.alias("enters"), first_open.alias("leaves"), F.lit(True).alias("is_late")),
-        F.struct(first_open.alias("enters"), (first_end + window.size).alias("leaves"), F.lit(False).alias("is_late")),
-    )
+    enters, leaves, is_late = F.col("enters"), F.col("leaves"), F.col("late_cnt") == 1
+    first_open = F.least(F.greatest(window.first_end(F.col("clock_ms")), enters), leaves)
+    # Each view's windows are cut in two: those already closed, and those still open.
     ranges = (
-        _views_with_clock(events)
-        .select("item_id", F.inline(closed_and_open))
-        .where(F.col("enters") < F.col("leaves"))
-        .groupBy("item_id", "enters", "leaves")
-        .agg(F.count_if(~F.col("is_late")).alias("cnt"), F.count_if("is_late").alias("late_cnt"))
+        event_ranges(_views_with_clock(events), window)
+        .withColumn("late_cnt", F.explode(F.lit([1, 0])))
+        .withColumns(
+            {
+                "enters": F.when(is_late, enters).otherwise(first_open),
+                "leaves": F.when(is_late, first_open).otherwise(leaves),
+                "cnt": 1 - F.col("late_cnt"),
+            }
+        )
     )
-    return range_sums(ranges, window, ["item_id"], ["cnt", "late_cnt"], F.col("enters"), F.col("leaves")).per_window()
+    return sum_ranges(ranges, window, ["item_id"], ["cnt", "late_cnt"]).per_window()
 
 
 def item_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:

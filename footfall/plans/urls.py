@@ -9,11 +9,14 @@ from footfall.functions.predicates import ASSET_URLS, LEGACY_ASSET_URLS, is_page
 from footfall.operators.parsing import LOGGED_REQUESTS_SQL, parse_access_log
 from footfall.operators.ranking import TOP_URLS, top_n_sql, top_per_window, window_counts_sql
 from footfall.operators.reports import URL_REPORT, render_reports
-from footfall.operators.windows import URL_WINDOW, SlidingWindow, Spans, sliding_counts
+from footfall.operators.window_totals import WindowTotals, sliding_counts
+from footfall.operators.windows import URL_WINDOW, SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS, ACCESS_LOG_LINES
 
 
-def count_url_requests(requests: DataFrame, window: SlidingWindow = URL_WINDOW, skip_urls: str = ASSET_URLS) -> Spans:
+def count_url_requests(
+    requests: DataFrame, window: SlidingWindow = URL_WINDOW, skip_urls: str = ASSET_URLS
+) -> WindowTotals:
     """Every page's requests per sliding window, whatever their method."""
     return sliding_counts(requests.where(is_page(skip_urls=skip_urls)), window, ["url"])
 

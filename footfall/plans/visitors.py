@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import filled, is_page, is_signed_in, is_view, pages_sql, views_sql
 from footfall.functions.times import EVENT_DATE_SQL, event_date, hour_end_sql, window_date
 from footfall.operators.visitors import hourly_viewers
-from footfall.operators.windows import ITEM_WINDOW, SlidingWindow, pane_counts, sliding_distinct_counts
+from footfall.operators.window_totals import count_members, event_ranges
+from footfall.operators.windows import ITEM_WINDOW, SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 
 
 def count_sliding_visitors(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
     """Views and distinct viewers per sliding window. Views without a user count as views only."""
-    panes = pane_counts(events.where(is_view("event_time")), window, ["user_id"])
-    counts = sliding_distinct_counts(panes, window, [], "user_id").per_window()
+    ranges = event_ranges(events.where(is_view("event_time")), window)
+    counts = count_members(ranges, window, [], "user_id").per_window()
     return counts.withColumnsRenamed({"cnt": "page_views", "members": "visitors"})
 
 

@@ -6,12 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression doubles the time it takes to build a plan.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

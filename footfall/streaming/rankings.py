@@ -20,11 +20,12 @@ from footfall.operators.parsing import (
 )
 from footfall.operators.ranking import TOP_ITEMS, TOP_URLS, top_n_sql, top_per_window, window_counts_sql
 from footfall.operators.reports import ITEM_REPORT, URL_REPORT, ReportLayout, render_reports
-from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow, Spans
+from footfall.operators.window_totals import WindowTotals, sum_ranges
+from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, TOPIC_MESSAGES
 from footfall.sources.topics import ACCESS_LOG_TOPIC, BEHAVIOR_TOPIC, message_lines, stream_messages
 from footfall.streaming.job import StreamJob, cached
-from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
+from footfall.streaming.sliding import BACKLOG_INTERVAL, hold_ranges
 
 ITEM_COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
 ITEM_RANKING_SCHEMA = "window_end bigint, rnk bigint, item_id bigint, cnt bigint"
@@ -33,7 +34,7 @@ REPORTS_SCHEMA = "window_end bigint, report string"
 
 
 def _deliver_ranking(
-    job: StreamJob, counts: Spans, batch_id: int, layout: ReportLayout, top: int, label: str | None = None
+    job: StreamJob, counts: WindowTotals, batch_id: int, layout: ReportLayout, top: int, label: str | None = None
 ) -> None:
     with cached(top_per_window(counts, layout.key, top)) as ranking:
         reports = render_reports(ranking, layout)
@@ -54,15 +55,15 @@ def run_hot_items(
 
     Writes the tables ``ranking``, ``reports`` and ``item_counts``, and returns the first.
     """
-    counter = SlidingCounter(window, ["item_id"], publish_every)
 
     def deliver(released: DataFrame, batch_id: int) -> None:
-        counts = counter.counts(released)
+        counts = sum_ranges(released, window, ["item_id"])
         job.append("item_counts", counts.per_window(), batch_id)
         job.echo(counts.per_window(), "agg")
         _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
 
-    job.run_with(counter.hold(job, job.stream_shop_lines(source, trim=True), is_view(), delay_ms), deliver)
+    events = job.stream_shop_lines(source, trim=True)
+    job.run_with(hold_ranges(job, events, is_view(), ["item_id"], window, delay_ms, publish_every), deliver)
     return job.read("ranking", ITEM_RANKING_SCHEMA)
 
 
@@ -96,11 +97,10 @@ def run_hot_items_from_topic(
     """
     messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
     events = job.accept(parse_behavior(message_lines(messages, topic)))
-    counter = SlidingCounter(window, ["item_id"], publish_every)
     job.run_into(
         "ranking",
-        counter.hold(job, events, is_view(), delay_ms),
-        lambda released: top_per_window(counter.counts(released), "item_id", top),
+        hold_ranges(job, events, is_view(), ["item_id"], window, delay_ms, publish_every),
+        lambda released: top_per_window(sum_ranges(released, window, ["item_id"]), "item_id", top),
     )
     return job.read("ranking", ITEM_RANKING_SCHEMA)
 
@@ -132,11 +132,12 @@ def run_hot_urls(
     """
     messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
     requests = job.accept(parse_access_log(message_lines(messages, topic)))
-    counter = SlidingCounter(window, ["url"], publish_every)
-    job.run_with(
-        counter.hold(job, requests, is_page(skip_urls=skip_urls), delay_ms),
-        lambda released, batch_id: _deliver_ranking(job, counter.counts(released), batch_id, URL_REPORT, top),
-    )
+
+    def deliver(released: DataFrame, batch_id: int) -> None:
+        _deliver_ranking(job, sum_ranges(released, window, ["url"]), batch_id, URL_REPORT, top)
+
+    pages = hold_ranges(job, requests, is_page(skip_urls=skip_urls), ["url"], window, delay_ms, publish_every)
+    job.run_with(pages, deliver)
     return job.read("ranking", URL_RANKING_SCHEMA)
 
 

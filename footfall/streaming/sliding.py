@@ -5,21 +5,20 @@ that an event bears on, Spark's state holds the event's count until the watermar
 event is left out of the windows already published and still counts in the others.
 
 Publishing every slide takes one counter per key and open window. Publishing less often, as befits a
-backlog, needs only about one counter per key and pane, and leaves the overlap to the batch operators.
+backlog, needs only about one counter per key and slide, and leaves the overlap to the batch operators.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, epoch_ms, period_end
-from footfall.operators.windows import SlidingWindow, Spans, sliding_distinct_counts, sliding_sums
+from footfall.operators.windows import SlidingWindow
 from footfall.streaming.combine import combine_in_tasks
-from footfall.streaming.event_time import CLOCK, group_until, keep_after_watermark
+from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
 from footfall.streaming.job import StreamJob
 
 # How often to publish when nobody is waiting for the results.
@@ -29,61 +28,53 @@ BACKLOG_INTERVAL = DAY
 _MOST_DIRECT_COPIES = 16
 
 
-class SlidingCounter:
-    """Counts events per ``keys`` in sliding windows that are published every ``publish_every`` milliseconds."""
-
-    def __init__(self, window: SlidingWindow, keys: Sequence[str], publish_every: int | None = None) -> None:
-        self.window = window
-        self.keys = list(keys)
-        self.interval = window.slide if publish_every is None else publish_every
-        if self.interval <= 0 or self.interval % window.slide:
-            raise ValueError(f"windows can be published every multiple of {window.slide} ms, not {self.interval}")
-
-    def hold(self, job: StreamJob, events: DataFrame, counted: Column, delay_ms: int) -> DataFrame:
-        """The stream of pane counts, released as their windows close. Events not ``counted`` only advance time."""
-        job.pin(window=self.window, publish_every=self.interval)
-        size, slide = self.window.size, self.window.slide
-        rows = keep_after_watermark(job.with_watermark(self._weighted(events, counted), delay_ms), F.col("cnt") > 0)
-
-        pane_end = self.window.first_end(epoch_ms())
-        last_end = pane_end + (size - slide)
-        instants = F.sequence(self._published_at(pane_end), self._published_at(last_end), F.lit(self.interval))
-        # Panes that lie in every window of a publication need not be told apart.
-        in_every_window = (pane_end <= self._first_end()) & (last_end >= F.col("publish_at"))
-        copies = rows.withColumn("publish_at", F.explode(instants)).withColumn(
-            "pane_end", F.when(in_every_window, self._first_end()).otherwise(pane_end)
-        )
-        return group_until(copies, "publish_at", "pane_end", *self.keys).agg(F.sum("cnt").alias("cnt")).drop(CLOCK)
-
-    def counts(self, released: DataFrame) -> Spans:
-        """From a micro-batch of ``hold``: the count of every key in the windows that the batch closed."""
-        return self._closed(sliding_sums(released, self.window, ["publish_at", *self.keys]))
-
-    def distinct_counts(self, released: DataFrame) -> Spans:
-        """Like ``counts``, but the last key is counted as ``members`` instead of being grouped by."""
-        *keys, member = self.keys
-        return self._closed(sliding_distinct_counts(released, self.window, ["publish_at", *keys], member))
-
-    def _weighted(self, events: DataFrame, counted: Column) -> DataFrame:
-        """The keys, ``event_time`` and ``cnt``, the number of counted events that a row stands for."""
-        rows = events.select(
-            *(F.when(counted, F.col(key)).alias(key) for key in self.keys),
-            F.when(counted, 1).otherwise(0).cast("long").alias("cnt"),
-            "event_time",
+def hold_ranges(
+    job: StreamJob,
+    events: DataFrame,
+    counted: Column,
+    keys: Sequence[str],
+    window: SlidingWindow,
+    delay_ms: int,
+    publish_every: int | None = None,
+) -> DataFrame:
+    """The ``counted`` events as a stream of ranges: the ``keys``, ``enters``, ``leaves`` and ``cnt``.
+
+    Each micro-batch holds all that counts in the windows it closes, and nothing else, so the operators in
+    ``window_totals`` turn it into those windows' final totals. Events not counted only advance time.
+    """
+    interval = window.slide if publish_every is None else publish_every
+    if interval <= 0 or interval % window.slide:
+        raise ValueError(f"windows can be published at any multiple of {window.slide} ms, not at {interval}")
+    job.pin(window=window, publish_every=interval)
+    rows = events.select(
+        *(F.when(counted, F.col(key)).alias(key) for key in keys),
+        F.when(counted, 1).otherwise(0).cast("long").alias("cnt"),
+        "event_time",
+    )
+    if window.size // interval > _MOST_DIRECT_COPIES:
+        rows = _merged_per_slide(rows, keys, window)
+
+    enters, publish_at = window.first_end(epoch_ms()), F.col("publish_at")
+    leaves = enters + window.size
+    instants = F.sequence(period_end(enters - 1, interval), period_end(leaves - window.slide - 1, interval), F.lit(interval))
+    copies = keep_after_watermark(job.with_watermark(rows, delay_ms), F.col("cnt") > 0).withColumn(
+        "publish_at", F.explode(instants)
+    )
+    return (
+        closing_at(copies, publish_at)
+        .groupBy(
+            CLOCK,
+            *keys,
+            F.greatest(enters, publish_at - interval + window.slide).alias("enters"),
+            F.least(leaves, publish_at + window.slide).alias("leaves"),
         )
-        if self.window.size // self.interval <= _MOST_DIRECT_COPIES:
-            return rows
-        panes = rows.withColumns({"pane_end": self.window.first_end(epoch_ms()), "latest": epoch_ms()})
-        combined = combine_in_tasks(panes, [*self.keys, "pane_end"], cnt="sum", latest="max")
-        return combined.select(*self.keys, "cnt", F.timestamp_millis("latest").alias("event_time"))
-
-    def _published_at(self, window_end: Column) -> Column:
-        return period_end(window_end - 1, self.interval)
+        .agg(F.sum("cnt").alias("cnt"))
+        .drop(CLOCK)
+    )
 
-    def _first_end(self) -> Column:
-        """The end of the earliest window that is published at ``publish_at``."""
-        return F.col("publish_at") - (self.interval - self.window.slide)
 
-    def _closed(self, spans: Spans) -> Spans:
-        closed = spans.between(self._first_end(), F.col("publish_at"))
-        return replace(closed, keys=[key for key in closed.keys if key != "publish_at"])
+def _merged_per_slide(rows: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
+    """Merge rows that share all their windows. The latest time stands for them, so the watermark is unchanged."""
+    timed = rows.withColumns({"enters": window.first_end(epoch_ms()), "latest": epoch_ms()})
+    merged = combine_in_tasks(timed, [*keys, "enters"], cnt="sum", latest="max")
+    return merged.select(*keys, "cnt", F.timestamp_millis("latest").alias("event_time"))
