@@ -64,7 +64,8 @@ def _commands(group: argparse.ArgumentParser, functions: Sequence[Callable]) ->
     for function in functions:
         description = inspect.getdoc(function).replace("``", "")
         name = function.__name__.removeprefix("run_").replace("_", "-")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         _add_options(command, function)
         yield command

@@ -11,7 +11,7 @@ WORD_BITS = 64
 
 _WORD_SHIFT = 6
 _LONGEST_ID = len(str(-(2**63)))
-_LARGEST_SIZE = 2**40
+LARGEST_SIZE = 2**40
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Bitmap:
     multiplier: int = 61
 
     def __post_init__(self) -> None:
-        if not 0 < self.size <= _LARGEST_SIZE or self.size.bit_count() != 1:
+        if not 0 < self.size <= LARGEST_SIZE or self.size.bit_count() != 1:
             raise ValueError(f"a bitmap's size must be a power of two up to 2^40, not {self.size}")
 
     def offset(self, user_id: Column | str = "user_id") -> Column:

@@ -75,9 +75,14 @@ def utc_text(ms: Column) -> Column:
     return F.concat(text, F.when(ms % SECOND == 0, ".0").otherwise(""))
 
 
-def at_most_apart(earlier: Column | str, later: Column | str, ms: int) -> Column:
-    """Whether the timestamp ``later`` follows ``earlier`` by no more than ``ms``."""
-    return F.unix_micros(later) - F.unix_micros(earlier) <= ms * MICROS_PER_MS
+def later(time: Column, ms: int) -> Column:
+    """The timestamp that follows ``time`` by exactly ``ms``, whatever summer time does in between."""
+    return F.timestamp_micros(F.unix_micros(time) + ms * MICROS_PER_MS)
+
+
+def at_most_apart(first: Column | str, second: Column | str, ms: int) -> Column:
+    """Whether the timestamp ``second`` follows ``first`` by no more than ``ms``."""
+    return F.unix_micros(second) - F.unix_micros(first) <= ms * MICROS_PER_MS
 
 
 EVENT_MS_SQL = "epoch_ms(date_trunc('millisecond', event_time))"

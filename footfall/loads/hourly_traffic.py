@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
-from footfall.functions.times import hour_end, hour_end_sql
+from footfall.functions.times import hour_end, hour_end_sql, window_date
 from footfall.loads.ingest import accept_lines
 from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL, OnInvalid, parse_behavior
+from footfall.operators.partitioning import spread
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import materialize, scratch_path
 from footfall.sources.sinks import append_partitions, partition_values, replace_partitions
@@ -48,17 +49,20 @@ def _apply_load(lines: DataFrame, output: str, on_invalid: OnInvalid) -> None:
     viewers = materialize(
         events.where(is_view())
         .groupBy(hour_end().alias("window_end"), "category_id", "user_id", "file_name")
-        .agg(F.count("*").alias("views")),
+        .agg(F.count("*").alias("views"))
+        .withColumn("event_date", window_date()),
         "loaded-viewers",
     )
     if hours := partition_values(viewers, "window_end"):
-        append_partitions(viewers, f"{output}/viewers", "window_end")
+        append_partitions(viewers, f"{output}/viewers", "event_date")
+        dates = partition_values(viewers, "event_date")
+        of_dates = read_partitions(spark, f"{output}/viewers", viewers.schema, "event_date", dates)
         # A stopped load may have appended some of the same rows before.
-        stored = read_partitions(spark, f"{output}/viewers", viewers.schema, "window_end", hours).distinct()
+        stored = of_dates.where(F.col("window_end").isin(hours)).distinct()
         traffic = stored.groupBy("window_end", "category_id").agg(
             F.sum("views").alias("page_views"), F.count_distinct("user_id").alias("visitors")
         )
-        replace_partitions(traffic.repartition("window_end"), f"{output}/traffic", "window_end")
+        replace_partitions(spread(traffic, "window_end"), f"{output}/traffic", "window_end")
     fresh.select("file_name").distinct().write.mode("append").parquet(f"{output}/loaded_files")
 
 

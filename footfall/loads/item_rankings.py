@@ -87,9 +87,8 @@ def _rank(panes: DataFrame) -> DataFrame:
 
 def _new_panes(events: DataFrame, archive: DataFrame) -> DataFrame:
     """Per file, the pane counts of the views that equal no row of ``archive``."""
-    views = materialize(
-        events.where(is_view()).groupBy("file_name", *BEHAVIOR_COLUMNS, event_date().alias("event_date")).count(), "views"
-    )
+    copies = events.where(is_view()).groupBy("file_name", *BEHAVIOR_COLUMNS).count()
+    views = materialize(copies.withColumn("event_date", event_date()), "offered-views")
     archived = archive.where(is_view() & event_date().isin(partition_values(views, "event_date"))).distinct()
     return _dated(
         views.join(archived, list(BEHAVIOR_COLUMNS), "left_anti")

@@ -45,7 +45,11 @@ def profile_addresses(requests: DataFrame) -> DataFrame:
         timed.groupBy("ip", floor_to(epoch_ms(), MINUTE))
         .agg(F.count("*").alias("requests"), F.count_if(F.col("url").rlike(ASSET_URLS)).alias("assets"))
         .groupBy("ip")
-        .agg(F.sum("requests").alias("requests"), F.sum("assets").alias("assets"), F.max("requests").alias("peak_per_minute"))
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("assets").alias("assets"),
+            F.max("requests").alias("peak_per_minute"),
+        )
     )
     variety = timed.groupBy("ip").agg(
         F.count_distinct(F.when(is_page(), F.col("url"))).alias("pages"),

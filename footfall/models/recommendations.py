@@ -35,7 +35,7 @@ _TIE_CHUNKS = 64
 
 
 def train_recommender(events: DataFrame, cutoff: datetime, path: str) -> None:
-    """Learn from the views before ``cutoff``, and store ``seen``, ``shelves`` and ``tastes`` in the new folder ``path``."""
+    """Learn from the views before ``cutoff``, and store the model as three tables in the new folder ``path``."""
     spark = events.sparkSession
     views = events.where(is_view("user_id", "item_id") & (F.col("event_time") < cutoff))
     views.groupBy("user_id", "item_id").agg(F.max("category_id").alias("category_id")).write.parquet(f"{path}/seen")

@@ -35,9 +35,10 @@ def _learn_centres(shoppers: DataFrame, segments: int, attempts: int) -> list[li
     point = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
     weighted = shoppers.groupBy(*_COUNTS).count().select("count", point.alias("features"))
     points, measured = materialize_measured(weighted, "points", points=F.count("*"))
-    if not measured["points"]:
-        return [[0.0] * len(_COUNTS)]
-    models = (KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(points) for seed in range(attempts))
+    if measured["points"] <= segments:
+        return sorted(row.features.toArray().tolist() for row in points.collect()) or [[0.0] * len(_COUNTS)]
+    clustering = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
+    models = (clustering.setSeed(seed).fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.sources.scratch import materialize, materialize_measured
 
 _LINKS_PER_PART = 200_000
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Graph:
         nodes, measured = materialize_measured(numbered, "nodes", size=F.count("*"))
 
         sources = nodes.select(F.col("name").alias("source"), "id", "parts", "weight_out")
-        targets = nodes.select(F.col("name").alias("target"), F.col("id").alias("to_id"), F.col("parts").alias("to_parts"))
+        targets = nodes.select("name", "id", "parts").toDF("target", "to_id", "to_parts")
         between = (
             edges.join(sources, "source")
             .join(targets, "target")
@@ -142,11 +142,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     one, other = map(F.col, pairs.columns)
     links = pairs.where(one != other).select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
+    least_nearby = F.least("node", F.min("neighbour"))
     while True:
         links = materialize(links.distinct(), "component-links")
         neighbours = links.toDF("node", "neighbour").union(links.select("parent", "child"))
         roots, measured = materialize_measured(
-            neighbours.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("root"), F.count("*").alias("degree")),
+            neighbours.groupBy("node").agg(least_nearby.alias("root"), F.count("*").alias("degree")),
             "component-roots",
             unsettled=F.count_if((F.col("root") != F.col("node")) & (F.col("degree") > 1)),
         )

@@ -21,9 +21,10 @@ def summarize_and_rejoin(
     ordinary keys pay next to nothing for that.
     """
     salt = F.pmod(F.xxhash64(*details), F.lit(_SALTS))
+    named = (value.alias(name) for name, value in aggregates.items())
     summaries = (
         rows.groupBy(*keys)
-        .agg(*(value.alias(name) for name, value in aggregates.items()), F.collect_set(F.when(wanted, salt)).alias(_SALT))
+        .agg(F.collect_set(F.when(wanted, salt)).alias(_SALT), *named)
         .withColumn(_SALT, F.explode_outer(_SALT))
     )
     salted = rows.where(wanted).select(*keys, *details).distinct().withColumn(_SALT, salt)

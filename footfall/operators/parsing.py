@@ -44,7 +44,9 @@ class Checked:
         if OnInvalid(on_invalid) is OnInvalid.QUARANTINE:
             return self.rows
         message = F.concat(F.lit("invalid input: "), F.to_json(F.struct(*self.raw_columns, "reason")))
-        return self.rows.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message)))
+        row = F.when(F.col("reason").isNull(), F.struct(*self.rows.columns)).otherwise(F.raise_error(message))
+        # No later filter can move in front of a generator, and so discard a row before it is checked.
+        return self.rows.select(F.inline(F.array(row)))
 
     def valid(self, on_invalid: OnInvalid = OnInvalid.QUARANTINE) -> DataFrame:
         """The valid rows, without their raw text."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, at_most_apart, epoch_ms, floor_to
+from footfall.operators.partitioning import spread
 
 VISIT_GAP = 30 * MINUTE
 
@@ -126,5 +127,4 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     """
     pieces = rows.where(first <= last).withColumn("_from", F.explode(F.sequence(first, last, F.lit(_POSITION_CHUNK))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (_POSITION_CHUNK - 1), last))
-    spread = pieces.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *pieces.columns)
-    return spread.withColumn(name, F.explode(numbers)).drop("_from")
+    return spread(pieces, *pieces.columns).withColumn(name, F.explode(numbers)).drop("_from")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_ms, floor_to, period_end
+from footfall.operators.partitioning import spread
 from footfall.operators.windows import SlidingWindow
 
 # Up to this many overlapping windows, a counter for each is faster than sorting changes.
@@ -44,18 +45,29 @@ class WindowTotals(ABC):
 
 
 class Counters(WindowTotals):
-    """For windows that overlap little: one row per key and block, with an array for each measure."""
+    """For windows that overlap little: one row per key and block, with ``counters`` for each of its windows.
+
+    All measures share that one array. Steps that need different ones can then share a shuffle too.
+    """
 
     def per_window(self) -> DataFrame:
-        spread = self.rows.select(*self.keys, "block", F.posexplode(F.arrays_zip(*self.measures)))
-        window_end = (F.col("block") + F.col("pos").cast("long") * self.window.slide).alias("window_end")
-        return spread.select(window_end, *self.keys, "col.*").where(_is_occupied(self.measures))
+        place, width = F.col("place"), _block_width(self.window)
+        spelled_out = self.rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).select(
+            (F.col("block") + place.cast("long") * self.window.slide).alias("window_end"),
+            *self.keys,
+            *(F.get("counters", place + number * width).alias(name) for number, name in enumerate(self.measures)),
+        )
+        return spelled_out.where(_is_occupied(self.measures))
 
     def lowest(self, measure: str) -> DataFrame:
-        return self.rows.select(*self.keys, "block", F.array_min(measure).alias("lowest")).where("lowest > 0")
+        return self.rows.select(*self.keys, "block", F.array_min(self._of(measure)).alias("lowest")).where("lowest > 0")
 
     def highest(self, measure: str) -> Column:
-        return F.array_max(measure)
+        return F.array_max(self._of(measure))
+
+    def _of(self, measure: str) -> Column:
+        width = _block_width(self.window)
+        return F.slice("counters", self.measures.index(measure) * width + 1, width)
 
 
 class Spans(WindowTotals):
@@ -90,52 +102,51 @@ def sum_ranges(
 ) -> WindowTotals:
     """Sum ``measures`` per key and window. No range may be longer than the window."""
     if window.overlap > _MOST_COUNTERS:
-        return Spans(_running_totals(ranges, window, keys, measures), window, keys, measures)
-    return Counters(_counter_arrays(ranges, window, keys, measures), window, keys, measures)
+        return Spans(_spans(ranges, window, keys, measures), window, keys, measures)
+    return Counters(_counters(ranges, window, keys, measures), window, keys, measures)
 
 
 def count_members(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], member: str) -> WindowTotals:
     """Per key and window, the sum of ``cnt`` and, as ``members``, the distinct non-null values of ``member``."""
-    places = range(min(window.overlap, _MOST_COUNTERS))
-    totals = (
-        _counter_arrays(ranges, window, [*keys, member], ["cnt"])
-        .groupBy(*keys, "block")
-        .agg(
-            _array_of([f"sum(cnt[{place}])" for place in places]).alias("cnt"),
-            _array_of([f"count(if(cnt[{place}] > 0, `{member}`, NULL))" for place in places]).alias("members"),
-        )
-    )
+    places = range(_block_width(window))
+    counts = [f"sum(counters[{place}])" for place in places]
+    members = [f"count(if(counters[{place}] > 0, `{member}`, NULL))" for place in places]
+    per_member = _counters(ranges, window, [*keys, member], ["cnt"])
+    totals = per_member.groupBy(*keys, "block").agg(_array_of(counts + members))
     return Counters(totals, window, keys, ["cnt", "members"])
 
 
+def _block_width(window: SlidingWindow) -> int:
+    return min(window.overlap, _MOST_COUNTERS)
+
+
 def _array_of(expressions: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(expressions)})")
+    return F.expr(f"array({', '.join(expressions)}) AS counters")
 
 
 def _is_occupied(measures: Sequence[str]) -> Column:
     return F.greatest(F.lit(0), *measures) > 0
 
 
-def _counter_arrays(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One aggregation, in which each window of a block is a column of its own."""
-    length = min(window.overlap, _MOST_COUNTERS) * window.slide
+def _counters(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One aggregation, in which each window of a block has a sum of its own."""
+    length = _block_width(window) * window.slide
     blocks = F.sequence(floor_to(F.col("enters"), length), floor_to(F.col("leaves") - 1, length), F.lit(length))
-    offsets = range(0, length, window.slide)
+    sums = [
+        f"sum(if(enters <= {offset} AND {offset} < leaves, `{name}`, 0))"
+        for name in measures
+        for offset in range(0, length, window.slide)
+    ]
     return (
         ranges.where("enters < leaves")
         .withColumn("block", F.explode(blocks))
         .withColumns({name: F.col(name) - F.col("block") for name in ("enters", "leaves")})
         .groupBy(*keys, "block")
-        .agg(
-            *(
-                _array_of([f"sum(if(enters <= {at} AND {at} < leaves, `{name}`, 0))" for at in offsets]).alias(name)
-                for name in measures
-            )
-        )
+        .agg(_array_of(sums))
     )
 
 
-def _running_totals(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _spans(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """A total changes only where a range enters or leaves, so it is a running sum over those changes.
 
     The sum starts afresh in each block, where the ranges that reach into it enter once more. Of several
@@ -159,5 +170,5 @@ def _running_totals(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_change = F.coalesce(F.lead("first_end").over(in_block), F.col("block") + window.size)
     totals = {name: F.sum(name).over(so_far) for name in measures}
-    spans = changes.withColumns({"last_end": next_change - window.slide, **totals})
+    spans = spread(changes, *keys, "block").withColumns({"last_end": next_change - window.slide, **totals})
     return spans.where((F.col("first_end") <= F.col("last_end")) & _is_occupied(measures))

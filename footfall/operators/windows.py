@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from footfall.functions.times import EVENT_MS_SQL, HOUR, MINUTE, SECOND, period_end
 

@@ -145,8 +145,9 @@ def store_hourly_bitmaps(events: DataFrame, path: str, bitmap: Bitmap = VISITOR_
         _viewer_offsets(events, bitmap)
         .groupBy("window_end", word_number(F.col("offset")).alias("word_number"))
         .agg(F.bit_or(word_mask(F.col("offset"))).alias("word"))
+        .withColumn("event_date", window_date())
     )
-    replace_partitions(words.withColumn("event_date", window_date()).hint("rebalance", "event_date"), path, "event_date")
+    replace_partitions(words.hint("rebalance", "event_date"), path, "event_date")
     return read_output(events.sparkSession, path, HOURLY_BITMAPS_SCHEMA)
 
 

@@ -108,12 +108,13 @@ def track_installed_base(events: DataFrame) -> DataFrame:
         .agg(F.min(precedence)["channel"].alias("joined"))
         .withColumn("left", F.lag("joined").over(Window.partitionBy("user_id").orderBy("window_end")))
     )
+    has_joined = F.col("change") == "joined"
     changes = (
         memberships.where(~F.col("joined").eqNullSafe(F.col("left")))
         .unpivot("window_end", ["joined", "left"], "change", "channel")
         .where(filled("channel"))
         .groupBy("window_end", "channel")
-        .agg(F.count_if(F.col("change") == "joined").alias("gained"), F.count_if(F.col("change") == "left").alias("lost"))
+        .agg(F.count_if(has_joined).alias("gained"), F.count_if(~has_joined).alias("lost"))
     )
     so_far = Window.partitionBy("channel").orderBy("window_end")
     return changes.withColumn("installed", F.sum(F.col("gained") - F.col("lost")).over(so_far))

@@ -114,7 +114,8 @@ def rank_rising_items(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, to
     ranges = (
         event_ranges(_item_views(events), window)
         .withColumn("gain", F.explode(F.lit([1, -1])))
-        .withColumns({"enters": F.col("enters") + delay, "leaves": F.col("leaves") + delay, "cnt": (sign > 0).cast("int")})
+        .withColumn("cnt", (sign > 0).cast("int"))
+        .withColumns({bound: F.col(bound) + delay for bound in ("enters", "leaves")})
     )
     ranking = top_per_window(sum_ranges(ranges, window, ["item_id"], ["cnt", "gain"]), "item_id", top, "gain")
     previous = (F.col("cnt") - F.col("gain")).alias("previous_cnt")

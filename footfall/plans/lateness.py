@@ -36,7 +36,9 @@ def _views_with_clock(events: DataFrame) -> DataFrame:
 
 def _views_with_clock_sql(events: str) -> str:
     return f"""
-    SELECT *, max(ms) OVER (PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS clock_ms
+    SELECT *, max(ms) OVER (
+        PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
+    ) AS clock_ms
     FROM ({events}) QUALIFY behavior = 'pv'
     """
 
@@ -109,10 +111,11 @@ def compare_delays(events: DataFrame, delays_ms: Sequence[int] = CANDIDATE_DELAY
     """The views that each delay would lose from each UTC hour, and the visitors whose views are all lost."""
     overdue_ms = F.col("clock_ms") - hour_end()
     lost = {delay: f"lost_{number}" for number, delay in enumerate(delays_ms)}
+    lost_views = (F.count_if(overdue_ms >= delay).alias(name) for delay, name in lost.items())
     viewers = (
         _views_with_clock(events)
         .groupBy(hour_end().alias("window_end"), "user_id")
-        .agg(F.count("*").alias("views"), *(F.count_if(overdue_ms >= delay).alias(name) for delay, name in lost.items()))
+        .agg(F.count("*").alias("views"), *lost_views)
     )
     losses = (
         F.struct(

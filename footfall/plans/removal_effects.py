@@ -29,7 +29,9 @@ def estimate_removal_effects(events: DataFrame, matrix_limit: int = _MOST_CHANNE
     one matrix inversion then gives all chances; with more, Spark finds them by iteration.
     """
     touches = materialize(_path_touches(events), "path-touches")
-    steps = touches.groupBy("source", "target").agg(F.count("*").alias("steps"), F.count_if("bought").alias("of_buyers"))
+    steps = touches.groupBy("source", "target").agg(
+        F.count("*").alias("steps"), F.count_if("bought").alias("of_buyers")
+    )
     channels, measured = materialize_measured(
         touches.groupBy(F.col("target").alias("channel")).agg(F.count_distinct("user_id").alias("touched_users")),
         "channels",
@@ -102,7 +104,7 @@ def _solve_by_iteration(steps: DataFrame) -> DataFrame:
         "chain",
     )
     # The start's null name doubles as the crowd from which no channel is removed.
-    crowds = states.select(F.col("state").alias("removed"), F.lit(None).cast("string").alias("at"), F.lit(1.0).alias("mass"))
+    crowds = states.select("state", F.lit(None).cast("string"), F.lit(1.0)).toDF("removed", "at", "mass")
     totals = crowds.select("removed", F.lit(0.0).alias("bought"))
     while True:
         moved = F.col("mass") * F.col("chance")
@@ -114,13 +116,11 @@ def _solve_by_iteration(steps: DataFrame) -> DataFrame:
             "crowds",
             walking=F.coalesce(F.sum(F.when(F.isnull("removed"), F.col("mass"))), F.lit(0.0)),
         )
-        summed = totals.union(crowds.select("removed", "bought")).groupBy("removed").agg(F.sum("bought").alias("bought"))
-        totals = materialize(summed, "crowd-totals")
+        so_far = totals.union(crowds.select("removed", "bought"))
+        totals = materialize(so_far.groupBy("removed").agg(F.sum("bought").alias("bought")), "crowd-totals")
         if measured["walking"] < _NEGLIGIBLE_CHANCE:
             base = totals.where(F.isnull("removed")).first().bought
-            return totals.select(
-                F.col("removed").alias("channel"), F.lit(base).alias("base_chance"), F.col("bought").alias("chance_without")
-            )
+            return totals.select("removed", F.lit(base), "bought").toDF("channel", "base_chance", "chance_without")
 
 
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import BUY, CART, FAVOURITE, VIEW, behavior_is, filled, is_view, views_sql
 from footfall.functions.times import event_date
 from footfall.operators.joins import summarize_and_rejoin
+from footfall.operators.partitioning import shuffle_partitions
 from footfall.operators.ranking import TOP_ITEMS, top_n
 from footfall.operators.sequences import VISIT_GAP, count_moves, moves_sql
 from footfall.sources.scratch import materialize_measured
@@ -105,10 +106,9 @@ def mine_category_sets(events: DataFrame, min_support: float = 0.005, min_basket
     baskets, measured = materialize_measured(grouped.select("items"), "baskets", total=F.count("*"))
     total = measured["total"]
     needed = max(math.ceil(Fraction(str(min_support)) * total), min_baskets)
-    # The miner rounds its threshold up from a share; aiming half a basket low keeps that exact.
+    # The miner takes the ceiling of a share of the baskets; aiming half a basket low keeps that exact.
     share = min((needed - 0.5) / max(total, 1), 1.0)
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(minSupport=share, numPartitions=partitions)
+    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
     found = miner.fit(baskets.where(F.lit(total >= needed))).freqItemsets
     return found.where(F.size("items") >= 2).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("categories"),

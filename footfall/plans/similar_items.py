@@ -23,7 +23,8 @@ def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audie
     if not 0 < min_similarity <= 1:
         raise ValueError(f"a similarity lies above 0 and up to 1, not at {min_similarity}")
     threshold = Fraction(str(min_similarity))
-    viewers = materialize(events.where(is_view("user_id", "item_id")).select("item_id", "user_id").distinct(), "viewers")
+    views = events.where(is_view("user_id", "item_id"))
+    viewers = materialize(views.select("item_id", "user_id").distinct(), "viewers")
     activity = materialize(viewers.groupBy("user_id").agg(F.count("*").alias("activity")), "activity")
     ranked = viewers.join(activity, "user_id")
     candidates = _candidates(ranked, threshold, min_audience)
@@ -55,7 +56,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_audience: int) -> Da
     small, large = (
         ranked.join(bounds, "item_id")
         .where(F.col("activity") <= F.col(f"{side}_cut"))
-        .select("user_id", F.col("item_id").alias(side), F.col("size").alias(f"{side}_size"), f"{side}_cut", f"{side}_rest")
+        .select("user_id", "item_id", "size", f"{side}_cut", f"{side}_rest")
+        .withColumnsRenamed({"item_id": side, "size": f"{side}_size"})
         for side in overlaps
     )
     in_order = (F.col("small_size") < F.col("large_size")) | (

@@ -80,7 +80,9 @@ def approx_heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_heavy_urls(ACCESS_EVENTS.read(spark, data_dir))
 
 
-def estimate_delivery_lag(messages: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def estimate_delivery_lag(
+    messages: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Per UTC hour of arrival, percentiles of the milliseconds from event time to the broker's append time.
 
     Each percentile is a real lag whose rank is off by at most 1 / ``accuracy`` of the hour's messages.
@@ -116,10 +118,10 @@ def estimate_channel_overlap(events: DataFrame, precision: int = _PRECISION) ->
     audiences = with_running_sums(
         materialize(sketched, "audiences"), [], ["channel"], F.substring("channel", 1, 1), place=F.lit(1)
     )
-    first = audiences.select(F.col("channel").alias("channel_a"), F.col("audience").alias("a"), F.col("place").alias("partner"))
+    first = audiences.select("channel", "audience", "place").toDF("channel_a", "audience_a", "partner")
     second = expand_range(audiences, F.lit(1), F.col("place") - 1, "partner")
-    combined = F.theta_sketch_estimate(F.theta_union("a", "audience", precision))
-    shared = F.theta_sketch_estimate(F.theta_intersection("a", "audience"))
+    combined = F.theta_sketch_estimate(F.theta_union("audience_a", "audience", precision))
+    shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience"))
     return first.join(second, "partner").select(
         "channel_a",
         F.col("channel").alias("channel_b"),

@@ -80,10 +80,10 @@ HOT_URLS_AS_WRITTEN_SQL = top_n_sql(
 
 def ranking_changes(ranking: DataFrame, key: str, window: SlidingWindow) -> DataFrame:
     """The entries, exits and moves in ``ranking`` from each window to the next, empty windows included."""
-    rank, absent = F.col("rnk"), F.lit(None).cast("long")
+    end, rank, absent = F.col("window_end"), F.col("rnk"), F.lit(None).cast("long")
     now_and_next = F.array(
-        F.struct(F.col("window_end"), absent.alias("old_rnk"), rank.alias("new_rnk")),
-        F.struct((F.col("window_end") + window.slide).alias("window_end"), rank.alias("old_rnk"), absent.alias("new_rnk")),
+        F.struct(end, absent.alias("old_rnk"), rank.alias("new_rnk")),
+        F.struct((end + window.slide).alias("window_end"), rank.alias("old_rnk"), absent.alias("new_rnk")),
     )
     return (
         ranking.select(key, F.inline(now_and_next))

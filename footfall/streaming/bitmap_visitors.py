@@ -8,6 +8,7 @@ no hour more than twice the bitmap's size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -15,14 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.bitmaps import VISITOR_BITMAP, VISITOR_OFFSET_SQL, Bitmap, word_mask, word_number
+from footfall.functions.bitmaps import (
+    LARGEST_SIZE,
+    VISITOR_BITMAP,
+    VISITOR_OFFSET_SQL,
+    WORD_BITS,
+    Bitmap,
+    word_mask,
+    word_number,
+)
 from footfall.functions.predicates import filled, is_view
-from footfall.functions.times import epoch_ms, hour_end, hour_end_sql, window_date
+from footfall.functions.times import HOUR, epoch_ms, hour_end, hour_end_sql, window_date
 from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL
 from footfall.operators.visitors import REPEAT_TAG, REPEAT_VIEWS_SQL, one_row_per_repeat
 from footfall.sources.sinks import partition_values, upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_partitions
-from footfall.streaming.combine import combine_in_tasks
+from footfall.streaming.combine import ARROW_BATCHES_AT_ONCE, combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
 from footfall.streaming.job import StreamJob, Until
 
@@ -30,7 +39,8 @@ COUNTS_SCHEMA = "window_end bigint, cnt bigint, repeats bigint"
 REPEAT_VIEWS_SCHEMA = "window_end bigint, user_id string, tag string"
 
 _SIGHTINGS_SCHEMA = "window_end bigint, user_id bigint, is_new boolean, repeats bigint"
-_SHARD_SCHEMA = "word_numbers binary, words binary"
+_SHARD_SCHEMA = "addresses binary, words binary"
+_VIEWER_COLUMNS = ("window_end", "word_number", "mask", "earliest", "user_id", "views")
 _FEWEST_SHARDS = 8
 
 
@@ -38,10 +48,10 @@ def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms:
     """The stream of ``window_end, user_id, is_new, repeats``: who set a new bit, and how many views did not.
 
     Within a micro-batch, a new bit goes to the earliest view, and among equals to the smaller user id.
-    ``shards`` counts in the job's first run only, and is by default the cluster's number of cores.
+    ``shards`` counts in the job's first run only, and is by default twice the cluster's cores.
     """
     job.pin(bitmap=bitmap)
-    shards = int(job.remember("shards", shards or max(job.spark.sparkContext.defaultParallelism, _FEWEST_SHARDS)))
+    shards = int(job.remember("shards", shards or max(2 * job.spark.sparkContext.defaultParallelism, _FEWEST_SHARDS)))
     views = events.where(filled("event_time")).select(
         hour_end().alias("window_end"),
         F.when(is_view(), F.col("user_id")).alias("user_id"),
@@ -57,9 +67,13 @@ def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms:
         closing_at(keep_after_watermark(timed, filled("user_id")), F.col("window_end"))
         .withColumn("offset", bitmap.offset())
         .withColumns({"word_number": word_number(offset), "mask": word_mask(offset)})
-        .withColumn("shard", F.pmod(F.xxhash64("word_number"), F.lit(shards)))
-        .select(CLOCK, "window_end", "shard", "word_number", "mask", "earliest", "user_id", "views")
-        .groupBy("window_end", "shard")
+        .select(
+            CLOCK,
+            window_date().alias("event_date"),
+            F.pmod(F.xxhash64("word_number"), F.lit(shards)).alias("shard"),
+            *_VIEWER_COLUMNS,
+        )
+        .groupBy("event_date", "shard")
         .applyInPandasWithState(
             _shard_tracker(), _SIGHTINGS_SCHEMA, _SHARD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
@@ -67,38 +81,40 @@ def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms:
 
 
 def _shard_tracker() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The function that updates one shard. As a closure, it reaches executors that lack this package."""
-    columns = ["word_number", "mask", "earliest", "user_id", "views"]
-    number, mask, earliest, user, views = range(len(columns))
-
-    def sightings(window_end: int, viewers: np.ndarray, is_new: bool) -> pd.DataFrame:
-        repeats = viewers[:, views] - is_new
-        return pd.DataFrame({"window_end": window_end, "user_id": viewers[:, user], "is_new": is_new, "repeats": repeats})
+    """The function that updates one shard of a day's bitmaps. As a closure, it needs nothing installed on executors.
 
-    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        window_end = int(key[0])
-        numbers, words = (np.frombuffer(part, np.int64) for part in state.getOption or (b"", b""))
-        firsts = np.empty((0, len(columns)), np.int64)
-        for chunk in chunks:
-            viewers = np.concatenate([firsts, np.column_stack([chunk[name].to_numpy() for name in columns])])
-            viewers = viewers[np.lexsort(viewers[:, [user, earliest, mask, number]].T)]
-            is_first = np.append(True, (viewers[1:, [number, mask]] != viewers[:-1, [number, mask]]).any(axis=1))
-            if len(numbers):
-                at = np.searchsorted(numbers, viewers[:, number]).clip(max=len(numbers) - 1)
-                is_first &= (numbers[at] != viewers[:, number]) | (words[at] & viewers[:, mask] == 0)
+    The state is a sorted array of word addresses, each made of an hour and a word number, and the words.
+    """
+    columns, chunks_at_once = list(_VIEWER_COLUMNS), ARROW_BATCHES_AT_ONCE
+    hour, words_per_hour = HOUR, LARGEST_SIZE // WORD_BITS
+
+    def sightings(viewers: pd.DataFrame, is_new: bool) -> pd.DataFrame:
+        return viewers[["window_end", "user_id"]].assign(is_new=is_new, repeats=viewers["views"] - is_new)
+
+    def address_of(viewers: pd.DataFrame) -> np.ndarray:
+        return (viewers["window_end"] // hour * words_per_hour + viewers["word_number"]).to_numpy()
+
+    def track(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        addresses, words = (np.frombuffer(part, np.int64) for part in state.getOption or (b"", b""))
+        firsts = pd.DataFrame(columns=columns, dtype=np.int64)
+        for several in batched(() if state.hasTimedOut else chunks, chunks_at_once):
+            viewers = pd.concat([firsts, *(chunk[columns] for chunk in several)]).sort_values(["earliest", "user_id"])
+            stored = pd.Series(words, addresses).reindex(address_of(viewers), fill_value=0).to_numpy()
+            is_first = (viewers["mask"] & stored == 0) & ~viewers.duplicated(["window_end", "word_number", "mask"])
             firsts = viewers[is_first]
-            if not is_first.all():
-                yield sightings(window_end, viewers[~is_first], False)
-
-        numbers, places = np.unique(np.append(numbers, firsts[:, number]), return_inverse=True)
-        merged = np.zeros_like(numbers)
-        np.bitwise_or.at(merged, places, np.append(words, firsts[:, mask]))
-        state.update((numbers.tobytes(), merged.tobytes()))
-        state.setTimeoutTimestamp(max(window_end - 1, state.getCurrentWatermarkMs(), 1))
-        yield sightings(window_end, firsts, True)
+            yield sightings(viewers[~is_first], False)
+        yield sightings(firsts, True)
+
+        addresses, places = np.unique(np.append(addresses, address_of(firsts)), return_inverse=True)
+        merged = np.zeros_like(addresses)
+        np.bitwise_or.at(merged, places, np.append(words, firsts["mask"]))
+        closes_at = np.maximum(addresses // words_per_hour * hour, 1)
+        is_open = closes_at > state.getCurrentWatermarkMs()
+        if is_open.any():
+            state.update((addresses[is_open].tobytes(), merged[is_open].tobytes()))
+            state.setTimeoutTimestamp(int(closes_at[is_open][0]))
+        else:
+            state.remove()
 
     return track
 

@@ -8,7 +8,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_ARROW_BATCHES_AT_ONCE = 32
+ARROW_BATCHES_AT_ONCE = 32
 
 
 def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -17,7 +17,7 @@ def combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
     On a stream, every ``groupBy`` keeps state and waits for the watermark. This step does neither, and
     uses bounded memory, so a key may come out more than once.
     """
-    key_names, measures, chunk_size = list(keys), list(aggregates.items()), _ARROW_BATCHES_AT_ONCE
+    key_names, measures, chunk_size = list(keys), list(aggregates.items()), ARROW_BATCHES_AT_ONCE
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, chunk_size):

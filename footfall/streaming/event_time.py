@@ -35,7 +35,7 @@ def keep_after_watermark(events: DataFrame, condition: Column | None = None) ->
 def timed_by(rows: DataFrame, instant: Column) -> DataFrame:
     """Make ``instant`` the time that later stateful steps go by, as the column ``CLOCK``.
 
-    The watermark still follows the original ``event_time``, which stays as a plain column.
+    The watermark still follows ``event_time``, which stays as a plain column.
     """
     marked = CLOCK if CLOCK in rows.columns else "event_time"
     plain = (F.timestamp_micros(F.unix_micros(name)).alias(name) if name == marked else name for name in rows.columns)

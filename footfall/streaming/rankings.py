@@ -7,7 +7,6 @@ are released in the micro-batch that closes it, and the window is ranked then, o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.predicates import ASSET_URLS, is_page, is_view, pages_sql
 from footfall.functions.times import SECOND
@@ -58,9 +57,10 @@ def run_hot_items(
 
     def deliver(released: DataFrame, batch_id: int) -> None:
         counts = sum_ranges(released, window, ["item_id"])
-        job.append("item_counts", counts.per_window(), batch_id)
-        job.echo(counts.per_window(), "agg")
-        _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
+        with cached(counts.rows):
+            job.append("item_counts", counts.per_window(), batch_id)
+            job.echo(counts.per_window(), "agg")
+            _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
 
     events = job.stream_shop_lines(source, trim=True)
     job.run_with(hold_ranges(job, events, is_view(), ["item_id"], window, delay_ms, publish_every), deliver)

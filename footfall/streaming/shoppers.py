@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import BUY, CART, VIEW, behavior_is, filled
-from footfall.functions.times import HOUR, MICROS_PER_MS, MINUTE, epoch_ms, period_end
+from footfall.functions.times import DAY, HOUR, MICROS_PER_MS, MINUTE, epoch_ms, later, period_end
 from footfall.operators.sequences import VISIT_GAP
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.streaming.event_time import CLOCK, group_until, keep_after_watermark, timed_by
@@ -19,6 +19,19 @@ SESSIONS_SCHEMA = (
 MATCHES_SCHEMA = "user_id bigint, item_id bigint, bought_at timestamp, matched_views bigint, last_view_at timestamp"
 ABANDONED_CARTS_SCHEMA = "user_id bigint, item_id bigint, carted_at timestamp, deadline timestamp"
 
+# Exactly 2,000 years, so that dates and times of day stay the same.
+_CLOCK_LEAD = 730_485 * DAY
+
+
+def _with_session_clock(job: StreamJob, events: DataFrame, delay_ms: int) -> DataFrame:
+    """Watermark events for session windows, keeping their real time as ``happened_at``.
+
+    A watermark starts at the epoch, so a session that ends before 1970 would be late from the outset.
+    Here ``event_time``, and with it the watermark that Spark reports, therefore runs 2,000 years ahead.
+    """
+    ahead = {"happened_at": F.col("event_time"), "event_time": later(F.col("event_time"), _CLOCK_LEAD)}
+    return job.with_watermark(events.withColumns(ahead), delay_ms)
+
 
 def run_visitor_sessions(job: StreamJob, source: str, gap_ms: int = VISIT_GAP, delay_ms: int = 0) -> DataFrame:
     """Stream typed shop events into visits, each of which ends with a pause of more than ``gap_ms``.
@@ -26,13 +39,13 @@ def run_visitor_sessions(job: StreamJob, source: str, gap_ms: int = VISIT_GAP, d
     Writes and returns the table ``sessions``.
     """
     job.pin(gap_ms=gap_ms)
-    events = job.with_watermark(job.stream_table(source, BEHAVIOR_EVENTS), delay_ms)
+    events = _with_session_clock(job, job.stream_table(source, BEHAVIOR_EVENTS), delay_ms)
     sessions = (
         keep_after_watermark(events, filled("user_id"))
         .groupBy("user_id", F.session_window("event_time", f"{gap_ms} milliseconds"))
         .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
+            F.min("happened_at").alias("first_time"),
+            F.max("happened_at").alias("last_time"),
             F.count("*").alias("event_count"),
             F.count_if(behavior_is(VIEW)).alias("page_views"),
             F.count_if(behavior_is(BUY)).alias("purchases"),
@@ -60,10 +73,8 @@ FROM numbered GROUP BY user_id, visit
 """
 
 
-def _item_events(job: StreamJob, source: str, delay_ms: int, *behaviors: str) -> DataFrame:
-    """The events with a user, an item and one of ``behaviors``. Those of other behaviors advance time."""
-    events = job.stream_table(source, BEHAVIOR_EVENTS).where(filled("user_id", "item_id"))
-    return keep_after_watermark(job.with_watermark(events, delay_ms), behavior_is(*behaviors))
+def _item_events(job: StreamJob, source: str) -> DataFrame:
+    return job.stream_table(source, BEHAVIOR_EVENTS).where(filled("user_id", "item_id"))
 
 
 def run_view_purchase_match(
@@ -81,7 +92,7 @@ def run_view_purchase_match(
         period_end(epoch_ms(), publish_every), period_end(needed_until, publish_every), F.lit(publish_every)
     )
     copies = (
-        _item_events(job, source, delay_ms, VIEW, BUY)
+        keep_after_watermark(job.with_watermark(_item_events(job, source), delay_ms), behavior_is(VIEW, BUY))
         .withColumn("publish_at", F.explode(instants))
         .withColumn("micros", F.unix_micros("event_time"))
     )
@@ -148,15 +159,15 @@ def run_abandoned_carts(job: StreamJob, source: str, patience_ms: int = 2 * HOUR
     Writes and returns the table ``abandoned_carts``.
     """
     job.pin(patience_ms=patience_ms)
-    patience = F.expr(f"INTERVAL {patience_ms} MILLISECONDS")
+    events = keep_after_watermark(_with_session_clock(job, _item_events(job, source), delay_ms), behavior_is(CART, BUY))
     is_cart, time = behavior_is(CART), F.col("event_time")
     length = F.when(is_cart, "1 microsecond").otherwise(f"{patience_ms} milliseconds")
     sessions = (
-        timed_by(_item_events(job, source, delay_ms, CART, BUY), F.when(is_cart, time + patience).otherwise(time))
+        timed_by(events, F.when(is_cart, later(time, patience_ms)).otherwise(time))
         .groupBy("user_id", "item_id", F.session_window(CLOCK, length))
-        .agg(F.min(time).alias("carted_at"), F.bool_and(is_cart).alias("abandoned"))
+        .agg(F.min("happened_at").alias("carted_at"), F.bool_and(is_cart).alias("abandoned"))
     )
-    deadline = (F.col("carted_at") + patience).alias("deadline")
+    deadline = later(F.col("carted_at"), patience_ms).alias("deadline")
     job.run_into("abandoned_carts", sessions.where("abandoned").select("user_id", "item_id", "carted_at", deadline))
     return job.read("abandoned_carts", ABANDONED_CARTS_SCHEMA)
 

@@ -56,7 +56,8 @@ def hold_ranges(
 
     enters, publish_at = window.first_end(epoch_ms()), F.col("publish_at")
     leaves = enters + window.size
-    instants = F.sequence(period_end(enters - 1, interval), period_end(leaves - window.slide - 1, interval), F.lit(interval))
+    first, last = (period_end(window_end - 1, interval) for window_end in (enters, leaves - window.slide))
+    instants = F.sequence(first, last, F.lit(interval))
     copies = keep_after_watermark(job.with_watermark(rows, delay_ms), F.col("cnt") > 0).withColumn(
         "publish_at", F.explode(instants)
     )

@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import VIEW, is_view
-from footfall.functions.times import DAY, EVENT_DATE_SQL, HOUR, epoch_ms, hour_end, hour_end_sql, period_end, window_date
+from footfall.functions.times import (
+    DAY,
+    EVENT_DATE_SQL,
+    HOUR,
+    epoch_ms,
+    hour_end,
+    hour_end_sql,
+    period_end,
+    window_date,
+)
 from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL
 from footfall.sources.sinks import partition_values
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_partitions
@@ -114,9 +123,9 @@ def run_day_to_date_traffic(job: StreamJob, source: str, delay_ms: int = 0) -> D
     """
     views = keep_after_watermark(job.with_watermark(job.stream_table(source, BEHAVIOR_EVENTS), delay_ms), is_view())
     viewers = group_by_hour(views, "user_id").agg(F.count("*").alias("views"))
-    doubled = viewers.withColumn("is_claim", F.explode(F.array(F.lit(False), F.lit(True))))
     kept_until = F.when(F.col("is_claim"), period_end(F.col("window_end") - 1, DAY)).otherwise(F.col("window_end"))
-    closed = closing_at(doubled, kept_until).dropDuplicates([CLOCK, "is_claim", "user_id"]).drop(CLOCK)
+    doubled = viewers.withColumn("is_claim", F.explode(F.lit([False, True]))).withColumn("kept_until", kept_until)
+    closed = closing_at(doubled, kept_until).dropDuplicates([CLOCK, "kept_until", "is_claim", "user_id"])
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("event_date", window_date())
@@ -131,7 +140,7 @@ def run_day_to_date_traffic(job: StreamJob, source: str, delay_ms: int = 0) -> D
         job.append("day_to_date", totals, batch_id, "event_date")
         job.echo(totals)
 
-    job.run_with(closed, deliver)
+    job.run_with(closed.drop(CLOCK, "kept_until"), deliver)
     return job.read("day_to_date", DAY_TO_DATE_SCHEMA)
 
 
