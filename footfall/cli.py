@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from footfall.catalog import ANALYSES, LOADS, STREAMS
 from footfall.session import build_session
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.sinks import print_rows
 from footfall.streaming.job import RunOptions, StreamJob
 
@@ -73,19 +74,21 @@ def _commands(group: argparse.ArgumentParser, functions: Sequence[Callable]) ->
 
 def _stream(spark: SparkSession, parsed: argparse.Namespace) -> None:
     job = StreamJob(spark, parsed.output, parsed.restart, RunOptions(**_arguments(RunOptions, parsed)))
-    parsed.function(job, **_arguments(parsed.function, parsed))
+    parsed.function(job, **parsed.arguments)
 
 
 def _load(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    parsed.function(spark, **_arguments(parsed.function, parsed))
+    with scratch_scope(spark):
+        parsed.function(spark, **parsed.arguments)
 
 
 def _analyze(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    result = parsed.function(spark, parsed.data_dir)
-    if parsed.output:
-        result.write.parquet(parsed.output)
-    else:
-        print_rows(result)
+    with scratch_scope(spark):
+        result = parsed.function(spark, **parsed.arguments)
+        if parsed.output:
+            result.write.parquet(parsed.output)
+        else:
+            print_rows(result)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -107,5 +110,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or else in a session of its own."""
-    parsed = build_parser().parse_args(argv)
+    parser = build_parser()
+    parsed = parser.parse_args(argv)
+    try:
+        parsed.arguments = _arguments(parsed.function, parsed)
+    except ValueError as error:
+        parser.error(str(error))
     parsed.run(spark or build_session(), parsed)

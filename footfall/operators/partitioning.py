@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from footfall.session import SHUFFLE_PARTITIONS
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session uses after a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

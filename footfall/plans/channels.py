@@ -9,7 +9,7 @@ from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behav
 from footfall.functions.times import HOUR, hour_end_sql, period_end, utc_text
 from footfall.operators.parsing import check_marketing_events
 from footfall.operators.ranking import top_n, window_counts_sql
-from footfall.operators.window_totals import WindowTotals, sliding_counts
+from footfall.operators.window_totals import sliding_counts
 from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.sources.tables import MARKETING_EVENTS
 
@@ -18,10 +18,10 @@ def _counted(events: DataFrame) -> DataFrame:
     return check_marketing_events(events).valid().where(behavior_is_not(UNINSTALL))
 
 
-def label_channel_counts(counts: WindowTotals) -> DataFrame:
+def label_channel_counts(counts: DataFrame, window: SlidingWindow) -> DataFrame:
     """Counts per channel in their published layout: bounds as UTC text, and an always empty ``behavior``."""
-    return counts.per_window().select(
-        utc_text(F.col("window_end") - counts.window.size).alias("window_start"),
+    return counts.select(
+        utc_text(F.col("window_end") - window.size).alias("window_start"),
         utc_text(F.col("window_end")).alias("window_end"),
         "channel",
         F.lit("").alias("behavior"),
@@ -31,7 +31,7 @@ def label_channel_counts(counts: WindowTotals) -> DataFrame:
 
 def count_channel_events(events: DataFrame, window: SlidingWindow = CHANNEL_WINDOW) -> DataFrame:
     """The events other than uninstalls, per channel and sliding window."""
-    return label_channel_counts(sliding_counts(_counted(events), window, ["channel"]))
+    return label_channel_counts(sliding_counts(_counted(events), window, ["channel"]).per_window(), window)
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:

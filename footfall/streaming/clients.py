@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
 from footfall.functions.times import MINUTE, SECOND
-from footfall.operators.window_totals import count_members
 from footfall.operators.windows import SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS
 from footfall.streaming.job import StreamJob
-from footfall.streaming.sliding import BACKLOG_INTERVAL, hold_ranges
+from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
 
 BURST_WINDOW = SlidingWindow(MINUTE, 5 * SECOND)
 BURST_ALERTS_SCHEMA = "window_end bigint, ip string, requests bigint, distinct_urls bigint"
@@ -29,14 +28,14 @@ def run_client_burst_alerts(
 
     Writes and returns the table ``alerts``.
     """
+    counter = SlidingCounter(window, ["ip", "url"], publish_every)
 
     def bursts(released: DataFrame) -> DataFrame:
-        busy = count_members(released, window, ["ip"], "url").per_window().where(F.col("cnt") >= min_requests)
+        busy = counter.totals_with_members(released).per_window().where(F.col("cnt") >= min_requests)
         return busy.withColumnsRenamed({"cnt": "requests", "members": "distinct_urls"})
 
     requests = job.stream_table(source, ACCESS_EVENTS)
-    held = hold_ranges(job, requests, filled("ip"), ["ip", "url"], window, delay_ms, publish_every)
-    job.run_into("alerts", held, bursts)
+    job.run_into("alerts", counter.hold(job, requests, filled("ip"), delay_ms), bursts)
     return job.read("alerts", BURST_ALERTS_SCHEMA)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.operators.parsing import Checked, OnInvalid, parse_behavior
+from footfall.session import changed_settings, sizing_defaults, unset_among
 from footfall.sources import files
 from footfall.sources.lines import LineFormat, stream_lines
 from footfall.sources.scratch import scratch_path
@@ -41,6 +43,9 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _END_OF_INPUT = "end_of_input"
 _POLL_SECONDS = 1
 
+# Jobs that share a session change its settings one at a time.
+_starting = threading.Lock()
+
 
 class Until(StrEnum):
     """How long a run lasts."""
@@ -168,7 +173,7 @@ class StreamJob:
                 # Counting, unlike asking for a first row, makes every partition commit its state.
                 if batch.count():
                     # Spark turns adaptive execution off for stateful queries; from here on, this is a batch.
-                    with _settings(batch.sparkSession, adaptive):
+                    with changed_settings(batch.sparkSession, adaptive):
                         deliver(batch, batch_id)
 
         self._writers = {"results": results.writeStream.outputMode(mode).foreachBatch(process)} | self._writers
@@ -187,15 +192,16 @@ class StreamJob:
             self._run_queries()
 
     def _run_queries(self) -> None:
-        defaults = {name: value for name, value in STREAM_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        is_live = self.options.until == Until.STOPPED
+        defaults = STREAM_SETTINGS | sizing_defaults(self.spark)
         queries: list[StreamingQuery] = []
         try:
-            with _settings(self.spark, defaults):
+            with _starting, changed_settings(self.spark, unset_among(self.spark, defaults)):
                 for name, writer in self._writers.items():
-                    if self.options.until != Until.STOPPED:
-                        writer.trigger(availableNow=True)
-                    queries.append(writer.option("checkpointLocation", f"{self.restart}/{name}").start())
-            finished = any if self.options.until == Until.STOPPED else all
+                    triggered = writer if is_live else writer.trigger(availableNow=True)
+                    queries.append(triggered.option("checkpointLocation", f"{self.restart}/{name}").start())
+            # Waiting on each in turn surfaces a failure of any. A live job ends with the first query to be stopped.
+            finished = any if is_live else all
             while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 continue
         finally:
@@ -213,22 +219,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of the block. A query that starts in it keeps its own copy."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _warn_of_late_rows(query: StreamingQuery) -> None:
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
     if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):

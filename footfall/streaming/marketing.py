@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behavior_is_not, filled
 from footfall.operators.parsing import check_marketing_events
-from footfall.operators.window_totals import sum_ranges
 from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.plans.channels import CHANNEL_COUNTS_SQL, label_channel_counts
 from footfall.sources.sinks import upsert
 from footfall.sources.tables import MARKETING_EVENTS
 from footfall.streaming.job import StreamJob, Until, cached
-from footfall.streaming.sliding import BACKLOG_INTERVAL, hold_ranges
+from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
 
 CHANNEL_COUNTS_SCHEMA = "window_start string, window_end string, channel string, behavior string, cnt bigint"
 INSTALL_STATE_SCHEMA = "user_id string, installed boolean, channel string, changed_ms bigint, first_install_ms bigint"
@@ -31,10 +30,11 @@ def run_channel_counts(
     Uninstalls only advance time. Writes and returns the table ``channel_counts``.
     """
     events = job.accept(check_marketing_events(job.stream_table(source, MARKETING_EVENTS)))
+    counter = SlidingCounter(window, ["channel"], publish_every)
     job.run_into(
         "channel_counts",
-        hold_ranges(job, events, behavior_is_not(UNINSTALL), ["channel"], window, delay_ms, publish_every),
-        lambda released: label_channel_counts(sum_ranges(released, window, ["channel"])),
+        counter.hold(job, events, behavior_is_not(UNINSTALL), delay_ms),
+        lambda released: label_channel_counts(counter.totals(released).per_window(), window),
     )
     return job.read("channel_counts", CHANNEL_COUNTS_SCHEMA)
 

@@ -19,12 +19,12 @@ from footfall.operators.parsing import (
 )
 from footfall.operators.ranking import TOP_ITEMS, TOP_URLS, top_n_sql, top_per_window, window_counts_sql
 from footfall.operators.reports import ITEM_REPORT, URL_REPORT, ReportLayout, render_reports
-from footfall.operators.window_totals import WindowTotals, sum_ranges
+from footfall.operators.window_totals import WindowTotals
 from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, TOPIC_MESSAGES
 from footfall.sources.topics import ACCESS_LOG_TOPIC, BEHAVIOR_TOPIC, message_lines, stream_messages
 from footfall.streaming.job import StreamJob, cached
-from footfall.streaming.sliding import BACKLOG_INTERVAL, hold_ranges
+from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
 
 ITEM_COUNTS_SCHEMA = "window_end bigint, item_id bigint, cnt bigint"
 ITEM_RANKING_SCHEMA = "window_end bigint, rnk bigint, item_id bigint, cnt bigint"
@@ -54,16 +54,17 @@ def run_hot_items(
 
     Writes the tables ``ranking``, ``reports`` and ``item_counts``, and returns the first.
     """
+    counter = SlidingCounter(window, ["item_id"], publish_every)
 
     def deliver(released: DataFrame, batch_id: int) -> None:
-        counts = sum_ranges(released, window, ["item_id"])
+        counts = counter.totals(released)
         with cached(counts.rows):
             job.append("item_counts", counts.per_window(), batch_id)
             job.echo(counts.per_window(), "agg")
             _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
 
     events = job.stream_shop_lines(source, trim=True)
-    job.run_with(hold_ranges(job, events, is_view(), ["item_id"], window, delay_ms, publish_every), deliver)
+    job.run_with(counter.hold(job, events, is_view(), delay_ms), deliver)
     return job.read("ranking", ITEM_RANKING_SCHEMA)
 
 
@@ -97,10 +98,11 @@ def run_hot_items_from_topic(
     """
     messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
     events = job.accept(parse_behavior(message_lines(messages, topic)))
+    counter = SlidingCounter(window, ["item_id"], publish_every)
     job.run_into(
         "ranking",
-        hold_ranges(job, events, is_view(), ["item_id"], window, delay_ms, publish_every),
-        lambda released: top_per_window(sum_ranges(released, window, ["item_id"]), "item_id", top),
+        counter.hold(job, events, is_view(), delay_ms),
+        lambda released: top_per_window(counter.totals(released), "item_id", top),
     )
     return job.read("ranking", ITEM_RANKING_SCHEMA)
 
@@ -132,12 +134,12 @@ def run_hot_urls(
     """
     messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
     requests = job.accept(parse_access_log(message_lines(messages, topic)))
+    counter = SlidingCounter(window, ["url"], publish_every)
 
     def deliver(released: DataFrame, batch_id: int) -> None:
-        _deliver_ranking(job, sum_ranges(released, window, ["url"]), batch_id, URL_REPORT, top)
+        _deliver_ranking(job, counter.totals(released), batch_id, URL_REPORT, top)
 
-    pages = hold_ranges(job, requests, is_page(skip_urls=skip_urls), ["url"], window, delay_ms, publish_every)
-    job.run_with(pages, deliver)
+    job.run_with(counter.hold(job, requests, is_page(skip_urls=skip_urls), delay_ms), deliver)
     return job.read("ranking", URL_RANKING_SCHEMA)
 
 

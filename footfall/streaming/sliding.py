@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, epoch_ms, period_end
+from footfall.functions.times import DAY, epoch_ms, floor_to, period_end
+from footfall.operators.partitioning import spread
+from footfall.operators.window_totals import WindowTotals, count_members, sum_ranges
 from footfall.operators.windows import SlidingWindow
 from footfall.streaming.combine import combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
@@ -28,54 +30,63 @@ BACKLOG_INTERVAL = DAY
 _MOST_DIRECT_COPIES = 16
 
 
-def hold_ranges(
-    job: StreamJob,
-    events: DataFrame,
-    counted: Column,
-    keys: Sequence[str],
-    window: SlidingWindow,
-    delay_ms: int,
-    publish_every: int | None = None,
-) -> DataFrame:
-    """The ``counted`` events as a stream of ranges: the ``keys``, ``enters``, ``leaves`` and ``cnt``.
-
-    Each micro-batch holds all that counts in the windows it closes, and nothing else, so the operators in
-    ``window_totals`` turn it into those windows' final totals. Events not counted only advance time.
-    """
-    interval = window.slide if publish_every is None else publish_every
-    if interval <= 0 or interval % window.slide:
-        raise ValueError(f"windows can be published at any multiple of {window.slide} ms, not at {interval}")
-    job.pin(window=window, publish_every=interval)
-    rows = events.select(
-        *(F.when(counted, F.col(key)).alias(key) for key in keys),
-        F.when(counted, 1).otherwise(0).cast("long").alias("cnt"),
-        "event_time",
-    )
-    if window.size // interval > _MOST_DIRECT_COPIES:
-        rows = _merged_per_slide(rows, keys, window)
-
-    enters, publish_at = window.first_end(epoch_ms()), F.col("publish_at")
-    leaves = enters + window.size
-    first, last = (period_end(window_end - 1, interval) for window_end in (enters, leaves - window.slide))
-    instants = F.sequence(first, last, F.lit(interval))
-    copies = keep_after_watermark(job.with_watermark(rows, delay_ms), F.col("cnt") > 0).withColumn(
-        "publish_at", F.explode(instants)
-    )
-    return (
-        closing_at(copies, publish_at)
-        .groupBy(
-            CLOCK,
-            *keys,
-            F.greatest(enters, publish_at - interval + window.slide).alias("enters"),
-            F.least(leaves, publish_at + window.slide).alias("leaves"),
+class SlidingCounter:
+    """Counts events per ``keys`` in sliding windows that are published every ``publish_every`` milliseconds."""
+
+    def __init__(self, window: SlidingWindow, keys: Sequence[str], publish_every: int | None = None) -> None:
+        self.window = window
+        self.keys = keys
+        self.interval = window.slide if publish_every is None else publish_every
+        if self.interval <= 0 or self.interval % window.slide:
+            raise ValueError(f"windows can be published at any multiple of {window.slide} ms, not at {self.interval}")
+        # A released range never spans two publications, so it can be summed as if windows were no longer.
+        self._reach = SlidingWindow(min(window.size, self.interval), window.slide)
+
+    def hold(self, job: StreamJob, events: DataFrame, counted: Column, delay_ms: int) -> DataFrame:
+        """The ``counted`` events as a stream of ranges. The other events only advance time.
+
+        Each micro-batch releases all that counts in the windows it closes, and nothing else.
+        """
+        job.pin(window=self.window, publish_every=self.interval)
+        slide, publish_at = self.window.slide, F.col("publish_at")
+        enters = self.window.first_end(epoch_ms())
+        leaves = enters + self.window.size
+        first, last = (period_end(window_end - 1, self.interval) for window_end in (enters, leaves - slide))
+
+        rows = keep_after_watermark(job.with_watermark(self._weighted(events, counted), delay_ms), F.col("cnt") > 0)
+        copies = rows.withColumn("publish_at", F.explode(F.sequence(first, last, F.lit(self.interval))))
+        return (
+            closing_at(copies, publish_at)
+            .groupBy(
+                CLOCK,
+                *self.keys,
+                F.greatest(enters, publish_at - self.interval + slide).alias("enters"),
+                F.least(leaves, publish_at + slide).alias("leaves"),
+            )
+            .agg(F.sum("cnt").alias("cnt"))
+            .drop(CLOCK)
         )
-        .agg(F.sum("cnt").alias("cnt"))
-        .drop(CLOCK)
-    )
 
+    def totals(self, released: DataFrame) -> WindowTotals:
+        """The final count of every key in the windows that one micro-batch of ``hold`` closed."""
+        return sum_ranges(released, self._reach, self.keys)
+
+    def totals_with_members(self, released: DataFrame) -> WindowTotals:
+        """Like ``totals``, but the last key's distinct values are counted as ``members`` instead of told apart."""
+        return count_members(released, self._reach, self.keys[:-1], self.keys[-1])
 
-def _merged_per_slide(rows: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
-    """Merge rows that share all their windows. The latest time stands for them, so the watermark is unchanged."""
-    timed = rows.withColumns({"enters": window.first_end(epoch_ms()), "latest": epoch_ms()})
-    merged = combine_in_tasks(timed, [*keys, "enters"], cnt="sum", latest="max")
-    return merged.select(*keys, "cnt", F.timestamp_millis("latest").alias("event_time"))
+    def _weighted(self, events: DataFrame, counted: Column) -> DataFrame:
+        """The keys, ``event_time`` and ``cnt``, the number of counted events that a row stands for."""
+        rows = events.select(
+            *(F.when(counted, F.col(key)).alias(key) for key in self.keys),
+            F.when(counted, 1).otherwise(0).cast("long").alias("cnt"),
+            "event_time",
+        )
+        if self.window.size // self.interval <= _MOST_DIRECT_COPIES:
+            return rows
+        # The latest time stands for the rows of a slide, so the watermark moves as it would have.
+        timed = rows.withColumns({"enters": self.window.first_end(epoch_ms()), "latest": epoch_ms()})
+        merged = combine_in_tasks(timed, [*self.keys, "enters"], cnt="sum", latest="max")
+        # A key's neighbouring slides go to the same task, where their copies merge before the next shuffle.
+        gathered = spread(merged, *self.keys, floor_to(F.col("enters"), self.window.size))
+        return gathered.select(*self.keys, "cnt", F.timestamp_millis("latest").alias("event_time"))

@@ -28,7 +28,11 @@ def test_an_analysis_is_printed_or_written(spark, data_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
-def test_a_missing_option_is_reported_before_spark_starts(capsys):
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [("", "--output, --restart"), ("--output o --restart r --bitmap-size 100", "power of two")],
+)
+def test_wrong_options_are_reported_before_spark_starts(capsys, options, complaint):
     with pytest.raises(SystemExit):
-        main(["stream", "page-views", "--source", "in"])
-    assert "--output, --restart" in capsys.readouterr().err
+        main(["stream", "bitmap-visitors", "--source", "in", *options.split()])
+    assert complaint in capsys.readouterr().err

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from footfall.sources import scratch, sinks, topics
+from footfall.sources import files, scratch, sinks, topics
 from footfall.sources.lines import read_lines
 from footfall.sources.tables import LINES_SCHEMA, TOPIC_MESSAGES, read_output
 from tests.support import at, data_files, fetch, frame
@@ -66,6 +66,15 @@ def test_an_upsert_that_dies_while_swapping_partitions_loses_no_rows(spark, tmp_
     assert fetch(read_output(spark, path, schema)) == [(1, "a", 3), (1, "b", 1), (2, "c", 1), (2, "d", 1)]
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    kept = scratch.materialize(spark.range(3), "kept")
+    with scratch.scratch_scope(spark):
+        [passing, *_] = scratch.materialize(kept, "passing").inputFiles()
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
