@@ -23,7 +23,7 @@ def build_session(
     """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for setting, value in unset_among(spark, sizing_defaults(spark)).items():
+    for setting, value in unset_among(spark, local_defaults(spark)).items():
         spark.conf.set(setting, value)
     return spark
 
@@ -33,9 +33,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def sizing_defaults(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a shuffle partition per core. Spark's 200 would each need a state store of their own."""
-    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit one machine; none for a cluster.
+
+    Spark's 200 shuffle partitions would each need a state store of their own, and its usual way of
+    writing stream checkpoints starts several processes per file on a local disk.
+    """
+    settings = {
+        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+    return settings if is_local(spark) else {}
 
 
 def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

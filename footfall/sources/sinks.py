@@ -43,8 +43,8 @@ def replacing(keys: Sequence[str]) -> Merge:
     return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
 
-def upsert(changes: DataFrame, path: str, partition_by: str, merge: Merge) -> None:
-    """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``.
+def upsert(changes: DataFrame, path: str, partition_by: str, merge: Merge) -> DataFrame:
+    """Rewrite the partitions that ``changes`` touch as ``merge(stored rows, changes)``, and return their rows.
 
     Swapping partitions is not atomic, so the merged rows are first staged beside the table. If the
     application dies during the swap, the next upsert completes it from that copy. ``changes`` is read
@@ -57,13 +57,13 @@ def upsert(changes: DataFrame, path: str, partition_by: str, merge: Merge) -> No
             _publish(spark, folder, schema, path, partition_by)
 
     touched = partition_values(changes, partition_by)
-    if not touched:
-        return
-    merged = merge(read_partitions(spark, path, schema, partition_by, touched), changes)
-    with files.staging_folder(spark, staging) as folder:
-        merged.hint("rebalance", partition_by).write.parquet(f"{folder}/rows")
-        files.write_marker(spark, folder, _STAGED)
-        _publish(spark, folder, schema, path, partition_by)
+    if touched:
+        merged = merge(read_partitions(spark, path, schema, partition_by, touched), changes)
+        with files.staging_folder(spark, staging) as folder:
+            merged.hint("rebalance", partition_by).write.parquet(f"{folder}/rows")
+            files.write_marker(spark, folder, _STAGED)
+            _publish(spark, folder, schema, path, partition_by)
+    return read_partitions(spark, path, schema, partition_by, touched)
 
 
 def _publish(spark: SparkSession, folder: str, schema: StructType, path: str, partition_by: str) -> None:

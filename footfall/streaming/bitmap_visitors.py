@@ -29,8 +29,8 @@ from footfall.functions.predicates import filled, is_view
 from footfall.functions.times import HOUR, epoch_ms, hour_end, hour_end_sql, window_date
 from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL
 from footfall.operators.visitors import REPEAT_TAG, REPEAT_VIEWS_SQL, one_row_per_repeat
-from footfall.sources.sinks import partition_values, upsert
-from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_partitions
+from footfall.sources.sinks import upsert
+from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from footfall.streaming.combine import ARROW_BATCHES_AT_ONCE, combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
 from footfall.streaming.job import StreamJob, Until
@@ -129,16 +129,14 @@ def run_bitmap_visitors(
     """
 
     def deliver(sightings: DataFrame, batch_id: int) -> None:
-        dated = sightings.withColumn("event_date", window_date())
-        gains = dated.groupBy("event_date", "window_end").agg(
+        gains = sightings.groupBy(window_date().alias("event_date"), "window_end").agg(
             F.count_if("is_new").alias("cnt"),
             F.sum("repeats").alias("repeats"),
-            F.lit(batch_id).cast("long").alias("last_batch"),
+            F.lit(batch_id).cast("long").alias("changed_in"),
+            F.when(F.bool_or("is_new"), batch_id).cast("long").alias("grown_in"),
         )
-        upsert(gains, job.path("latest_counts"), "event_date", _add_gains)
-        dates = partition_values(dated, "event_date")
-        latest = read_partitions(sightings.sparkSession, job.path("latest_counts"), COUNTS_SCHEMA, "event_date", dates)
-        grown = latest.join(gains.where(F.col("cnt") > 0), "window_end", "left_semi").select("window_end", "cnt")
+        latest = upsert(gains, job.path("latest_counts"), "event_date", _add_gains)
+        grown = latest.where(F.col("grown_in") == batch_id).select("window_end", "cnt")
         repeats = one_row_per_repeat(sightings)
         job.append("running_counts", grown, batch_id)
         job.append("repeat_views", repeats, batch_id)
@@ -150,12 +148,11 @@ def run_bitmap_visitors(
 
 
 def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
-    """Add a micro-batch's gains to the stored counts, except where an earlier attempt already has."""
-    return (
-        stored.unionByName(gains.join(stored, ["window_end", "last_batch"], "left_anti"))
-        .groupBy("event_date", "window_end")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("repeats").alias("repeats"), F.max("last_batch").alias("last_batch"))
-    )
+    """Add a micro-batch's gains to the stored counts, except where an earlier attempt at that batch already has."""
+    is_news = F.min("changed_in") < F.max("changed_in")
+    counts = (F.when(is_news, F.sum(name)).otherwise(F.max(name)).alias(name) for name in ("cnt", "repeats"))
+    batches = (F.max(name).alias(name) for name in ("changed_in", "grown_in"))
+    return stored.unionByName(gains).groupBy("event_date", "window_end").agg(*counts, *batches)
 
 
 def bitmap_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:

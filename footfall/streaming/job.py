@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.operators.parsing import Checked, OnInvalid, parse_behavior
-from footfall.session import changed_settings, sizing_defaults, unset_among
+from footfall.session import changed_settings, local_defaults, unset_among
 from footfall.sources import files
 from footfall.sources.lines import LineFormat, stream_lines
 from footfall.sources.scratch import scratch_path
@@ -28,15 +28,18 @@ log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Applied to a job's queries unless the session has its own values. They keep state off the heap,
-# upload only its changes, and merge a hot user's sessions before the shuffle.
+# Applied to a job's queries unless the session has its own values.
 STREAM_SETTINGS = {
+    # Keep state off the heap, upload only its changes, and spare each write a lookup.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merge a hot user's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Let queries and their micro-batches share compiled code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -193,7 +196,7 @@ class StreamJob:
 
     def _run_queries(self) -> None:
         is_live = self.options.until == Until.STOPPED
-        defaults = STREAM_SETTINGS | sizing_defaults(self.spark)
+        defaults = STREAM_SETTINGS | local_defaults(self.spark)
         queries: list[StreamingQuery] = []
         try:
             with _starting, changed_settings(self.spark, unset_among(self.spark, defaults)):
