@@ -66,6 +66,8 @@ ANALYSES = (
     urls.hot_urls_report,
     urls.hot_urls_as_written,
     urls.hot_url_ranking_changes,
+    visitors.page_views_backfill,
+    visitors.unique_visitors_backfill,
     visitors.sliding_unique_visitors,
     visitors.daily_site_visitors,
     visitors.category_traffic_rollup,

@@ -50,9 +50,3 @@ def word_number(offset: Column) -> Column:
 def word_mask(offset: Column) -> Column:
     """A word in which only the bit at ``offset`` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(WORD_BITS)).cast("int"))
-
-
-VISITOR_OFFSET_SQL = """
-list_reduce([ascii(c)::BIGINT FOR c IN string_split(user_id::VARCHAR, '')],
-            lambda h, c: (h * 61 + c) % 536870912)
-"""

@@ -62,18 +62,3 @@ def is_signed_in() -> Column:
 def is_touch() -> Column:
     """The marketing event is a download or an install that a channel can take credit for."""
     return behavior_is(DOWNLOAD, INSTALL) & filled("channel")
-
-
-def _filled_sql(columns: tuple[str, ...]) -> str:
-    return "".join(f" AND {name} IS NOT NULL" for name in columns)
-
-
-def views_sql(*required: str) -> str:
-    """SQL for the archived views in which none of the ``required`` columns is null."""
-    return f"SELECT * FROM behavior_events WHERE behavior = 'pv'{_filled_sql(required)}"
-
-
-def pages_sql(*required: str, requests: str = "access_events") -> str:
-    """SQL for the timed ``requests`` other than for style sheets and scripts, with no null in ``required``."""
-    is_asset = "ends_with(url, '.css') OR ends_with(url, '.js')"
-    return f"SELECT * FROM {requests} WHERE NOT ({is_asset}){_filled_sql(('event_time', *required))}"

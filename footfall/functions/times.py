@@ -83,12 +83,3 @@ def later(time: Column, ms: int) -> Column:
 def at_most_apart(first: Column | str, second: Column | str, ms: int) -> Column:
     """Whether the timestamp ``second`` follows ``first`` by no more than ``ms``."""
     return F.unix_micros(second) - F.unix_micros(first) <= ms * MICROS_PER_MS
-
-
-EVENT_MS_SQL = "epoch_ms(date_trunc('millisecond', event_time))"
-EVENT_DATE_SQL = "(event_time AT TIME ZONE 'UTC')::DATE"
-
-
-def hour_end_sql(ms: str = EVENT_MS_SQL) -> str:
-    """SQL for the exclusive end of the UTC hour of ``ms``, by default that of ``event_time``."""
-    return f"({ms} - ({ms} % {HOUR} + {HOUR}) % {HOUR} + {HOUR})"

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
-from footfall.functions.times import EVENT_DATE_SQL, event_date
+from footfall.functions.times import event_date
 from footfall.loads.ingest import accept_lines
-from footfall.operators.parsing import BEHAVIOR_COLUMNS, TRIMMED_SHOP_EVENTS_SQL, OnInvalid, parse_behavior
+from footfall.operators.parsing import BEHAVIOR_COLUMNS, OnInvalid, parse_behavior
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import materialize, scratch_path
 from footfall.sources.sinks import append_partitions, partition_values, replace_partitions
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_output, read_parquet
+from footfall.sql_fragments import EVENT_DATE_SQL, TRIMMED_SHOP_EVENTS_SQL
 
 ARCHIVE_SCHEMA = f"{BEHAVIOR_EVENTS.schema}, event_date date"
 

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
-from footfall.functions.times import hour_end, hour_end_sql, window_date
+from footfall.functions.times import hour_end, window_date
 from footfall.loads.ingest import accept_lines
-from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL, OnInvalid, parse_behavior
+from footfall.operators.parsing import OnInvalid, parse_behavior
 from footfall.operators.partitioning import spread
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import materialize, scratch_path
 from footfall.sources.sinks import append_partitions, partition_values, replace_partitions
 from footfall.sources.tables import BEHAVIOR_LINES, read_output, read_partitions
+from footfall.sql_fragments import STRICT_SHOP_EVENTS_SQL, hour_end_sql
 
 TRAFFIC_SCHEMA = "window_end bigint, category_id int, page_views bigint, visitors bigint"
 

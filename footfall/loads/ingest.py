@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import event_date
-from footfall.operators.parsing import (
-    LOGGED_REQUESTS_SQL,
-    TRIMMED_SHOP_EVENTS_SQL,
-    Checked,
-    OnInvalid,
-    parse_access_log,
-    parse_behavior,
-)
+from footfall.operators.parsing import Checked, OnInvalid, parse_access_log, parse_behavior
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import scratch_path
 from footfall.sources.sinks import load_name, replace_partitions
@@ -30,6 +23,7 @@ from footfall.sources.tables import (
     LINES_SCHEMA,
     read_output,
 )
+from footfall.sql_fragments import LOGGED_REQUESTS_SQL, TRIMMED_SHOP_EVENTS_SQL
 
 ACCEPTED = "status=accepted"
 QUARANTINED = "status=quarantined"

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import is_view, views_sql
+from footfall.functions.predicates import is_view
 from footfall.functions.times import epoch_ms, event_date, utc_date, window_date
 from footfall.loads.ingest import accept_lines
-from footfall.operators.parsing import BEHAVIOR_COLUMNS, TRIMMED_SHOP_EVENTS_SQL, OnInvalid, parse_behavior
-from footfall.operators.ranking import TOP_ITEMS, top_n_sql, top_per_window, window_counts_sql
+from footfall.operators.parsing import BEHAVIOR_COLUMNS, OnInvalid, parse_behavior
+from footfall.operators.ranking import TOP_ITEMS, top_per_window
 from footfall.operators.window_totals import sum_ranges
 from footfall.operators.windows import ITEM_WINDOW
 from footfall.plans.items import HOT_ITEMS_SQL
@@ -21,6 +21,7 @@ from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import materialize, scratch_path
 from footfall.sources.sinks import append_partitions, partition_values, replace_partitions, replacing, upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_output, read_parquet, read_partitions
+from footfall.sql_fragments import ITEM_WINDOWS_SQL, TRIMMED_SHOP_EVENTS_SQL, top_n_sql, views_sql, window_counts_sql
 
 PANE_COUNTS_SCHEMA = "item_id bigint, pane_end bigint, cnt bigint, file_name string, event_date date"
 RANKINGS_SCHEMA = "window_end bigint, rnk bigint, item_id bigint, cnt bigint, event_date date"
@@ -126,7 +127,7 @@ WITH new_views AS (
     WHERE behavior = 'pv'
 )
 SELECT window_end, rnk, refreshed.item_id, refreshed.cnt, archived.item_id AS old_item_id, archived.cnt AS old_cnt
-FROM ({top_n_sql(window_counts_sql(_ALL_VIEWS_SQL, ITEM_WINDOW.ends_sql(), "item_id"), "item_id", 3)}) AS refreshed
+FROM ({top_n_sql(window_counts_sql(_ALL_VIEWS_SQL, ITEM_WINDOWS_SQL, "item_id"), "item_id", 3)}) AS refreshed
 LEFT JOIN ({HOT_ITEMS_SQL}) AS archived USING (window_end, rnk)
-WHERE window_end IN (SELECT {ITEM_WINDOW.ends_sql()} FROM new_views)
+WHERE window_end IN (SELECT {ITEM_WINDOWS_SQL} FROM new_views)
 """

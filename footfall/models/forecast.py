@@ -1,7 +1,8 @@
 """Each category's page views for the coming day, hour by hour.
 
 A forecast is the site's usual traffic at that hour of the day, scaled for a working day or a weekend,
-times the category's share. The site's figures are medians, so surges and outages leave no trace.
+times the category's share. The site's figures are medians, and a category's busiest day counts only as much
+as its second busiest, so surges and outages leave little trace.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import is_view
 from footfall.functions.times import DAY, HOUR, epoch_ms, floor_div, instant_ms
 from footfall.models.cutoffs import SHOP_CUTOFF
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialize_measured
 from footfall.sources.tables import BEHAVIOR_EVENTS
 
 _HOURS = DAY // HOUR
@@ -36,19 +37,23 @@ def forecast_page_views(events: DataFrame, cutoff: datetime, lookback_days: int
     for number, views in hourly.where(F.col("slot").isNotNull()).groupBy("slot").sum("views").collect():
         site[number] = views
 
-    per_past_view = _expected_site_views(site, start_ms) / max(site.sum(), 1)
-    return (
-        hourly.groupBy("category_id")
-        .agg(F.sum("views").alias("views"))
-        .select("category_id", "views", F.posexplode(F.lit(per_past_view.tolist())).alias("hour", "factor"))
-        .select(
-            "category_id",
-            ((F.col("hour") + 1).cast("long") * HOUR + start_ms).alias("window_end"),
-            (F.col("views") * F.col("factor")).alias("forecast"),
-        )
+    usual, measured = materialize_measured(_usual_views(hourly), "category-views", total=F.sum("views"))
+    per_past_view = _expected_site_views(site, start_ms) / (measured["total"] or 1)
+    return usual.select("*", F.posexplode(F.lit(per_past_view.tolist())).alias("hour", "factor")).select(
+        "category_id",
+        ((F.col("hour") + 1).cast("long") * HOUR + start_ms).alias("window_end"),
+        (F.col("views") * F.col("factor")).alias("forecast"),
     )
 
 
+def _usual_views(hourly: DataFrame) -> DataFrame:
+    """Each category's views in the lookback, with its busiest day cut down to its second busiest."""
+    daily = hourly.groupBy("category_id", floor_div(F.col("slot"), _HOURS)).agg(F.sum("views").alias("views"))
+    days = F.sort_array(F.collect_list("views"), asc=False)
+    excess = F.coalesce(F.get(days, 0) - F.get(days, 1), F.lit(0))
+    return daily.groupBy("category_id").agg((F.sum("views") - excess).alias("views"))
+
+
 def _expected_site_views(site: np.ndarray, start_ms: int) -> np.ndarray:
     """The next 24 hourly totals, from those that end at ``start_ms``. Days without any view are not history."""
     starts = (start_ms + HOUR * np.arange(-len(site), _HOURS)).astype("datetime64[ms]")

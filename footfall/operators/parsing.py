@@ -148,51 +148,3 @@ def check_marketing_events(events: DataFrame) -> Checked:
 def check_event_time(events: DataFrame) -> Checked:
     """Typed events, of which those without a time are invalid."""
     return Checked(events.withColumn("reason", F.when(F.col("event_time").isNull(), "time")), events.columns)
-
-
-_SHOP_EVENTS_SQL = """
-SELECT file_name, line_no, user_id, item_id, category_id, behavior,
-       to_timestamp(seconds) AS event_time, seconds * 1000 AS ms
-FROM (
-    SELECT file_name, line_no, fields[4] AS behavior,
-           TRY_CAST(numbers[1] AS BIGINT) AS user_id, TRY_CAST(numbers[2] AS BIGINT) AS item_id,
-           TRY_CAST(numbers[3] AS INTEGER) AS category_id, TRY_CAST(numbers[5] AS BIGINT) AS seconds
-    FROM (
-        SELECT *, [CASE WHEN regexp_full_match(f, '[+-]?[0-9]+') THEN f END FOR f IN fields] AS numbers
-        FROM (SELECT *, [{field} FOR f IN string_split(line_text, ',')] AS fields FROM behavior_lines)
-    )
-)
-WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL
-  AND seconds BETWEEN 0 AND 4294967295
-"""
-
-_REQUESTS_SQL = r"""
-SELECT *, epoch_ms(event_time) AS ms
-FROM (
-    SELECT *, tokens[1] AS ip, tokens[3] AS user_id, tokens[6] AS http_method, tokens[7] AS url,
-           try_strptime(tokens[4], '%d/%m/%Y:%H:%M:%S') AT TIME ZONE 'UTC' AS event_time
-    FROM (SELECT *, [{token} FOR f IN string_split(rtrim(line_text, ' '), ' ')] AS tokens FROM {lines})
-    WHERE len(tokens) >= 7 AND regexp_full_match(tokens[4], '\d\d/\d\d/\d\d\d\d:\d\d:\d\d:\d\d')
-      AND tokens[4][7:10] <> '0000'
-)
-WHERE event_time IS NOT NULL
-"""
-
-TRIMMED_FIELD_SQL = r"regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-TRIMMED_SHOP_EVENTS_SQL = _SHOP_EVENTS_SQL.format(field=TRIMMED_FIELD_SQL)
-STRICT_SHOP_EVENTS_SQL = _SHOP_EVENTS_SQL.format(field="f")
-LOGGED_REQUESTS_SQL = _REQUESTS_SQL.format(token=TRIMMED_FIELD_SQL, lines="access_log_lines")
-
-# The pattern cuts hex digits into characters, whole or broken off; each broken one becomes U+FFFD.
-_TOPIC_LINES_SQL = """(
-    SELECT *, topic AS file_name, msg_offset AS line_no, coalesce(try(decode(msg_value)), array_to_string([
-        coalesce(nullif(decode(unhex(piece), 'ignore'), ''), chr(65533))
-        FOR piece IN regexp_extract_all(hex(msg_value),
-            '(C[2-9A-F]|D.|E0[AB].|ED[89].|E[1-9ABCEF][89AB].)([89AB].)?'
-            || '|(F0[9AB].|F[1-3][89AB].|F48.)([89AB].)?([89AB].)?|..')
-    ], '')) AS line_text
-    FROM topic_messages WHERE topic = '{topic}' AND msg_value IS NOT NULL
-)"""
-
-TOPIC_REQUESTS_SQL = _REQUESTS_SQL.format(token=TRIMMED_FIELD_SQL, lines=_TOPIC_LINES_SQL.format(topic="urlTopN"))
-TOPIC_SHOP_EVENTS_SQL = TRIMMED_SHOP_EVENTS_SQL.replace("behavior_lines", _TOPIC_LINES_SQL.format(topic="hotitems"))

@@ -45,16 +45,3 @@ def _contenders(totals: WindowTotals, within: Sequence[str], key: str, n: int, s
     bars = top_n(totals.lowest(score), blocks, key, n, "lowest").where(F.col("rnk") == n).select(*blocks, "lowest")
     barred = totals.rows.join(F.broadcast(bars.orderBy(F.desc("lowest")).limit(_MOST_BARS)), blocks, "left")
     return replace(totals, rows=barred.where(F.isnull("lowest") | (totals.highest(score) >= F.col("lowest"))))
-
-
-def window_counts_sql(events: str, window_ends: str, key: str) -> str:
-    """SQL for ``window_end, key, cnt`` over the query ``events``."""
-    return f"SELECT window_end, {key}, count(*) AS cnt FROM (SELECT {key}, {window_ends} FROM ({events})) GROUP BY ALL"
-
-
-def top_n_sql(counts: str, key: str, n: int) -> str:
-    """SQL for ``window_end, rnk, key, cnt`` over the query ``counts``."""
-    return f"""
-    SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, {key}) AS rnk, {key}, cnt
-    FROM ({counts}) QUALIFY rnk <= {n}
-    """

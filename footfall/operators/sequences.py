@@ -18,7 +18,7 @@ from footfall.operators.partitioning import spread
 
 VISIT_GAP = 30 * MINUTE
 
-_TIME_CHUNK = 10 * MINUTE
+_TIME_CHUNK = MINUTE
 _POSITION_CHUNK = 16_384
 _CHUNK = "_chunk"
 
@@ -65,18 +65,6 @@ def count_moves(events: DataFrame, visitor: str, place: str, gap: int = VISIT_GA
     )
 
 
-def moves_sql(events: str, visitor: str, place: str) -> str:
-    """SQL for ``count_moves`` over the query ``events``."""
-    return f"""
-    SELECT source, {place} AS target, count(*) AS moves
-    FROM (
-        SELECT *, lag({place}) OVER path AS source, lag(event_time) OVER path AS left_at
-        FROM ({events}) WINDOW path AS (PARTITION BY {visitor} ORDER BY event_time, {place})
-    )
-    WHERE source <> {place} AND event_time <= left_at + INTERVAL 30 MINUTE GROUP BY ALL
-    """
-
-
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **amounts: Column
 ) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.bitmaps import VISITOR_OFFSET_SQL
 from footfall.functions.predicates import is_view
-from footfall.functions.times import hour_end, hour_end_sql
+from footfall.functions.times import hour_end
 from footfall.operators.sequences import expand_range
 
 # The tag on a view whose visitor was already counted.
@@ -27,13 +26,3 @@ def one_row_per_repeat(viewers: DataFrame) -> DataFrame:
     """From ``window_end, user_id, repeats`` to that many rows of ``window_end, user_id, tag``."""
     copies = expand_range(viewers.select("window_end", "user_id", "repeats"), F.lit(1), F.col("repeats"), "copy")
     return copies.select("window_end", F.col("user_id").cast("string"), F.lit(REPEAT_TAG).alias("tag"))
-
-
-REPEAT_VIEWS_SQL = f"""
-SELECT window_end, user_id::VARCHAR AS user_id, 'duplicated' AS tag
-FROM (
-    SELECT {hour_end_sql()} AS window_end, user_id
-    FROM behavior_events WHERE behavior = 'pv' AND user_id IS NOT NULL AND event_time IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY window_end, {VISITOR_OFFSET_SQL} ORDER BY event_time, user_id) > 1
-)
-"""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from footfall.functions.times import EVENT_MS_SQL, HOUR, MINUTE, SECOND, period_end
+from footfall.functions.times import HOUR, MINUTE, SECOND, period_end
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,6 @@ class SlidingWindow:
         """The end of the earliest window that holds ``ms``."""
         return period_end(ms, self.slide)
 
-    def ends_sql(self, ms: str = EVENT_MS_SQL) -> str:
-        """A select-list item that repeats a row once per window, with that window's ``window_end``."""
-        pane = f"({ms} - ({ms} % {self.slide} + {self.slide}) % {self.slide})"
-        return f"unnest(generate_series({pane} + {self.slide}, {pane} + {self.size}, {self.slide})) AS window_end"
-
 
 ITEM_WINDOW = SlidingWindow(HOUR, 5 * MINUTE)
 URL_WINDOW = SlidingWindow(10 * MINUTE, 5 * SECOND)

@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.bitmaps import VISITOR_BITMAP, VISITOR_OFFSET_SQL, Bitmap, word_mask, word_number
-from footfall.functions.predicates import filled, views_sql
-from footfall.functions.times import DAY, hour_end_sql, period_end, week_end, window_date
+from footfall.functions.bitmaps import VISITOR_BITMAP, Bitmap, word_mask, word_number
+from footfall.functions.predicates import filled
+from footfall.functions.times import DAY, period_end, week_end, window_date
 from footfall.operators.sequences import expand_range
-from footfall.operators.visitors import REPEAT_VIEWS_SQL, hourly_viewers, one_row_per_repeat
+from footfall.operators.visitors import hourly_viewers, one_row_per_repeat
 from footfall.sources.scratch import scratch_path
 from footfall.sources.sinks import replace_partitions
 from footfall.sources.tables import BEHAVIOR_EVENTS, read_output
+from footfall.sql_fragments import VISITOR_OFFSET_SQL, hour_end_sql, views_sql
 
 HOURLY_BITMAPS_SCHEMA = "window_end bigint, word_number bigint, word bigint"
 CANDIDATE_SIZES = (2**6, 2**10, 2**16, 2**20, 2**24, 2**29)
@@ -102,7 +103,14 @@ def repeat_views_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeat_views(BEHAVIOR_EVENTS.read(spark, data_dir))
 
 
-REPEAT_VIEWS_BACKFILL_SQL = REPEAT_VIEWS_SQL
+REPEAT_VIEWS_BACKFILL_SQL = f"""
+SELECT window_end, user_id::VARCHAR AS user_id, 'duplicated' AS tag
+FROM (
+    SELECT {hour_end_sql()} AS window_end, user_id
+    FROM behavior_events WHERE behavior = 'pv' AND user_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY window_end, {VISITOR_OFFSET_SQL} ORDER BY event_time, user_id) > 1
+)
+"""
 
 
 def compare_bitmap_sizes(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behavior_is_not, filled
-from footfall.functions.times import HOUR, hour_end_sql, period_end, utc_text
+from footfall.functions.times import HOUR, period_end, utc_text
 from footfall.operators.parsing import check_marketing_events
-from footfall.operators.ranking import top_n, window_counts_sql
+from footfall.operators.ranking import top_n
 from footfall.operators.window_totals import sliding_counts
 from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.sources.tables import MARKETING_EVENTS
+from footfall.sql_fragments import CHANNEL_WINDOWS_SQL, hour_end_sql, window_counts_sql
 
 
 def _counted(events: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SLIDING_COUNTS_SQL = window_counts_sql(
     "SELECT * FROM marketing_events WHERE channel IS NOT NULL AND behavior IS DISTINCT FROM 'UNINSTALL'",
-    CHANNEL_WINDOW.ends_sql("event_ms"),
+    CHANNEL_WINDOWS_SQL,
     "channel",
 )
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import BUY, behavior_is, filled, is_view, views_sql
-from footfall.functions.times import EVENT_MS_SQL, epoch_ms, floor_to
-from footfall.operators.ranking import TOP_ITEMS, top_n_sql, top_per_window, window_counts_sql
+from footfall.functions.predicates import BUY, behavior_is, filled, is_view
+from footfall.functions.times import epoch_ms, floor_to
+from footfall.operators.ranking import TOP_ITEMS, top_per_window
 from footfall.operators.reports import ITEM_REPORT, render_reports
 from footfall.operators.window_totals import WindowTotals, count_members, event_ranges, sliding_counts, sum_ranges
 from footfall.operators.windows import ITEM_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_EVENTS
+from footfall.sql_fragments import EVENT_MS_SQL, ITEM_WINDOWS_SQL, top_n_sql, views_sql, window_counts_sql
 
 
 def _item_views(events: DataFrame, *required: str) -> DataFrame:
@@ -28,7 +29,7 @@ def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_item_views(BEHAVIOR_EVENTS.read(spark, data_dir)).per_window()
 
 
-ITEM_VIEW_COUNTS_SQL = window_counts_sql(views_sql("item_id"), ITEM_WINDOW.ends_sql(), "item_id")
+ITEM_VIEW_COUNTS_SQL = window_counts_sql(views_sql("item_id"), ITEM_WINDOWS_SQL, "item_id")
 
 
 def rank_items(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
@@ -78,7 +79,7 @@ def hot_items_by_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_BY_VISITORS_SQL = f"""
 SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY count(DISTINCT user_id) DESC, item_id) AS rnk,
        item_id, count(DISTINCT user_id) AS visitors, count(*) AS page_views
-FROM (SELECT *, {ITEM_WINDOW.ends_sql()} FROM ({views_sql("user_id", "item_id")}))
+FROM (SELECT *, {ITEM_WINDOWS_SQL} FROM ({views_sql("user_id", "item_id")}))
 GROUP BY window_end, item_id QUALIFY rnk <= 3
 """
 
@@ -100,7 +101,7 @@ def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_PER_CATEGORY_SQL = f"""
 SELECT window_end, category_id, row_number() OVER (category ORDER BY count(*) DESC, item_id) AS rnk,
        item_id, count(*) AS cnt, (sum(count(*)) OVER category)::BIGINT AS category_views
-FROM (SELECT *, {ITEM_WINDOW.ends_sql()} FROM ({views_sql("item_id", "category_id")}))
+FROM (SELECT *, {ITEM_WINDOWS_SQL} FROM ({views_sql("item_id", "category_id")}))
 GROUP BY window_end, category_id, item_id
 WINDOW category AS (PARTITION BY window_end, category_id) QUALIFY rnk <= 3
 """

@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
-from footfall.functions.times import HOUR, MINUTE, SECOND, epoch_ms, floor_div, hour_end, hour_end_sql
-from footfall.operators.parsing import (
-    STRICT_SHOP_EVENTS_SQL,
-    TOPIC_REQUESTS_SQL,
-    TRIMMED_SHOP_EVENTS_SQL,
-    parse_access_log,
-    parse_behavior,
-)
+from footfall.functions.times import HOUR, MINUTE, SECOND, epoch_ms, floor_div, hour_end
+from footfall.operators.parsing import parse_access_log, parse_behavior
 from footfall.operators.sequences import with_earlier_max
 from footfall.operators.window_totals import event_ranges, sum_ranges
 from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, TOPIC_MESSAGES
 from footfall.sources.topics import ACCESS_LOG_TOPIC, message_lines
+from footfall.sql_fragments import (
+    ITEM_WINDOWS_SQL,
+    STRICT_SHOP_EVENTS_SQL,
+    TOPIC_REQUESTS_SQL,
+    TRIMMED_SHOP_EVENTS_SQL,
+    URL_WINDOWS_SQL,
+    hour_end_sql,
+)
 
 CANDIDATE_DELAYS = (0, 100, SECOND, MINUTE, 10 * MINUTE, HOUR)
 
@@ -70,7 +72,7 @@ def item_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_COUNTS_LATE_DROP_SQL = f"""
 SELECT window_end, item_id, count(*) FILTER (clock_ms IS NULL OR clock_ms < window_end) AS cnt,
        count(*) FILTER (clock_ms >= window_end) AS late_cnt
-FROM (SELECT item_id, clock_ms, {ITEM_WINDOW.ends_sql()} FROM ({_views_with_clock_sql(TRIMMED_SHOP_EVENTS_SQL)}))
+FROM (SELECT item_id, clock_ms, {ITEM_WINDOWS_SQL} FROM ({_views_with_clock_sql(TRIMMED_SHOP_EVENTS_SQL)}))
 GROUP BY ALL
 """
 
@@ -102,7 +104,7 @@ WITH clocked AS (
     FROM ({TOPIC_REQUESTS_SQL})
 )
 SELECT partition_no, msg_offset, ms AS event_ms, watermark_ms, count(*) AS windows_missed
-FROM (SELECT partition_no, msg_offset, ms, watermark_ms, {URL_WINDOW.ends_sql()} FROM clocked)
+FROM (SELECT partition_no, msg_offset, ms, watermark_ms, {URL_WINDOWS_SQL} FROM clocked)
 WHERE window_end <= watermark_ms GROUP BY ALL
 """
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import trim_padding
-from footfall.operators.parsing import TRIMMED_FIELD_SQL, behavior_fault, behavior_fields, parse_behavior
+from footfall.operators.parsing import behavior_fault, behavior_fields, parse_behavior
 from footfall.sources.tables import BEHAVIOR_LINES
+from footfall.sql_fragments import TRIMMED_FIELD_SQL
 
 
 def find_suspect_lines(lines: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import filled, is_page, is_signed_in, pages_sql
+from footfall.functions.predicates import filled, is_page, is_signed_in
 from footfall.functions.times import at_most_apart, epoch_ms, floor_to
 from footfall.operators.graphs import Graph, connected_components, pagerank, shortest_paths
 from footfall.operators.joins import summarize_and_rejoin
 from footfall.operators.sequences import VISIT_GAP, count_moves
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import ACCESS_EVENTS
+from footfall.sql_fragments import pages_sql
 
 HOME_PAGE = "/"
 

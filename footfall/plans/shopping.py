@@ -9,14 +9,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import BUY, CART, FAVOURITE, VIEW, behavior_is, filled, is_view, views_sql
+from footfall.functions.predicates import BUY, CART, FAVOURITE, VIEW, behavior_is, filled, is_view
 from footfall.functions.times import event_date
 from footfall.operators.joins import summarize_and_rejoin
 from footfall.operators.partitioning import shuffle_partitions
 from footfall.operators.ranking import TOP_ITEMS, top_n
-from footfall.operators.sequences import VISIT_GAP, count_moves, moves_sql
+from footfall.operators.sequences import VISIT_GAP, count_moves
 from footfall.sources.scratch import materialize_measured
 from footfall.sources.tables import BEHAVIOR_EVENTS
+from footfall.sql_fragments import moves_sql, views_sql
 
 
 def follow_item_journeys(events: DataFrame) -> DataFrame:

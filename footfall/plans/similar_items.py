@@ -13,9 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import is_view, views_sql
+from footfall.functions.predicates import is_view
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import BEHAVIOR_EVENTS
+from footfall.sql_fragments import views_sql
 
 
 def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audience: int = 5) -> DataFrame:

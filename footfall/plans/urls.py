@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import ASSET_URLS, LEGACY_ASSET_URLS, is_page, pages_sql
-from footfall.operators.parsing import LOGGED_REQUESTS_SQL, parse_access_log
-from footfall.operators.ranking import TOP_URLS, top_n_sql, top_per_window, window_counts_sql
+from footfall.functions.predicates import ASSET_URLS, LEGACY_ASSET_URLS, is_page
+from footfall.operators.parsing import parse_access_log
+from footfall.operators.ranking import TOP_URLS, top_per_window
 from footfall.operators.reports import URL_REPORT, render_reports
 from footfall.operators.window_totals import WindowTotals, sliding_counts
 from footfall.operators.windows import URL_WINDOW, SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS, ACCESS_LOG_LINES
+from footfall.sql_fragments import LOGGED_REQUESTS_SQL, URL_WINDOWS_SQL, pages_sql, top_n_sql, window_counts_sql
 
 
 def count_url_requests(
@@ -26,7 +27,7 @@ def url_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_url_requests(ACCESS_EVENTS.read(spark, data_dir)).per_window()
 
 
-URL_REQUEST_COUNTS_SQL = window_counts_sql(pages_sql(), URL_WINDOW.ends_sql(), "url")
+URL_REQUEST_COUNTS_SQL = window_counts_sql(pages_sql(), URL_WINDOWS_SQL, "url")
 
 
 def rank_urls(
@@ -70,7 +71,7 @@ def hot_urls_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_URLS_AS_WRITTEN_SQL = top_n_sql(
     window_counts_sql(
         rf"SELECT * FROM ({LOGGED_REQUESTS_SQL}) WHERE url NOT LIKE '%\_css' AND url NOT LIKE '%\_js'",
-        URL_WINDOW.ends_sql(),
+        URL_WINDOWS_SQL,
         "url",
     ),
     "url",

@@ -2,15 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import filled, is_page, is_signed_in, is_view, pages_sql, views_sql
-from footfall.functions.times import EVENT_DATE_SQL, event_date, hour_end_sql, window_date
+from footfall.functions.predicates import filled, is_page, is_signed_in, is_view
+from footfall.functions.times import HOUR, epoch_ms, event_date, period_end, window_date
+from footfall.operators.parsing import parse_behavior
 from footfall.operators.visitors import hourly_viewers
 from footfall.operators.window_totals import count_members, event_ranges
 from footfall.operators.windows import ITEM_WINDOW, SlidingWindow
-from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
+from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS, BEHAVIOR_LINES
+from footfall.sql_fragments import (
+    EVENT_DATE_SQL,
+    ITEM_WINDOWS_SQL,
+    STRICT_SHOP_EVENTS_SQL,
+    hour_end_sql,
+    pages_sql,
+    views_sql,
+)
+
+
+def _views_per_window(events: DataFrame, window_ms: int, *keys: str) -> GroupedData:
+    return events.where(is_view("event_time")).groupBy(period_end(epoch_ms(), window_ms).alias("window_end"), *keys)
+
+
+def count_page_views(events: DataFrame, window_ms: int = HOUR) -> DataFrame:
+    """``window_end, behavior, cnt``: the views in each tumbling window."""
+    return _views_per_window(events, window_ms, "behavior").agg(F.count("*").alias("cnt"))
+
+
+def page_views_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the views per hour from the shop's CSV lines."""
+    return count_page_views(parse_behavior(BEHAVIOR_LINES.read(spark, data_dir), trim=False).valid())
+
+
+PAGE_VIEWS_BACKFILL_SQL = f"""
+SELECT {hour_end_sql()} AS window_end, behavior, count(*) AS cnt
+FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY ALL
+"""
+
+
+def count_unique_visitors(events: DataFrame, window_ms: int = HOUR) -> DataFrame:
+    """``window_end, cnt``: the distinct viewers in each tumbling window."""
+    return _views_per_window(events, window_ms).agg(F.count_distinct("user_id").alias("cnt"))
+
+
+def unique_visitors_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the distinct viewers per hour from the shop's CSV lines."""
+    return count_unique_visitors(parse_behavior(BEHAVIOR_LINES.read(spark, data_dir), trim=False).valid())
+
+
+UNIQUE_VISITORS_BACKFILL_SQL = f"""
+SELECT {hour_end_sql()} AS window_end, count(DISTINCT user_id) AS cnt
+FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY ALL
+"""
 
 
 def count_sliding_visitors(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
@@ -27,7 +72,7 @@ def sliding_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLIDING_UNIQUE_VISITORS_SQL = f"""
 SELECT window_end, count(*) AS page_views, count(DISTINCT user_id) AS visitors
-FROM (SELECT user_id, {ITEM_WINDOW.ends_sql()} FROM ({views_sql()})) GROUP BY window_end
+FROM (SELECT user_id, {ITEM_WINDOWS_SQL} FROM ({views_sql()})) GROUP BY window_end
 """
 
 

@@ -16,21 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.bitmaps import (
-    LARGEST_SIZE,
-    VISITOR_BITMAP,
-    VISITOR_OFFSET_SQL,
-    WORD_BITS,
-    Bitmap,
-    word_mask,
-    word_number,
-)
+from footfall.functions.bitmaps import LARGEST_SIZE, VISITOR_BITMAP, WORD_BITS, Bitmap, word_mask, word_number
 from footfall.functions.predicates import filled, is_view
-from footfall.functions.times import HOUR, epoch_ms, hour_end, hour_end_sql, window_date
-from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL
-from footfall.operators.visitors import REPEAT_TAG, REPEAT_VIEWS_SQL, one_row_per_repeat
+from footfall.functions.times import HOUR, epoch_ms, hour_end, window_date
+from footfall.operators.visitors import REPEAT_TAG, one_row_per_repeat
+from footfall.plans.bitmap_counts import REPEAT_VIEWS_BACKFILL_SQL
 from footfall.sources.sinks import upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES
+from footfall.sql_fragments import STRICT_SHOP_EVENTS_SQL, VISITOR_OFFSET_SQL, hour_end_sql
 from footfall.streaming.combine import ARROW_BATCHES_AT_ONCE, combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
 from footfall.streaming.job import StreamJob, Until
@@ -184,4 +177,4 @@ def repeat_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_repeat_views(StreamJob.replay(spark, "repeat-views", Until.CAUGHT_UP), BEHAVIOR_EVENTS.path(data_dir))
 
 
-REPEAT_VIEWS_STREAM_SQL = REPEAT_VIEWS_SQL
+REPEAT_VIEWS_STREAM_SQL = REPEAT_VIEWS_BACKFILL_SQL

@@ -9,6 +9,7 @@ from footfall.functions.predicates import filled
 from footfall.functions.times import MINUTE, SECOND
 from footfall.operators.windows import SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS
+from footfall.sql_fragments import BURST_WINDOWS_SQL
 from footfall.streaming.job import StreamJob
 from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
 
@@ -47,6 +48,6 @@ def client_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLIENT_BURST_ALERTS_STREAM_SQL = f"""
 SELECT window_end, ip, count(*) AS requests, count(DISTINCT url) AS distinct_urls
-FROM (SELECT ip, url, {BURST_WINDOW.ends_sql()} FROM access_events WHERE ip IS NOT NULL)
+FROM (SELECT ip, url, {BURST_WINDOWS_SQL} FROM access_events WHERE ip IS NOT NULL)
 GROUP BY ALL HAVING requests >= 40
 """

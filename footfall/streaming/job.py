@@ -38,8 +38,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge a hot user's sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Let queries and their micro-batches share compiled code and Python workers.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -71,6 +69,8 @@ class RunOptions:
     """Also print the results."""
     batch_limit: int | None = None
     """The most files, or broker messages, to take into one micro-batch."""
+    trigger_ms: int = 0
+    """On live input, the least wall-clock time between micro-batches. More gives fewer, larger files."""
     line_format: LineFormat | None = None
 
 
@@ -196,12 +196,13 @@ class StreamJob:
 
     def _run_queries(self) -> None:
         is_live = self.options.until == Until.STOPPED
+        trigger = {"processingTime": f"{self.options.trigger_ms} milliseconds"} if is_live else {"availableNow": True}
         defaults = STREAM_SETTINGS | local_defaults(self.spark)
         queries: list[StreamingQuery] = []
         try:
             with _starting, changed_settings(self.spark, unset_among(self.spark, defaults)):
                 for name, writer in self._writers.items():
-                    triggered = writer if is_live else writer.trigger(availableNow=True)
+                    triggered = writer.trigger(**trigger)
                     queries.append(triggered.option("checkpointLocation", f"{self.restart}/{name}").start())
             # Waiting on each in turn surfaces a failure of any. A live job ends with the first query to be stopped.
             finished = any if is_live else all

@@ -8,21 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.predicates import ASSET_URLS, is_page, is_view, pages_sql
+from footfall.functions.predicates import ASSET_URLS, is_page, is_view
 from footfall.functions.times import SECOND
-from footfall.operators.parsing import (
-    TOPIC_REQUESTS_SQL,
-    TOPIC_SHOP_EVENTS_SQL,
-    TRIMMED_SHOP_EVENTS_SQL,
-    parse_access_log,
-    parse_behavior,
-)
-from footfall.operators.ranking import TOP_ITEMS, TOP_URLS, top_n_sql, top_per_window, window_counts_sql
+from footfall.operators.parsing import parse_access_log, parse_behavior
+from footfall.operators.ranking import TOP_ITEMS, TOP_URLS, top_per_window
 from footfall.operators.reports import ITEM_REPORT, URL_REPORT, ReportLayout, render_reports
 from footfall.operators.window_totals import WindowTotals
 from footfall.operators.windows import ITEM_WINDOW, URL_WINDOW, SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, TOPIC_MESSAGES
 from footfall.sources.topics import ACCESS_LOG_TOPIC, BEHAVIOR_TOPIC, message_lines, stream_messages
+from footfall.sql_fragments import (
+    ITEM_WINDOWS_SQL,
+    TOPIC_REQUESTS_SQL,
+    TOPIC_SHOP_EVENTS_SQL,
+    TRIMMED_SHOP_EVENTS_SQL,
+    URL_WINDOWS_SQL,
+    pages_sql,
+    top_n_sql,
+    window_counts_sql,
+)
 from footfall.streaming.job import StreamJob, cached
 from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
 
@@ -76,7 +80,7 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hot_items_sql(events: str) -> str:
     views = f"SELECT * FROM ({events}) WHERE behavior = 'pv'"
-    return top_n_sql(window_counts_sql(views, ITEM_WINDOW.ends_sql(), "item_id"), "item_id", 3)
+    return top_n_sql(window_counts_sql(views, ITEM_WINDOWS_SQL, "item_id"), "item_id", 3)
 
 
 HOT_ITEMS_JOB_SQL = _hot_items_sql(TRIMMED_SHOP_EVENTS_SQL)
@@ -150,5 +154,5 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_URLS_JOB_SQL = top_n_sql(
-    window_counts_sql(pages_sql(requests=f"({TOPIC_REQUESTS_SQL})"), URL_WINDOW.ends_sql(), "url"), "url", 5
+    window_counts_sql(pages_sql(requests=f"({TOPIC_REQUESTS_SQL})"), URL_WINDOWS_SQL, "url"), "url", 5
 )

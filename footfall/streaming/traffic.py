@@ -6,19 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import VIEW, is_view
-from footfall.functions.times import (
-    DAY,
-    EVENT_DATE_SQL,
-    HOUR,
-    epoch_ms,
-    hour_end,
-    hour_end_sql,
-    period_end,
-    window_date,
-)
-from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL
+from footfall.functions.times import DAY, HOUR, epoch_ms, hour_end, period_end, window_date
+from footfall.plans.visitors import PAGE_VIEWS_BACKFILL_SQL, UNIQUE_VISITORS_BACKFILL_SQL
 from footfall.sources.sinks import partition_values
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_partitions
+from footfall.sql_fragments import EVENT_DATE_SQL, hour_end_sql
 from footfall.streaming.event_time import (
     CLOCK,
     END_OF_INPUT_MS,
@@ -60,10 +52,7 @@ def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_page_views(StreamJob.replay(spark, "page-views"), BEHAVIOR_LINES.path(data_dir))
 
 
-PAGE_VIEWS_JOB_SQL = f"""
-SELECT {hour_end_sql()} AS window_end, behavior, count(*) AS cnt
-FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY ALL
-"""
+PAGE_VIEWS_JOB_SQL = PAGE_VIEWS_BACKFILL_SQL
 
 
 def run_unique_visitors(job: StreamJob, source: str, window_ms: int = HOUR, delay_ms: int = 0) -> DataFrame:
@@ -87,10 +76,7 @@ def unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_unique_visitors(StreamJob.replay(spark, "unique-visitors"), BEHAVIOR_LINES.path(data_dir))
 
 
-UNIQUE_VISITORS_JOB_SQL = f"""
-SELECT {hour_end_sql()} AS window_end, count(DISTINCT user_id) AS cnt
-FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY ALL
-"""
+UNIQUE_VISITORS_JOB_SQL = UNIQUE_VISITORS_BACKFILL_SQL
 
 
 def run_estimated_visitors(job: StreamJob, source: str, precision: int = 14, delay_ms: int = 0) -> DataFrame:

@@ -7,11 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from footfall.functions.predicates import pages_sql
 from footfall.operators.graphs import Graph, connected_components, pagerank, shortest_paths
-from footfall.operators.sequences import moves_sql
 from footfall.plans import navigation, removal_effects
 from footfall.sources.tables import MARKETING_EVENTS
+from footfall.sql_fragments import moves_sql, pages_sql
 from tests.support import fetch, frame
 
 # A hub, a long tail with a dead end, a way back to the start, and a loop that cannot be reached.

@@ -8,13 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import pages_sql, views_sql
-from footfall.functions.times import hour_end_sql, instant_ms
+from footfall.functions.times import instant_ms
 from footfall.models import crawlers, forecast, purchase_propensity, recommendations, segments, uninstall_risk
 from footfall.models.cutoffs import APP_CUTOFF, SHOP_CUTOFF
 from footfall.plans.urls import HOT_URLS_SQL
 from footfall.plans.visitors import DAILY_SITE_VISITORS_SQL
 from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS, MARKETING_EVENTS
+from footfall.sql_fragments import hour_end_sql, pages_sql, views_sql
 from tests.support import assert_matches_sql, at, connect, fetch, frame, ms, shop_event
 
 HOUR, DAY = 3_600, 86_400
@@ -154,16 +154,17 @@ def test_the_forecast_beats_a_flat_one(spark, large_dir):
 def test_the_forecast_knows_weekends_and_ignores_surges_and_the_future(spark):
     rhythm = [hour % 3 + 1 for hour in range(24)]
     views = [
-        shop_event(day * DAY + hour * HOUR)
+        shop_event(day * DAY + hour * HOUR, category=category)
+        for category in (0, 1)
         for day in range(12)
         for hour, usual in enumerate(rhythm)
         for _ in range(usual * (2 if day in (5, 6) else 1))
     ]
-    views += [shop_event(3 * DAY), shop_event(12 * DAY, category=3)] * 500 + [shop_event(-999 * DAY, category=2)]
+    views += [shop_event(5 * DAY), shop_event(12 * DAY, category=3)] * 500 + [shop_event(-999 * DAY, category=2)]
     predicted = fetch(forecast.forecast_page_views(frame(spark, BEHAVIOR_EVENTS.schema, views), at(12 * DAY)))
     assert predicted == [
         (category, ms(12 * DAY + (hour + 1) * HOUR), pytest.approx(usual * scale))
-        for category, scale in ((1, 2), (2, 0))
+        for category, scale in ((0, 2), (1, 2), (2, 0))
         for hour, usual in enumerate(rhythm)
     ]
 

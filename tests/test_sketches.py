@@ -7,11 +7,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import pages_sql, views_sql
-from footfall.functions.times import EVENT_DATE_SQL, HOUR, hour_end_sql
-from footfall.operators.parsing import STRICT_SHOP_EVENTS_SQL, TOPIC_REQUESTS_SQL
+from footfall.functions.times import HOUR
 from footfall.plans import new_visitors, shopping, similar_items, sketches
 from footfall.sources.tables import BEHAVIOR_EVENTS
+from footfall.sql_fragments import (
+    EVENT_DATE_SQL,
+    STRICT_SHOP_EVENTS_SQL,
+    TOPIC_REQUESTS_SQL,
+    hour_end_sql,
+    pages_sql,
+    views_sql,
+)
 from footfall.streaming.traffic import approx_unique_visitors_stream
 from tests.support import at, data_files, fetch, frame, shop_event
 
