@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
 from footfall.models.cutoffs import SHOP_CUTOFF
+from footfall.operators.joins import salted_join
 from footfall.operators.ranking import top_n
 from footfall.operators.sequences import expand_range, with_running_sums
 from footfall.sources.scratch import materialize, scratch_path
@@ -50,8 +51,9 @@ def train_recommender(events: DataFrame, cutoff: datetime, path: str) -> None:
     placed = with_running_sums(stocked, ["shelf"], ["item_id"], chunk, place=F.lit(1))
     totals = stocked.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
     placed.join(totals, "shelf").write.parquet(f"{path}/shelves")
-    tastes = seen.join(stocked, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
-    tastes.write.parquet(f"{path}/tastes")
+    audiences = stocked.where(F.col("shelf") == _ALL_ITEMS).select("item_id", "viewers")
+    tastes = salted_join(seen, stocked, audiences, "user_id").groupBy("user_id", "shelf")
+    tastes.agg(F.count("*").alias("seen")).write.parquet(f"{path}/tastes")
 
 
 def recommend(spark: SparkSession, path: str, top: int = 10, prior_items: float = 5.0) -> DataFrame:
@@ -64,9 +66,11 @@ def recommend(spark: SparkSession, path: str, top: int = 10, prior_items: float
     is_general = F.col("shelf") == _ALL_ITEMS
     all_viewers = shelves.agg(F.max("shelf_viewers")).scalar()
     by_taste = F.when(is_general, 0).otherwise(F.col("seen") / F.col("shelf_viewers"))
+    # Nearly everyone who uses a shelf asks for its first places.
+    first_places = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(3 * top))).alias("place")
+    demand = tastes.groupBy("shelf").count().select("shelf", first_places, "count")
     candidates = (
-        expand_range(tastes, F.lit(1), F.col("seen") + top, "place")
-        .join(shelves, ["shelf", "place"])
+        salted_join(expand_range(tastes, F.lit(1), F.col("seen") + top, "place"), shelves, demand, "user_id")
         .groupBy("user_id", "item_id")
         .agg(F.max(F.col("viewers") * (by_taste + prior_items / all_viewers)).alias("weight"))
         .join(read_parquet(spark, f"{path}/seen", SEEN_SCHEMA), ["user_id", "item_id"], "left_anti")

@@ -12,9 +12,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import salted_join
 from footfall.sources.scratch import materialize, materialize_measured
 
-_LINKS_PER_PART = 200_000
+_LINKS_PER_PART = 4_096
 _STEPS_PER_PASS = 4
 
 
@@ -52,16 +53,14 @@ class Graph:
 
         sources = nodes.select(F.col("name").alias("source"), "id", "parts", "weight_out")
         targets = nodes.select("name", "id", "parts").toDF("target", "to_id", "to_parts")
-        between = (
-            edges.join(sources, "source")
-            .join(targets, "target")
-            .select(
-                "id",
-                F.pmod(F.hash("to_id"), "parts").alias("part"),
-                "to_id",
-                "to_parts",
-                (F.col("weight") / F.col("weight_out")).alias("share"),
-            )
+        from_known = salted_join(edges, sources, sources.select("source", "weight_out"), "target")
+        arrivals = nodes.select(F.col("name").alias("target"), "weight_in")
+        between = salted_join(from_known, targets, arrivals, "id").select(
+            "id",
+            F.pmod(F.hash("to_id"), "parts").alias("part"),
+            "to_id",
+            "to_parts",
+            (F.col("weight") / F.col("weight_out")).alias("share"),
         )
         loops = nodes.select("id", F.lit(0), "id", "parts", F.lit(0.0))
         return cls(nodes, materialize(between.union(loops), "links"), measured["size"])
@@ -154,10 +153,14 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if not measured["unsettled"]:
             return roots.select("node", "root")
         # Hook each child to the least node next to its parent; then hook all its parents to the least of them.
-        hooked = links.join(roots.select(F.col("node").alias("parent"), "root"), "parent").select("child", "root")
-        least = materialize(hooked.groupBy("child").agg(F.min("root").alias("parent")), "component-parents")
+        parents = roots.withColumnRenamed("node", "parent")
+        beside_parent = salted_join(links, parents, parents.select("parent", "degree"), "child")
+        hooked = beside_parent.select("child", "root").distinct()
+        least = materialize(
+            hooked.groupBy("child").agg(F.min("root").alias("parent"), F.count("*").alias("hooks")), "component-parents"
+        )
         links = (
-            hooked.join(least, "child")
+            salted_join(hooked, least, least.select("child", "hooks"), "root")
             .select(F.explode(F.array("child", "root")).alias("child"), "parent")
             .where(F.col("child") != F.col("parent"))
         )

@@ -1,4 +1,4 @@
-"""A salted join between a key's summary and the key's own rows."""
+"""Salted joins, which spread a hot key over many tasks while ordinary keys pay next to nothing for it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,24 @@ from pyspark.sql import functions as F
 
 _SALTS = 512
 _SALT = "_salt"
+_ROWS_PER_SALT = 4_096
+_MOST_HOT_KEYS = 1_000
+
+
+def salted_join(rows: DataFrame, other: DataFrame, sizes: DataFrame, spread_by: str) -> DataFrame:
+    """An inner join in which the ``rows`` of a hot key are split by ``spread_by``, and ``other`` is copied to match.
+
+    ``sizes`` has one row per key: the join columns, followed by about how many ``rows`` have that key. Only
+    the thousand largest keys are salted, which bounds what is broadcast, and any other key has less than a
+    thousandth of the rows.
+    """
+    *keys, size = sizes.columns
+    hottest = sizes.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), *keys).limit(_MOST_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, F.ceil(F.col(size) / _ROWS_PER_SALT).alias(_SALT)))
+    salts = F.least(F.coalesce(_SALT, F.lit(1)), F.lit(_SALTS))
+    split = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
+    copied = other.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.join(copied, [*keys, _SALT]).drop(_SALT)
 
 
 def summarize_and_rejoin(
@@ -16,9 +34,8 @@ def summarize_and_rejoin(
 ) -> DataFrame:
     """Each key's ``aggregates`` over all its rows, beside the distinct ``details`` of its ``wanted`` rows.
 
-    A key without wanted rows appears once, with null details. The rows are salted so that a hot key
-    spreads over many tasks, and a summary is copied only to the salts that its key really uses, so
-    ordinary keys pay next to nothing for that.
+    A key without wanted rows appears once, with null details. The summary notes which salts the key's
+    rows use, and is copied to those alone.
     """
     salt = F.pmod(F.xxhash64(*details), F.lit(_SALTS))
     named = (value.alias(name) for name, value in aggregates.items())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
+from footfall.operators.joins import salted_join
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import views_sql
@@ -27,10 +28,17 @@ def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audie
     views = events.where(is_view("user_id", "item_id"))
     viewers = materialize(views.select("item_id", "user_id").distinct(), "viewers")
     activity = materialize(viewers.groupBy("user_id").agg(F.count("*").alias("activity")), "activity")
-    ranked = viewers.join(activity, "user_id")
-    candidates = _candidates(ranked, threshold, min_audience)
+    ranked = salted_join(viewers, activity, activity, "item_id")
+
+    # A similar pair shares at least these parts of its smaller and of its larger audience.
+    overlaps = {"small": 2 * threshold / (1 + threshold), "large": threshold}
+    bounds = materialize(_core_bounds(ranked, overlaps).where(F.col("size") >= min_audience), "core-bounds")
+    sizes = bounds.select("item_id", "size")
+    cores = materialize(salted_join(ranked, bounds, sizes, "user_id").where("activity <= large_cut"), "cores")
+
+    candidates = _candidates(cores, threshold)
     shared = (
-        candidates.join(viewers.toDF("small", "user_id"), "small")
+        salted_join(viewers.toDF("small", "user_id"), candidates, sizes.toDF("small", "size"), "user_id")
         .join(viewers.toDF("large", "user_id"), ["large", "user_id"])
         .groupBy("small", "large", "both_sizes")
         .agg(F.count("*").alias("shared_visitors"))
@@ -49,17 +57,13 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, min_audience: int) -> DataFrame:
+def _candidates(cores: DataFrame, threshold: Fraction) -> DataFrame:
     """``small, large, both_sizes`` for the pairs whose cores share enough viewers to be similar."""
-    # A similar pair shares at least these parts of its smaller and of its larger audience.
-    overlaps = {"small": 2 * threshold / (1 + threshold), "large": threshold}
-    bounds = materialize(_core_bounds(ranked, overlaps).where(F.col("size") >= min_audience), "core-bounds")
     small, large = (
-        ranked.join(bounds, "item_id")
-        .where(F.col("activity") <= F.col(f"{side}_cut"))
+        cores.where(F.col("activity") <= F.col(f"{side}_cut"))
         .select("user_id", "item_id", "size", f"{side}_cut", f"{side}_rest")
         .withColumnsRenamed({"item_id": side, "size": f"{side}_size"})
-        for side in overlaps
+        for side in ("small", "large")
     )
     in_order = (F.col("small_size") < F.col("large_size")) | (
         (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))

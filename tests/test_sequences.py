@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import summarize_and_rejoin
+from footfall.operators.joins import salted_join, summarize_and_rejoin
 from footfall.operators.sequences import (
     expand_range,
     position_chunk,
@@ -14,6 +14,7 @@ from footfall.operators.sequences import (
     with_previous,
     with_running_sums,
 )
+from footfall.session import changed_settings
 from tests.support import fetch, frame
 
 
@@ -52,6 +53,16 @@ def test_a_salted_rejoin_equals_a_plain_one(rows):
     assert fetch(summarize_and_rejoin(rows, ["key"], wanted, ["value"], count=F.count("*"))) == fetch(plain)
 
 
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    many = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100))
+    few = spark.range(150).select((F.col("id") % 90).alias("key"), F.col("id").alias("label"))
+    sizes = many.groupBy("key").count()
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(many, few, sizes, "id")
+        assert fetch(joined) == fetch(many.join(few, "key"))
+        assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 2
+
+
 def test_a_long_range_is_expanded_in_full_by_several_tasks(spark):
     ranges = frame(spark, "first bigint, last bigint", [(1, 200_000), (7, 7), (5, 4)])
     expanded = expand_range(ranges, F.col("first"), F.col("last"), "n").withColumn("task", F.spark_partition_id())
