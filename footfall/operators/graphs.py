@@ -137,7 +137,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """``node, root`` for every node that is paired with another, where ``root`` is the least of its component.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so a long chain takes a logarithmic number of passes.
+    MapReduce and Beyond" (2014), so even a very long chain takes few passes.
     """
     one, other = map(F.col, pairs.columns)
     links = pairs.where(one != other).select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))

@@ -96,23 +96,18 @@ def parse_behavior(lines: DataFrame, trim: bool = True) -> Checked:
     number = f"{PADDING_PATTERN}{NUMBER_PATTERN}{PADDING_PATTERN}" if trim else NUMBER_PATTERN
     well_formed = F.col("line_text").rlike(rf"\A{number},{number},{number},[^,]*+,{number}(,|\z)")
     user, item, category, behavior, seconds = (F.get("_fields", index) for index in range(_BEHAVIOR_FIELDS))
-    typed = _computed_once(lines, "_fields", F.when(well_formed, behavior_fields())).select(
-        *lines.columns,
-        F.inline(
-            F.array(
-                F.struct(
-                    user.try_cast("long").alias("user_id"),
-                    item.try_cast("long").alias("item_id"),
-                    category.try_cast("int").alias("category_id"),
-                    (trim_padding(behavior) if trim else behavior).alias("behavior"),
-                    _event_time(seconds.try_cast("long")).alias("event_time"),
-                )
-            )
-        ),
+    event = F.struct(
+        user.try_cast("long").alias("user_id"),
+        item.try_cast("long").alias("item_id"),
+        category.try_cast("int").alias("category_id"),
+        (trim_padding(behavior) if trim else behavior).alias("behavior"),
+        _event_time(seconds.try_cast("long")).alias("event_time"),
     )
+    split = _computed_once(lines, "_fields", F.when(well_formed, behavior_fields()))
+    typed = split.select(*lines.columns, F.inline(F.array(event)))
     # One pattern settles the common case; only a line that fails it is examined field by field.
-    fault = F.coalesce(behavior_fault(behavior_fields(), trim), F.lit("fields"))
-    return Checked(typed.withColumn("reason", F.when(~filled(*BEHAVIOR_COLUMNS), fault)), lines.columns)
+    reason = F.when(~filled(*BEHAVIOR_COLUMNS), behavior_fault(behavior_fields(), trim))
+    return Checked(typed.withColumn("reason", reason), lines.columns)
 
 
 def parse_access_log(lines: DataFrame) -> Checked:

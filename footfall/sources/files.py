@@ -57,6 +57,14 @@ def write_marker(spark: SparkSession, folder: str, name: str) -> None:
         raise OSError(f"could not create {folder}/{name}")
 
 
+def first_value(spark: SparkSession, folder: str, value: str) -> str:
+    """The value that was first recorded in ``folder``. If there is none, ``value`` is recorded now."""
+    if recorded := children(spark, folder):
+        return recorded[0].rpartition("/")[2]
+    write_marker(spark, folder, value)
+    return value
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder in ``parent``. It is removed when the block succeeds and kept when it fails."""

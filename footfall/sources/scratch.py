@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.session import is_local
 from footfall.sources.files import staging_folder
@@ -66,7 +66,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and take aggregates over all rows in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named), purpose), observation.get
+    """Like ``materialize``, and also fetch aggregates over all rows of the copy."""
+    copy = materialize(rows, purpose)
+    [measured] = copy.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+    return copy, measured.asDict()

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,11 +103,7 @@ class StreamJob:
 
     def remember(self, name: str, value: object) -> str:
         """The text of the value that ``name`` had in the job's first run, which is ``value`` if this is it."""
-        folder = f"{self.restart}/settings/{name}"
-        if stored := files.children(self.spark, folder):
-            return stored[0].rpartition("/")[2]
-        files.write_marker(self.spark, folder, str(value))
-        return str(value)
+        return files.first_value(self.spark, f"{self.restart}/settings/{name}", str(value))
 
     def pin(self, **settings: object) -> None:
         """Refuse to resume with other ``settings`` than those under which the job's state was built."""
@@ -184,9 +181,13 @@ class StreamJob:
 
     def run(self) -> None:
         """Start the job's queries and wait as the options say. If one fails, all are stopped."""
+        # Another job's micro-batches would have the same numbers, and replace this one's.
+        identity = self.remember("identity", uuid4().hex)
+        if files.first_value(self.spark, self.path("_written_by"), identity) != identity:
+            raise ValueError(f"{self.output} belongs to a job with another restart folder")
         closes = self._has_windows and self.options.until == Until.END_OF_INPUT
         if not closes and files.exists(self.spark, f"{self._end_folder}/{_END_OF_INPUT}"):
-            raise ValueError(f"the job in {self.restart} has closed all its windows; use a new restart folder")
+            raise ValueError(f"the job in {self.restart} has closed all its windows; start anew in other folders")
         # Without a batch limit, all input fits the first micro-batch and the mark can travel with it.
         if not closes or self.options.batch_limit:
             self._run_queries()

@@ -73,8 +73,8 @@ BAD_LOG_LINES = (
 )
 
 
-def odd_rows() -> dict[tables.Table, list[tuple]]:
-    rng = random.Random(5)
+def odd_rows(seed: int = 5) -> dict[tables.Table, list[tuple]]:
+    rng = random.Random(seed)
     pick = rng.choice
 
     def second() -> int:

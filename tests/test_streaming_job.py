@@ -68,3 +68,9 @@ def test_a_job_refuses_to_resume_with_other_windows(inbox):
     assert fetch(run_page_views(inbox.job(), inbox.source)) == []
     with pytest.raises(ValueError, match="other values for window_ms"):
         run_page_views(inbox.job(), inbox.source, window_ms=60_000)
+
+
+def test_a_job_refuses_to_write_over_the_output_of_another(spark, inbox, tmp_path):
+    run_page_views(inbox.job(), inbox.source)
+    with pytest.raises(ValueError, match="another restart folder"):
+        run_page_views(StreamJob(spark, inbox.output, str(tmp_path / "elsewhere"), inbox.job().options), inbox.source)

@@ -1,9 +1,14 @@
 """The traffic and visitor jobs on input that arrives bit by bit. Each call of a job is a restart."""
 
+import random
+
 from footfall.functions.bitmaps import Bitmap
+from footfall.plans.bitmap_counts import find_repeat_views
+from footfall.session import changed_settings
+from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.streaming import bitmap_visitors, traffic
 from footfall.streaming.job import StreamJob, Until
-from tests.support import at, crash_after, fetch, ms, shop_event, shop_line
+from tests.support import at, crash_after, fetch, frame, ms, shop_event, shop_line
 
 HOUR, DAY = 3_600, 86_400
 
@@ -60,6 +65,15 @@ def test_repeat_views_forget_closed_hours_and_ignore_their_late_views(inbox):
     assert run() == [(ms(HOUR), str(2**63 - 1)), (ms(2 * HOUR), "7")]
 
 
+def test_a_shard_that_comes_in_many_pieces_finds_the_same_repeats_as_a_backfill(spark, inbox):
+    rng = random.Random(9)
+    views = [shop_event(rng.randrange(2 * HOUR), rng.randrange(400)) for _ in range(1000)]
+    inbox.add_events(*views)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        streamed = fetch(bitmap_visitors.run_repeat_views(inbox.job(), inbox.source, Bitmap(256), shards=1))
+    assert streamed == fetch(find_repeat_views(frame(spark, BEHAVIOR_EVENTS.schema, views), Bitmap(256)))
+
+
 def test_day_to_date_figures_come_hourly_and_start_afresh_at_midnight(inbox):
     monday, tuesday = at(0).date(), at(DAY).date()
     inbox.add_events(shop_event(1, 1), shop_event(2, 1), shop_event(3, None), shop_event(HOUR, 1))
