@@ -24,6 +24,14 @@ _LAST_EPOCH_SECOND = 2**32 - 1
 # The years 1 to 9999, in epoch milliseconds.
 _CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
+# Lines of these common shapes are valid for certain: their numbers are too short to overflow, and their
+# days occur in that month every year.
+_PLAIN_SHOP_LINE = r"\A\d{1,18}+,\d{1,18}+,\d{1,9}+,[^,]*+,[0-3]\d{9}\z"
+_PLAIN_LOG_LINE = (
+    r"\A\S++ \S++ \S++ (?!00|29/02|3./02|31/(?:0[469]|11))(?:[0-2]\d|3[01])/(?:0[1-9]|1[0-2])/2\d{3}"
+    r":(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d \S++ \S++ \S"
+)
+
 
 class OnInvalid(StrEnum):
     """What a job does about an invalid row."""
@@ -34,10 +42,14 @@ class OnInvalid(StrEnum):
 
 @dataclass(frozen=True)
 class Checked:
-    """Rows with a ``reason`` column, and the names of the columns that they arrived with."""
+    """Rows with a ``reason`` column, and the names of the columns that they arrived with.
+
+    A ``line_text`` that matches the pattern ``plainly_valid`` need not be parsed to find the invalid rows.
+    """
 
     rows: DataFrame
     raw_columns: Sequence[str]
+    plainly_valid: str | None = None
 
     def enforced(self, on_invalid: OnInvalid) -> DataFrame:
         """All rows. With ``FAIL``, computing them raises an error that shows the first invalid one met."""
@@ -54,7 +66,8 @@ class Checked:
 
     def invalid(self) -> DataFrame:
         """The other rows as they arrived, with the reason."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*self.raw_columns, "reason")
+        doubtful = self.rows.where(~F.col("line_text").rlike(self.plainly_valid)) if self.plainly_valid else self.rows
+        return doubtful.where(F.col("reason").isNotNull()).select(*self.raw_columns, "reason")
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -107,7 +120,7 @@ def parse_behavior(lines: DataFrame, trim: bool = True) -> Checked:
     typed = split.select(*lines.columns, F.inline(F.array(event)))
     # One pattern settles the common case; only a line that fails it is examined field by field.
     reason = F.when(~filled(*BEHAVIOR_COLUMNS), behavior_fault(behavior_fields(), trim))
-    return Checked(typed.withColumn("reason", reason), lines.columns)
+    return Checked(typed.withColumn("reason", reason), lines.columns, _PLAIN_SHOP_LINE)
 
 
 def parse_access_log(lines: DataFrame) -> Checked:
@@ -129,7 +142,7 @@ def parse_access_log(lines: DataFrame) -> Checked:
         token(6).alias("url"),
     )
     reason = F.when(F.col("url").isNull(), "tokens").when(F.col("event_time").isNull(), "time")
-    return Checked(typed.withColumn("reason", reason), lines.columns)
+    return Checked(typed.withColumn("reason", reason), lines.columns, _PLAIN_LOG_LINE)
 
 
 def check_marketing_events(events: DataFrame) -> Checked:

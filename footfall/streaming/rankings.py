@@ -141,7 +141,9 @@ def run_hot_urls(
     counter = SlidingCounter(window, ["url"], publish_every)
 
     def deliver(released: DataFrame, batch_id: int) -> None:
-        _deliver_ranking(job, counter.totals(released), batch_id, URL_REPORT, top)
+        counts = counter.totals(released)
+        with cached(counts.rows):
+            _deliver_ranking(job, counts, batch_id, URL_REPORT, top)
 
     job.run_with(counter.hold(job, requests, is_page(skip_urls=skip_urls), delay_ms), deliver)
     return job.read("ranking", URL_RANKING_SCHEMA)

@@ -1,11 +1,17 @@
 """The line parsers. All lines are made up, and the corrupted ones are so on purpose."""
 
+import random
+import re
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from footfall.functions.predicates import is_view
 from footfall.operators.parsing import OnInvalid, parse_access_log, parse_behavior
-from tests.support import START, at, fetch, frame, shop_line
+from tests.support import START, at, fetch, frame, log_line, shop_line
+
+PADDING = "".join(map(chr, range(0x21)))
 
 
 def lines(spark, texts):
@@ -50,3 +56,52 @@ def test_no_later_filter_or_projection_hides_an_invalid_line(spark):
     checked = parse_behavior(lines(spark, [shop_line(1), f"1,x,3,buy,{START}"]).repartition(2))
     with pytest.raises(SparkRuntimeException, match='"reason":"item"'):
         checked.valid(OnInvalid.FAIL).where(is_view("event_time")).count()
+
+
+def mutations(sound_lines, alphabet, count):
+    rng = random.Random(11)
+    for _ in range(count):
+        text = rng.choice(sound_lines)
+        for _ in range(rng.randrange(3)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", *alphabet]) + text[place + rng.randrange(2) :]
+        yield text
+
+
+def read_shop_line(text, trim):
+    fields = [field.strip(PADDING) if trim else field for field in text.split(",")]
+    if len(fields) < 5 or not all(re.fullmatch("[+-]?[0-9]+", fields[place]) for place in (0, 1, 2, 4)):
+        return None
+    user, item, category, seconds = (int(fields[place]) for place in (0, 1, 2, 4))
+    fits = -(2**63) <= user < 2**63 and -(2**63) <= item < 2**63 and -(2**31) <= category < 2**31
+    return (user, item, category, fields[3], at(seconds - START)) if fits and 0 <= seconds < 2**32 else None
+
+
+def read_log_line(text):
+    tokens = [token.strip(PADDING) for token in text.rstrip(" ").split(" ")]
+    if len(tokens) < 7 or not re.fullmatch(r"\d\d/\d\d/\d{4}(:\d\d){3}", tokens[3], re.ASCII):
+        return None
+    day, month, year, *clock = map(int, re.split("[/:]", tokens[3]))
+    try:
+        return tokens[0], tokens[2], datetime(year, month, day, *clock, tzinfo=UTC), tokens[5], tokens[6]
+    except ValueError:
+        return None
+
+
+def assert_split_as(checked, expected):
+    assert fetch(checked.valid()) == sorted(filter(None, expected.values()))
+    assert fetch(checked.invalid().select("line_text")) == sorted((text,) for text in expected if not expected[text])
+
+
+@pytest.mark.parametrize("trim", [True, False])
+def test_mutated_shop_lines_are_read_as_plain_python_reads_them(spark, trim):
+    at_the_limits = [f"{2**63 - 1},{-(2**63)},{2**31 - 1},,{2**32 - 1}", f"{'9' * 18},0,{'9' * 9},buy,3999999999"]
+    texts = set(mutations([shop_line(0), *at_the_limits], "0489,,+-. \t\n\x00\x7f\x85\xa0e٣", 20_000))
+    assert_split_as(parse_behavior(lines(spark, texts), trim), {text: read_shop_line(text, trim) for text in texts})
+
+
+def test_mutated_log_lines_are_read_as_plain_python_reads_them(spark):
+    dates = [f"{day:02}/{month:02}/{year}" for day in range(33) for month in range(14) for year in (2000, 2023, 2100)]
+    dated = [log_line(86_399, "/a").replace("01/01/2024", date) for date in dates]
+    texts = {*dated, *mutations(dated, "0469/:  \t\n\x00\xa0٣", 20_000)}
+    assert_split_as(parse_access_log(lines(spark, texts)), {text: read_log_line(text) for text in texts})
