@@ -111,3 +111,20 @@ ANALYSES = (
     crawlers.hot_urls_without_crawlers,
     crawlers.daily_visitors_without_crawlers,
 )
+
+MODEL_STEPS = (
+    recommendations.train_recommender,
+    recommendations.recommend,
+    purchase_propensity.train_purchase_model,
+    purchase_propensity.score_shoppers,
+    uninstall_risk.train_uninstall_model,
+    uninstall_risk.score_installs,
+    segments.segment_shoppers,
+    forecast.forecast_page_views,
+    bitmap_counts.store_hourly_bitmaps,
+    bitmap_counts.roll_up_bitmaps,
+    sketches.store_daily_reach,
+    sketches.estimate_rolling_reach,
+    new_visitors.store_known_viewers,
+    new_visitors.find_new_viewers,
+)

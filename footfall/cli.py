@@ -7,12 +7,13 @@ import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.catalog import ANALYSES, LOADS, STREAMS
+from footfall.catalog import ANALYSES, LOADS, MODEL_STEPS, STREAMS
 from footfall.session import build_session
 from footfall.sources.scratch import scratch_scope
 from footfall.sources.sinks import print_rows
@@ -22,6 +23,19 @@ _REQUIRED = inspect.Parameter.empty
 _GIVEN = ("spark", "job")
 
 
+class _TablePath(str):
+    """The path of a Parquet table, where a function takes a DataFrame."""
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it has an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+_CONVERTERS = {DataFrame: _TablePath, datetime: _instant}
+
+
 def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
     """The name, type and default of each parameter that the user supplies."""
     types = typing.get_type_hints(function)
@@ -31,6 +45,7 @@ def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    """Add the option for one parameter, or one option per field if it is a dataclass."""
     if dataclasses.is_dataclass(kind):
         for field, field_kind, _ in _parameters(kind):
             _add_option(parser, f"{name}_{field}", field_kind, getattr(default, field))
@@ -42,7 +57,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
-        settings |= {"type": kind, "choices": list(kind) if issubclass(kind, StrEnum) else None}
+        settings |= {"type": _CONVERTERS.get(kind, kind), "choices": list(kind) if issubclass(kind, StrEnum) else None}
     parser.add_argument("--" + name.replace("_", "-"), **settings)
 
 
@@ -52,39 +67,46 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _arguments(function: Callable, parsed: argparse.Namespace, prefix: str = "") -> dict[str, Any]:
-    return {
-        name: kind(**_arguments(kind, parsed, f"{name}_"))
-        if dataclasses.is_dataclass(kind)
-        else getattr(parsed, prefix + name)
-        for name, kind, _ in _parameters(function)
-    }
+    """Gather the options that ``_add_options`` made for ``function`` into its arguments."""
+    arguments = {}
+    for name, kind, _ in _parameters(function):
+        if dataclasses.is_dataclass(kind):
+            arguments[name] = kind(**_arguments(kind, parsed, f"{name}_"))
+        else:
+            arguments[name] = getattr(parsed, prefix + name)
+    return arguments
 
 
-def _commands(group: argparse.ArgumentParser, functions: Sequence[Callable]) -> Iterator[argparse.ArgumentParser]:
+def _add_commands(
+    group: argparse.ArgumentParser, functions: Sequence[Callable], run: Callable, *shared: argparse.ArgumentParser
+) -> None:
     commands = group.add_subparsers(required=True, metavar="NAME")
     for function in functions:
-        description = inspect.getdoc(function).replace("``", "")
         name = function.__name__.removeprefix("run_").replace("_", "-")
+        description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(function=function)
+        command = commands.add_parser(name, help=summary, description=description, parents=shared)
+        command.set_defaults(function=function, run=run)
         _add_options(command, function)
-        yield command
 
 
-def _stream(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    job = StreamJob(spark, parsed.output, parsed.restart, RunOptions(**_arguments(RunOptions, parsed)))
-    parsed.function(job, **parsed.arguments)
+def _stream(spark: SparkSession, parsed: argparse.Namespace, arguments: dict[str, Any]) -> None:
+    options = RunOptions(**_arguments(RunOptions, parsed))
+    parsed.function(StreamJob(spark, parsed.output, parsed.restart, options), **arguments)
 
 
-def _load(spark: SparkSession, parsed: argparse.Namespace) -> None:
+def _load(spark: SparkSession, parsed: argparse.Namespace, arguments: dict[str, Any]) -> None:
     with scratch_scope(spark):
-        parsed.function(spark, **parsed.arguments)
+        parsed.function(spark, **arguments)
 
 
-def _analyze(spark: SparkSession, parsed: argparse.Namespace) -> None:
+def _compute(spark: SparkSession, parsed: argparse.Namespace, arguments: dict[str, Any]) -> None:
+    """Call a function that takes either DataFrames or the session, and deliver any result."""
+    tables = {name: spark.read.parquet(str(path)) for name, path in arguments.items() if isinstance(path, _TablePath)}
     with scratch_scope(spark):
-        result = parsed.function(spark, **parsed.arguments)
+        result = parsed.function(**arguments | (tables or {"spark": spark}))
+        if result is None:
+            return
         if parsed.output:
             result.write.parquet(parsed.output)
         else:
@@ -92,19 +114,20 @@ def _analyze(spark: SparkSession, parsed: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for ``stream NAME``, ``load NAME`` and ``analyze NAME``."""
+    """The parser for ``stream NAME``, ``load NAME``, ``analyze NAME`` and ``model NAME``."""
+    job_options = argparse.ArgumentParser(add_help=False)
+    job_options.add_argument("--output", required=True, help="folder for the job's tables")
+    job_options.add_argument("--restart", required=True, help="folder in which the job keeps its progress")
+    _add_options(job_options, RunOptions)
+    result_options = argparse.ArgumentParser(add_help=False)
+    result_options.add_argument("--output", help="new folder for any result, which is otherwise printed")
+
     parser = argparse.ArgumentParser("footfall", description="Clickstream analytics. Durations are in milliseconds.")
-    groups = parser.add_subparsers(required=True)
-    for command in _commands(groups.add_parser("stream", help="run a streaming job"), STREAMS):
-        command.add_argument("--output", required=True, help="folder for the job's tables")
-        command.add_argument("--restart", required=True, help="folder in which the job keeps its progress")
-        _add_options(command, RunOptions)
-        command.set_defaults(run=_stream)
-    for command in _commands(groups.add_parser("load", help="build or update a table"), LOADS):
-        command.set_defaults(run=_load)
-    for command in _commands(groups.add_parser("analyze", help="analyze the standard tables"), ANALYSES):
-        command.add_argument("--output", help="new folder for the result, which is otherwise printed")
-        command.set_defaults(run=_analyze)
+    group = parser.add_subparsers(required=True).add_parser
+    _add_commands(group("stream", help="run a streaming job"), STREAMS, _stream, job_options)
+    _add_commands(group("load", help="build or update a table"), LOADS, _load)
+    _add_commands(group("analyze", help="analyze the standard tables"), ANALYSES, _compute, result_options)
+    _add_commands(group("model", help="store or apply a model or summary"), MODEL_STEPS, _compute, result_options)
     return parser
 
 
@@ -113,7 +136,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     parsed = parser.parse_args(argv)
     try:
-        parsed.arguments = _arguments(parsed.function, parsed)
+        arguments = _arguments(parsed.function, parsed)
     except ValueError as error:
         parser.error(str(error))
-    parsed.run(spark or build_session(), parsed)
+    parsed.run(spark or build_session(), parsed, arguments)

@@ -34,6 +34,7 @@ def run_hourly_traffic(
 ) -> DataFrame:
     """Bring the hourly traffic table up to date with the shop files that it has not seen, and return it.
 
+    Files seen before change nothing but are still read, so ``source`` had best name only recent ones.
     A large backlog can be dealt into several ``loads`` of whole files, so that a failure costs only one.
     """
     lines = read_lines(spark, source, line_format)

@@ -147,8 +147,8 @@ GROUP BY window_end, bitmap_size
 """
 
 
-def store_hourly_bitmaps(events: DataFrame, path: str, bitmap: Bitmap = VISITOR_BITMAP) -> DataFrame:
-    """Write each hour's visitor bitmap as its non-zero words, replacing the dates in ``events``, and read all back."""
+def store_hourly_bitmaps(events: DataFrame, path: str, bitmap: Bitmap = VISITOR_BITMAP) -> None:
+    """Write each hour's visitor bitmap as its non-zero words, replacing the dates that ``events`` cover."""
     words = (
         _viewer_offsets(events, bitmap)
         .groupBy("window_end", word_number(F.col("offset")).alias("word_number"))
@@ -156,7 +156,6 @@ def store_hourly_bitmaps(events: DataFrame, path: str, bitmap: Bitmap = VISITOR_
         .withColumn("event_date", window_date())
     )
     replace_partitions(words.hint("rebalance", "event_date"), path, "event_date")
-    return read_output(events.sparkSession, path, HOURLY_BITMAPS_SCHEMA)
 
 
 def roll_up_bitmaps(hourly_bitmaps: DataFrame) -> DataFrame:
@@ -175,8 +174,9 @@ def roll_up_bitmaps(hourly_bitmaps: DataFrame) -> DataFrame:
 
 def visitor_bitmap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly visitor bitmaps, and count hourly, daily and weekly visitors from them alone."""
-    events = BEHAVIOR_EVENTS.read(spark, data_dir)
-    return roll_up_bitmaps(store_hourly_bitmaps(events, scratch_path(spark, "hourly-bitmaps")))
+    path = scratch_path(spark, "hourly-bitmaps")
+    store_hourly_bitmaps(BEHAVIOR_EVENTS.read(spark, data_dir), path)
+    return roll_up_bitmaps(read_output(spark, path, HOURLY_BITMAPS_SCHEMA))
 
 
 VISITOR_BITMAP_ROLLUP_SQL = f"""

@@ -23,15 +23,14 @@ DAILY_REACH_SCHEMA = "event_date date, category_id int, page_views bigint, viewe
 _PRECISION = 14
 
 
-def store_daily_reach(events: DataFrame, path: str, precision: int = _PRECISION) -> DataFrame:
-    """Write one HyperLogLog sketch of viewers per UTC date and category, replacing those dates, and read all back."""
+def store_daily_reach(events: DataFrame, path: str, precision: int = _PRECISION) -> None:
+    """Write one HyperLogLog sketch of viewers per UTC date and category, replacing those dates."""
     daily = (
         events.where(is_view("user_id", "category_id", "event_time"))
         .groupBy(event_date().alias("event_date"), "category_id")
         .agg(F.count("*").alias("page_views"), F.hll_sketch_agg("user_id", precision).alias("viewers"))
     )
     replace_partitions(daily.hint("rebalance", "event_date"), path, "event_date")
-    return read_output(events.sparkSession, path, DAILY_REACH_SCHEMA)
 
 
 def estimate_rolling_reach(daily_reach: DataFrame, days: int = 7) -> DataFrame:
@@ -52,8 +51,9 @@ def estimate_rolling_reach(daily_reach: DataFrame, days: int = 7) -> DataFrame:
 
 def approx_rolling_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's estimated daily and trailing seven-day visitors."""
-    events = BEHAVIOR_EVENTS.read(spark, data_dir)
-    return estimate_rolling_reach(store_daily_reach(events, scratch_path(spark, "daily-reach")))
+    path = scratch_path(spark, "daily-reach")
+    store_daily_reach(BEHAVIOR_EVENTS.read(spark, data_dir), path)
+    return estimate_rolling_reach(read_output(spark, path, DAILY_REACH_SCHEMA))
 
 
 def find_heavy_urls(requests: DataFrame, share: float = 0.02) -> DataFrame:

@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
     """A session in a time zone with a half-hour offset and summer time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

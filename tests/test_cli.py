@@ -4,7 +4,7 @@ import pytest
 
 from footfall.cli import main
 from footfall.streaming.rankings import ITEM_RANKING_SCHEMA
-from tests.support import fetch, ms, shop_line
+from tests.support import fetch, ms, shop_event, shop_line
 
 
 def test_a_stream_command_passes_its_options_to_the_job(spark, inbox, tmp_path):
@@ -28,6 +28,14 @@ def test_an_analysis_is_printed_or_written(spark, data_dir, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == spark.read.parquet(str(tmp_path / "result")).count() > 0
 
 
+def test_a_model_is_stored_by_one_command_and_used_by_another(spark, inbox, tmp_path, capsys):
+    inbox.add_events(shop_event(1, user=1, item=5), shop_event(1, user=2, item=6), shop_event(86_400, user=2, item=7))
+    model = ["--path", str(tmp_path / "model")]
+    main(["model", "train-recommender", "--events", inbox.source, "--cutoff", "2024-01-02", *model], spark)
+    main(["model", "recommend", *model], spark)
+    assert sorted(line.rpartition(",")[0] for line in capsys.readouterr().out.splitlines()) == ["1,1,6", "2,1,5"]
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [("", "--output, --restart"), ("--output o --restart r --bitmap-size 100", "power of two")],
