@@ -15,9 +15,6 @@ from footfall.sources.tables import MARKETING_EVENTS
 # The order of a user's timeline within one millisecond.
 _LOOKBACK_BEGINS, _TOUCH, _PURCHASE = range(3)
 
-# Credit is added and later taken off again in a running sum, so it must cancel exactly.
-_CREDIT_TYPE = "decimal(33, 18)"
-
 
 def follow_acquired_users(events: DataFrame) -> DataFrame:
     """Per channel, the users whose first download it brought, and how many then installed, bought and left.
@@ -85,7 +82,7 @@ def credit_purchases(events: DataFrame, lookback_ms: int = DAY) -> DataFrame:
         .groupBy("user_id", "event_ms", "channel")
         .agg((F.min("touch_no") + 1).alias("first"), F.max("touch_no").alias("last"))
         .where(F.col("first") <= F.col("last"))
-        .withColumn("share", (1 / (F.col("last") - F.col("first") + 1)).cast(_CREDIT_TYPE))
+        .withColumn("share", 1 / (F.col("last") - F.col("first") + 1))
     )
     range_ends = ranges.unpivot(["user_id", "share"], ["first", "last"], "end", "touch_no")
     is_first, is_last = F.col("end") == "first", F.col("end") == "last"
@@ -97,8 +94,8 @@ def credit_purchases(events: DataFrame, lookback_ms: int = DAY) -> DataFrame:
             F.max("channel").alias("channel"),
             F.count_if(is_first).alias("first_touch"),
             F.count_if(is_last).alias("last_touch"),
-            F.sum(F.when(is_first, F.col("share")).otherwise(0)).cast(_CREDIT_TYPE).alias("beginning"),
-            F.sum(F.when(is_last, F.col("share")).otherwise(0)).cast(_CREDIT_TYPE).alias("ending"),
+            F.sum(F.when(is_first, F.col("share")).otherwise(0)).alias("beginning"),
+            F.sum(F.when(is_last, F.col("share")).otherwise(0)).alias("ending"),
         )
     )
     credited = with_running_sums(
@@ -106,15 +103,16 @@ def credit_purchases(events: DataFrame, lookback_ms: int = DAY) -> DataFrame:
         ["user_id"],
         ["touch_no"],
         position_chunk("touch_no"),
-        continuing=F.col("beginning") - F.col("ending"),
-    ).withColumn("credit", F.col("continuing").cast(_CREDIT_TYPE) + F.col("ending"))
+        open_shares=F.col("beginning") - F.col("ending"),
+        open_ranges=F.col("first_touch") - F.col("last_touch"),
+    )
     return (
-        credited.where(F.col("credit") > 0)
+        credited.where(F.col("open_ranges") + F.col("last_touch") > 0)
         .groupBy("channel")
         .agg(
             F.sum("first_touch").alias("first_touch"),
             F.sum("last_touch").alias("last_touch"),
-            F.sum("credit").cast("double").alias("shared_credit"),
+            F.sum(F.col("open_shares") + F.col("ending")).alias("shared_credit"),
         )
     )
 
