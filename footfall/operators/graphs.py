@@ -134,33 +134,38 @@ def shortest_paths(graph: Graph, start: str) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """``node, root`` for every node that is paired with another, where ``root`` is the least of its component.
+    """``node, leader`` for every node that is paired with another. A component's nodes all get the same leader.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so even a very long chain takes few passes.
+    Every pass merges each node into the best-connected one next to it, so the graph shrinks quickly and
+    finished components drop out. Ties are broken at random, which shortens a long chain by a constant factor
+    (Bögeholz et al., "In-database Connected Component Analysis", 2020).
     """
-    one, other = map(F.col, pairs.columns)
-    links = pairs.where(one != other).select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
-    least_nearby = F.least("node", F.min("neighbour"))
-    while True:
-        links = materialize(links.distinct(), "component-links")
-        neighbours = links.toDF("node", "neighbour").union(links.select("parent", "child"))
-        roots, measured = materialize_measured(
-            neighbours.groupBy("node").agg(least_nearby.alias("root"), F.count("*").alias("degree")),
-            "component-roots",
-            unsettled=F.count_if((F.col("root") != F.col("node")) & (F.col("degree") > 1)),
-        )
-        if not measured["unsettled"]:
-            return roots.select("node", "root")
-        # Hook each child to the least node next to its parent; then hook all its parents to the least of them.
-        parents = roots.withColumnRenamed("node", "parent")
-        beside_parent = salted_join(links, parents, parents.select("parent", "degree"), "child")
-        hooked = beside_parent.select("child", "root").distinct()
-        least = materialize(
-            hooked.groupBy("child").agg(F.min("root").alias("parent"), F.count("*").alias("hooks")), "component-parents"
-        )
-        links = (
-            salted_join(hooked, least, least.select("child", "hooks"), "root")
-            .select(F.explode(F.array("child", "root")).alias("child"), "parent")
-            .where(F.col("child") != F.col("parent"))
-        )
+    one, other = F.col("one"), F.col("other")
+    links, merges = pairs.toDF("one", "other"), []
+    for seed in count():
+        ordered = links.where(one != other).select(F.least(one, other), F.greatest(one, other)).toDF("one", "other")
+        links = materialize(ordered.distinct(), "component-links")
+        if merges and links.isEmpty():
+            break
+        leaders = materialize(_choose_leaders(links, seed), "component-leaders")
+        merges.append(leaders)
+        for end, opposite in (("one", "other"), ("other", "one")):
+            of_end = leaders.withColumnRenamed("node", end)
+            led = salted_join(links, of_end, of_end.select(end, "degree"), opposite)
+            links = led.select(F.col("leader").alias(end), opposite).distinct()
+
+    final = merges.pop().select("node", "leader")
+    for leaders in reversed(merges):
+        following = leaders.select(F.col("node").alias("leader"), "degree")
+        led = salted_join(leaders, final.toDF("leader", "later_leader"), following, "node", "left")
+        final = led.select("node", F.coalesce("later_leader", "leader").alias("leader"))
+    return final
+
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """``node, leader, degree``, where the leader is whichever of a node and its neighbours has the most links."""
+    ends = links.toDF("node", "neighbour").union(links.select("other", "one"))
+    degrees = ends.groupBy("neighbour").agg(F.count("*").alias("links"))
+    candidates = salted_join(ends, degrees, degrees, "node").unionByName(degrees.withColumn("node", F.col("neighbour")))
+    best = F.max(F.struct("links", F.xxhash64(F.lit(seed), "neighbour"), "neighbour"))
+    return candidates.groupBy("node").agg(best["neighbour"].alias("leader"), (F.count("*") - 1).alias("degree"))

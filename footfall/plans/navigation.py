@@ -103,7 +103,7 @@ def group_linked_accounts(requests: DataFrame) -> DataFrame:
     """
     logins = materialize(requests.where(is_signed_in()).select("user_id", "ip").distinct(), "logins")
     shared = summarize_and_rejoin(logins.where(filled("ip")), ["ip"], F.lit(True), ["user_id"], first=F.min("user_id"))
-    roots = connected_components(shared.select("user_id", "first")).toDF("user_id", "root")
+    leaders = connected_components(shared.select("user_id", "first")).toDF("user_id", "leader")
 
     # Each address is counted under its first account, which is in the same group as all its others.
     claims = logins.where(filled("ip")).groupBy("ip").agg(F.min("user_id").alias("user_id"))
@@ -111,12 +111,18 @@ def group_linked_accounts(requests: DataFrame) -> DataFrame:
     members = materialize(
         accounts.groupBy("user_id")
         .agg(F.count("ip").alias("addresses"))
-        .join(roots, "user_id", "left")
-        .select("user_id", F.coalesce("root", "user_id").alias("group_id"), "addresses"),
+        .join(leaders, "user_id", "left")
+        .select("user_id", F.coalesce("leader", "user_id").alias("leader"), "addresses"),
         "group-members",
     )
     sized = summarize_and_rejoin(
-        members, ["group_id"], F.lit(True), ["user_id"], group_accounts=F.count("*"), group_addresses=F.sum("addresses")
+        members,
+        ["leader"],
+        F.lit(True),
+        ["user_id"],
+        group_id=F.min("user_id"),
+        group_accounts=F.count("*"),
+        group_addresses=F.sum("addresses"),
     )
     return sized.select("user_id", "group_id", "group_accounts", "group_addresses")
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators.graphs import Graph, connected_components, pagerank, shortest_paths
 from footfall.plans import navigation, removal_effects
@@ -79,7 +80,8 @@ def test_shortest_paths_with_a_split_hub(graph):
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     pairs = frame(spark, "a bigint, b bigint", [*pairwise(chain), (1, 2), (2, 1), (3, 3)])
-    assert dict(fetch(connected_components(pairs))) == {1: 1, 2: 1} | dict.fromkeys(chain, 100)
+    components = connected_components(pairs).groupBy("leader").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert fetch(components.select("nodes")) == [([1, 2],), (sorted(chain),)]
 
 
 def test_url_pagerank(spark, data_dir, site):
