@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time
 from functools import reduce
-from operator import and_
+from itertools import pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ LEGACY_ASSET_URLS = r"(?s)\\.(css|js)\z"
 # What the access log holds in place of an account.
 _NO_ACCOUNT = ("", "-")
 
+_MOST_SKIPPED_GAPS = 16
+
 
 def filled(*columns: str) -> Column:
     """None of ``columns`` is null."""
@@ -62,3 +67,21 @@ def is_signed_in() -> Column:
 def is_touch() -> Column:
     """The marketing event is a download or an install that a channel can take credit for."""
     return behavior_is(DOWNLOAD, INSTALL) & filled("channel")
+
+
+def covering_dates(dates: Iterable[date]) -> Column:
+    """A few ranges of ``event_time`` that cover the UTC ``dates`` and leave out the widest gaps between them.
+
+    Unlike a condition on the date of a row, ranges let Parquet skip files and row groups.
+    """
+    ordered = sorted(dates)
+    if not ordered:
+        return F.lit(False)
+    widest = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[:_MOST_SKIPPED_GAPS]
+    firsts = sorted([ordered[0], *(after for _, after in widest)])
+    lasts = sorted([ordered[-1], *(before for before, _ in widest)])
+    ranges = (
+        F.col("event_time").between(datetime.combine(first, time.min, UTC), datetime.combine(last, time.max, UTC))
+        for first, last in zip(firsts, lasts, strict=True)
+    )
+    return reduce(or_, ranges)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.predicates import is_view
+from footfall.functions.predicates import covering_dates, is_view
 from footfall.functions.times import epoch_ms, event_date, utc_date, window_date
 from footfall.loads.ingest import accept_lines
 from footfall.operators.parsing import BEHAVIOR_COLUMNS, OnInvalid, parse_behavior
@@ -30,7 +30,7 @@ _REACH = ITEM_WINDOW.size - ITEM_WINDOW.slide
 
 
 def run_rankings_build(spark: SparkSession, archive: str, output: str) -> None:
-    """Write the three most viewed items of every sliding hour in a table of typed shop events."""
+    """Start the stored rankings in the new folder ``output``, from a table of typed shop events."""
     views = read_parquet(spark, archive, BEHAVIOR_EVENTS.schema).where(is_view("item_id", "event_time"))
     counts = views.groupBy("item_id", _pane_end()).agg(F.count("*").alias("cnt"))
     panes = _dated(counts).withColumn("file_name", F.lit(None).cast("string"))
@@ -90,7 +90,7 @@ def _new_panes(events: DataFrame, archive: DataFrame) -> DataFrame:
     """Per file, the pane counts of the views that equal no row of ``archive``."""
     copies = events.where(is_view()).groupBy("file_name", *BEHAVIOR_COLUMNS).count()
     views = materialize(copies.withColumn("event_date", event_date()), "offered-views")
-    archived = archive.where(is_view() & event_date().isin(partition_values(views, "event_date"))).distinct()
+    archived = archive.where(is_view() & covering_dates(partition_values(views, "event_date"))).distinct()
     return _dated(
         views.join(archived, list(BEHAVIOR_COLUMNS), "left_anti")
         .groupBy("file_name", "item_id", _pane_end())

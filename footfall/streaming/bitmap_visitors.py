@@ -132,7 +132,7 @@ def run_bitmap_visitors(
         grown = latest.where(F.col("grown_in") == batch_id).select("window_end", "cnt")
         repeats = one_row_per_repeat(sightings)
         job.append("running_counts", grown, batch_id)
-        job.append("repeat_views", repeats, batch_id)
+        job.append("repeat_views", repeats, batch_id, window_date())
         job.echo(grown)
         job.echo(repeats.select("user_id", "tag"), REPEAT_TAG)
 
@@ -168,7 +168,7 @@ def run_repeat_views(
     Writes and returns the table ``repeat_views``.
     """
     sightings = track_visitors(job, job.stream_table(source, BEHAVIOR_EVENTS), bitmap, delay_ms, shards)
-    job.run_into("repeat_views", sightings, one_row_per_repeat)
+    job.run_into("repeat_views", sightings, one_row_per_repeat, window_date())
     return job.read("repeat_views", REPEAT_VIEWS_SCHEMA)
 
 

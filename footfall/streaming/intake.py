@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import decode_utf8
-from footfall.functions.times import DAY, epoch_ms
+from footfall.functions.times import DAY, epoch_ms, event_date
 from footfall.operators.parsing import BEHAVIOR_COLUMNS, check_event_time
 from footfall.sources.tables import BEHAVIOR_EVENTS, TOPIC_MESSAGES
 from footfall.sources.topics import stream_messages
@@ -83,7 +83,7 @@ def run_behavior_dedup(job: StreamJob, source: str, delay_ms: int = DAY) -> Data
         .groupBy(CLOCK, *BEHAVIOR_COLUMNS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    job.run_into("events", sightings.where("is_new").select(*BEHAVIOR_COLUMNS), mode="update")
+    job.run_into("events", sightings.where("is_new").select(*BEHAVIOR_COLUMNS), date=event_date(), mode="update")
     return job.read("events", BEHAVIOR_EVENTS.schema)
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -145,21 +145,32 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", self.path(table))
         self._writers[table] = writer.partitionBy(*partition_by)
 
-    def append(self, table: str, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
-        """Add one micro-batch's rows to ``table``. A batch that is replayed replaces its own partition."""
-        replace_partitions(rows.withColumn("batch", F.lit(batch_id)), self.path(table), *partition_by, "batch")
+    def append(self, table: str, rows: DataFrame, batch_id: int, date: Column | None = None) -> None:
+        """Add one micro-batch's rows to ``table``. A batch that is replayed replaces its own partitions.
+
+        A table that grows with the input is also divided by ``date``, for its readers and for retention.
+        """
+        partitions = ({} if date is None else {"event_date": date}) | {"batch": F.lit(batch_id)}
+        replace_partitions(rows.withColumns(partitions), self.path(table), *partitions)
 
     def echo(self, rows: DataFrame, label: str | None = None) -> None:
         """Print ``rows`` if the options ask for it."""
         if self.options.echo:
             print_rows(rows, label)
 
-    def run_into(self, table: str, results: DataFrame, finish: Step | None = None, mode: str = "append") -> None:
+    def run_into(
+        self,
+        table: str,
+        results: DataFrame,
+        finish: Step | None = None,
+        date: Column | None = None,
+        mode: str = "append",
+    ) -> None:
         """Run the job with one output: each micro-batch of ``results``, passed through ``finish`` if given."""
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             rows = finish(batch) if finish else batch
-            self.append(table, rows, batch_id)
+            self.append(table, rows, batch_id, date)
             self.echo(rows)
 
         self.run_with(results, deliver, mode)

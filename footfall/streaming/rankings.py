@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.predicates import ASSET_URLS, is_page, is_view
-from footfall.functions.times import SECOND
+from footfall.functions.times import SECOND, window_date
 from footfall.operators.parsing import parse_access_log, parse_behavior
 from footfall.operators.ranking import TOP_ITEMS, TOP_URLS, top_per_window
 from footfall.operators.reports import ITEM_REPORT, URL_REPORT, ReportLayout, render_reports
@@ -63,7 +63,7 @@ def run_hot_items(
     def deliver(released: DataFrame, batch_id: int) -> None:
         counts = counter.totals(released)
         with cached(counts.rows):
-            job.append("item_counts", counts.per_window(), batch_id)
+            job.append("item_counts", counts.per_window(), batch_id, window_date())
             job.echo(counts.per_window(), "agg")
             _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
 

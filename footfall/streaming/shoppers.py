@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import BUY, CART, VIEW, behavior_is, filled
-from footfall.functions.times import DAY, HOUR, MICROS_PER_MS, MINUTE, epoch_ms, later, period_end
+from footfall.functions.times import DAY, HOUR, MICROS_PER_MS, MINUTE, epoch_ms, event_date, later, period_end
 from footfall.operators.sequences import VISIT_GAP
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.streaming.event_time import CLOCK, group_until, keep_after_watermark, timed_by
@@ -51,7 +51,7 @@ def run_visitor_sessions(job: StreamJob, source: str, gap_ms: int = VISIT_GAP, d
             F.count_if(behavior_is(BUY)).alias("purchases"),
         )
     )
-    job.run_into("sessions", sessions.drop("session_window"))
+    job.run_into("sessions", sessions.drop("session_window"), date=event_date("first_time"))
     return job.read("sessions", SESSIONS_SCHEMA)
 
 

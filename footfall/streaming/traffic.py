@@ -123,7 +123,7 @@ def run_day_to_date_traffic(job: StreamJob, source: str, delay_ms: int = 0) -> D
             partition_values(dated, "event_date"),
         )
         totals = _running_totals(_hourly_gains(dated), written.where(F.col("batch") < batch_id))
-        job.append("day_to_date", totals, batch_id, "event_date")
+        job.append("day_to_date", totals, batch_id, F.col("event_date"))
         job.echo(totals)
 
     job.run_with(closed.drop(CLOCK, "kept_until"), deliver)

@@ -79,7 +79,7 @@ def fetch(result: DataFrame) -> list[tuple]:
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables in ``data_dir`` as views."""
     connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
+    connection.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
     for table in TABLES:
         connection.read_parquet(table.path(data_dir)).create_view(table.name)
     return connection

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.functions.bitmaps import Bitmap
-from footfall.functions.predicates import LEGACY_ASSET_URLS, is_page
+from footfall.functions.predicates import LEGACY_ASSET_URLS, covering_dates, is_page
 from footfall.functions.text import decode_utf8
 from tests.odd_rows import USERS
 from tests.support import at, fetch, frame, ms
@@ -62,6 +62,16 @@ def test_the_two_url_filters(spark):
     assert {url: tuple(kept) for url, *kept in verdicts} == kept_by_default_and_legacy
 
 
+@pytest.mark.parametrize(("days", "most_extra"), [([], 0), ([3], 0), ([9, 0, 1], 0), ([*range(0, 60, 2), 99], 14)])
+def test_time_ranges_cover_their_dates_and_little_else(spark, days, most_extra):
+    instants = [(day, at(day * 86_400 + second)) for day in range(-1, 101) for second in (0, 86_399.999999)]
+    condition = covering_dates(at(day * 86_400).date() for day in days)
+    events = frame(spark, "day int, event_time timestamp", instants)
+    covered = dict(fetch(events.where(condition).groupBy("day").count()))
+    assert all(covered.pop(day) == 2 for day in days)
+    assert len(covered) <= most_extra
+
+
 def test_broken_utf8_is_replaced_as_python_replaces_it(spark):
     rng = random.Random(1)
     values = {bytes(rng.choices(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe4\xed\xf0\xf4\xff", k=5)) for _ in range(2000)}
