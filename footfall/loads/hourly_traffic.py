@@ -7,6 +7,8 @@ and user, and a load rebuilds the hours it touches in ``traffic`` from that. A f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,16 @@ from footfall.functions.times import hour_end, window_date
 from footfall.loads.ingest import accept_lines
 from footfall.operators.parsing import OnInvalid, parse_behavior
 from footfall.operators.partitioning import spread
-from footfall.sources.lines import LineFormat, read_lines
-from footfall.sources.scratch import materialize, scratch_path
+from footfall.sources.lines import LineFormat, list_files, read_lines
+from footfall.sources.scratch import materialize, materialize_measured, scratch_path
 from footfall.sources.sinks import append_partitions, partition_values, replace_partitions
 from footfall.sources.tables import BEHAVIOR_LINES, read_output, read_partitions
 from footfall.sql_fragments import STRICT_SHOP_EVENTS_SQL, hour_end_sql
 
 TRAFFIC_SCHEMA = "window_end bigint, category_id int, page_views bigint, visitors bigint"
 
+_MOST_FILES_PER_LOAD = 10_000
+
 
 def run_hourly_traffic(
     spark: SparkSession,
@@ -34,20 +38,25 @@ def run_hourly_traffic(
 ) -> DataFrame:
     """Bring the hourly traffic table up to date with the shop files that it has not seen, and return it.
 
-    Files seen before change nothing but are still read, so ``source`` had best name only recent ones.
-    A large backlog can be dealt into several ``loads`` of whole files, so that a failure costs only one.
+    The new files are applied in the order of their names, split into ``loads`` loads, or into more if there
+    are very many. A failure then costs only one load.
     """
-    lines = read_lines(spark, source, line_format)
-    load_of_file = F.pmod(F.xxhash64("file_name"), F.lit(loads))
-    for load in range(loads):
-        _apply_load(lines.where(load_of_file == load), output, on_invalid)
+    ledger = f"{output}/loaded_files"
+    loaded = read_output(spark, ledger, "file_name string")
+    unseen = list_files(spark, source, line_format).join(loaded, "file_name", "left_anti")
+    pending, measured = materialize_measured(unseen, "new-files", files=F.count("*"))
+    per_load = min(math.ceil(measured["files"] / loads), _MOST_FILES_PER_LOAD)
+    while names := [row.file_name for row in pending.orderBy("file_name").take(per_load)]:
+        _apply_load(read_lines(spark, source, line_format, names), output, on_invalid)
+        is_done = F.col("file_name") <= names[-1]
+        pending.where(is_done).write.mode("append").parquet(ledger)
+        pending = pending.where(~is_done)
     return read_output(spark, f"{output}/traffic", TRAFFIC_SCHEMA)
 
 
 def _apply_load(lines: DataFrame, output: str, on_invalid: OnInvalid) -> None:
     spark = lines.sparkSession
-    fresh = lines.join(read_output(spark, f"{output}/loaded_files", "file_name string"), "file_name", "left_anti")
-    events = accept_lines(parse_behavior(fresh, trim=False), f"{output}/quarantine", on_invalid)
+    events = accept_lines(parse_behavior(lines, trim=False), f"{output}/quarantine", on_invalid)
     viewers = materialize(
         events.where(is_view())
         .groupBy(hour_end().alias("window_end"), "category_id", "user_id", "file_name")
@@ -65,7 +74,6 @@ def _apply_load(lines: DataFrame, output: str, on_invalid: OnInvalid) -> None:
             F.sum("views").alias("page_views"), F.count_distinct("user_id").alias("visitors")
         )
         replace_partitions(spread(traffic, "window_end"), f"{output}/traffic", "window_end")
-    fresh.select("file_name").distinct().write.mode("append").parquet(f"{output}/loaded_files")
 
 
 def hourly_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

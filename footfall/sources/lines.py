@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.sequences import with_running_sums
@@ -25,11 +26,28 @@ class LineFormat(StrEnum):
         return cls.TABLE if path.rstrip("/").endswith(".parquet") else cls.TEXT
 
 
-def read_lines(spark: SparkSession, path: str, line_format: LineFormat | None = None) -> DataFrame:
-    """One row per line, numbered from 1 within its file. Large text files are still read in splits."""
+def list_files(spark: SparkSession, path: str, line_format: LineFormat | None = None) -> DataFrame:
+    """The ``file_name`` of every file at ``path``, without reading any line."""
     if LineFormat.of(path, line_format) is LineFormat.TABLE:
-        return read_parquet(spark, path, LINES_SCHEMA)
-    lines = spark.read.text(path).select(
+        return read_parquet(spark, path, "file_name string").distinct()
+    return spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def read_lines(
+    spark: SparkSession, path: str, line_format: LineFormat | None = None, only_files: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per line, numbered from 1 within its file. Large text files are still read in splits.
+
+    With ``only_files``, which are names from ``list_files``, other text files are not even opened.
+    """
+
+    def is_wanted(file_name: str) -> Column:
+        return F.lit(True) if only_files is None else F.col(file_name).isin(*only_files)
+
+    if LineFormat.of(path, line_format) is LineFormat.TABLE:
+        return read_parquet(spark, path, LINES_SCHEMA).where(is_wanted("file_name"))
+    text = spark.read.text(path).where(is_wanted("_metadata.file_path"))
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),

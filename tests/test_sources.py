@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from footfall.sources import files, scratch, sinks, topics
-from footfall.sources.lines import read_lines
+from footfall.sources.lines import list_files, read_lines
 from footfall.sources.tables import LINES_SCHEMA, TOPIC_MESSAGES, read_output
 from tests.support import at, data_files, fetch, frame
 
@@ -20,6 +20,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert found == [(name, *numbered) for name, lines in texts.items() for numbered in enumerate(lines, 1)]
 
 
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    (tmp_path / "new 100%.csv").write_text("x\n")
+    # Made up and corrupted on purpose: opening this file would fail the read.
+    (tmp_path / "old.csv.gz").write_text("not compressed")
+    [(new,), (_,)] = fetch(list_files(spark, str(tmp_path)))
+    assert fetch(read_lines(spark, str(tmp_path), only_files=[new])) == [(new, 1, "x")]
+
+
 def test_broker_options():
     assert topics.consumer_options("kafka://one:9092,two:9092", ["a", "b"], "latest", 500) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
