@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
+from footfall.functions.times import floor_div
 from footfall.models.cutoffs import SHOP_CUTOFF
 from footfall.operators.joins import salted_join
 from footfall.operators.ranking import top_n
@@ -33,6 +34,7 @@ TASTES_SCHEMA = "user_id bigint, shelf bigint, seen bigint"
 _ALL_ITEMS = 2**32
 _UNCATEGORIZED = 2**32 + 1
 _TIE_CHUNKS = 64
+_PAGE_LENGTH = 16
 
 
 def train_recommender(events: DataFrame, cutoff: datetime, path: str) -> None:
@@ -66,11 +68,8 @@ def recommend(spark: SparkSession, path: str, top: int = 10, prior_items: float
     is_general = F.col("shelf") == _ALL_ITEMS
     all_viewers = shelves.agg(F.max("shelf_viewers")).scalar()
     by_taste = F.when(is_general, 0).otherwise(F.col("seen") / F.col("shelf_viewers"))
-    # Nearly everyone who uses a shelf asks for its first places.
-    first_places = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(3 * top))).alias("place")
-    demand = tastes.groupBy("shelf").count().select("shelf", first_places, "count")
     candidates = (
-        salted_join(expand_range(tastes, F.lit(1), F.col("seen") + top, "place"), shelves, demand, "user_id")
+        _shelf_fronts(tastes, shelves, top)
         .groupBy("user_id", "item_id")
         .agg(F.max(F.col("viewers") * (by_taste + prior_items / all_viewers)).alias("weight"))
         .join(read_parquet(spark, f"{path}/seen", SEEN_SCHEMA), ["user_id", "item_id"], "left_anti")
@@ -79,6 +78,18 @@ def recommend(spark: SparkSession, path: str, top: int = 10, prior_items: float
     return best.select("user_id", "rnk", "item_id", (F.col("weight") / (F.col("seen") + prior_items)).alias("score"))
 
 
+def _shelf_fronts(tastes: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Each taste beside the items at the front of its shelf. Joining pages of items keeps the shuffle small."""
+    last_place = F.col("seen") + top
+    pages = shelves.groupBy("shelf", "shelf_viewers", floor_div(F.col("place"), _PAGE_LENGTH).alias("page")).agg(
+        F.collect_list(F.struct("place", "item_id", "viewers")).alias("items")
+    )
+    requests = expand_range(tastes, F.lit(0), floor_div(last_place, _PAGE_LENGTH), "page")
+    # The requests can look small enough to broadcast, which would leave a popular page to one task.
+    fronts = salted_join(requests, pages, requests.groupBy("shelf", "page").count(), "user_id", hint="merge")
+    return fronts.select("*", F.inline("items")).where(F.col("place") <= last_place)
+
+
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen items for every shopper, learned from the views before ``SHOP_CUTOFF``."""
     path = scratch_path(spark, "recommender")

@@ -13,12 +13,14 @@ _ROWS_PER_SALT = 4_096
 _MOST_HOT_KEYS = 1_000
 
 
-def salted_join(rows: DataFrame, other: DataFrame, sizes: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, sizes: DataFrame, spread_by: str, how: str = "inner", hint: str | None = None
+) -> DataFrame:
     """An inner or left join that splits the ``rows`` of a hot key by ``spread_by``, and copies ``other`` to match.
 
     ``sizes`` has one row per key: the join columns, followed by about how many ``rows`` have that key. Only
     the thousand largest keys are salted, which bounds what is broadcast, and any other key has less than a
-    thousandth of the rows.
+    thousandth of the rows. ``hint`` is a join hint for ``other``.
     """
     *keys, size = sizes.columns
     hottest = sizes.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), *keys).limit(_MOST_HOT_KEYS)
@@ -26,7 +28,7 @@ def salted_join(rows: DataFrame, other: DataFrame, sizes: DataFrame, spread_by:
     salts = F.least(F.coalesce(_SALT, F.lit(1)), F.lit(_SALTS))
     split = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = other.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return split.join(copied.hint(hint) if hint else copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def summarize_and_rejoin(
