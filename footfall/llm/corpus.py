@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Every run of ASCII white space that is not a single space already.
+LOOSE_SPACE = r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]"
 ROW_KEY_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 
 
