@@ -6,8 +6,6 @@ in that purchase or in the user being lost. Removing a channel means that enteri
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,28 +15,35 @@ from footfall.operators.sequences import time_chunk, with_previous
 from footfall.sources.scratch import materialize, materialize_measured
 from footfall.sources.tables import MARKETING_EVENTS
 
-# Up to this many channels, the steps between them form a matrix of at most 2 MB.
-_MOST_CHANNELS_IN_A_MATRIX = 500
-_NEGLIGIBLE_CHANCE = 1e-13
+_NEGLIGIBLE_CHANCE = 1e-15
 
 
-def estimate_removal_effects(events: DataFrame, matrix_limit: int = _MOST_CHANNELS_IN_A_MATRIX) -> DataFrame:
+def estimate_removal_effects(events: DataFrame) -> DataFrame:
     """``channel, touched_users, base_chance, chance_without`` for every channel on some user's path.
 
-    Spark reduces the paths to counts of steps between channels. With up to ``matrix_limit`` channels,
-    one matrix inversion then gives all chances; with more, Spark finds them by iteration.
+    Removing a channel costs the chance of ever entering it times the chance of buying from there. Both follow
+    from how often a walker visits each channel, so all channels are solved at once.
     """
     touches = materialize(_path_touches(events), "path-touches")
-    steps = touches.groupBy("source", "target").agg(
-        F.count("*").alias("steps"), F.count_if("bought").alias("of_buyers")
+    chain = materialize(_chain(touches), "chain")
+    buys = chain.select("target", "buys").distinct()
+    visits, buys_later = _expected_visits(chain).join(buys, "target"), F.col("visits") * F.col("buys")
+    from_start = visits.where(F.isnull("source"))
+    [(base,)] = from_start.agg(F.coalesce(F.sum(buys_later), F.lit(0.0))).collect()
+
+    onward = visits.groupBy(F.col("source").alias("channel")).agg(
+        F.sum(buys_later).alias("buys_later"),
+        F.sum(F.when(F.col("source") == F.col("target"), F.col("visits"))).alias("returns"),
     )
-    channels, measured = materialize_measured(
-        touches.groupBy(F.col("target").alias("channel")).agg(F.count_distinct("user_id").alias("touched_users")),
-        "channels",
-        channels=F.count("*"),
+    ever_entered = F.col("visits") / (1 + F.zeroifnull("returns"))
+    without = F.greatest(base - ever_entered * (F.col("buys") + F.zeroifnull("buys_later")), F.lit(0.0))
+    return (
+        touches.groupBy(F.col("target").alias("channel"))
+        .agg(F.count_distinct("user_id").alias("touched_users"))
+        .join(from_start.withColumnRenamed("target", "channel"), "channel")
+        .join(onward, "channel", "left")
+        .select("channel", "touched_users", F.lit(base).alias("base_chance"), without.alias("chance_without"))
     )
-    solve = _solve_by_inversion if measured["channels"] <= matrix_limit else _solve_by_iteration
-    return channels.join(solve(materialize(steps, "channel-steps")), "channel")
 
 
 def _path_touches(events: DataFrame) -> DataFrame:
@@ -59,68 +64,45 @@ def _path_touches(events: DataFrame) -> DataFrame:
     )
 
 
-def _solve_by_inversion(steps: DataFrame) -> DataFrame:
-    """``channel, base_chance, chance_without`` from the chain's fundamental matrix. State 0 is the start."""
-    counted = steps.collect()
-    channels = sorted({row.target for row in counted})
-    state = {name: number for number, name in enumerate([None, *channels])}
-    taken, by_buyers = np.zeros((2, len(state), len(state)))
-    for row in counted:
-        taken[state[row.source], state[row.target]] = row.steps
-        by_buyers[state[row.source], state[row.target]] = row.of_buyers
-
+def _chain(touches: DataFrame) -> DataFrame:
+    """``source, target, chance, buys``: the chance of each step, and that a purchase comes right after it."""
+    steps = touches.groupBy("source", "target").agg(
+        F.count("*").alias("steps"), F.count_if("bought").alias("of_buyers")
+    )
     # A channel is left as often as it is entered. Buyers who do not leave it for a channel buy there.
-    departures = taken.sum(axis=0)
-    departures[0] = max(taken[0].sum(), 1)
-    purchases = by_buyers.sum(axis=0) - by_buyers.sum(axis=1)
-    purchases[0] = 0
-
-    visits = np.linalg.inv(np.eye(len(state)) - taken / departures[:, None])
-    chance = visits @ (purchases / departures)
-    ever_entered = visits[0] / visits.diagonal()
-    without = np.maximum(chance[0] - ever_entered * chance, 0)
-    solved = {
-        "channel": pa.array(channels, pa.string()),
-        "base_chance": np.full(len(channels), chance[0]),
-        "chance_without": without[1:],
-    }
-    return steps.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_by_iteration(steps: DataFrame) -> DataFrame:
-    """The same chances, by walking one crowd per removed channel until hardly anyone is left on the way."""
     flows = steps.select(F.col("target").alias("state"), "steps", "of_buyers").union(
         steps.select("source", F.when(F.isnull("source"), F.col("steps")), -F.col("of_buyers"))
     )
-    states = materialize(
-        flows.groupBy("state").agg(F.sum("steps").alias("departures"), F.sum("of_buyers").alias("purchases")), "states"
-    )
+    states = flows.groupBy("state").agg(F.sum("steps").alias("departures"), F.sum("of_buyers").alias("purchases"))
     sources = states.select(F.col("state").alias("left"), "departures")
     targets = states.select(F.col("state").alias("target"), (F.col("purchases") / F.col("departures")).alias("buys"))
-    chain = materialize(
+    return (
         steps.join(sources, F.col("source").eqNullSafe(F.col("left")))
         .join(targets, "target")
-        .select("source", "target", (F.col("steps") / F.col("departures")).alias("chance"), "buys"),
-        "chain",
+        .select("source", "target", (F.col("steps") / F.col("departures")).alias("chance"), "buys")
     )
-    # The start's null name doubles as the crowd from which no channel is removed.
-    crowds = states.select("state", F.lit(None).cast("string"), F.lit(1.0)).toDF("removed", "at", "mass")
-    totals = crowds.select("removed", F.lit(0.0).alias("bought"))
+
+
+def _expected_visits(chain: DataFrame) -> DataFrame:
+    """``source, target, visits``: how often a walker who sets out from one state enters another.
+
+    Each pass joins the walks so far end to end, which doubles their length. ``chance`` is that of the longest.
+    """
+    walks = chain.select("source", "target", "chance", F.col("chance").alias("visits"))
     while True:
-        moved = F.col("mass") * F.col("chance")
-        crowds, measured = materialize_measured(
-            crowds.join(chain, F.col("at").eqNullSafe(F.col("source")))
-            .where(~F.col("target").eqNullSafe(F.col("removed")))
-            .groupBy("removed", F.col("target").alias("at"))
-            .agg(F.sum(moved).alias("mass"), F.sum(moved * F.col("buys")).alias("bought")),
-            "crowds",
-            walking=F.coalesce(F.sum(F.when(F.isnull("removed"), F.col("mass"))), F.lit(0.0)),
+        heads = walks.where(F.col("chance") > 0).drop("visits").toDF("origin", "source", "reached")
+        continued = (F.col("reached") * F.col(name) for name in ("chance", "visits"))
+        longer = heads.join(walks, "source").select("origin", "target", *continued)
+        walks, measured = materialize_measured(
+            walks.withColumn("chance", F.lit(0.0))
+            .union(longer)
+            .groupBy("source", "target")
+            .agg(F.sum("chance").alias("chance"), F.sum("visits").alias("visits")),
+            "walks",
+            walking=F.coalesce(F.sum("chance"), F.lit(0.0)),
         )
-        so_far = totals.union(crowds.select("removed", "bought"))
-        totals = materialize(so_far.groupBy("removed").agg(F.sum("bought").alias("bought")), "crowd-totals")
         if measured["walking"] < _NEGLIGIBLE_CHANCE:
-            base = totals.where(F.isnull("removed")).first().bought
-            return totals.select("removed", F.lit(base), "bought").toDF("channel", "base_chance", "chance_without")
+            return walks.drop("chance")
 
 
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
