@@ -17,6 +17,7 @@ from footfall.sources.scratch import materialize, materialize_measured
 
 _LINKS_PER_PART = 4_096
 _STEPS_PER_PASS = 4
+_LEVELS_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -118,14 +119,16 @@ def shortest_paths(graph: Graph, start: str) -> DataFrame:
     """
     depth = F.col("depth")
     is_loop = F.col("id") == F.col("to_id")
-    reached = graph.nodes.where(F.col("name") == start).select("id", "parts", F.lit(0).cast("long").alias("depth"))
+    frontier = graph.nodes.where(F.col("name") == start).select("id", "parts", F.lit(0).cast("long").alias("depth"))
+    reached = frontier
     for level in count(1):
-        sends = is_loop | (depth == level - 1)
-        reached = graph.step(reached, sends, depth=F.min(F.when(is_loop, depth).otherwise(depth + 1)))
-        if level % _STEPS_PER_PASS == 0:
-            reached, measured = materialize_measured(reached, "depths", frontier=F.count_if(depth == level))
-            if not measured["frontier"]:
-                break
+        arrivals = graph.step(frontier, ~is_loop, depth=F.min(depth) + 1)
+        frontier = materialize(arrivals.join(reached, "id", "left_anti"), "frontier")
+        if frontier.isEmpty():
+            break
+        reached = reached.union(frontier)
+        if level % _LEVELS_PER_TABLE == 0:
+            reached = materialize(reached, "depths")
 
     named = graph.nodes.select("id", "parts", "name").join(reached.drop("parts"), "id", "left")
     nearest = F.min(F.struct("depth", "name"))["name"]

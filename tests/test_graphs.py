@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -77,6 +78,13 @@ def test_shortest_paths_with_a_split_hub(graph):
     assert fetch(shortest_paths(graph, "absent")) == [(name, None, None) for name in NAMES]
 
 
+def test_shortest_paths_follow_the_links_of_each_page_once(graph):
+    with mock.patch.object(Graph, "step", autospec=True, side_effect=Graph.step) as step:
+        reached = shortest_paths(graph, "/").where("depth >= 0").count()
+    *levels, _ = step.call_args_list
+    assert sum(level.args[1].count() for level in levels) == reached
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     pairs = frame(spark, "a bigint, b bigint", [*pairwise(chain), (1, 2), (2, 1), (3, 3)])
@@ -136,12 +144,12 @@ def test_channel_removal_effects(spark, data_dir, duck):
     assert fetch(removal_effects.channel_removal_effects(spark, data_dir)) == expected
 
 
-def test_removal_effects_are_found_by_iteration_when_there_are_too_many_channels(spark):
-    paths = ["a$", "ab", "abc$", "b", "bc", "c$", "ac$a", "dd$", *["d"] * 2000]
+def test_removal_effects_with_a_loop_that_walkers_leave_only_after_thousands_of_steps(spark):
+    paths = ["a$", "ab", "abc$", "b", "bc", "c$", "ac$a", "dd$", *["d"] * 2000, "ef" * 2000 + "$"]
     events = [
         (str(user), "PURCHASE" if channel == "$" else "DOWNLOAD", channel, time)
         for user, path in enumerate(paths)
         for time, channel in enumerate(path)
     ]
-    found = removal_effects.estimate_removal_effects(frame(spark, MARKETING_EVENTS.schema, events), matrix_limit=2)
+    found = removal_effects.estimate_removal_effects(frame(spark, MARKETING_EVENTS.schema, events))
     assert fetch(found) == removal_effects_by_hand(events)
