@@ -16,6 +16,7 @@ MICROS_PER_MS = 1_000
 
 # The epoch fell on a Thursday.
 _FIRST_MONDAY = 4 * DAY
+_LAST_TIMESTAMP_MS = (2**63 - 1) // MICROS_PER_MS
 
 
 def instant_ms(instant: datetime) -> int:
@@ -69,10 +70,14 @@ def window_date() -> Column:
 
 
 def utc_text(ms: Column) -> Column:
-    """``ms`` as UTC text with at least one decimal, such as ``2024-03-15 08:00:05.0``."""
+    """``ms`` as UTC text with at least one decimal, such as ``2024-03-15 08:00:05.0``.
+
+    Beyond the 292,000 years that a timestamp reaches, it stays a number.
+    """
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     text = (epoch + F.expr("INTERVAL '0.001' SECOND") * ms).cast("string")
-    return F.concat(text, F.when(ms % SECOND == 0, ".0").otherwise(""))
+    dated = F.concat(text, F.when(ms % SECOND == 0, ".0").otherwise(""))
+    return F.when(ms.between(-_LAST_TIMESTAMP_MS, _LAST_TIMESTAMP_MS), dated).otherwise(ms.cast("string"))
 
 
 def later(time: Column, ms: int) -> Column:

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behavior_is_not, filled
 from footfall.functions.times import HOUR, period_end, utc_text
-from footfall.operators.parsing import check_marketing_events
 from footfall.operators.ranking import top_n
-from footfall.operators.window_totals import sliding_counts
+from footfall.operators.window_totals import sum_ranges
 from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.sources.tables import MARKETING_EVENTS
 from footfall.sql_fragments import CHANNEL_WINDOWS_SQL, hour_end_sql, window_counts_sql
 
 
-def _counted(events: DataFrame) -> DataFrame:
-    return check_marketing_events(events).valid().where(behavior_is_not(UNINSTALL))
+def _counts(events: DataFrame, window: SlidingWindow, *keys: str) -> DataFrame:
+    """The events other than uninstalls per window and ``keys``, at any time whose windows have 64-bit bounds."""
+    ms, reach = F.col("event_ms"), 2**63 - 3 * window.size
+    counted = events.where(filled("channel") & behavior_is_not(UNINSTALL) & ms.between(-reach, reach))
+    enters = window.first_end(ms)
+    ranges = counted.withColumns({"enters": enters, "leaves": enters + window.size, "cnt": F.lit(1)})
+    return sum_ranges(ranges, window, keys).per_window()
 
 
 def label_channel_counts(counts: DataFrame, window: SlidingWindow) -> DataFrame:
@@ -32,7 +36,7 @@ def label_channel_counts(counts: DataFrame, window: SlidingWindow) -> DataFrame:
 
 def count_channel_events(events: DataFrame, window: SlidingWindow = CHANNEL_WINDOW) -> DataFrame:
     """The events other than uninstalls, per channel and sliding window."""
-    return label_channel_counts(sliding_counts(_counted(events), window, ["channel"]).per_window(), window)
+    return label_channel_counts(_counts(events, window, "channel"), window)
 
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +59,8 @@ FROM ({_SLIDING_COUNTS_SQL}) AS counts
 
 def rank_channel_shares(events: DataFrame, window: SlidingWindow = CHANNEL_WINDOW, top: int = 3) -> DataFrame:
     """The busiest channels of each sliding window, with their share of all events other than uninstalls."""
-    totals = sliding_counts(_counted(events), window, []).per_window().withColumnRenamed("cnt", "total_cnt")
-    ranking = top_n(sliding_counts(_counted(events), window, ["channel"]).per_window(), ["window_end"], "channel", top)
+    totals = _counts(events, window).withColumnRenamed("cnt", "total_cnt")
+    ranking = top_n(_counts(events, window, "channel"), ["window_end"], "channel", top)
     # Size estimates miss that rows multiply into windows, so a broadcast is ruled out by hand.
     return ranking.join(totals.hint("merge"), "window_end").withColumn("event_share", F.col("cnt") / F.col("total_cnt"))
 
