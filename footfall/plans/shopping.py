@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import BUY, CART, FAVOURITE, VIEW, behavior_is, filled, is_view
 from footfall.functions.times import event_date
-from footfall.operators.joins import summarize_and_rejoin
-from footfall.operators.partitioning import shuffle_partitions
+from footfall.operators.joins import salted_join, summarize_and_rejoin
 from footfall.operators.ranking import TOP_ITEMS, top_n
 from footfall.operators.sequences import VISIT_GAP, count_moves
-from footfall.sources.scratch import materialize_measured
+from footfall.sources.scratch import materialize, materialize_measured
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import moves_sql, views_sql
 
@@ -94,28 +93,40 @@ FROM ({moves_sql(views_sql("user_id", "item_id", "event_time"), "user_id", "item
 
 
 def mine_category_sets(events: DataFrame, min_support: float = 0.005, min_baskets: int = 5) -> DataFrame:
-    """The sets of two or more categories found in enough baskets, by parallel FP-growth.
+    """The sets of two or more categories found in enough baskets, counted size by size.
 
     A basket is the categories that one user viewed on one UTC date. A set must be in the share
-    ``min_support`` of all baskets, and in ``min_baskets`` at least.
+    ``min_support`` of all baskets, and in ``min_baskets`` at least. Each frequent set keeps the distinct
+    remainders of its baskets, with their weights, and grows by one category of those at a time.
     """
-    grouped = (
+    baskets = (
         events.where(is_view("user_id", "category_id", "event_time"))
         .groupBy("user_id", event_date())
-        .agg(F.collect_set("category_id").alias("items"))
+        .agg(F.sort_array(F.collect_set("category_id")).alias("rest"))
+        .groupBy(F.array().cast("array<int>").alias("chosen"), "rest")
+        .agg(F.count("*").alias("baskets"))
     )
-    baskets, measured = materialize_measured(grouped.select("items"), "baskets", total=F.count("*"))
-    total = measured["total"]
-    needed = max(math.ceil(Fraction(str(min_support)) * total), min_baskets)
-    # The miner takes the ceiling of a share of the baskets; aiming half a basket low keeps that exact.
-    share = min((needed - 0.5) / max(total, 1), 1.0)
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
-    found = miner.fit(baskets.where(F.lit(total >= needed))).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("categories"),
-        F.size("items").cast("long").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / max(total, 1)).alias("support"),
+    remainders, measured = materialize_measured(baskets, "baskets", total=F.coalesce(F.sum("baskets"), F.lit(1)))
+    needed = max(math.ceil(Fraction(str(min_support)) * measured["total"]), min_baskets)
+    weight, found = F.sum("baskets").alias("baskets"), []
+    while True:
+        grown = remainders.select("*", F.posexplode("rest").alias("place", "next")).select(
+            F.array_append("chosen", F.col("next")).alias("chosen"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "baskets",
+        )
+        frequent = materialize(grown.groupBy("chosen").agg(weight).where(F.col("baskets") >= needed), "category-sets")
+        found.append(frequent)
+        if frequent.isEmpty():
+            break
+        promising = salted_join(grown.where(F.size("rest") > 0), frequent.select("chosen"), frequent, "rest")
+        remainders = materialize(promising.groupBy("chosen", "rest").agg(weight), "basket-remainders")
+    sets = reduce(DataFrame.union, found).where(F.size("chosen") >= 2)
+    return sets.select(
+        F.array_join(F.col("chosen").cast("array<string>"), ",").alias("categories"),
+        F.size("chosen").cast("long").alias("set_size"),
+        "baskets",
+        (F.col("baskets") / measured["total"]).alias("support"),
     )
 
 
