@@ -1,16 +1,18 @@
 """Items that are viewed by largely the same people, found without comparing all pairs.
 
-This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-Order every audience from its least active viewer to its most active. Two similar audiences must share
-someone near the front of both, in their *cores*, so only cores are joined. Crawlers and other heavy
-users, who would pair everything with everything, come last and stay out. No similar pair is missed.
+Each audience is reduced to MinHash values, and each band is a fixed sample of those. Two items become candidates
+only if they agree on a whole band, which a few shared crawlers hardly ever bring about. Candidates are then
+measured exactly. Large buckets are cut into blocks, and none is dropped.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
@@ -19,33 +21,34 @@ from footfall.sources.scratch import materialize
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import views_sql
 
+_HASHES = 96
+_WIDEST_BAND = 16
+# Bands are as wide as they can be while a pair at the threshold still agrees on this share of them.
+_RAREST_AGREEMENT = 1 / 32
+_MISSED_AT_THRESHOLD = 0.005
+_ITEMS_PER_BLOCK = 256
+
 
 def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audience: int = 5) -> DataFrame:
-    """The pairs of items whose audiences have a Jaccard similarity of ``min_similarity`` or more."""
-    if not 0 < min_similarity <= 1:
-        raise ValueError(f"a similarity lies above 0 and up to 1, not at {min_similarity}")
-    threshold = Fraction(str(min_similarity))
+    """The pairs of items whose audiences have a Jaccard similarity of ``min_similarity`` or more.
+
+    One pair in 200 that lie right at the threshold is missed, and far fewer above it.
+    """
+    if not 0.1 <= min_similarity <= 1:
+        raise ValueError(f"the least similarity must be from 0.1 to 1, not {min_similarity}")
     views = events.where(is_view("user_id", "item_id"))
     viewers = materialize(views.select("item_id", "user_id").distinct(), "viewers")
-    activity = materialize(viewers.groupBy("user_id").agg(F.count("*").alias("activity")), "activity")
-    ranked = salted_join(viewers, activity, activity, "item_id")
-
-    # A similar pair shares at least these parts of its smaller and of its larger audience.
-    overlaps = {"small": 2 * threshold / (1 + threshold), "large": threshold}
-    bounds = materialize(_core_bounds(ranked, overlaps).where(F.col("size") >= min_audience), "core-bounds")
-    sizes = bounds.select("item_id", "size")
-    cores = materialize(salted_join(ranked, bounds, sizes, "user_id").where("activity <= large_cut"), "cores")
-
-    candidates = _candidates(cores, threshold)
+    candidates = materialize(candidate_pairs(viewers, min_similarity, min_audience), "item-pairs")
+    sizes = candidates.select("small", "small_size").distinct()
     shared = (
-        salted_join(viewers.toDF("small", "user_id"), candidates, sizes.toDF("small", "size"), "user_id")
+        salted_join(viewers.toDF("small", "user_id"), candidates, sizes, "user_id")
         .join(viewers.toDF("large", "user_id"), ["large", "user_id"])
-        .groupBy("small", "large", "both_sizes")
+        .groupBy(candidates.columns)
         .agg(F.count("*").alias("shared_visitors"))
     )
     common = F.col("shared_visitors")
-    either = F.col("both_sizes") - common
-    return shared.where(_at_least(common, threshold, either)).select(
+    either = F.col("small_size") + F.col("large_size") - common
+    return shared.where(_at_least(common, min_similarity, either)).select(
         F.least("small", "large").alias("item_a"),
         F.greatest("small", "large").alias("item_b"),
         common,
@@ -53,52 +56,52 @@ def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audie
     )
 
 
-def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
-def _candidates(cores: DataFrame, threshold: Fraction) -> DataFrame:
-    """``small, large, both_sizes`` for the pairs whose cores share enough viewers to be similar."""
-    small, large = (
-        cores.where(F.col("activity") <= F.col(f"{side}_cut"))
-        .select("user_id", "item_id", "size", f"{side}_cut", f"{side}_rest")
-        .withColumnsRenamed({"item_id": side, "size": f"{side}_size"})
-        for side in ("small", "large")
+def _at_least(part: Column, share: float, whole: Column) -> Column:
+    exact = Fraction(str(share))
+    return part * exact.denominator >= whole * exact.numerator
+
+
+def _bands(threshold: float) -> list[list[int]]:
+    """The places of each band's MinHash values, for as many bands as keep the misses at the threshold rare."""
+    width = max(width for width in range(1, _WIDEST_BAND + 1) if threshold**width >= _RAREST_AGREEMENT)
+    # For each number of values on which such a pair may agree: its chance, and that of then missing a band.
+    outcomes = [
+        (
+            math.comb(_HASHES, same) * threshold**same * (1 - threshold) ** (_HASHES - same),
+            1 - math.comb(same, width) / math.comb(_HASHES, width),
+        )
+        for same in range(_HASHES + 1)
+    ]
+    bands = next(n for n in count(1) if sum(chance * miss**n for chance, miss in outcomes) <= _MISSED_AT_THRESHOLD)
+    draw = random.Random(0)
+    return [draw.sample(range(_HASHES), width) for _ in range(bands)]
+
+
+def candidate_pairs(viewers: DataFrame, threshold: float, min_audience: int) -> DataFrame:
+    """``small, small_size, large, large_size`` for items of comparable audiences that agree on some band."""
+    least = F.expr(f"array({', '.join(f'min(xxhash64({seed}, user_id))' for seed in range(_HASHES))})")
+    signatures = viewers.groupBy("item_id").agg(F.count("*").alias("size"), least.alias("least"))
+    bands = F.expr(f"array({', '.join(f'array({str(band)[1:-1]})' for band in _bands(threshold))})")
+    members = (
+        materialize(signatures.where(F.col("size") >= min_audience), "signatures")
+        .withColumn("band", F.explode(bands))
+        .select(F.xxhash64(F.transform("band", lambda place: F.get("least", place))).alias("bucket"), "item_id", "size")
     )
-    in_order = (F.col("small_size") < F.col("large_size")) | (
-        (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))
-    )
-    # Shared viewers that the join misses all lie beyond the core that ends first.
-    unseen = F.when(F.col("small_cut") <= F.col("large_cut"), F.col("small_rest")).otherwise(F.col("large_rest"))
-    met = (
-        small.join(large, "user_id")
-        .where(in_order & _at_least(F.col("small_size"), threshold, F.col("large_size")))
-        .groupBy("small", "large", (F.col("small_size") + F.col("large_size")).alias("both_sizes"))
-        .agg((F.count("*") + F.max(unseen)).alias("most_shared"))
-    )
-    most = F.col("most_shared")
-    return met.where(_at_least(most, threshold, F.col("both_sizes") - most)).drop("most_shared")
-
-
-def _core_bounds(ranked: DataFrame, overlaps: dict[str, Fraction]) -> DataFrame:
-    """Per item, its audience's ``size`` and, per side, the activity at which the core is cut and the viewers left.
-
-    A core ends as soon as the rest is too small to hold the needed overlap. An item has one row per level
-    of activity here, so even the most viewed one sorts few rows.
-    """
-    of_item = Window.partitionBy("item_id")
-    size = F.sum("viewers").over(of_item)
-    levels = (
-        ranked.groupBy("item_id", "activity")
-        .agg(F.count("*").alias("viewers"))
-        .withColumns({"size": size, "rest": size - F.sum("viewers").over(of_item.orderBy("activity"))})
+    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
+    members = materialize(salted_join(members, shared, shared, "item_id"), "bucket-members")
+
+    blocks = F.ceil(F.col("count") / _ITEMS_PER_BLOCK)
+    small = members.select("bucket", F.pmod(F.xxhash64("item_id"), blocks), "item_id", "size")
+    large = members.select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)), "item_id", "size")
+    keys = ["bucket", "block"]
+    return (
+        small.toDF(*keys, "small", "small_size")
+        .join(large.toDF(*keys, "large", "large_size"), keys)
+        .where(F.array("small_size", "small") < F.array("large_size", "large"))
+        .where(_at_least(F.col("small_size"), threshold, F.col("large_size")))
+        .drop(*keys)
+        .distinct()
     )
-    bounds = []
-    for side, overlap in overlaps.items():
-        may_end = ~_at_least(F.col("rest"), overlap, F.col("size"))
-        bounds.append(F.min(F.when(may_end, F.col("activity"))).alias(f"{side}_cut"))
-        bounds.append(F.max(F.when(may_end, F.col("rest"))).alias(f"{side}_rest"))
-    return levels.groupBy("item_id", "size").agg(*bounds)
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
