@@ -15,8 +15,8 @@ from footfall.functions.predicates import filled
 from footfall.functions.times import DAY, period_end, week_end, window_date
 from footfall.operators.sequences import expand_range
 from footfall.operators.visitors import hourly_viewers, one_row_per_repeat
-from footfall.sources.scratch import scratch_path
-from footfall.sources.sinks import replace_partitions
+from footfall.sources.scratch import materialize, scratch_path
+from footfall.sources.sinks import upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, read_output
 from footfall.sql_fragments import VISITOR_OFFSET_SQL, hour_end_sql, views_sql
 
@@ -148,14 +148,20 @@ GROUP BY window_end, bitmap_size
 
 
 def store_hourly_bitmaps(events: DataFrame, path: str, bitmap: Bitmap = VISITOR_BITMAP) -> None:
-    """Write each hour's visitor bitmap as its non-zero words, replacing the dates that ``events`` cover."""
-    words = (
-        _viewer_offsets(events, bitmap)
-        .groupBy("window_end", word_number(F.col("offset")).alias("word_number"))
-        .agg(F.bit_or(word_mask(F.col("offset"))).alias("word"))
-        .withColumn("event_date", window_date())
+    """Add the viewers in ``events`` to each hour's stored bitmap, which is kept as its non-zero words.
+
+    Bits are only ever set, so late and repeated events do no harm.
+    """
+
+    def combined(words: DataFrame) -> DataFrame:
+        return words.groupBy("event_date", "window_end", "word_number").agg(F.bit_or("word").alias("word"))
+
+    offset = F.col("offset")
+    bits = _viewer_offsets(events, bitmap).withColumns(
+        {"event_date": window_date(), "word_number": word_number(offset), "word": word_mask(offset)}
     )
-    replace_partitions(words.hint("rebalance", "event_date"), path, "event_date")
+    added = materialize(combined(bits), "bitmap-words")
+    upsert(added, path, "event_date", lambda stored, new: combined(stored.unionByName(new)))
 
 
 def roll_up_bitmaps(hourly_bitmaps: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import UNINSTALL, behavior_is_not, filled, is_page, is_view
@@ -13,7 +13,7 @@ from footfall.functions.times import epoch_ms, event_date, hour_end
 from footfall.operators.parsing import parse_access_log
 from footfall.operators.sequences import expand_range, with_running_sums
 from footfall.sources.scratch import materialize, scratch_path
-from footfall.sources.sinks import replace_partitions
+from footfall.sources.sinks import upsert
 from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS, MARKETING_EVENTS, TOPIC_MESSAGES, read_output
 from footfall.sources.topics import ACCESS_LOG_TOPIC, message_lines
 
@@ -23,14 +23,38 @@ DAILY_REACH_SCHEMA = "event_date date, category_id int, page_views bigint, viewe
 _PRECISION = 14
 
 
-def store_daily_reach(events: DataFrame, path: str, precision: int = _PRECISION) -> None:
-    """Write one HyperLogLog sketch of viewers per UTC date and category, replacing those dates."""
+def store_daily_reach(events: DataFrame, path: str, precision: int = _PRECISION, load: str | None = None) -> None:
+    """Add ``events`` to the stored views and HyperLogLog sketch of viewers of each UTC date and category.
+
+    Views are kept per ``load``, so storing a load again, even after it has grown, does not double them.
+    Without a name, a load is recognized by having exactly the same views on a date.
+    """
     daily = (
         events.where(is_view("user_id", "category_id", "event_time"))
         .groupBy(event_date().alias("event_date"), "category_id")
-        .agg(F.count("*").alias("page_views"), F.hll_sketch_agg("user_id", precision).alias("viewers"))
+        .agg(
+            F.count("*").alias("page_views"),
+            F.hll_sketch_agg("user_id", precision).alias("viewers"),
+            F.sum(F.xxhash64("user_id", "category_id", "event_time").cast("decimal(28)")).alias("checksum"),
+        )
     )
-    replace_partitions(daily.hint("rebalance", "event_date"), path, "event_date")
+    name = F.lit(load) if load else F.sum("checksum").over(Window.partitionBy("event_date")).cast("string")
+    added = daily.withColumn("views_by_load", F.create_map(name, "page_views")).drop("checksum")
+    upsert(materialize(added, "daily-reach"), path, "event_date", _merge_reach)
+
+
+def _merge_reach(stored: DataFrame, added: DataFrame) -> DataFrame:
+    def both(name: str, combine: Callable[[str, str], Column]) -> Column:
+        return F.coalesce(combine(f"old.{name}", f"new.{name}"), f"new.{name}", f"old.{name}").alias(name)
+
+    def newer(old: str, new: str) -> Column:
+        return F.map_zip_with(old, new, lambda _, before, now: F.coalesce(now, before))
+
+    keys = ["event_date", "category_id"]
+    paired = stored.alias("old").join(added.alias("new"), keys, "full")
+    merged = paired.select(*keys, both("viewers", F.hll_union), both("views_by_load", newer))
+    total = F.aggregate(F.map_values("views_by_load"), F.lit(0).cast("long"), lambda so_far, views: so_far + views)
+    return merged.withColumn("page_views", total)
 
 
 def estimate_rolling_reach(daily_reach: DataFrame, days: int = 7) -> DataFrame:

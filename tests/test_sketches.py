@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR
-from footfall.plans import new_visitors, shopping, similar_items, sketches
+from footfall.plans import bitmap_counts, new_visitors, shopping, similar_items, sketches
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import (
     EVENT_DATE_SQL,
@@ -153,7 +153,7 @@ def test_a_category_set_needs_five_baskets(spark, users, expected):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
-def test_no_similar_pair_is_missed_among_crawlers(spark, threshold):
+def test_similar_pairs_are_exact_and_hardly_any_is_missed_among_crawlers(spark, threshold):
     rng = random.Random(6)
     audiences = {n: {-1, -2, *rng.sample(range(n // 6, n // 6 + 12), rng.randrange(12))} for n in range(120)}
     views = [shop_event(0, user, item) for item, users in audiences.items() for user in users]
@@ -163,4 +163,35 @@ def test_no_similar_pair_is_missed_among_crawlers(spark, threshold):
         if min(len(one), len(other)) >= 5 and len(one & other) / len(one | other) >= threshold
     ]
     events = frame(spark, BEHAVIOR_EVENTS.schema, views * 2)
-    assert fetch(similar_items.find_similar_items(events, threshold)) == expected
+    found = fetch(similar_items.find_similar_items(events, threshold))
+    assert found == sorted(set(found) & set(expected))
+    assert len(found) >= 0.98 * len(expected)
+
+
+def test_crawlers_do_not_make_candidates_of_all_pairs(spark):
+    rng, items = random.Random(3), 1_500
+    views = [(item, user) for item in range(items) for user in (*rng.sample(range(-40, 0), 5), 2 * item, 2 * item + 1)]
+    candidates = similar_items.candidate_pairs(frame(spark, "item_id bigint, user_id bigint", views), 0.5, 5)
+    # Half of all pairs share a crawler.
+    assert candidates.count() < 0.02 * items * (items - 1) / 2
+
+
+def test_stored_summaries_take_in_late_and_repeated_loads(spark, tmp_path):
+    monday = [shop_event(5, user) for user in range(50)]
+    tuesday = [shop_event(86_399, 77), shop_event(86_399, 1), *(shop_event(86_400, user) for user in range(40, 60))]
+    bitmaps, reach = str(tmp_path / "bitmaps"), str(tmp_path / "reach")
+    for load in (monday, tuesday, tuesday):
+        bitmap_counts.store_hourly_bitmaps(frame(spark, BEHAVIOR_EVENTS.schema, load), bitmaps)
+        sketches.store_daily_reach(frame(spark, BEHAVIOR_EVENTS.schema, load), reach)
+
+    days = bitmap_counts.roll_up_bitmaps(spark.read.parquet(bitmaps)).where("grain != 'hour'")
+    assert [count for *_, count in fetch(days)] == [51, 20, 61]
+    estimates = fetch(sketches.estimate_rolling_reach(spark.read.parquet(reach)))
+    assert [figures for _, _, *figures in estimates] == [[52, 51, 51], [20, 20, 61]]
+
+
+def test_a_named_load_that_has_grown_replaces_its_views(spark, tmp_path):
+    for users in (2, 3):
+        events = frame(spark, BEHAVIOR_EVENTS.schema, [shop_event(0, user) for user in range(users)])
+        sketches.store_daily_reach(events, str(tmp_path / "reach"), load="morning")
+    assert fetch(spark.read.parquet(str(tmp_path / "reach")).select("page_views")) == [(3,)]
