@@ -127,4 +127,5 @@ MODEL_STEPS = (
     sketches.estimate_rolling_reach,
     new_visitors.store_known_viewers,
     new_visitors.find_new_viewers,
+    marketing.current_install_state,
 )

@@ -1,20 +1,22 @@
 """Turn raw lines into typed tables, setting invalid lines aside.
 
-One pass over the input writes both ``status=accepted``, the typed table divided by UTC date, and
-``status=quarantined``, so every line lands in exactly one of them. Below the date, rows are filed under
-their source. A rerun replaces its own rows, and a late line from another source never displaces them.
+One write files every line under its UTC date and its input file, with the ``status`` ``accepted`` or, without a
+date, ``quarantined``. A file that is loaded again replaces all its rows, however its path was spelled. If it has none
+left for one of its dates, a single row with the status ``vacated`` takes their place, so readers select by status.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.times import event_date
 from footfall.operators.parsing import Checked, OnInvalid, parse_access_log, parse_behavior
-from footfall.sources.lines import LineFormat, read_lines
-from footfall.sources.scratch import scratch_path
-from footfall.sources.sinks import load_name, replace_partitions
+from footfall.sources import files
+from footfall.sources.lines import LineFormat, list_files, read_lines
+from footfall.sources.scratch import materialize, scratch_path
+from footfall.sources.sinks import file_key, replace_partitions
 from footfall.sources.tables import (
     ACCESS_EVENTS,
     ACCESS_LOG_LINES,
@@ -25,25 +27,46 @@ from footfall.sources.tables import (
 )
 from footfall.sql_fragments import LOGGED_REQUESTS_SQL, TRIMMED_SHOP_EVENTS_SQL
 
-ACCEPTED = "status=accepted"
-QUARANTINED = "status=quarantined"
+ACCEPTED, QUARANTINED, VACATED = "accepted", "quarantined", "vacated"
 QUARANTINE_SCHEMA = f"{LINES_SCHEMA}, reason string"
 
 _ORIGIN = ["file_name", "line_no"]
+_PARTITIONS = ("event_date", "file_key")
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _ingest(checked: Checked, source: str, output: str, on_invalid: OnInvalid, schema: str) -> DataFrame:
-    is_valid = F.col("reason").isNull()
+def read_ingested(spark: SparkSession, output: str, status: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` for the rows of an ingested table that have ``status``."""
+    return read_output(spark, output, f"{schema}, status string").where(F.col("status") == status).drop("status")
+
+
+def _data_files(spark: SparkSession, output: str) -> DataFrame:
+    """``path, event_date, file_key`` of the table's files, none of which is opened."""
+    reader = spark.read.format("binaryFile").schema(f"{_FILE_LISTING}, event_date date, file_key string")
+    return reader.load(output).select("path", *_PARTITIONS)
+
+
+def _ingest(checked: Checked, offered: DataFrame, output: str, on_invalid: OnInvalid, schema: str) -> DataFrame:
+    spark, is_valid = offered.sparkSession, F.col("reason").isNull()
     rows = checked.enforced(on_invalid).withColumns(
         {
+            **{name: F.when(is_valid, F.col(name)) for name in StructType.fromDDL(schema).names},
             "line_text": F.when(~is_valid, F.col("line_text")),
-            "status": F.when(is_valid, "accepted").otherwise("quarantined"),
+            "status": F.when(is_valid, ACCEPTED).otherwise(QUARANTINED),
             "event_date": F.when(is_valid, event_date()),
-            "load": F.lit(load_name(source)),
+            "file_key": file_key(),
         }
     )
-    replace_partitions(rows, output, "status", "event_date", "load")
-    return read_output(rows.sparkSession, f"{output}/{ACCEPTED}", f"file_name string, line_no bigint, {schema}")
+    earlier = None
+    if files.exists(spark, output):
+        keys = offered.select(file_key().alias("file_key"))
+        earlier = materialize(_data_files(spark, output).join(keys, "file_key", "left_semi"), "earlier-files")
+    replace_partitions(rows, output, *_PARTITIONS)
+    if earlier is not None and not earlier.isEmpty():
+        stale = earlier.intersect(_data_files(spark, output).select(earlier.columns)).select(*_PARTITIONS).distinct()
+        blanks = rows.limit(0).unionByName(stale.withColumn("status", F.lit(VACATED)), allowMissingColumns=True)
+        replace_partitions(blanks, output, *_PARTITIONS)
+    return read_ingested(spark, output, ACCEPTED, f"file_name string, line_no bigint, {schema}")
 
 
 def run_behavior_ingest(
@@ -56,7 +79,7 @@ def run_behavior_ingest(
 ) -> DataFrame:
     """Turn shop CSV lines into a typed event table, and return that table."""
     checked = parse_behavior(read_lines(spark, source, line_format), trim)
-    return _ingest(checked, source, output, on_invalid, BEHAVIOR_EVENTS.schema)
+    return _ingest(checked, list_files(spark, source, line_format), output, on_invalid, BEHAVIOR_EVENTS.schema)
 
 
 def behavior_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +99,7 @@ def run_access_log_ingest(
 ) -> DataFrame:
     """Turn access-log lines into a typed request table, and return that table."""
     checked = parse_access_log(read_lines(spark, source, line_format))
-    return _ingest(checked, source, output, on_invalid, ACCESS_EVENTS.schema)
+    return _ingest(checked, list_files(spark, source, line_format), output, on_invalid, ACCESS_EVENTS.schema)
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

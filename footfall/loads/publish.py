@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.lines import LineFormat, read_lines
 from footfall.sources.scratch import scratch_path
-from footfall.sources.sinks import load_name
 from footfall.sources.tables import ACCESS_LOG_LINES, BEHAVIOR_LINES, read_output
-from footfall.sources.topics import ACCESS_LOG_TOPIC, BEHAVIOR_TOPIC, line_messages, send_messages
+from footfall.sources.topics import ACCESS_LOG_TOPIC, BEHAVIOR_TOPIC, is_broker, line_messages, send_messages
 
 PUBLISHED_SCHEMA = "file_name string, line_no bigint, topic string, msg_key binary, msg_value binary"
 
 
 def run_publish(
-    spark: SparkSession, source: str, topic: str, destination: str, line_format: LineFormat | None = None
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    destination: str,
+    line_format: LineFormat | None = None,
+    client_options: tuple[str, ...] = (),
 ) -> None:
     """Send every line, unparsed and unchanged, to a topic as one keyless message.
 
     ``destination`` is a broker or a folder. The job ends only when every message has been delivered.
+    ``client_options`` are further options for a broker, such as ``kafka.security.protocol=SSL``.
     """
-    send_messages(line_messages(read_lines(spark, source, line_format), topic), destination, load_name(source))
+    lines = read_lines(spark, source, line_format, numbered=not is_broker(destination))
+    send_messages(line_messages(lines, topic), destination, client_options)
 
 
 def _publish_and_read_back(spark: SparkSession, source: str, topic: str) -> DataFrame:

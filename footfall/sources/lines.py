@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import with_running_sums
-from footfall.sources.tables import LINES_SCHEMA, read_parquet, stream_files
+from footfall.session import unset_among
+from footfall.sources.scratch import materialize_measured
+from footfall.sources.tables import LINES_SCHEMA, StreamReading, read_parquet, stream_files
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+# A split is two numbers, so this many take some tens of megabytes. They stand for 250 TB of text.
+_MOST_BROADCAST_SPLITS = 2_000_000
 
 
 class LineFormat(StrEnum):
@@ -34,11 +39,16 @@ def list_files(spark: SparkSession, path: str, line_format: LineFormat | None =
 
 
 def read_lines(
-    spark: SparkSession, path: str, line_format: LineFormat | None = None, only_files: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    line_format: LineFormat | None = None,
+    only_files: Sequence[str] | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
-    """One row per line, numbered from 1 within its file. Large text files are still read in splits.
+    """One row per line, numbered from 1 within its file. Text is read in splits and never shuffled.
 
-    With ``only_files``, which are names from ``list_files``, other text files are not even opened.
+    With ``only_files``, which are names from ``list_files``, other text files are not even opened. Numbering
+    text takes a first pass that counts its lines; without ``numbered``, that is spared and ``line_no`` is null.
     """
 
     def is_wanted(file_name: str) -> Column:
@@ -47,24 +57,37 @@ def read_lines(
     if LineFormat.of(path, line_format) is LineFormat.TABLE:
         return read_parquet(spark, path, LINES_SCHEMA).where(is_wanted("file_name"))
     text = spark.read.text(path).where(is_wanted("_metadata.file_path"))
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.make_valid_utf8("value").alias("line_text"),
-    )
-    numbered = with_running_sums(lines, ["file_name"], ["read_order"], F.col("split_start"), line_no=F.lit(1))
-    return numbered.select("file_name", "line_no", "line_text")
+    return _numbered(text) if numbered else _as_lines(text, F.lit(None))
+
+
+def _as_lines(text: DataFrame, line_no: Column, *more: Column) -> DataFrame:
+    name, line = F.col("_metadata.file_path"), F.make_valid_utf8("value")
+    return text.select(name.alias("file_name"), line_no.cast("long").alias("line_no"), line.alias("line_text"), *more)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """A task counts its rows as it reads them, so one shift for each split turns those counts into line numbers."""
+    spark, start = text.sparkSession, F.col("_metadata.file_block_start")
+    # Both passes must cut the files alike, which by default depends on how many executors there are just then.
+    for setting, value in unset_among(spark, {_FEWEST_SPLITS: str(spark.sparkContext.defaultParallelism)}).items():
+        spark.conf.set(setting, value)
+    split = F.xxhash64("_metadata.file_path", start, "_metadata.file_block_length", F.spark_partition_id())
+    lines = _as_lines(text, F.monotonically_increasing_id(), start.alias("start"), split.alias("split"))
+
+    splits = lines.groupBy("file_name", "start", "split").agg(F.count("*").alias("cnt"), F.max("line_no").alias("last"))
+    shift = F.sum("cnt").over(Window.partitionBy("file_name").orderBy("start")) - F.col("last")
+    shifts, measured = materialize_measured(splits.select("split", shift.alias("shift")), "splits", splits=F.count("*"))
+    if measured["splits"] <= _MOST_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    known = F.coalesce("shift", F.raise_error("the settings for splitting files changed while they were read"))
+    line_no = (F.col("line_no") + known).alias("line_no")
+    return lines.join(shifts, "split", "left").select("file_name", line_no, "line_text")
 
 
 def stream_lines(
-    spark: SparkSession, path: str, line_format: LineFormat | None = None, batch_limit: int | None = None
+    spark: SparkSession, path: str, line_format: LineFormat | None = None, reading: StreamReading = StreamReading()
 ) -> DataFrame:
     """Lines as a stream. Spark cannot number streamed text, so there ``line_no`` is null."""
     if LineFormat.of(path, line_format) is LineFormat.TABLE:
-        return stream_files(spark, path, "parquet", LINES_SCHEMA, batch_limit)
-    return stream_files(spark, path, "text", "value string", batch_limit).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.make_valid_utf8("value").alias("line_text"),
-    )
+        return stream_files(spark, path, "parquet", LINES_SCHEMA, reading)
+    return _as_lines(stream_files(spark, path, "text", "value string", reading), F.lit(None))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources import files
@@ -17,9 +17,9 @@ _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
 
-def load_name(source: str) -> str:
-    """A stable partition value for the rows that come from ``source``."""
-    return "s" + hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+def file_key() -> Column:
+    """A stable partition value for the rows that come from one ``file_name``."""
+    return F.concat(F.lit("f"), F.hex(F.xxhash64("file_name")), F.lit("-"), F.hex(F.crc32("file_name")))
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -27,6 +27,21 @@ class Table:
         return read_parquet(spark, self.path(data_dir), self.schema)
 
 
+@dataclass(frozen=True, kw_only=True)
+class StreamReading:
+    """How a stream takes in its source."""
+
+    batch_limit: int | None = None
+    """The most files, or broker messages, to take into one micro-batch."""
+    max_file_age_ms: int | None = None
+    """Skip, and forget, files modified this long before the newest one. By default no file is too old."""
+    client_options: tuple[str, ...] = ()
+    """Further options for a broker, such as ``kafka.group.id=web`` or ``minPartitions=64``."""
+
+
+# Spark would otherwise skip, without a word, any file that is a week older than the newest.
+_ANY_FILE_AGE_MS = 2**62
+
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 BEHAVIOR_LINES = Table("behavior_lines", LINES_SCHEMA)
@@ -71,13 +86,13 @@ def read_partitions(
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, batch_limit: int | None = None
+    spark: SparkSession, path: str, file_format: str, schema: str, reading: StreamReading = StreamReading()
 ) -> DataFrame:
-    """Follow a file, a folder or a pattern as a stream, ``batch_limit`` files at a time if given."""
+    """Follow a file, a folder or a pattern as a stream."""
     if files.is_file(spark, path):
         # A file stream takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(file_format).schema(schema)
-    if batch_limit:
-        reader = reader.option("maxFilesPerTrigger", batch_limit)
-    return reader.load(path)
+    if reading.batch_limit:
+        reader = reader.option("maxFilesPerTrigger", reading.batch_limit)
+    return reader.option("maxFileAge", f"{reading.max_file_age_ms or _ANY_FILE_AGE_MS}ms").load(path)

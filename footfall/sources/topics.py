@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import decode_utf8
-from footfall.sources.sinks import replace_partitions
-from footfall.sources.tables import TOPIC_MESSAGES, stream_files
+from footfall.sources.sinks import file_key, replace_partitions
+from footfall.sources.tables import TOPIC_MESSAGES, StreamReading, stream_files
 
 # The topics that carry shop CSV lines and access-log lines.
 BEHAVIOR_TOPIC = "hotitems"
@@ -30,20 +30,27 @@ def _connection(broker: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": broker.removeprefix(_BROKER_SCHEME)}
 
 
+def _parsed(client_options: Sequence[str]) -> dict[str, str]:
+    # An option may hold a password, so the message does not repeat it.
+    if not all("=" in option for option in client_options):
+        raise ValueError("a client option is written name=value")
+    return dict(option.split("=", 1) for option in client_options)
+
+
 def consumer_options(
-    broker: str, topics: Sequence[str], starting_offsets: str, batch_limit: int | None = None
+    broker: str, topics: Sequence[str], starting_offsets: str, reading: StreamReading = StreamReading()
 ) -> dict[str, str]:
     """Spark's options for reading ``topics``, or all but the broker's own if none is named."""
     options = _connection(broker) | {"startingOffsets": starting_offsets}
     options |= {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
-    if batch_limit:
-        options["maxOffsetsPerTrigger"] = str(batch_limit)
-    return options
+    if reading.batch_limit:
+        options["maxOffsetsPerTrigger"] = str(reading.batch_limit)
+    return options | _parsed(reading.client_options)
 
 
-def producer_options(broker: str) -> dict[str, str]:
+def producer_options(broker: str, client_options: Sequence[str] = ()) -> dict[str, str]:
     """Spark's options for writing, such that a task ends only when all replicas hold its messages."""
-    return _connection(broker) | {"kafka.acks": "all"}
+    return _connection(broker) | {"kafka.acks": "all"} | _parsed(client_options)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -67,17 +74,17 @@ def stream_messages(
     source: str,
     topics: Sequence[str] = (),
     starting_offsets: str = "earliest",
-    batch_limit: int | None = None,
+    reading: StreamReading = StreamReading(),
 ) -> DataFrame:
     """The messages of ``topics``, or of all topics, as a stream.
 
-    ``batch_limit`` counts messages on a broker and files in a table. A table is always read from its
+    A batch limit counts messages on a broker and files in a table. A table is always read from its
     beginning, as by a job that subscribed before the first message.
     """
     if is_broker(source):
-        options = consumer_options(source, topics, starting_offsets, batch_limit)
+        options = consumer_options(source, topics, starting_offsets, reading)
         return from_broker_records(spark.readStream.format("kafka").options(**options).load())
-    messages = stream_files(spark, source, "parquet", TOPIC_MESSAGES.schema, batch_limit)
+    messages = stream_files(spark, source, "parquet", TOPIC_MESSAGES.schema, reading)
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
@@ -101,21 +108,23 @@ def line_messages(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def send_messages(messages: DataFrame, destination: str, load: str) -> None:
+def send_messages(messages: DataFrame, destination: str, client_options: Sequence[str] = ()) -> None:
     """Deliver the result of ``line_messages`` to a broker or a folder, and return once all are stored.
 
     A folder gets the layout of the message table, with one topic partition per file, so the topic jobs
-    can read it. There, sending the same ``load`` again replaces it; a broker takes it twice.
+    can read it. There, sending a file again replaces its messages. A broker takes them twice, and gets the
+    splits of a file side by side, not in order.
     """
     if is_broker(destination):
-        to_broker_records(messages).write.format("kafka").options(**producer_options(destination)).save()
+        options = producer_options(destination, client_options)
+        to_broker_records(messages).write.format("kafka").options(**options).save()
         return
     positioned = messages.withColumns(
         {
             "partition_no": F.shiftrightunsigned(F.xxhash64("file_name"), 1),
             "msg_offset": F.col("line_no"),
             "append_time": F.current_timestamp(),
-            "load": F.lit(load),
+            "file_key": file_key(),
         }
     )
-    replace_partitions(positioned, destination, "topic", "load")
+    replace_partitions(positioned, destination, "topic", "file_key")

@@ -1,50 +1,45 @@
 """Running visitor counts in bounded memory, and the views of visitors who were already counted.
 
-Each open hour has one visitor bitmap in Spark's state, cut into shards so that a busy hour spreads
-over the cluster. A shard stores only its non-zero words: a quiet hour costs 16 bytes per visitor, and
-no hour more than twice the bitmap's size.
+Each open hour has one visitor bitmap in Spark's state, cut into ranges of a fixed number of words so that a busy
+hour spreads over the cluster. A range stores only its non-zero words: 12 bytes per visitor in a quiet hour, and
+3 MB at most by default. A task holds one range and one Arrow batch at a time, however many visitors there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.bitmaps import LARGEST_SIZE, VISITOR_BITMAP, WORD_BITS, Bitmap, word_mask, word_number
+from footfall.functions.bitmaps import VISITOR_BITMAP, WORD_BITS, Bitmap, word_number
 from footfall.functions.predicates import filled, is_view
-from footfall.functions.times import HOUR, epoch_ms, hour_end, window_date
+from footfall.functions.times import epoch_ms, floor_div, hour_end, window_date
 from footfall.operators.visitors import REPEAT_TAG, one_row_per_repeat
 from footfall.plans.bitmap_counts import REPEAT_VIEWS_BACKFILL_SQL
 from footfall.sources.sinks import upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from footfall.sql_fragments import STRICT_SHOP_EVENTS_SQL, VISITOR_OFFSET_SQL, hour_end_sql
-from footfall.streaming.combine import ARROW_BATCHES_AT_ONCE, combine_in_tasks
+from footfall.streaming.combine import combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
-from footfall.streaming.job import StreamJob, Until
+from footfall.streaming.job import StreamJob, Until, cached
 
 COUNTS_SCHEMA = "window_end bigint, cnt bigint, repeats bigint"
 REPEAT_VIEWS_SCHEMA = "window_end bigint, user_id string, tag string"
 
-_SIGHTINGS_SCHEMA = "window_end bigint, user_id bigint, is_new boolean, repeats bigint"
-_SHARD_SCHEMA = "addresses binary, words binary"
-_VIEWER_COLUMNS = ("window_end", "word_number", "mask", "earliest", "user_id", "views")
-_FEWEST_SHARDS = 8
+RANGE_WORDS = 2**18
 
+_TESTED_SCHEMA = "window_end bigint, offset bigint, earliest bigint, user_id bigint, views bigint, was_set boolean"
+_RANGE_SCHEMA = "places binary, words binary"
+_VIEWER_COLUMNS = ("window_end", "offset", "earliest", "user_id", "views")
 
-def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms: int, shards: int | None) -> DataFrame:
-    """The stream of ``window_end, user_id, is_new, repeats``: who set a new bit, and how many views did not.
 
-    Within a micro-batch, a new bit goes to the earliest view, and among equals to the smaller user id.
-    ``shards`` counts in the job's first run only, and is by default twice the cluster's cores.
-    """
-    job.pin(bitmap=bitmap)
-    shards = int(job.remember("shards", shards or max(2 * job.spark.sparkContext.defaultParallelism, _FEWEST_SHARDS)))
+def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms: int, range_words: int) -> DataFrame:
+    """The stream of each hour's viewers, with whether their bit ``was_set`` before their micro-batch."""
+    job.pin(bitmap=bitmap, range_words=range_words)
     views = events.where(filled("event_time")).select(
         hour_end().alias("window_end"),
         F.when(is_view(), F.col("user_id")).alias("user_id"),
@@ -52,68 +47,56 @@ def track_visitors(job: StreamJob, events: DataFrame, bitmap: Bitmap, delay_ms:
         F.unix_micros("event_time").alias("earliest"),
         epoch_ms().alias("latest"),
     )
-    # Merging each user's views first keeps a crawler from flooding its shard.
+    # Merging each user's views first keeps a crawler from flooding its range.
     viewers = combine_in_tasks(views, ["window_end", "user_id"], views="sum", earliest="min", latest="max")
     timed = job.with_watermark(viewers.withColumn("event_time", F.timestamp_millis("latest")), delay_ms)
-    offset = F.col("offset")
     return (
         closing_at(keep_after_watermark(timed, filled("user_id")), F.col("window_end"))
         .withColumn("offset", bitmap.offset())
-        .withColumns({"word_number": word_number(offset), "mask": word_mask(offset)})
-        .select(
-            CLOCK,
-            window_date().alias("event_date"),
-            F.pmod(F.xxhash64("word_number"), F.lit(shards)).alias("shard"),
-            *_VIEWER_COLUMNS,
-        )
-        .groupBy("event_date", "shard")
+        .select(CLOCK, floor_div(word_number(F.col("offset")), range_words).alias("word_range"), *_VIEWER_COLUMNS)
+        .groupBy("window_end", "word_range")
         .applyInPandasWithState(
-            _shard_tracker(), _SIGHTINGS_SCHEMA, _SHARD_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+            range_tracker(range_words), _TESTED_SCHEMA, _RANGE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
 
-def _shard_tracker() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The function that updates one shard of a day's bitmaps. As a closure, it needs nothing installed on executors.
-
-    The state is a sorted array of word addresses, each made of an hour and a word number, and the words.
-    """
-    columns, chunks_at_once = list(_VIEWER_COLUMNS), ARROW_BATCHES_AT_ONCE
-    hour, words_per_hour = HOUR, LARGEST_SIZE // WORD_BITS
-
-    def sightings(viewers: pd.DataFrame, is_new: bool) -> pd.DataFrame:
-        return viewers[["window_end", "user_id"]].assign(is_new=is_new, repeats=viewers["views"] - is_new)
-
-    def address_of(viewers: pd.DataFrame) -> np.ndarray:
-        return (viewers["window_end"] // hour * words_per_hour + viewers["word_number"]).to_numpy()
-
-    def track(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        addresses, words = (np.frombuffer(part, np.int64) for part in state.getOption or (b"", b""))
-        firsts = pd.DataFrame(columns=columns, dtype=np.int64)
-        for several in batched(() if state.hasTimedOut else chunks, chunks_at_once):
-            viewers = pd.concat([firsts, *(chunk[columns] for chunk in several)]).sort_values(["earliest", "user_id"])
-            stored = pd.Series(words, addresses).reindex(address_of(viewers), fill_value=0).to_numpy()
-            is_first = (viewers["mask"] & stored == 0) & ~viewers.duplicated(["window_end", "word_number", "mask"])
-            firsts = viewers[is_first]
-            yield sightings(viewers[~is_first], False)
-        yield sightings(firsts, True)
-
-        addresses, places = np.unique(np.append(addresses, address_of(firsts)), return_inverse=True)
-        merged = np.zeros_like(addresses)
-        np.bitwise_or.at(merged, places, np.append(words, firsts["mask"]))
-        closes_at = np.maximum(addresses // words_per_hour * hour, 1)
-        is_open = closes_at > state.getCurrentWatermarkMs()
-        if is_open.any():
-            state.update((addresses[is_open].tobytes(), merged[is_open].tobytes()))
-            state.setTimeoutTimestamp(int(closes_at[is_open][0]))
+def range_tracker(range_words: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The function that tests and sets bits in one range. As a closure, it needs nothing installed on executors."""
+    columns, word_bits = _VIEWER_COLUMNS, WORD_BITS
+
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = np.zeros(range_words, np.int64)
+        stored_places, stored_words = state.getOption or (b"", b"")
+        before[np.frombuffer(stored_places, np.int32)] = np.frombuffer(stored_words, np.int64)
+        after = before.copy()
+        for chunk in () if state.hasTimedOut else chunks:
+            viewers = {name: chunk[name].to_numpy() for name in columns}
+            places, masks = viewers["offset"] // word_bits % range_words, 1 << viewers["offset"] % word_bits
+            np.bitwise_or.at(after, places, masks)
+            yield pd.DataFrame(viewers | {"was_set": before[places] & masks != 0})
+
+        closes_at = max(int(key[0]), 1)
+        if closes_at > state.getCurrentWatermarkMs():
+            places = np.flatnonzero(after != 0)
+            state.update((places.astype(np.int32).tobytes(), after[places].tobytes()))
+            state.setTimeoutTimestamp(closes_at)
         else:
             state.remove()
 
     return track
 
 
+def _award_new_bits(tested: DataFrame) -> DataFrame:
+    """``window_end, user_id, is_new, repeats``: a new bit goes to its earliest view, then to the smaller user id."""
+    on_bit = Window.partitionBy("window_end", "offset").orderBy("earliest", "user_id")
+    awarded = tested.withColumn("is_new", ~F.col("was_set") & (F.row_number().over(on_bit) == 1))
+    repeats = F.col("views") - F.col("is_new").cast("long")
+    return awarded.select("window_end", "user_id", "is_new", repeats.alias("repeats"))
+
+
 def run_bitmap_visitors(
-    job: StreamJob, source: str, bitmap: Bitmap = VISITOR_BITMAP, delay_ms: int = 0, shards: int | None = None
+    job: StreamJob, source: str, bitmap: Bitmap = VISITOR_BITMAP, delay_ms: int = 0, range_words: int = RANGE_WORDS
 ) -> DataFrame:
     """Stream shop CSV lines into a running count of each hour's visitors, and divert the repeat views.
 
@@ -121,7 +104,11 @@ def run_bitmap_visitors(
     the views whose bit was already set to ``repeat_views``. Returns the first of these tables.
     """
 
-    def deliver(sightings: DataFrame, batch_id: int) -> None:
+    def deliver(tested: DataFrame, batch_id: int) -> None:
+        with cached(_award_new_bits(tested)) as sightings:
+            record(sightings, batch_id)
+
+    def record(sightings: DataFrame, batch_id: int) -> None:
         gains = sightings.groupBy(window_date().alias("event_date"), "window_end").agg(
             F.count_if("is_new").alias("cnt"),
             F.sum("repeats").alias("repeats"),
@@ -131,12 +118,13 @@ def run_bitmap_visitors(
         latest = upsert(gains, job.path("latest_counts"), "event_date", _add_gains)
         grown = latest.where(F.col("grown_in") == batch_id).select("window_end", "cnt")
         repeats = one_row_per_repeat(sightings)
-        job.append("running_counts", grown, batch_id)
-        job.append("repeat_views", repeats, batch_id, window_date())
+        job.append("running_counts", grown, batch_id, window_date())
+        job.append("repeat_views", repeats, batch_id, window_date(), bulky=True)
         job.echo(grown)
         job.echo(repeats.select("user_id", "tag"), REPEAT_TAG)
 
-    job.run_with(track_visitors(job, job.stream_shop_lines(source, trim=False), bitmap, delay_ms, shards), deliver)
+    events = job.stream_shop_lines(source, trim=False)
+    job.run_with(track_visitors(job, events, bitmap, delay_ms, range_words), deliver)
     return job.read("latest_counts", COUNTS_SCHEMA)
 
 
@@ -161,14 +149,16 @@ FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY 1
 
 
 def run_repeat_views(
-    job: StreamJob, source: str, bitmap: Bitmap = VISITOR_BITMAP, delay_ms: int = 0, shards: int | None = None
+    job: StreamJob, source: str, bitmap: Bitmap = VISITOR_BITMAP, delay_ms: int = 0, range_words: int = RANGE_WORDS
 ) -> DataFrame:
     """Stream typed shop events into the views of visitors already counted that hour, as they are found.
 
     Writes and returns the table ``repeat_views``.
     """
-    sightings = track_visitors(job, job.stream_table(source, BEHAVIOR_EVENTS), bitmap, delay_ms, shards)
-    job.run_into("repeat_views", sightings, one_row_per_repeat, window_date())
+    tested = track_visitors(job, job.stream_table(source, BEHAVIOR_EVENTS), bitmap, delay_ms, range_words)
+    job.run_into(
+        "repeat_views", tested, lambda batch: one_row_per_repeat(_award_new_bits(batch)), window_date(), bulky=True
+    )
     return job.read("repeat_views", REPEAT_VIEWS_SCHEMA)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import filled
-from footfall.functions.times import MINUTE, SECOND
+from footfall.functions.times import MINUTE, SECOND, window_date
 from footfall.operators.windows import SlidingWindow
 from footfall.sources.tables import ACCESS_EVENTS
 from footfall.sql_fragments import BURST_WINDOWS_SQL
@@ -36,7 +36,7 @@ def run_client_burst_alerts(
         return busy.withColumnsRenamed({"cnt": "requests", "members": "distinct_urls"})
 
     requests = job.stream_table(source, ACCESS_EVENTS)
-    job.run_into("alerts", counter.hold(job, requests, filled("ip"), delay_ms), bursts)
+    job.run_into("alerts", counter.hold(job, requests, filled("ip"), delay_ms), bursts, window_date())
     return job.read("alerts", BURST_ALERTS_SCHEMA)
 
 

@@ -10,6 +10,7 @@ from footfall.functions.times import DAY, epoch_ms, event_date
 from footfall.operators.parsing import BEHAVIOR_COLUMNS, check_event_time
 from footfall.sources.tables import BEHAVIOR_EVENTS, TOPIC_MESSAGES
 from footfall.sources.topics import stream_messages
+from footfall.streaming.combine import combine_in_tasks
 from footfall.streaming.event_time import CLOCK, closing_at, keep_after_watermark
 from footfall.streaming.job import StreamJob, Until
 
@@ -27,7 +28,7 @@ def run_topic_landing(
     Writes and returns the table ``messages``, which has one folder per topic.
     """
     value = F.col("msg_value")
-    landed = stream_messages(job.spark, source, topics, starting_offsets, job.options.batch_limit).withColumns(
+    landed = stream_messages(job.spark, source, topics, starting_offsets, job.options).withColumns(
         {
             "line_text": decode_utf8(value),
             "value_bytes": F.length(value),
@@ -71,19 +72,12 @@ FROM topic_messages GROUP BY topic, partition_no
 def run_behavior_dedup(job: StreamJob, source: str, delay_ms: int = DAY) -> DataFrame:
     """Stream typed shop events into a table that holds each distinct event once, as soon as it arrives.
 
-    Events are remembered for ``delay_ms`` of event time; older ones are dropped as late. An aggregation
-    does the work of ``dropDuplicates`` here, because it merges a flood of copies before the shuffle: an
-    event is new as long as the first micro-batch that saw it is also the last. Writes and returns the
-    table ``events``.
+    Events are remembered for ``delay_ms`` of event time; older ones are dropped as late. A flood of copies is
+    merged before the shuffle. Writes and returns the table ``events``.
     """
-    events = job.accept(check_event_time(job.stream_table(source, BEHAVIOR_EVENTS)))
+    events = combine_in_tasks(job.accept(check_event_time(job.stream_table(source, BEHAVIOR_EVENTS))), BEHAVIOR_COLUMNS)
     timed = closing_at(keep_after_watermark(job.with_watermark(events, delay_ms)), epoch_ms() + 1)
-    sightings = (
-        timed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(CLOCK, *BEHAVIOR_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    job.run_into("events", sightings.where("is_new").select(*BEHAVIOR_COLUMNS), date=event_date(), mode="update")
+    job.run_into("events", timed.dropDuplicates().drop(CLOCK), date=event_date(), bulky=True)
     return job.read("events", BEHAVIOR_EVENTS.schema)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -22,7 +22,7 @@ from footfall.sources import files
 from footfall.sources.lines import LineFormat, stream_lines
 from footfall.sources.scratch import scratch_path
 from footfall.sources.sinks import print_rows, replace_partitions
-from footfall.sources.tables import Table, read_output, stream_files
+from footfall.sources.tables import StreamReading, Table, read_output, stream_files
 from footfall.streaming.event_time import END_OF_INPUT_MS
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ STREAM_SETTINGS = {
 }
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
 _END_OF_INPUT = "end_of_input"
 _POLL_SECONDS = 1
 
@@ -61,15 +62,13 @@ class Until(StrEnum):
 
 
 @dataclass(frozen=True)
-class RunOptions:
+class RunOptions(StreamReading):
     """How to run a job, as opposed to what it computes. These may change from one run to the next."""
 
     until: Until = Until.STOPPED
     on_invalid: OnInvalid = OnInvalid.QUARANTINE
     echo: bool = False
     """Also print the results."""
-    batch_limit: int | None = None
-    """The most files, or broker messages, to take into one micro-batch."""
     trigger_ms: int = 0
     """On live input, the least wall-clock time between micro-batches. More gives fewer, larger files."""
     line_format: LineFormat | None = None
@@ -113,11 +112,11 @@ class StreamJob:
 
     def stream_table(self, source: str, table: Table) -> DataFrame:
         """Follow the Parquet files at ``source``, which have the schema of ``table``."""
-        return stream_files(self.spark, source, "parquet", table.schema, self.options.batch_limit)
+        return stream_files(self.spark, source, "parquet", table.schema, self.options)
 
     def stream_shop_lines(self, source: str, trim: bool) -> DataFrame:
         """Follow the shop CSV lines at ``source`` and return the valid ones as events."""
-        lines = stream_lines(self.spark, source, self.options.line_format, self.options.batch_limit)
+        lines = stream_lines(self.spark, source, self.options.line_format, self.options)
         return self.accept(parse_behavior(lines, trim))
 
     def accept(self, checked: Checked) -> DataFrame:
@@ -145,13 +144,17 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", self.path(table))
         self._writers[table] = writer.partitionBy(*partition_by)
 
-    def append(self, table: str, rows: DataFrame, batch_id: int, date: Column | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, batch_id: int, date: Column | None = None, bulky: bool = False
+    ) -> None:
         """Add one micro-batch's rows to ``table``. A batch that is replayed replaces its own partitions.
 
-        A table that grows with the input is also divided by ``date``, for its readers and for retention.
+        A table that gains more than a row an hour is also divided by ``date``, for its readers and for retention.
+        Rows are gathered into few files, unless they are ``bulky``: as many as the input, and not worth a shuffle.
         """
         partitions = ({} if date is None else {"event_date": date}) | {"batch": F.lit(batch_id)}
-        replace_partitions(rows.withColumns(partitions), self.path(table), *partitions)
+        filed = rows.withColumns(partitions)
+        replace_partitions(filed if bulky else filed.hint("rebalance", *partitions), self.path(table), *partitions)
 
     def echo(self, rows: DataFrame, label: str | None = None) -> None:
         """Print ``rows`` if the options ask for it."""
@@ -164,18 +167,18 @@ class StreamJob:
         results: DataFrame,
         finish: Step | None = None,
         date: Column | None = None,
-        mode: str = "append",
+        bulky: bool = False,
     ) -> None:
         """Run the job with one output: each micro-batch of ``results``, passed through ``finish`` if given."""
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             rows = finish(batch) if finish else batch
-            self.append(table, rows, batch_id, date)
+            self.append(table, rows, batch_id, date, bulky)
             self.echo(rows)
 
-        self.run_with(results, deliver, mode)
+        self.run_with(results, deliver)
 
-    def run_with(self, results: DataFrame, deliver: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def run_with(self, results: DataFrame, deliver: Callable[[DataFrame, int], None]) -> None:
         """Run the job, handing each micro-batch that has results to ``deliver``, which may use it many times."""
         adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
@@ -187,7 +190,7 @@ class StreamJob:
                     with changed_settings(batch.sparkSession, adaptive):
                         deliver(batch, batch_id)
 
-        self._writers = {"results": results.writeStream.outputMode(mode).foreachBatch(process)} | self._writers
+        self._writers = {"results": results.writeStream.foreachBatch(process)} | self._writers
         self.run()
 
     def run(self) -> None:
@@ -199,17 +202,16 @@ class StreamJob:
         closes = self._has_windows and self.options.until == Until.END_OF_INPUT
         if not closes and files.exists(self.spark, f"{self._end_folder}/{_END_OF_INPUT}"):
             raise ValueError(f"the job in {self.restart} has closed all its windows; start anew in other folders")
-        # Without a batch limit, all input fits the first micro-batch and the mark can travel with it.
-        if not closes or self.options.batch_limit:
-            self._run_queries()
         if closes:
+            # The mark makes all later rows late, so it is written only once the input has been read.
+            self._run_queries({_BATCHES_WITHOUT_INPUT: "false"})
             files.write_marker(self.spark, self._end_folder, _END_OF_INPUT)
-            self._run_queries()
+        self._run_queries()
 
-    def _run_queries(self) -> None:
+    def _run_queries(self, settings: Mapping[str, str] | None = None) -> None:
         is_live = self.options.until == Until.STOPPED
         trigger = {"processingTime": f"{self.options.trigger_ms} milliseconds"} if is_live else {"availableNow": True}
-        defaults = STREAM_SETTINGS | local_defaults(self.spark)
+        defaults = {**STREAM_SETTINGS, **local_defaults(self.spark), **(settings or {})}
         queries: list[StreamingQuery] = []
         try:
             with _starting, changed_settings(self.spark, unset_among(self.spark, defaults)):

@@ -9,7 +9,7 @@ from footfall.functions.predicates import INSTALL, UNINSTALL, behavior_is, behav
 from footfall.operators.parsing import check_marketing_events
 from footfall.operators.windows import CHANNEL_WINDOW, SlidingWindow
 from footfall.plans.channels import CHANNEL_COUNTS_SQL, label_channel_counts
-from footfall.sources.sinks import upsert
+from footfall.sources.change_log import log_changes
 from footfall.sources.tables import MARKETING_EVENTS
 from footfall.streaming.job import StreamJob, Until, cached
 from footfall.streaming.sliding import BACKLOG_INTERVAL, SlidingCounter
@@ -35,6 +35,7 @@ def run_channel_counts(
         "channel_counts",
         counter.hold(job, events, behavior_is_not(UNINSTALL), delay_ms),
         lambda released: label_channel_counts(counter.totals(released).per_window(), window),
+        F.col("window_end").try_cast("date"),
     )
     return job.read("channel_counts", CHANNEL_COUNTS_SCHEMA)
 
@@ -48,16 +49,16 @@ def channel_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANNEL_COUNTS_JOB_SQL = CHANNEL_COUNTS_SQL
 
 
-def run_install_state(job: StreamJob, source: str, buckets: int = 16) -> DataFrame:
+def run_install_state(job: StreamJob, source: str, slots: int = 16) -> DataFrame:
     """Keep each app user's current install state from marketing events that arrive in any order.
 
-    The state is the table ``install_state`` itself, which is divided into ``buckets`` by user and is
-    returned. Merging keeps the newest fact, so neither late events nor replayed batches can harm it.
+    Each micro-batch adds only its own users to the table ``install_state``, which is compacted every ``slots``
+    batches. ``current_install_state`` reduces that table to one row per user, which is what is returned. Merging
+    keeps the newest fact, so neither late events nor replayed batches can harm it.
     """
-    job.pin(buckets=buckets)
+    job.pin(slots=slots)
     events = job.stream_table(source, MARKETING_EVENTS)
     states = events.where(filled("user_id", "event_ms") & behavior_is(INSTALL, UNINSTALL)).select(
-        F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket"),
         "user_id",
         behavior_is(INSTALL).alias("installed"),
         "channel",
@@ -66,27 +67,30 @@ def run_install_state(job: StreamJob, source: str, buckets: int = 16) -> DataFra
     )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(_newest_states(batch)) as changes:
-            upsert(changes, job.path("install_state"), "bucket", lambda old, new: _newest_states(old.unionByName(new)))
-            job.echo(changes.drop("bucket"))
+        with cached(current_install_state(batch)) as changes:
+            log_changes(changes, job.path("install_state"), batch_id, current_install_state, slots)
+            job.echo(changes)
 
     job.run_with(states, deliver)
-    return job.read("install_state", INSTALL_STATE_SCHEMA)
+    return current_install_state(job.read("install_state", INSTALL_STATE_SCHEMA))
 
 
-def _newest_states(states: DataFrame) -> DataFrame:
-    """One row per user: the latest, then an uninstall before an install, then the first channel, null last."""
+def current_install_state(states: DataFrame) -> DataFrame:
+    """One row per user from the table that the install-state job writes.
+
+    The latest state wins, then an uninstall before an install, then the first channel, null last.
+    """
     precedence = F.struct(
         F.bitwise_not("changed_ms").alias("age"), "installed", F.isnull("channel").alias("unknown"), "channel"
     )
     return (
-        states.groupBy("bucket", "user_id")
+        states.groupBy("user_id")
         .agg(
             F.min(precedence).alias("newest"),
             F.max("changed_ms").alias("changed_ms"),
             F.min("first_install_ms").alias("first_install_ms"),
         )
-        .select("bucket", "user_id", "newest.installed", "newest.channel", "changed_ms", "first_install_ms")
+        .select("user_id", "newest.installed", "newest.channel", "changed_ms", "first_install_ms")
     )
 
 

@@ -41,8 +41,8 @@ def _deliver_ranking(
 ) -> None:
     with cached(top_per_window(counts, layout.key, top)) as ranking:
         reports = render_reports(ranking, layout)
-        job.append("ranking", ranking, batch_id)
-        job.append("reports", reports, batch_id)
+        job.append("ranking", ranking, batch_id, window_date())
+        job.append("reports", reports, batch_id, window_date())
         job.echo(reports.orderBy("window_end").select("report"), label)
 
 
@@ -63,7 +63,7 @@ def run_hot_items(
     def deliver(released: DataFrame, batch_id: int) -> None:
         counts = counter.totals(released)
         with cached(counts.rows):
-            job.append("item_counts", counts.per_window(), batch_id, window_date())
+            job.append("item_counts", counts.per_window(), batch_id, window_date(), bulky=True)
             job.echo(counts.per_window(), "agg")
             _deliver_ranking(job, counts, batch_id, ITEM_REPORT, top, "result")
 
@@ -100,13 +100,14 @@ def run_hot_items_from_topic(
 
     Writes and returns the table ``ranking``.
     """
-    messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
+    messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options)
     events = job.accept(parse_behavior(message_lines(messages, topic)))
     counter = SlidingCounter(window, ["item_id"], publish_every)
     job.run_into(
         "ranking",
         counter.hold(job, events, is_view(), delay_ms),
         lambda released: top_per_window(counter.totals(released), "item_id", top),
+        window_date(),
     )
     return job.read("ranking", ITEM_RANKING_SCHEMA)
 
@@ -136,7 +137,7 @@ def run_hot_urls(
     URLs that match the pattern ``skip_urls`` only advance time. Writes the tables ``ranking`` and
     ``reports``, and returns the first.
     """
-    messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options.batch_limit)
+    messages = stream_messages(job.spark, source, [topic], starting_offsets, job.options)
     requests = job.accept(parse_access_log(message_lines(messages, topic)))
     counter = SlidingCounter(window, ["url"], publish_every)
 

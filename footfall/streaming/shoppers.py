@@ -9,8 +9,8 @@ from footfall.functions.predicates import BUY, CART, VIEW, behavior_is, filled
 from footfall.functions.times import DAY, HOUR, MICROS_PER_MS, MINUTE, epoch_ms, event_date, later, period_end
 from footfall.operators.sequences import VISIT_GAP
 from footfall.sources.tables import BEHAVIOR_EVENTS
-from footfall.streaming.event_time import CLOCK, group_until, keep_after_watermark, timed_by
-from footfall.streaming.job import StreamJob, Until
+from footfall.streaming.event_time import CLOCK, END_OF_INPUT_MS, group_until, keep_after_watermark, timed_by
+from footfall.streaming.job import StreamJob
 from footfall.streaming.sliding import BACKLOG_INTERVAL
 
 SESSIONS_SCHEMA = (
@@ -21,16 +21,22 @@ ABANDONED_CARTS_SCHEMA = "user_id bigint, item_id bigint, carted_at timestamp, d
 
 # Exactly 2,000 years, so that dates and times of day stay the same.
 _CLOCK_LEAD = 730_485 * DAY
+# Sessions that touch are merged. At twice the rate, a cart's one microsecond touches no other instant.
+_CART_CLOCK_RATE = 2
+# After every date up to the year 9999 on that clock, and before the end of input.
+_LAST_SESSION_MS = END_OF_INPUT_MS * 9 // 10
 
 
-def _with_session_clock(job: StreamJob, events: DataFrame, delay_ms: int) -> DataFrame:
+def _with_session_clock(job: StreamJob, events: DataFrame, delay_ms: int, rate: int = 1) -> DataFrame:
     """Watermark events for session windows, keeping their real time as ``happened_at``.
 
     A watermark starts at the epoch, so a session that ends before 1970 would be late from the outset.
-    Here ``event_time``, and with it the watermark that Spark reports, therefore runs 2,000 years ahead.
+    Here ``event_time``, and with it the watermark that Spark reports, therefore runs 2,000 years ahead,
+    and ``rate`` times as fast.
     """
-    ahead = {"happened_at": F.col("event_time"), "event_time": later(F.col("event_time"), _CLOCK_LEAD)}
-    return job.with_watermark(events.withColumns(ahead), delay_ms)
+    clock = F.timestamp_micros(F.unix_micros(later(F.col("event_time"), _CLOCK_LEAD)) * rate)
+    ahead = events.withColumns({"happened_at": F.col("event_time"), "event_time": clock})
+    return job.with_watermark(ahead, delay_ms * rate)
 
 
 def run_visitor_sessions(job: StreamJob, source: str, gap_ms: int = VISIT_GAP, delay_ms: int = 0) -> DataFrame:
@@ -51,7 +57,7 @@ def run_visitor_sessions(job: StreamJob, source: str, gap_ms: int = VISIT_GAP, d
             F.count_if(behavior_is(BUY)).alias("purchases"),
         )
     )
-    job.run_into("sessions", sessions.drop("session_window"), date=event_date("first_time"))
+    job.run_into("sessions", sessions.drop("session_window"), date=event_date("first_time"), bulky=True)
     return job.read("sessions", SESSIONS_SCHEMA)
 
 
@@ -99,7 +105,7 @@ def run_view_purchase_match(
     held = group_until(copies, "publish_at", "user_id", "item_id", "micros").agg(
         F.bool_or(behavior_is(VIEW)).alias("viewed"), F.bool_or(behavior_is(BUY)).alias("bought")
     )
-    job.run_into("matches", held.drop(CLOCK), lambda released: _match_views(released, lookback_ms))
+    job.run_into("matches", held.drop(CLOCK), lambda closed: _match_views(closed, lookback_ms), event_date("bought_at"))
     return job.read("matches", MATCHES_SCHEMA)
 
 
@@ -155,27 +161,38 @@ def run_abandoned_carts(job: StreamJob, source: str, patience_ms: int = 2 * HOUR
     cart merges into a purchase's session; an abandoned one stays alone and is released as soon as time
     passes its deadline. Unlike a join, this never pairs carts with purchases.
 
-    The end of input passes every deadline, so run only until caught up to keep recent carts waiting.
-    Writes and returns the table ``abandoned_carts``.
+    The end of input raises no alert on a cart whose deadline no event has passed. Writes and returns the
+    table ``abandoned_carts``.
     """
-    job.pin(patience_ms=patience_ms)
-    events = keep_after_watermark(_with_session_clock(job, _item_events(job, source), delay_ms), behavior_is(CART, BUY))
-    is_cart, time = behavior_is(CART), F.col("event_time")
-    length = F.when(is_cart, "1 microsecond").otherwise(f"{patience_ms} milliseconds")
+    job.pin(patience_ms=patience_ms, clock_rate=_CART_CLOCK_RATE)
+    events = keep_after_watermark(_with_session_clock(job, _item_events(job, source), delay_ms, _CART_CLOCK_RATE))
+    is_cart, is_own, time = behavior_is(CART), F.col("is_own"), F.col("event_time")
+    patience = patience_ms * _CART_CLOCK_RATE
+    # Every event also joins one session without a user, which only the end of input closes.
+    roles = F.when(behavior_is(CART, BUY), F.lit([True, False])).otherwise(F.lit([False]))
+    opens = F.when(~is_own, F.timestamp_millis(F.lit(_LAST_SESSION_MS))).when(is_cart, later(time, patience))
+    length = F.when(is_own & ~is_cart, f"{patience} milliseconds").otherwise("1 microsecond")
+    keys = {name: F.when(is_own, F.col(name)) for name in ("user_id", "item_id")}
     sessions = (
-        timed_by(events, F.when(is_cart, later(time, patience_ms)).otherwise(time))
-        .groupBy("user_id", "item_id", F.session_window(CLOCK, length))
-        .agg(F.min("happened_at").alias("carted_at"), F.bool_and(is_cart).alias("abandoned"))
+        timed_by(events.withColumn("is_own", F.explode(roles)).withColumns(keys), opens.otherwise(time))
+        .groupBy(*keys, F.session_window(CLOCK, length))
+        .agg(F.max("happened_at").alias("latest"), F.bool_and(is_cart | ~is_own).alias("unsettled"))
     )
-    deadline = later(F.col("carted_at"), patience_ms).alias("deadline")
-    job.run_into("abandoned_carts", sessions.where("abandoned").select("user_id", "item_id", "carted_at", deadline))
+
+    def overdue(released: DataFrame) -> DataFrame:
+        [(last_event,)] = released.where(F.isnull("user_id")).agg(F.max(F.unix_micros("latest"))).collect()
+        carts = released.where(filled("user_id")).select(
+            *keys, F.col("latest").alias("carted_at"), later(F.col("latest"), patience_ms).alias("deadline")
+        )
+        return carts if last_event is None else carts.where(F.unix_micros("deadline") < last_event)
+
+    job.run_into("abandoned_carts", sessions.where("unsettled"), overdue, event_date("deadline"))
     return job.read("abandoned_carts", ABANDONED_CARTS_SCHEMA)
 
 
 def abandoned_carts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts not bought within two hours, from a replay of the shop's archive."""
-    job = StreamJob.replay(spark, "abandoned-carts", Until.CAUGHT_UP)
-    return run_abandoned_carts(job, BEHAVIOR_EVENTS.path(data_dir))
+    return run_abandoned_carts(StreamJob.replay(spark, "abandoned-carts"), BEHAVIOR_EVENTS.path(data_dir))
 
 
 ABANDONED_CARTS_STREAM_SQL = f"""

@@ -128,10 +128,10 @@ class Inbox:
         self._opened = time.time()
         os.mkdir(self.source)
 
-    def add_lines(self, *lines: str) -> None:
+    def add_lines(self, *lines: str, age_days: int = 0) -> None:
         draft = self.root / "arriving"
         draft.write_text("".join(f"{line}\n" for line in lines))
-        self._deliver(draft, "txt")
+        self._deliver(draft, "txt", age_days)
 
     def add_rows(self, table: tables.Table, *rows: Sequence) -> None:
         draft = self.root / "arriving"
@@ -152,7 +152,7 @@ class Inbox:
         """How many rows the job's last stateful step holds."""
         return self.spark.read.format("statestore").load(str(self.root / "restart" / "results")).count()
 
-    def _deliver(self, draft: Path, extension: str) -> None:
+    def _deliver(self, draft: Path, extension: str, age_days: int = 0) -> None:
         self._arrived += 1
-        os.utime(draft, (self._opened + self._arrived,) * 2)
+        os.utime(draft, (self._opened + self._arrived - age_days * 86_400,) * 2)
         draft.rename(f"{self.source}/{self._arrived}.{extension}")

@@ -1,12 +1,15 @@
 """Text files, broker records, upserts and scratch space."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from footfall.cli import main
+from footfall.session import changed_settings
 from footfall.sources import files, scratch, sinks, topics
 from footfall.sources.lines import list_files, read_lines
-from footfall.sources.tables import LINES_SCHEMA, TOPIC_MESSAGES, read_output
+from footfall.sources.tables import LINES_SCHEMA, TOPIC_MESSAGES, StreamReading, Table, read_output
 from tests.support import at, data_files, fetch, frame
 
 
@@ -20,6 +23,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert found == [(name, *numbered) for name, lines in texts.items() for numbered in enumerate(lines, 1)]
 
 
+def test_numbering_lines_shuffles_no_text(spark, inbox, capsys):
+    inbox.add_lines("a", "b")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read_lines(spark, inbox.source).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert "Sort" not in plan
+
+
 def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     (tmp_path / "new 100%.csv").write_text("x\n")
     # Made up and corrupted on purpose: opening this file would fail the read.
@@ -29,7 +42,8 @@ def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
 
 
 def test_broker_options():
-    assert topics.consumer_options("kafka://one:9092,two:9092", ["a", "b"], "latest", 500) == {
+    reading = StreamReading(batch_limit=500)
+    assert topics.consumer_options("kafka://one:9092,two:9092", ["a", "b"], "latest", reading) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "a,b",
         "startingOffsets": "latest",
@@ -38,6 +52,43 @@ def test_broker_options():
     assert "subscribePattern" in topics.consumer_options("kafka://one:9092", [], "earliest")
     assert topics.producer_options("kafka://one:9092") == {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "all"}
     assert not topics.is_broker("/data/messages")
+    with pytest.raises(ValueError, match="name=value"):
+        topics.producer_options("kafka://one:9092", ["kafka.acks"])
+
+
+def test_publishing_to_a_broker_passes_client_options_and_counts_no_lines(spark, inbox):
+    sent = []
+
+    def stub_writer(records):
+        sent.append((fetch(records), writer := mock.Mock()))
+        return writer
+
+    inbox.add_lines("a", "b")
+    command = ["load", "publish", "--source", inbox.source, "--topic", "t", "--destination", "kafka://one:9092"]
+    with mock.patch.object(type(spark.range(0)), "write", property(stub_writer)):
+        main([*command, "--client-options", "kafka.client.id=a=b"], spark)
+    [(records, writer)] = sent
+    assert records == [("t", None, b"a"), ("t", None, b"b")]
+    options = {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "all", "kafka.client.id": "a=b"}
+    assert writer.mock_calls == mock.call.format("kafka").options(**options).save().call_list()
+
+
+def test_a_job_reads_a_broker_with_the_given_client_options(spark, inbox, tmp_path):
+    records = Table("records", "topic string, value binary, partition int, offset bigint, timestamp timestamp")
+    inbox.add_rows(records, ("t", b"line", 3, 40, at(0)))
+    reader = mock.Mock()
+    load = reader.format.return_value.options.return_value.load
+    load.return_value = spark.readStream.schema(records.schema).parquet(inbox.source)
+    places = ["--source", "kafka://one:9092", "--output", inbox.output, "--restart", str(tmp_path / "restart")]
+    options = "--until caught-up --topics t --client-options kafka.group.id=web minPartitions=8".split()
+    with mock.patch.object(type(spark), "readStream", reader):
+        main(["stream", "topic-landing", *places, *options], spark)
+
+    expected = {"kafka.bootstrap.servers": "one:9092", "startingOffsets": "earliest", "subscribe": "t"}
+    expected |= {"kafka.group.id": "web", "minPartitions": "8"}
+    assert reader.mock_calls == mock.call.format("kafka").options(**expected).load().call_list()
+    landed = inbox.job().read("messages", "partition_no bigint, msg_offset bigint, line_text string")
+    assert fetch(landed) == [(3, 40, "line")]
 
 
 def test_lines_survive_the_trip_through_broker_records(spark):

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +57,24 @@ def test_with_a_batch_limit_the_end_of_input_comes_after_every_file(inbox, caplo
         run_page_views(inbox.job(), inbox.source)
 
 
+def test_a_run_that_stops_before_its_first_batch_closes_no_window_early(inbox):
+    for hour in range(5):
+        inbox.add_lines(shop_line(hour * 3600))
+    with mock.patch.object(StreamJob, "_run_queries", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run_page_views(inbox.job(Until.END_OF_INPUT), inbox.source)
+    counts = fetch(run_page_views(inbox.job(Until.END_OF_INPUT, batch_limit=1), inbox.source))
+    assert counts == [(ms(hour * 3600), "pv", 1) for hour in range(1, 6)]
+
+
+@pytest.mark.parametrize(("max_file_age_ms", "views"), [(None, 2), (86_400_000, 1)])
+def test_a_file_with_an_old_modification_time_is_skipped_only_on_request(inbox, max_file_age_ms, views):
+    inbox.add_lines(shop_line(1))
+    run_page_views(inbox.job(), inbox.source)
+    inbox.add_lines(shop_line(2), age_days=30)
+    job = inbox.job(Until.END_OF_INPUT, max_file_age_ms=max_file_age_ms)
+    assert fetch(run_page_views(job, inbox.source)) == [(ms(3600), "pv", views)]
+
+
 def test_failing_on_invalid_lines_includes_those_that_are_no_views(spark, inbox):
     inbox.add_lines(shop_line(1), "1, 2,3,buy,4")
     with pytest.raises(StreamingQueryException, match="invalid input.*1, 2,3,buy,4"):

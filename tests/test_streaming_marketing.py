@@ -1,8 +1,11 @@
 """The marketing jobs on input that arrives bit by bit. Each call of a job is a restart."""
 
+import pytest
+
+from footfall.sources import change_log
 from footfall.sources.tables import MARKETING_EVENTS
 from footfall.streaming import marketing
-from tests.support import crash_after, fetch, ms
+from tests.support import crash_after, data_files, fetch, frame, ms
 
 
 def test_uninstalls_close_channel_windows_without_being_counted(inbox):
@@ -29,7 +32,40 @@ def test_an_older_event_never_overwrites_newer_install_state(inbox):
     marketing.run_install_state(inbox.job(), inbox.source)
 
     inbox.add_rows(MARKETING_EVENTS, ("a", "INSTALL", "x", 10), ("a", "INSTALL", "x", 50), ("b", "INSTALL", "y", 50))
-    with crash_after(marketing, "upsert"):
+    with crash_after(marketing, "log_changes"):
         marketing.run_install_state(inbox.job(), inbox.source)
     states = fetch(marketing.run_install_state(inbox.job(), inbox.source))
     assert states == [("a", False, None, 50, 10), ("b", True, "y", 50, 50), ("c", True, "x", 5, 5)]
+
+
+def test_a_small_batch_leaves_the_stored_install_states_untouched(spark, inbox):
+    inbox.add_rows(MARKETING_EVENTS, *((str(user), "INSTALL", "x", 1) for user in range(5_000)))
+    marketing.run_install_state(inbox.job(), inbox.source)
+    stored = data_files(inbox.output)
+
+    inbox.add_rows(MARKETING_EVENTS, *((str(user), "UNINSTALL", "x", 2) for user in range(100)))
+    marketing.run_install_state(inbox.job(), inbox.source)
+    assert stored < data_files(inbox.output)
+    table = spark.read.parquet(f"{inbox.output}/install_state")
+    assert table.count() == 5_100
+    assert fetch(marketing.current_install_state(table).groupBy("installed").count()) == [(False, 100), (True, 4_900)]
+
+
+def test_a_change_log_stays_small_and_survives_losing_the_slot_that_it_writes(spark, tmp_path, monkeypatch):
+    def log(batch_id):
+        changes = frame(spark, "key bigint", [(batch_id,)])
+        change_log.log_changes(changes, str(tmp_path), batch_id, lambda rows: rows.distinct(), slots=2)
+
+    def lose_the_slot(rows, *_):
+        for file in data_files(tmp_path / "level={}/slot={}".format(*rows.select("level", "slot").first())):
+            file.unlink()
+        raise RuntimeError("staged crash")
+
+    batch_ids = [0, 1, 3, 4, 8, 9, 10]
+    for batch_id in batch_ids:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged crash"):
+            patch.setattr(change_log, "replace_partitions", lose_the_slot)
+            log(batch_id)
+        log(batch_id)
+    assert {key for (key,) in fetch(spark.read.parquet(str(tmp_path)).select("key"))} == set(batch_ids)
+    assert len({file.parent for file in data_files(tmp_path)}) == 5

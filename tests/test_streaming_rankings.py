@@ -9,7 +9,7 @@ from footfall.operators.windows import SlidingWindow
 from footfall.sources.tables import BEHAVIOR_LINES, MARKETING_EVENTS, TOPIC_MESSAGES
 from footfall.streaming import marketing, rankings
 from footfall.streaming.job import Until
-from tests.support import assert_matches_sql, connect, fetch, log_line, ms, shop_line
+from tests.support import assert_matches_sql, connect, data_files, fetch, log_line, ms, shop_line
 
 TEN_BY_FIVE = SlidingWindow(10_000, 5_000)
 
@@ -30,6 +30,8 @@ def test_hot_items_closes_windows_by_event_time_and_feeds_all_outputs(inbox, cap
     )
     assert fetch(job.read("reports", rankings.REPORTS_SCHEMA)) == [(ms(300), report)]
     assert fetch(job.read("quarantine", "line_text string, reason string")) == [("not a shop line", "fields")]
+    for table in ("ranking", "reports"):
+        assert len(data_files(f"{inbox.output}/{table}/event_date=2024-01-01")) == 1
     printed = capsys.readouterr().out
     assert f"result> {report}" in printed
     assert f"agg> {ms(300)},400,1\n" in printed

@@ -40,5 +40,4 @@ def test_several_uncached_micro_batches_agree_with_the_sql(inbox, data_dir, duck
         inbox.add_rows(table, *rows[piece * len(rows) // PIECES : (piece + 1) * len(rows) // PIECES])
 
     monkeypatch.setattr(job, "cached", nullcontext)
-    until = Until.CAUGHT_UP if run is shoppers.run_abandoned_carts else Until.END_OF_INPUT
-    assert_matches_sql(run(inbox.job(until, batch_limit=1), inbox.source), duck, sql)
+    assert_matches_sql(run(inbox.job(Until.END_OF_INPUT, batch_limit=1), inbox.source), duck, sql)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 from footfall.sources.tables import ACCESS_EVENTS
 from footfall.streaming import clients, intake, shoppers
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import StreamJob, Until
 from tests.support import at, crash_after, fetch, ms, shop_event
 
 
@@ -39,6 +39,19 @@ def test_a_cart_is_abandoned_only_once_time_has_passed_its_deadline(inbox):
     assert run() == [(1, 1, at(10), at(7210)), (3, 1, at(10), at(7210))]
 
 
+def test_carts_are_judged_to_the_microsecond_and_not_by_the_end_of_input(inbox):
+    tick, last = 1e-6, 9_000
+    carts = [(1, 10), (1, 10 + tick), (2, 10), (3, 10), (4, last - 7200 - tick), (5, last - 7200), (6, last - 10)]
+    inbox.add_events(
+        *(shop_event(second, user, behavior="cart") for user, second in carts),
+        shop_event(7210 + tick, 2, behavior="buy"),
+        shop_event(7210, 3, behavior="buy"),
+        shop_event(last, 9),
+    )
+    alerts = fetch(shoppers.run_abandoned_carts(inbox.job(Until.END_OF_INPUT), inbox.source))
+    assert alerts == [(user, 1, at(second), at(second + 7200)) for user, second in carts if user in (1, 2, 4)]
+
+
 def test_a_burst_is_reported_when_its_window_closes(inbox):
     def requests(ip, second, *urls):
         return [(ip, "-", at(second), "GET", url) for url in urls]

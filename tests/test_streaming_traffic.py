@@ -1,6 +1,10 @@
 """The traffic and visitor jobs on input that arrives bit by bit. Each call of a job is a restart."""
 
 import random
+from unittest import mock
+
+import numpy as np
+import pandas as pd
 
 from footfall.functions.bitmaps import Bitmap
 from footfall.plans.bitmap_counts import find_repeat_views
@@ -65,15 +69,29 @@ def test_repeat_views_forget_closed_hours_and_ignore_their_late_views(inbox):
     assert run() == [(ms(HOUR), str(2**63 - 1)), (ms(2 * HOUR), "7")]
 
 
-def test_a_shard_that_comes_in_many_pieces_finds_the_same_repeats_as_a_backfill(spark, inbox):
+def test_a_range_that_comes_in_many_pieces_finds_the_same_repeats_as_a_backfill(spark, inbox):
     rng = random.Random(9)
     views = [shop_event(rng.randrange(2 * HOUR), rng.randrange(400)) for _ in range(1000)]
     inbox.add_events(*views)
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        streamed = fetch(bitmap_visitors.run_repeat_views(inbox.job(), inbox.source, Bitmap(256), shards=1))
+        streamed = fetch(bitmap_visitors.run_repeat_views(inbox.job(), inbox.source, Bitmap(256), range_words=2))
     assert streamed == fetch(find_repeat_views(frame(spark, BEHAVIOR_EVENTS.schema, views), Bitmap(256)))
 
 
+def test_a_range_holds_back_no_viewers_and_its_state_stays_within_its_words():
+    def pieces():
+        for first in range(0, 64 * 1024, 1024):
+            handed.append(first)
+            offsets = np.arange(first, first + 1024)
+            yield pd.DataFrame({"window_end": 1, "offset": offsets, "earliest": 0, "user_id": offsets, "views": 1})
+
+    handed, state = [], mock.Mock(getOption=None, hasTimedOut=False, **{"getCurrentWatermarkMs.return_value": 0})
+    for number, tested in enumerate(bitmap_visitors.range_tracker(1024)((ms(HOUR), 0), pieces(), state), 1):
+        assert (len(handed), len(tested), tested["was_set"].sum()) == (number, 1024, 0)
+    [(places, words)] = state.update.call_args.args
+    assert (len(places), words) == (4 * 1024, b"\xff" * 8 * 1024)
+
+
 def test_day_to_date_figures_come_hourly_and_start_afresh_at_midnight(inbox):
     monday, tuesday = at(0).date(), at(DAY).date()
     inbox.add_events(shop_event(1, 1), shop_event(2, 1), shop_event(3, None), shop_event(HOUR, 1))
