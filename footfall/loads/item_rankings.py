@@ -17,9 +17,9 @@ from footfall.operators.ranking import TOP_ITEMS, top_per_window
 from footfall.operators.window_totals import sum_ranges
 from footfall.operators.windows import ITEM_WINDOW
 from footfall.plans.items import HOT_ITEMS_SQL
-from footfall.sources.lines import LineFormat, read_lines
+from footfall.sources.lines import LineFormat, list_files, read_lines
 from footfall.sources.scratch import materialize, scratch_path
-from footfall.sources.sinks import append_partitions, partition_values, replace_partitions, replacing, upsert
+from footfall.sources.sinks import partition_values, replace_partitions, replacing, upsert
 from footfall.sources.tables import BEHAVIOR_EVENTS, BEHAVIOR_LINES, read_output, read_parquet, read_partitions
 from footfall.sql_fragments import ITEM_WINDOWS_SQL, TRIMMED_SHOP_EVENTS_SQL, top_n_sql, views_sql, window_counts_sql
 
@@ -50,26 +50,39 @@ def run_rankings_refresh(
     """Correct the stored rankings for the views in shop CSV lines that ``archive`` does not hold.
 
     ``archive`` is the table that the rankings were built from. Returns the rewritten ranks, each with the
-    item and count that held it before. A file that is offered again counts once.
+    item and count that hold it by the archive's views alone. A file that is offered again replaces its own
+    counts. A window that thereby loses all its views keeps one stored row, which has no rank.
     """
+    table = f"{output}/pane_counts"
     events = accept_lines(parse_behavior(read_lines(spark, source, line_format)), f"{output}/quarantine", on_invalid)
-    new_panes = materialize(_new_panes(events, read_parquet(spark, archive, BEHAVIOR_EVENTS.schema)), "new-panes")
-    append_partitions(new_panes, f"{output}/pane_counts", "event_date")
+    offered = _new_panes(events, read_parquet(spark, archive, BEHAVIOR_EVENTS.schema))
+    withdrawn = _stored_panes(table, list_files(spark, source, line_format)).withColumn("cnt", F.lit(0))
+    new_panes = offered.unionByName(withdrawn).groupBy(offered.drop("cnt").columns).agg(F.sum("cnt").alias("cnt"))
+    new_panes = materialize(new_panes, "new-panes")
+    upsert(new_panes, table, "event_date", replacing(["file_name"]))
 
     nearby = materialize(_panes_around(new_panes), "nearby-panes")
-    dates = partition_values(nearby, "event_date")
-    panes = read_partitions(spark, f"{output}/pane_counts", PANE_COUNTS_SCHEMA, "event_date", dates)
-    # A file that was offered before has left the same rows twice.
-    counts = panes.join(nearby, "pane_end", "left_semi").distinct()
-    touched = nearby.where("is_touched").select(F.col("pane_end").alias("window_end"))
-    ranking = _rank(counts).join(touched, "window_end", "left_semi")
-
-    before = read_partitions(spark, f"{output}/rankings", RANKINGS_SCHEMA, "event_date", dates).select(
-        "window_end", "rnk", F.col("item_id").alias("old_item_id"), F.col("cnt").alias("old_cnt")
+    panes = read_partitions(spark, table, PANE_COUNTS_SCHEMA, "event_date", partition_values(nearby, "event_date"))
+    counts = panes.join(nearby, "pane_end", "left_semi")
+    old_names = {"item_id": "old_item_id", "cnt": "old_cnt"}
+    archived = _rank(counts.where(F.isnull("file_name"))).withColumnsRenamed(old_names)
+    changes = materialize(
+        nearby.where("is_touched")
+        .select(F.col("pane_end").alias("window_end"), "event_date")
+        .join(_rank(counts), ["window_end", "event_date"], "left")
+        .join(archived, ["window_end", "rnk", "event_date"], "left"),
+        "ranking-changes",
     )
-    changes = materialize(ranking.join(before, ["window_end", "rnk"], "left"), "ranking-changes")
-    upsert(changes.select(ranking.columns), f"{output}/rankings", "event_date", replacing(["window_end"]))
-    return changes.drop("event_date")
+    upsert(changes.drop(*old_names.values()), f"{output}/rankings", "event_date", replacing(["window_end"]))
+    return changes.where(F.isnotnull("rnk")).drop("event_date")
+
+
+def _stored_panes(table: str, names: DataFrame) -> DataFrame:
+    """The counts that earlier refreshes took from the files in ``names``."""
+    spark = names.sparkSession
+    origins = read_output(spark, table, "file_name string, event_date date").where(F.isnotnull("file_name")).distinct()
+    dates = partition_values(origins.join(names, "file_name", "left_semi"), "event_date")
+    return read_partitions(spark, table, PANE_COUNTS_SCHEMA, "event_date", dates).join(names, "file_name", "left_semi")
 
 
 def _pane_end() -> Column:

@@ -30,26 +30,38 @@ def test_ingest_splits_lines_by_validity_and_date_and_can_be_rerun(spark, inbox)
     assert [row[1:] for row in first] == [(1, *shop_event(1)), (3, *shop_event(DAY))]
     assert fetch(ingest.run_behavior_ingest(spark, f"{inbox.source}/1.txt", inbox.output)) == first
 
-    dates = {folder.name for folder in Path(inbox.output, ingest.ACCEPTED).iterdir()}
+    dates = {folder.name for folder in Path(inbox.output).glob("event_date=2*")}
     assert dates == {"event_date=2024-01-01", "event_date=2024-01-02"}
-    quarantined = read_output(spark, f"{inbox.output}/{ingest.QUARANTINED}", ingest.QUARANTINE_SCHEMA)
+    quarantined = ingest.read_ingested(spark, inbox.output, ingest.QUARANTINED, ingest.QUARANTINE_SCHEMA)
     assert fetch(quarantined) == [(first[0][0], 2, "broken", "fields")]
 
     inbox.add_lines(shop_line(2))
     assert ingest.run_behavior_ingest(spark, f"{inbox.source}/2.txt", inbox.output).count() == 3
 
 
+def test_a_corrected_file_replaces_all_its_rows_however_its_path_is_spelled(spark, inbox):
+    inbox.add_lines(shop_line(1), "broken", shop_line(DAY))
+    inbox.add_lines(shop_line(DAY + 5), "still broken")
+    ingest.run_behavior_ingest(spark, inbox.source, inbox.output)
+    Path(inbox.source, "1.txt").write_text("\n".join(map(shop_line, (1, 2, 3))))
+    for source in (f"{inbox.source}/1.txt", f"{inbox.source}/*.txt"):
+        accepted = ingest.run_behavior_ingest(spark, source, inbox.output)
+        assert fetch(accepted.select("event_time", "line_no")) == [(at(1), 1), (at(2), 2), (at(3), 3), (at(DAY + 5), 1)]
+        quarantined = ingest.read_ingested(spark, inbox.output, ingest.QUARANTINED, "line_text string")
+        assert fetch(quarantined) == [("still broken",)]
+
+
 def test_a_failing_ingest_writes_nothing(spark, inbox):
     inbox.add_lines(log_line(1, "/a"), "broken")
     with pytest.raises(SparkRuntimeException, match='"line_no":2,"line_text":"broken"'):
         ingest.run_access_log_ingest(spark, inbox.source, inbox.output, OnInvalid.FAIL)
-    assert not Path(inbox.output, ingest.ACCEPTED).exists()
+    assert not data_files(inbox.output)
 
 
 def test_published_lines_can_be_read_by_a_topic_job(spark, inbox, tmp_path):
     inbox.add_lines(shop_line(1, item=5), "", shop_line(1, item=5), shop_line(300))
-    for _ in range(2):
-        publish.run_publish(spark, inbox.source, "hotitems", str(tmp_path / "topic"))
+    for source in (inbox.source, f"{inbox.source}/*.txt"):
+        publish.run_publish(spark, source, "hotitems", str(tmp_path / "topic"))
     assert fetch(run_hot_items_from_topic(inbox.job(), str(tmp_path / "topic"))) == [(ms(300), 1, 5, 2)]
 
 
@@ -110,3 +122,21 @@ def test_refreshed_rankings_equal_a_full_rebuild(spark, inbox, typed_table):
     stored = read_output(spark, f"{inbox.output}/rankings", item_rankings.RANKINGS_SCHEMA).drop("event_date")
     assert fetch(stored) == fetch(rank_items(frame(spark, BEHAVIOR_EVENTS.schema, everything)))
     assert data_files(f"{inbox.output}/rankings/event_date=2024-01-06") == far_day
+
+
+def test_a_file_that_is_offered_again_replaces_its_own_counts(spark, inbox, typed_table):
+    def refresh(views):
+        Path(inbox.source, "1.txt").write_text("\n".join([shop_line(0, behavior="buy"), *views]))
+        return fetch(item_rankings.run_rankings_refresh(spark, inbox.source, typed, inbox.output))
+
+    typed = typed_table(shop_event(0))
+    item_rankings.run_rankings_build(spark, typed, inbox.output)
+    first = refresh([shop_line(1, item=4)] * 2)
+    assert first[0] == (ms(300), 1, 4, 2, 1, 1)
+    assert refresh([shop_line(1, item=4)] * 2) == first
+    assert spark.read.parquet(f"{inbox.output}/pane_counts").count() == 2
+    assert refresh([*[shop_line(1, item=4)] * 3, shop_line(DAY)])[0] == (ms(300), 1, 4, 3, 1, 1)
+
+    refresh([])
+    stored = read_output(spark, f"{inbox.output}/rankings", item_rankings.RANKINGS_SCHEMA).drop("event_date")
+    assert fetch(stored.where("rnk > 0")) == fetch(rank_items(spark.read.parquet(typed)))
