@@ -124,3 +124,19 @@ def judge_urls(
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule or scores."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+FITTING_RULES_SQL = f"""
+WITH parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}')
+               AS host
+    FROM pages
+), rules AS (
+    SELECT unnest({list(RULES)}) AS rule, split_part(rule, '/', 1) AS suffix, rule[len(suffix) + 1:] AS prefix
+)
+SELECT page_id, host, path, (
+    SELECT arg_max(rule, len(rule)) FROM rules WHERE ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+) AS rule
+FROM parts
+"""
