@@ -8,18 +8,21 @@ room left, and pack those again.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from footfall.llm.batches import binary_array, enumerate_parts, offsets_of, text_slices
+from footfall.llm.byte_pairs import SPLIT_PATTERN
 from footfall.llm.corpus import doc_id, read_table, whole_text
 from footfall.llm.words import WordEncoder, tokenizer_file
 from footfall.operators.partitioning import spread
@@ -28,18 +31,40 @@ from footfall.sources.scratch import materialize_measured
 SEQUENCE_LENGTH = 2048
 
 _SLICE_BYTES = 2 << 20
-_WORDS_PER_CALL = 4_096
+_LONGEST_RANKED_WORD = 1_024
 _STAIRCASES = 20
 _PLACEMENT = "length long, partition long, bin long, offset long, partition_sequences long, partition_bound long"
 
 
-def _load_tokenizer(path: str | None) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path or tokenizer_file("byte_bpe_50k.json"))
-    splitter = tokenizer.pre_tokenizer
+def _word_encoding(path: str | None) -> Callable[[list[str]], pa.ListArray]:
+    """The function that gives the ids of words under the byte-level tokenizer in the JSON file at ``path``.
+
+    If merges create the ids in order and every token encodes to itself, merging by the rank of the joined bytes gives
+    the same ids. The tiktoken library does that three times as fast, as long as a word is not huge.
+    """
+    source = Path(path or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_str(source)
+    splitter, ids = tokenizer.pre_tokenizer, tokenizer.get_vocab(with_added_tokens=False)
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
     if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("packing needs a byte-level tokenizer that leaves the text unchanged")
-    return tokenizer
+    merged = ["".join(pair).replace(" ", "") for pair in json.loads(source)["model"]["merges"]]
+    if merged != sorted(merged, key=ids.get) or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
+        raise ValueError("packing needs a tokenizer whose ids are the ranks of its merges")
+
+    # The file spells a printable byte as itself, and the others as the characters from 256 on.
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = dict(zip(alphabet, sorted(range(256), key=lambda byte: chr(byte) not in alphabet), strict=True))
+    ranks = {bytes(map(byte_of.get, token)): ids[token] for token in (*alphabet, *merged)}
+    by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(word: str) -> list[int]:
+        if len(word) <= _LONGEST_RANKED_WORD:
+            return by_rank.encode_ordinary(word)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return lambda words: pa.array(map(encode, words), pa.list_(pa.int32()))
 
 
 def cut_pieces(
@@ -51,13 +76,7 @@ def cut_pieces(
     special token is ordinary text. A null or empty text is one piece that holds ``end_id``. Rows with null or
     repeated ids are documents like any other, other columns are ignored, and no rows give no rows.
     """
-    tokenizer = _load_tokenizer(tokenizer_path)
-
-    def encode_new(words: list[str]) -> pa.ListArray:
-        tokenizer.encode_special_tokens = True
-        lots = batched(words, _WORDS_PER_CALL)
-        ids = [word.ids for lot in lots for word in tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+    encode_new = _word_encoding(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(encode_new)

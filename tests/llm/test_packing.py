@@ -69,7 +69,7 @@ def test_exchanges_between_partitions_save_sequences(spark):
 
 
 def test_odd_rows_are_cut_packed_and_assembled(spark):
-    rows = [*ODD_DOCS, *((tokens, " a" * tokens) for tokens in (62, 63, 64, 127, 128))]
+    rows = [*ODD_DOCS, (1, "<|endoftext|>é" * 200), *((tokens, " a" * tokens) for tokens in (62, 63, 64, 127, 128))]
     packed = packing.pack(packing.cut_pieces(documents(spark, rows), capacity=64), 64)
     assert fetch(packed.select("doc_id", "piece", "start", "length", "ids")) == in_order(pieces_by_hand(rows, 64))
     sequences = dict(fetch(packing.assemble_sequences(packed)))
