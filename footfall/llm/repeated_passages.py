@@ -4,6 +4,7 @@
    anchors' suffixes are sorted, each with as much text on either side as its windows cover.
 2. Tasks sort those suffixes in runs, cut the runs at common splitters, and exchange them front-coded.
 3. The task of each range merges its runs with a loser tree, which also gives the common prefix of neighbours.
+   A run is cut into a bounded number of parts, so very many ranges are reached through a level of wider ones.
 4. Suffixes that share a gram are now adjacent. A window is repeated exactly if another of them agrees with it far
    enough to the right and to the left. Hashes only choose anchors; all matches are of real bytes.
 
@@ -13,17 +14,19 @@ frequent grams are the last choice as anchors, so the windows that overlap its e
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.batches import flat_bytes, sorted_groups, text_slices
 from footfall.llm.corpus import doc_id, read_table
@@ -38,6 +41,7 @@ _MOST_FREQUENT_GRAMS = 1 << 18
 _FREQUENT_BITS = 22
 _RANGE_BYTES = 16 << 20
 _MOST_RANGES = 1 << 20
+_MOST_CUTS = 4_096
 _SLICE_BYTES = 1 << 20
 _SLAB_BYTES = 1 << 16
 _RUN_ENTRIES = 1 << 16
@@ -45,7 +49,7 @@ _RESOLVED_TOGETHER = 1 << 14
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _COVER = pa.schema([("owner", pa.int64()), ("tag", pa.int64()), *_SPAN])
-_RUNS = pa.schema([("range", pa.int32()), ("numbers", pa.binary()), ("letters", pa.binary()), ("settled", pa.binary())])
+_RUNS = pa.schema([("task", pa.int32()), ("numbers", pa.binary()), ("letters", pa.binary()), ("settled", pa.binary())])
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,16 @@ class _Layout:
     frequent: np.ndarray
     splitters: Sequence[bytes]
 
+    @property
+    def ranges(self) -> int:
+        """The number of ranges, and of tasks in each level of the merge."""
+        return len(self.splitters) + 1
+
+    def widths(self) -> list[int]:
+        """How many neighbouring ranges count as one in each level, down to a single one in the last."""
+        levels = max(1, math.ceil(math.log(self.ranges, _MOST_CUTS)))
+        return [math.ceil(self.ranges ** (1 / levels)) ** level for level in reversed(range(levels))]
+
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     """A hash of the ``gram`` bytes, a power of two, from each position on."""
@@ -103,35 +117,45 @@ def _merged(cover: Iterable[Sequence[int]]) -> list[list[int]]:
     return merged
 
 
-def _cut_run(entries: list[Entry], layout: _Layout) -> pa.RecordBatch:
-    """Sort ``entries`` and cut them at the splitters. Those with a twin here are settled, and one of them is sent."""
-    entries.sort()
+def _cut_run(entries: Iterable[Entry], layout: _Layout, width: int) -> pa.RecordBatch:
+    """Sort ``entries`` and cut them every ``width`` ranges. Each part goes to the task of any one of its ranges.
+
+    Entries with a twin here are settled, and only one of them is sent on.
+    """
     distinct, twins = [], []
-    for (suffix, lead), equal in groupby(entries, itemgetter(0, 1)):
+    for (suffix, lead), equal in groupby(sorted(entries), itemgetter(0, 1)):
         first, *others = equal
         distinct.append(first)
         if others:
             twins += [(owner, tag, at - len(lead), at + len(suffix)) for _, _, owner, tag, at in (first, *others)]
 
-    codec, ranges, rows = RunCodec(), len(layout.splitters) + 1, []
-    for number, run in groupby(distinct, lambda entry: bisect_left(layout.splitters, entry[0][: layout.gram])):
-        numbers, letters = codec.encode(list(run))
-        rows.append({"range": number, "numbers": numbers, "letters": letters})
+    codec, rows = RunCodec(), []
+    for part, group in groupby(distinct, lambda entry: bisect_left(layout.splitters, entry[0][: layout.gram]) // width):
+        run, tasks = list(group), range(layout.ranges)[part * width : (part + 1) * width]
+        numbers, letters = codec.encode(run)
+        rows.append({"task": tasks[hash(run[0][2:]) % len(tasks)], "numbers": numbers, "letters": letters})
     if twins:
-        rows.append({"range": hash(twins[0]) % ranges, "settled": np.array(_merged(twins), "<i8").tobytes()})
+        rows.append({"task": hash(twins[0]) % layout.ranges, "settled": np.array(_merged(twins), "<i8").tobytes()})
     return pa.RecordBatch.from_pylist(rows, _RUNS)
 
 
-def _sort_runs(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries: list[Entry] = []
-    for batch in text_slices(batches, _SLICE_BYTES):
-        for more in _anchored_suffixes(batch, layout):
-            entries += more
-            if len(entries) >= _RUN_ENTRIES:
-                yield _cut_run(entries, layout)
-                entries = []
-    if entries:
-        yield _cut_run(entries, layout)
+def _sort_runs(layout: _Layout, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slabs = (slab for batch in text_slices(batches, _SLICE_BYTES) for slab in _anchored_suffixes(batch, layout))
+    for entries in batched(chain.from_iterable(slabs), _RUN_ENTRIES):
+        yield _cut_run(entries, layout, width)
+
+
+def _merge(received: pa.RecordBatch) -> Iterable[Ranked]:
+    numbers, letters = (map(pa.BinaryScalar.as_py, received[name].drop_null()) for name in ("numbers", "letters"))
+    runs = list(map(RunCodec().decode, numbers, letters))
+    return LoserTree(runs) if runs else ()
+
+
+def _merge_and_cut(layout: _Layout, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for received in sorted_groups(batches, "task"):
+        yield received.filter(received["settled"].is_valid())
+        for entries in batched(map(itemgetter(1), _merge(received)), _RUN_ENTRIES):
+            yield _cut_run(entries, layout, width)
 
 
 def _sharing_a_gram(merged: Iterable[Ranked], gram: int) -> Iterator[list[Ranked]]:
@@ -173,14 +197,12 @@ def _repeated_windows(lot: list[Ranked], window: int, gram: int) -> np.ndarray:
     return np.column_stack([owners, tags, positions - farthest, positions - nearest + window])[farthest >= 0]
 
 
-def _merge_ranges(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for received in sorted_groups(batches, "range"):
-        numbers, letters, settled = (map(pa.BinaryScalar.as_py, column.drop_null()) for column in received.columns[1:])
-        for cover in settled:
+def _merge_and_match(window: int, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for received in sorted_groups(batches, "task"):
+        for cover in received["settled"].drop_null().to_pylist():
             yield pa.record_batch(list(np.frombuffer(cover, "<i8").reshape(-1, len(_COVER)).T), _COVER)
-        if runs := list(map(RunCodec().decode, numbers, letters)):
-            for lot in _sharing_a_gram(LoserTree(runs), gram):
-                yield pa.record_batch(list(_repeated_windows(lot, window, gram).T), _COVER)
+        for lot in _sharing_a_gram(_merge(received), gram):
+            yield pa.record_batch(list(_repeated_windows(lot, window, gram).T), _COVER)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +251,12 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     owner, tag = F.coalesce(doc_id(), F.xxhash64(text)), F.hash(text).cast("long")
     texts = docs.select(doc_id(), owner.alias("owner"), tag.alias("tag"), text.alias("text"))
     layout = _plan_layout(texts, window)
+    runs, step = texts.drop("doc_id"), _sort_runs
+    for width in layout.widths():
+        runs = runs.mapInArrow(partial(step, layout, width), from_arrow_schema(_RUNS))
+        runs, step = runs.repartitionById(layout.ranges, "task"), _merge_and_cut
     cover = (
-        texts.drop("doc_id")
-        .mapInArrow(partial(_sort_runs, layout), "range int, numbers binary, letters binary, settled binary")
-        .repartitionById(len(layout.splitters) + 1, "range")
-        .mapInArrow(partial(_merge_ranges, window, layout.gram), "owner long, tag long, start long, end long")
+        runs.mapInArrow(partial(_merge_and_match, window, layout.gram), from_arrow_schema(_COVER))
         .groupBy("owner", "tag")
         .agg(F.collect_set(F.array("start", "end")).alias("cover"))
     )

@@ -72,8 +72,8 @@ def test_passages_around_the_window_length_among_odd_rows(spark):
     assert_removes_the_same(spark, rows)
 
 
-def test_a_passage_in_most_documents_across_many_runs(spark, monkeypatch):
-    for name, value in {"_RUN_ENTRIES": 200, "_SLAB_BYTES": 1_000, "_RESOLVED_TOGETHER": 50}.items():
+def test_a_passage_in_most_documents_across_many_runs_and_two_levels(spark, monkeypatch):
+    for name, value in {"_RUN_ENTRIES": 200, "_SLAB_BYTES": 1_000, "_RESOLVED_TOGETHER": 50, "_MOST_CUTS": 2}.items():
         monkeypatch.setattr(repeated_passages, name, value)
     passage = prose(0, 36)
     rows = [(doc, prose(doc, doc % 9) + passage[doc % 30 :] + prose(doc + 9_000, doc % 7)) for doc in range(1, 4_000)]
