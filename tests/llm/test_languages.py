@@ -51,7 +51,7 @@ def test_odd_rows(spark, network):
     docs = documents(spark, [*ODD_DOCS, (7, "12 + 😀")])
     found = fetch(languages.identify_languages(docs, network))
     assert len(found) == len(ODD_DOCS) + 1
-    assert [(doc, score) for doc, lang, score in found if lang == "und"] == [(doc, 0) for doc in (None, 7, 901, 902, 903)]
+    assert [row for row in found if row[1] == "und"] == [(doc, "und", 0) for doc in (None, 7, 901, 902, 903)]
     assert all(0.5 <= score <= 1 for _, lang, score in found if lang != "und")
     kept = languages.keep_identified(docs, network)
     assert (kept.columns, kept.count()) == (["doc_id", "text", *CLASHING], len(found) - 5)

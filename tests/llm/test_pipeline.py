@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
         -3: "",
         None: " ".join(words[800:]),
     }
-    rows = [*(tuple(row.values()) for row in sample), *[(doc, text, None, None, None) for doc, text in planted.items()] * 2]
+    rows = [tuple(row.values()) for row in sample] + [(*row, None, None, None) for row in planted.items()] * 2
     docs = given = cluttered(frame(spark, DOCUMENTS, rows))
     left = {}
     for name, stage in corpus_pipeline.STAGES:

@@ -17,7 +17,7 @@ from tests.support import fetch
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
-FRAGMENTS = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "A7" * 8, "c0ffee" * 2, "x"]
+FRAGMENTS = ["Token", "API_KEY", "paſſword", "secret", ": ", *'=" 😀\nx', "AKIA", "A7" * 8, "c0ffee" * 2]
 ORDINARY = [
     "AbstractSingletonProxyFactoryBean",
     "getElementsByTagNameNS2",
@@ -48,7 +48,8 @@ def scan_by_hand(doc, text):
 def test_fixed_patterns_in_the_sample_corpus_and_in_odd_rows(spark, tmp_path, sample_texts):
     rng = random.Random(8)
     jumbled = [(-doc, "".join(rng.choices(FRAGMENTS, k=40))) for doc in range(1, 400)]
-    rows = [*sample_texts.items(), *ODD_DOCS, *jumbled, (-999, "é token=abcdef " * 3_000), (-998, "token=token: abcdefg")]
+    rows = [*sample_texts.items(), *ODD_DOCS, *jumbled, (-999, "é token=abcdef " * 3_000)]
+    rows.append((-998, "token=token: abcdefg"))
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = fetch(secret_scan.document_secrets(spark, str(tmp_path)).drop("n_random"))
     fixed = [(*row, ",".join(span for span in spans.split(",") if "random" not in span)) for *row, spans in found]

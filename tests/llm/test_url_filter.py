@@ -56,7 +56,7 @@ def test_links_decide_where_no_rule_does(spark):
         (2, "http://shill.example.org/", "x" * 500_000 + "<A class=x HREF=//SPAM.example.net/es/>"),
         (3, "http://fan.example.org/", "<a href='https://shill.example.org'> <a href='/home'>"),
         (4, "http://victim.example.org/", '<a data-href="http://spam.example.net/">'),
-        (5, "http://news.example.org/", '<a href="http://spam.example.net/">'),
+        (5, "http://news.example.org/", '<a href="http://spam.example.net/"> <a href=//a.test> <a href=//b.test>'),
         (6, "http://good.example.com/", '<a href="http://news.example.org/">'),
         (6, "http://good.example.com/", '<a href="http://news.example.org/">'),
         (7, "http://spam.example.net/de/", None),
