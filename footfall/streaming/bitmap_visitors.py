@@ -66,20 +66,21 @@ def range_tracker(range_words: int) -> Callable[[tuple, Iterator[pd.DataFrame],
     columns, word_bits = _VIEWER_COLUMNS, WORD_BITS
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = np.zeros(range_words, np.int64)
         stored_places, stored_words = state.getOption or (b"", b"")
-        before[np.frombuffer(stored_places, np.int32)] = np.frombuffer(stored_words, np.int64)
-        after = before.copy()
+        used = [np.frombuffer(stored_places, np.int32)]
+        before, after = np.zeros(range_words, np.int64), np.zeros(range_words, np.int64)
+        before[used[0]] = after[used[0]] = np.frombuffer(stored_words, np.int64)
         for chunk in () if state.hasTimedOut else chunks:
             viewers = {name: chunk[name].to_numpy() for name in columns}
             places, masks = viewers["offset"] // word_bits % range_words, 1 << viewers["offset"] % word_bits
+            used.append(np.unique(places[after[places] == 0]))
             np.bitwise_or.at(after, places, masks)
-            yield pd.DataFrame(viewers | {"was_set": before[places] & masks != 0})
+            yield pd.DataFrame(viewers | {"was_set": before[places] & masks != 0}, copy=False)
 
         closes_at = max(int(key[0]), 1)
         if closes_at > state.getCurrentWatermarkMs():
-            places = np.flatnonzero(after != 0)
-            state.update((places.astype(np.int32).tobytes(), after[places].tobytes()))
+            places = np.concatenate(used, dtype=np.int32)
+            state.update((places.tobytes(), after[places].tobytes()))
             state.setTimeoutTimestamp(closes_at)
         else:
             state.remove()
