@@ -168,6 +168,13 @@ def test_similar_pairs_are_exact_and_hardly_any_is_missed_among_crawlers(spark,
     assert len(found) >= 0.98 * len(expected)
 
 
+def test_similar_items(spark, data_dir, duck):
+    expected = duck.sql(similar_items.APPROX_SIMILAR_ITEMS_SQL).fetchall()
+    found = fetch(similar_items.approx_similar_items(spark, data_dir))
+    assert found == sorted(set(found) & set(expected))
+    assert len(found) >= 0.98 * len(expected)
+
+
 def test_crawlers_do_not_make_candidates_of_all_pairs(spark):
     rng, items = random.Random(3), 1_500
     views = [(item, user) for item in range(items) for user in (*rng.sample(range(-40, 0), 5), 2 * item, 2 * item + 1)]
