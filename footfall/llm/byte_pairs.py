@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with the merges done on padded matrices.
 
-Pre-tokens of similar length form the rows of one matrix. In each round, every row merges its leftmost pair of
+Pre-tokens of similar length form the rows of one matrix. In each step, every row merges its leftmost pair of
 lowest rank, the two pairs that this changes are looked up in a hash table, and the matrix is compacted: it loses a
 column and all finished rows. Nothing is shuffled; only the vocabulary travels to the tasks.
 """

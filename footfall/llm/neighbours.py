@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with multiprobe cross-polytope hashing.
 
-After Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015. Rounds of random signs and fast Hadamard
+After Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015. Alternating random signs and Hadamard
 transforms rotate a unit vector, and its bucket is the nearest signed axis. A query also probes the next nearest
 ones. All that it meets is ranked by the true cosine. The number of probes is fitted to a target recall, measured
 against brute force for a bounded sample of the queries. Crowded buckets are cut into tiles, never truncated.
@@ -29,7 +29,7 @@ from footfall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_ROTATION_ROUNDS = 3
+_TRANSFORMS = 3
 _ROWS_PER_BUCKET = 256
 _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8_192
@@ -50,7 +50,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PolytopeHash:
-    """Random signs by table, polytope, round and dimension, and how many axes each polytope of a table has."""
+    """Random signs by table, polytope, transform and dimension, and the number of axes of each polytope."""
 
     signs: np.ndarray
     axes: tuple[int, ...]
@@ -61,7 +61,7 @@ class PolytopeHash:
         full = (dimensions - 1).bit_length() + 1
         bits = max(full, (rows // _ROWS_PER_BUCKET).bit_length())
         axes = tuple(1 << (min(full, bits - used) - 1) for used in range(0, bits, full))
-        shape = (tables, len(axes), _ROTATION_ROUNDS, axes[0], 1)
+        shape = (tables, len(axes), _TRANSFORMS, axes[0], 1)
         return cls(np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), shape), axes)
 
     @property
@@ -81,8 +81,8 @@ class PolytopeHash:
         found = []
         for table, rotations in enumerate(self.signs):
             buckets, costs = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1), np.float32)
-            for rounds, axes in zip(rotations, self.axes, strict=True):
-                rotated = reduce(lambda columns, signs: hadamard(columns * signs), rounds, vectors.T.astype(np.float32))
+            for flips, axes in zip(rotations, self.axes, strict=True):
+                rotated = reduce(lambda columns, signs: hadamard(columns * signs), flips, vectors.T.astype(np.float32))
                 nearness = np.vstack([rotated[:axes], -rotated[:axes]]).T
                 corners, gaps = _cheapest((nearness.max(axis=1, keepdims=True) - nearness) ** 2, probes)
                 # The i-th bucket so far with the j-th corner has at least i * j - 1 better combinations.

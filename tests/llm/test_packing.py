@@ -63,7 +63,7 @@ def test_exchanges_between_partitions_save_sequences(spark):
     rng = random.Random(4)
     rows = [(number, rng.randint(26, 74), -1) for number in range(600)]
     pieces = frame(spark, "serial bigint, length bigint, offset bigint", rows)
-    apart, exchanged = (packing.pack(pieces, 100, partition_size=75, exchanges=rounds) for rounds in (0, 3))
+    apart, exchanged = (packing.pack(pieces, 100, partition_size=75, exchanges=times) for times in (0, 3))
     assert count_valid_sequences(exchanged, 100) < count_valid_sequences(apart, 100)
     assert fetch(exchanged.select("serial", "length")) == [row[:2] for row in rows]
 
