@@ -66,11 +66,14 @@ def range_tracker(range_words: int) -> Callable[[tuple, Iterator[pd.DataFrame],
     columns, word_bits = _VIEWER_COLUMNS, WORD_BITS
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         stored_places, stored_words = state.getOption or (b"", b"")
         used = [np.frombuffer(stored_places, np.int32)]
         before, after = np.zeros(range_words, np.int64), np.zeros(range_words, np.int64)
         before[used[0]] = after[used[0]] = np.frombuffer(stored_words, np.int64)
-        for chunk in () if state.hasTimedOut else chunks:
+        for chunk in chunks:
             viewers = {name: chunk[name].to_numpy() for name in columns}
             places, masks = viewers["offset"] // word_bits % range_words, 1 << viewers["offset"] % word_bits
             used.append(np.unique(places[after[places] == 0]))
