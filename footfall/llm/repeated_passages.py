@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -146,8 +146,8 @@ def _sort_runs(layout: _Layout, width: int, batches: Iterator[pa.RecordBatch]) -
 
 
 def _merge(received: pa.RecordBatch) -> Iterable[Ranked]:
-    numbers, letters = (map(pa.BinaryScalar.as_py, received[name].drop_null()) for name in ("numbers", "letters"))
-    runs = list(map(RunCodec().decode, numbers, letters))
+    numbers, letters = (received[name].drop_null().to_pylist() for name in ("numbers", "letters"))
+    runs = list(starmap(RunCodec().decode, sorted(zip(numbers, letters, strict=True))))
     return LoserTree(runs) if runs else ()
 
 
@@ -251,7 +251,8 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     owner, tag = F.coalesce(doc_id(), F.xxhash64(text)), F.hash(text).cast("long")
     texts = docs.select(doc_id(), owner.alias("owner"), tag.alias("tag"), text.alias("text"))
     layout = _plan_layout(texts, window)
-    runs, step = texts.drop("doc_id"), _sort_runs
+    # Tasks read in a fixed order, so one that has to run again cuts the same runs and settles the same twins.
+    runs, step = texts.drop("doc_id").sortWithinPartitions("owner", "tag"), _sort_runs
     for width in layout.widths():
         runs = runs.mapInArrow(partial(step, layout, width), from_arrow_schema(_RUNS))
         runs, step = runs.repartitionById(layout.ranges, "task"), _merge_and_cut

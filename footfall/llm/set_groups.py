@@ -93,7 +93,8 @@ def _map_tiles(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(pa.concat_batches, batched(map(work, sorted_groups(batches, *keys)), _TILES_PER_BATCH))
 
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(run, from_arrow_schema(schema))
+    # In a fixed order, a task that has to run again connects its sets in the same way.
+    return spread(rows, *keys).sortWithinPartitions(*keys, "set_id").mapInArrow(run, from_arrow_schema(schema))
 
 
 def _any_of(blocks: Column) -> Column:
