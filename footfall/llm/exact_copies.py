@@ -91,8 +91,9 @@ def _differing(texts: DataFrame, suspects: DataFrame, fingerprinter: Fingerprint
     salts = F.ceil(F.col("members") / _COPIES_PER_SALT)
     leads = F.col("key") == F.col("leader")
     lots = F.when(leads, F.sequence(F.lit(0), salts - 1)).otherwise(F.array(F.pmod(F.xxhash64("key"), salts)))
-    fetched = texts.join(suspects.select("key", "leader", "members"), "key").dropDuplicates(["key"])
-    chunks = fingerprinter.chunks(fetched).withColumn("salt", F.explode(lots))
+    # Suspects grow with the corpus, so they are never broadcast. A hash join at least spares sorting the texts.
+    fetched = texts.join(suspects.select("key", "leader", "members").hint("shuffle_hash"), "key")
+    chunks = fingerprinter.chunks(fetched.dropDuplicates(["key"])).withColumn("salt", F.explode(lots))
     stream = Window.partitionBy("leader", "salt", "chunk_no").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     compared = chunks.select("key", (F.col("chunk") != F.first("chunk").over(stream)).alias("differs"))
     return compared.where("differs").distinct()
