@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
 from footfall.operators.joins import salted_join
+from footfall.operators.partitioning import spread
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import views_sql
@@ -81,11 +82,13 @@ def candidate_pairs(viewers: DataFrame, threshold: float, min_audience: int) ->
     """``small, small_size, large, large_size`` for items of comparable audiences that agree on some band."""
     least = F.expr(f"array({', '.join(f'min(xxhash64({seed}, user_id))' for seed in range(_HASHES))})")
     signatures = viewers.groupBy("item_id").agg(F.count("*").alias("size"), least.alias("least"))
-    bands = F.expr(f"array({', '.join(f'array({str(band)[1:-1]})' for band in _bands(threshold))})")
+    bands = _bands(threshold)
+    places = F.expr(f"array({', '.join(f'array({str(band)[1:-1]})' for band in bands)})")
+    values = (F.get("least", F.get("band", index)) for index in range(len(bands[0])))
     members = (
-        materialize(signatures.where(F.col("size") >= min_audience), "signatures")
-        .withColumn("band", F.explode(bands))
-        .select(F.xxhash64(F.transform("band", lambda place: F.get("least", place))).alias("bucket"), "item_id", "size")
+        spread(materialize(signatures.where(F.col("size") >= min_audience), "signatures"), "item_id")
+        .withColumn("band", F.explode(places))
+        .select(F.xxhash64(*values).alias("bucket"), "item_id", "size")
     )
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
     members = materialize(salted_join(members, shared, shared, "item_id"), "bucket-members")
