@@ -32,7 +32,8 @@ def whole_text() -> Column:
 def row_key() -> Column:
     """A join key that only repeated rows share. It sorts by id, null ids last."""
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), doc_id(), text_hash.alias("text_hash")).alias("key")
+    # With exactly the type of a stored key, a join needs no cast and later steps can reuse its partitioning.
+    return F.struct(F.col("doc_id").isNull(), doc_id(), text_hash).cast(ROW_KEY_TYPE).alias("key")
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ import duckdb
 import pytest
 
 from footfall.llm import exact_copies
-from footfall.llm.corpus import row_key, whole_text
+from footfall.llm.corpus import drop_rows, read_table, row_key, whole_text
 from footfall.llm.exact_copies import EXACT_COPIES_SQL, Fingerprinter
+from footfall.session import changed_settings
+from footfall.sources.scratch import materialize
 from tests.llm.support import CLASHING, ODD_DOCS, documents, prose
 from tests.support import arrow_table, assert_matches_sql, fetch
 
@@ -42,6 +44,13 @@ def test_dropping_keeps_one_unchanged_row_of_each_text(spark):
     assert fetch(kept) == [(None, "c", *own), (3, "a\nb", *own), (5, None, *own)]
 
 
+def test_dropping_rows_shuffles_their_texts_once(spark, corpus_dir, capsys):
+    docs = read_table(spark, corpus_dir, "documents")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_rows(docs, materialize(docs.select(row_key()), "keys")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert fetch(exact_copies.report_copies(documents(spark, []))) == []
 
