@@ -7,6 +7,7 @@ length. The network learns from a bounded sample; applying it shuffles nothing.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -157,12 +158,14 @@ def train_network(
     texts = dict(counts.orderBy(F.desc("texts"), "lang").limit(most_languages).collect())
     if not texts:
         return LanguageNetwork.fit([], [], steps)
+    # The share of each language that fills the sample, given that rare ones cannot use all of theirs.
+    quota = bisect_left(range(sample_rows), sample_rows, key=lambda most: np.minimum([*texts.values()], most).sum())
     # A text's place among those of its language, estimated from its hash, so that nothing has to be sorted.
     of_language = F.map_from_arrays(F.lit(list(texts)), F.lit([float(count) for count in texts.values()]))
     place = F.pmod("hash", F.lit(1 << 52)) / (1 << 52) * F.try_element_at(of_language, "lang")
     start = F.pmod(F.hash("hash"), F.greatest(F.length("text") - _EXCERPT_BYTES, F.lit(0)) + 1)
     excerpt = F.substring("text", start + 1, F.lit(_EXCERPT_BYTES))
-    drawn = labelled.where(place < sample_rows).select(place.alias("place"), "lang", excerpt.alias("excerpt"))
+    drawn = labelled.where(place < quota).select(place.alias("place"), "lang", excerpt.alias("excerpt"))
     sample = drawn.distinct().orderBy("place", "lang").limit(sample_rows).collect()
     return LanguageNetwork.fit([bytes(row.excerpt) for row in sample], [row.lang for row in sample], steps)
 
