@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -36,18 +37,24 @@ _STAIRCASES = 20
 _PLACEMENT = "length long, partition long, bin long, offset long, partition_sequences long, partition_bound long"
 
 
-def _word_encoding(path: str | None) -> Callable[[list[str]], pa.ListArray]:
-    """The function that gives the ids of words under the byte-level tokenizer in the JSON file at ``path``.
+def _read_tokenizer(path: str | None) -> str:
+    source = Path(path or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    normalizer, splitter = itemgetter("normalizer", "pre_tokenizer")(json.loads(source))
+    byte_level = splitter and splitter["type"] == "ByteLevel" and splitter.get("use_regex", True)
+    if not byte_level or splitter["add_prefix_space"] or normalizer:
+        raise ValueError("packing needs a byte-level tokenizer that leaves the text unchanged")
+    return source
+
+
+def _word_encoding(source: str) -> Callable[[list[str]], pa.ListArray]:
+    """The function that gives the ids of words under the tokenizer whose JSON is ``source``.
 
     If merges create the ids in order and every token encodes to itself, merging by the rank of the joined bytes gives
     the same ids. The tiktoken library does that three times as fast, as long as a word is not huge.
     """
-    source = Path(path or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(source)
-    splitter, ids = tokenizer.pre_tokenizer, tokenizer.get_vocab(with_added_tokens=False)
-    byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
-        raise ValueError("packing needs a byte-level tokenizer that leaves the text unchanged")
+    tokenizer.encode_special_tokens = True
+    ids = tokenizer.get_vocab(with_added_tokens=False)
     merged = ["".join(pair).replace(" ", "") for pair in json.loads(source)["model"]["merges"]]
     if merged != sorted(merged, key=ids.get) or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged):
         raise ValueError("packing needs a tokenizer whose ids are the ranks of its merges")
@@ -61,7 +68,6 @@ def _word_encoding(path: str | None) -> Callable[[list[str]], pa.ListArray]:
     def encode(word: str) -> list[int]:
         if len(word) <= _LONGEST_RANKED_WORD:
             return by_rank.encode_ordinary(word)
-        tokenizer.encode_special_tokens = True
         return tokenizer.encode(word, add_special_tokens=False).ids
 
     return lambda words: pa.array(map(encode, words), pa.list_(pa.int32()))
@@ -76,10 +82,10 @@ def cut_pieces(
     special token is ordinary text. A null or empty text is one piece that holds ``end_id``. Rows with null or
     repeated ids are documents like any other, other columns are ignored, and no rows give no rows.
     """
-    encode_new = _word_encoding(tokenizer_path)
+    source = _read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(encode_new)
+        encoder = WordEncoder(_word_encoding(source))
         for batch in text_slices(batches, _SLICE_BYTES):
             encoded = encoder.encode(batch["text"])
             counts = encoded.value_lengths().to_numpy().astype(np.int64)
