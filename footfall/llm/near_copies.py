@@ -147,7 +147,7 @@ def _classify(docs: DataFrame, paths: ChosenPaths, core_threshold: float) -> Dat
         return members.join(sets.select("set_id", F.col("sketch").alias("body")), "set_id")
 
     def add_texts(members: DataFrame) -> DataFrame:
-        return members.join(texts.withColumnRenamed("text", "body"), "key").dropDuplicates(["key"])
+        return members.hint("shuffle_hash").join(texts.toDF("key", "body"), "key").dropDuplicates(["key"])
 
     buckets = _final_buckets(sets, paths).withColumns(
         {"weight": F.lit(1).cast("long"), "size": F.lit(_SKETCH_TOKENS).cast("long")}
