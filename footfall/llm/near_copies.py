@@ -135,8 +135,8 @@ def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         live = placed.where(splits).join(sketches, "set_id")
 
 
-def _classify(docs: DataFrame, paths: ChosenPaths, core_threshold: float) -> DataFrame:
-    """``key, leader, class_size, n_links`` for every row, by ``corpus.row_key``."""
+def _classify(docs: DataFrame, paths: ChosenPaths, counts_links: bool) -> DataFrame:
+    """``key, leader, class_size`` for every row, by ``corpus.row_key``. ``n_links`` holds only if they are counted."""
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     sketched = texts.mapInArrow(paths.sketch, f"key {ROW_KEY_TYPE}, digest binary, size long, sketch binary")
     sketched = materialize(sketched, "sketches")
@@ -153,10 +153,10 @@ def _classify(docs: DataFrame, paths: ChosenPaths, core_threshold: float) -> Dat
         {"weight": F.lit(1).cast("long"), "size": F.lit(_SKETCH_TOKENS).cast("long")}
     )
     alike = paths.least_agreement / (2 * _SKETCH_TOKENS - paths.least_agreement)
-    by_sketch = Comparison(lambda sketch: np.frombuffer(sketch, "<u2"), alike, alike)
+    by_sketch = Comparison(lambda sketch: np.frombuffer(sketch, "<u2"), alike, counts_links=False)
     groups = connected_components(link_groups(buckets, add_sketches, by_sketch, paths.bucket_size).drop("links"))
     candidates = materialize(groups.toDF("set_id", "group").join(sets.drop("digest", "sketch"), "set_id"), "candidates")
-    by_shingles = Comparison(paths.shingles, paths.threshold, core_threshold)
+    by_shingles = Comparison(paths.shingles, paths.threshold, counts_links)
     links = materialize(link_groups(candidates, add_texts, by_shingles, paths.bucket_size), "near-links")
 
     classed = (
@@ -177,14 +177,13 @@ def find_near_copies(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> Dat
     ``n_links`` counts the other rows that are similar enough, exact copies included. A class is all that links
     connect, and its id is its smallest ``doc_id``.
     """
-    # By the triangle inequality, sets within half the distance of a link from one pivot are all linked.
-    classes = _classify(docs, paths, core_threshold=(1 + paths.threshold) / 2)
+    classes = _classify(docs, paths, counts_links=True)
     return classes.select("key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """The row with the smallest id of each class, unchanged and with all its columns."""
-    classes = _classify(docs, paths, core_threshold=paths.threshold)
+    classes = _classify(docs, paths, counts_links=False)
     return drop_rows(docs, materialize(classes.where(F.col("key") != F.col("leader")).select("key"), "near-copies"))
 
 

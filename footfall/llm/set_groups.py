@@ -1,8 +1,9 @@
 """Brute-force Jaccard comparison within groups of sets, in tiles of bounded size and without listing pairs.
 
 A tile reports one row per set: the number of its links there, and one set that it is connected to. A group that is
-too large for one tile is first compared with a pivot. The sets close to it form the group's core, which is taken as
-linked throughout, so a mass of near copies costs one comparison each. Only the rest is compared with everything.
+too large for one tile is first compared with its centre, which each of its blocks derives from the same small panel
+of members. The sets close to it form the group's core, which is taken as linked throughout, so a mass of near copies
+costs one comparison each. Only the rest is compared with everything.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from footfall.operators.partitioning import spread
 from footfall.sources.scratch import materialize
 
 _TOKENS_PER_BLOCK = 1 << 19
+_PANELS_PER_BLOCK = 8
 _COLUMNS_AT_ONCE = 4_096
 _TILES_PER_BATCH = 16
 _LINKS = pa.schema([(name, pa.int64()) for name in ("set_id", "linked_to", "links")])
@@ -33,11 +35,28 @@ _SCREENED = pa.schema([*_LINKS, *_MEMBERSHIP, ("core", pa.bool_()), ("body", pa.
 
 @dataclass(frozen=True)
 class Comparison:
-    """How to read a set's distinct tokens from its body, and the similarity for a link and for the core."""
+    """How to read a set's distinct tokens from its body, the similarity for a link, and whether links are counted."""
 
     tokens_of: Callable[[bytes], np.ndarray]
     threshold: float
-    core_threshold: float
+    counts_links: bool
+
+    @property
+    def core_threshold(self) -> float:
+        """The similarity to the centre that puts a set in the core."""
+        # By the triangle inequality, sets within half the distance of a link from any one centre are all linked.
+        return (1 + self.threshold) / 2 if self.counts_links else self.threshold
+
+    def centre(self, panel: Sequence[np.ndarray]) -> np.ndarray:
+        """The set that has most of ``panel`` in its core: one of them, or the tokens that their majority holds.
+
+        Edited copies lie twice as far from each other as from their original, which the majority restores. A core
+        that is merely connected hangs on its centre, so there only a real member will do.
+        """
+        tokens, holders = np.unique(np.concatenate(panel), return_counts=True)
+        choices = [tokens[2 * holders > len(panel)], *panel] if self.counts_links else panel
+        close = similarities(choices)[:, -len(panel) :] >= self.core_threshold
+        return choices[close.sum(axis=1).argmax()]
 
 
 def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -73,18 +92,18 @@ def _link_tile(comparison: Comparison, tile: pa.RecordBatch) -> pa.RecordBatch:
 
 def _screen_tile(comparison: Comparison, tile: pa.RecordBatch) -> pa.RecordBatch:
     """The links of a whole small group, or a block of a large one with each set marked as core or not."""
-    pivot = tile["pivot"][0].as_py()
-    if pivot is None:
+    if tile["on_panel"].null_count:
         links = _link_tile(comparison, tile)
         blanks = [pa.nulls(len(links), kind) for kind in _SCREENED.types[len(_LINKS) :]]
         return pa.record_batch([*links.columns, *blanks], _SCREENED)
-    ids, sets = tile["set_id"].to_numpy(), [*map(comparison.tokens_of, tile["body"].to_pylist())]
-    centre = sets[(ids == pivot).argmax()]
+    sets = [*map(comparison.tokens_of, tile["body"].to_pylist())]
+    on_panel = tile["on_panel"].to_numpy(zero_copy_only=False)
+    centre = comparison.centre([*compress(sets, on_panel)])
     common = np.array([len(np.intersect1d(tokens, centre, assume_unique=True)) for tokens in sets])
     core = common / (np.array([*map(len, sets)]) + len(centre) - common) >= comparison.core_threshold
-    carried = tile.select(_MEMBERSHIP.names).columns
-    marked = pa.record_batch([ids, np.where(core, pivot, ids), ids * 0, *carried, core, tile["body"]], _SCREENED)
-    return marked.filter((ids != pivot) | (tile["block"].to_numpy() == 0))
+    blank, carried = pa.nulls(len(tile), pa.int64()), tile.select(_MEMBERSHIP.names).columns
+    marked = pa.record_batch([tile["set_id"], blank, blank, *carried, core, tile["body"]], _SCREENED)
+    return marked.filter(~on_panel | (tile["block"].to_numpy() == 0))
 
 
 def _map_tiles(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
@@ -106,22 +125,23 @@ def link_groups(
 ) -> DataFrame:
     """Rows of ``set_id, linked_to, links`` for ``members``, which are distinct ``group, set_id, weight, size``.
 
-    The first two columns connect whatever the links connect. If every two sets of a core are truly linked, a set's
-    ``links`` add up to the weight of its partners. ``add_bodies`` adds the ``body`` of each set, which is not empty.
+    The first two columns connect whatever the links connect. If the comparison counts links, a set's ``links`` add
+    up to the weight of its partners. ``add_bodies`` adds the ``body`` of each set, which is not empty.
     """
     load = F.greatest(F.col("size") / _TOKENS_PER_BLOCK, F.lit(1 / block_size))
     heaviest = F.max_by("set_id", F.col("weight") + F.hash("group", "set_id") / (1 << 32))
     groups = members.groupBy("group").agg(
-        F.count("*").alias("sets"), F.ceil(F.sum(load)).alias("blocks"), heaviest.alias("pivot")
+        F.count("*").alias("sets"), F.ceil(F.sum(load)).alias("blocks"), heaviest.alias("heaviest")
     )
     large = materialize(groups.where(F.col("blocks") > 1), "large-groups")
     sizes = large.select("group", "sets")
 
     blocks, block, is_core = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("core")
-    is_pivot = F.col("set_id") == F.col("pivot")
-    homes = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_any_of(blocks)))
-    dealt = add_bodies(salted_join(members, large, sizes, "set_id", "left"))
-    dealt = dealt.select("group", "set_id", "weight", "size", "pivot", "body", F.explode(homes).alias("block"))
+    # The panel is a fraction of the first block, and never empty. Small groups have none, so there this is null.
+    on_panel = (_any_of(F.col("blocks") * _PANELS_PER_BLOCK) == 0) | (F.col("set_id") == F.col("heaviest"))
+    homes = F.when(on_panel, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_any_of(blocks)))
+    dealt = add_bodies(salted_join(members, large, sizes, "set_id", "left")).withColumn("on_panel", on_panel)
+    dealt = dealt.select("group", "set_id", "weight", "size", "on_panel", "body", F.explode(homes).alias("block"))
     dealt = dealt.withColumns({"low": block, "high": block})
     screened = materialize(_map_tiles(dealt, partial(_screen_tile, comparison), _SCREENED), "screened-sets")
 
@@ -129,7 +149,8 @@ def link_groups(
     waiting = screened.where(is_core.isNotNull())
     shapes = waiting.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_core, 0).otherwise(load))).alias("rest_blocks"),
-        F.ceil(F.sum(F.when(is_core, load))).alias("core_blocks"),
+        F.ceil(F.sum(F.when(is_core, load).otherwise(0))).alias("core_blocks"),
+        F.min(F.when(is_core, F.col("set_id"))).alias("core_leader"),
         F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
     )
     shaped = salted_join(waiting, materialize(shapes, "group-shapes"), sizes, "set_id")
@@ -144,6 +165,6 @@ def link_groups(
     return (
         screened.where(is_core.isNull())
         .select(*_LINKS.names)
-        .union(shaped.where(is_core).select("set_id", "linked_to", F.col("core_weight") - F.col("weight")))
+        .union(shaped.where(is_core).select("set_id", "core_leader", F.col("core_weight") - F.col("weight")))
         .union(_map_tiles(tiled, partial(_link_tile, comparison), _LINKS))
     )
