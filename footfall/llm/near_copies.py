@@ -113,16 +113,20 @@ def _child(branch: int) -> Column:
     return F.xxhash64("bucket", F.lit(branch), *(F.substring("sketch", 2 * slot + 1, F.lit(2)) for slot in slots))
 
 
+def _descend(live: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """``set_id, parent_sets, bucket`` for each branch from rows of ``set_id, sketch, bucket, sets``."""
+    children = F.array(*map(_child, range(paths.branches)))
+    return live.select("set_id", F.col("sets").alias("parent_sets"), F.explode(children).alias("bucket"))
+
+
 def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     """``group, set_id`` for the buckets of all runs that are split no further and hold more than one set."""
     sketches, leaves = sets.select("set_id", "sketch"), []
     roots = F.explode(F.lit(list(range(paths.runs))))
-    live = sketches.select("*", roots.alias("bucket"), F.lit(math.inf).alias("sets"))
-    children = F.array(*map(_child, range(paths.branches)))
+    moved = _descend(sketches.select("*", roots.alias("bucket"), F.lit(math.inf).alias("sets")), paths)
     # Splitting pays only while a bucket's children together hold fewer pairs than it does.
     splits = (F.col("sets") > paths.bucket_size) & (F.col("sets") * paths.branches**0.5 < F.col("parent_sets"))
     while True:
-        moved = live.select("set_id", F.col("sets").alias("parent_sets"), F.explode(children).alias("bucket"))
         # Many paths end in the same few sets. Buckets with the same first and last set are compared as one.
         name = F.xxhash64(F.min("set_id"), F.max("set_id"))
         shared = moved.groupBy("bucket").agg(F.count("*").alias("sets"), name.alias("group")).where(F.col("sets") > 1)
@@ -132,7 +136,7 @@ def _final_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         leaves.append(placed.where(~splits).select("group", "set_id"))
         if not measured["splitting"]:
             return materialize(reduce(DataFrame.union, leaves).distinct(), "final-buckets")
-        live = placed.where(splits).join(sketches, "set_id")
+        moved = materialize(_descend(placed.where(splits).join(sketches, "set_id"), paths), "paths")
 
 
 def _classify(docs: DataFrame, paths: ChosenPaths, counts_links: bool) -> DataFrame:
