@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import nullcontext
 from pathlib import Path
 
 import duckdb
@@ -12,11 +13,16 @@ from pyspark.sql import SparkSession
 
 from footfall.session import build_session
 from tests.odd_rows import odd_rows
+from tests.shuffle_loss import FEW_CORES, PATIENCE, losing_shuffles
 from tests.support import TABLES, Inbox, arrow_table, connect
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--lose-shuffles", type=float, metavar="SECONDS", help="lose all shuffle output about this often")
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(pytestconfig: pytest.Config) -> Iterator[SparkSession]:
     """A session in a time zone with a half-hour offset and summer time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
@@ -25,9 +31,12 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("footfall-tests", "local[*]", settings)
+    loss_interval = pytestconfig.getoption("lose_shuffles", None)
+    master, extra = (FEW_CORES, PATIENCE) if loss_interval else ("local[*]", {})
+    session = build_session("footfall-tests", master, settings | extra)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with losing_shuffles(session, loss_interval) if loss_interval else nullcontext():
+        yield session
     session.stop()
 
 
