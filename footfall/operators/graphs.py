@@ -18,6 +18,7 @@ from footfall.sources.scratch import materialize, materialize_measured
 _LINKS_PER_PART = 4_096
 _STEPS_PER_PASS = 4
 _LEVELS_PER_TABLE = 8
+_SHUFFLED = "shuffle_hash"
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,9 @@ class Graph:
 
         sources = nodes.select(F.col("name").alias("source"), "id", "parts", "weight_out")
         targets = nodes.select("name", "id", "parts").toDF("target", "to_id", "to_parts")
-        from_known = salted_join(edges, sources, sources.select("source", "weight_out"), "target")
+        from_known = salted_join(edges, sources, sources.select("source", "weight_out"), "target", hint=_SHUFFLED)
         arrivals = nodes.select(F.col("name").alias("target"), "weight_in")
-        between = salted_join(from_known, targets, arrivals, "id").select(
+        between = salted_join(from_known, targets, arrivals, "id", hint=_SHUFFLED).select(
             "id",
             F.pmod(F.hash("to_id"), "parts").alias("part"),
             "to_id",
@@ -67,10 +68,14 @@ class Graph:
         return cls(nodes, materialize(between.union(loops), "links"), measured["size"])
 
     def step(self, states: DataFrame, sends: Column, **received: Column) -> DataFrame:
-        """Pass each ``id, parts, ...`` state along the links for which ``sends`` holds, and aggregate what arrives."""
+        """Pass each ``id, parts, ...`` state along the links for which ``sends`` holds, and aggregate what arrives.
+
+        Neither side is ever broadcast: however small, it would be fetched and sent out again at every step.
+        """
         copies = states.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         return (
-            copies.join(self.links, ["id", "part"])
+            copies.hint(_SHUFFLED)
+            .join(self.links, ["id", "part"])
             .where(sends)
             .groupBy(F.col("to_id").alias("id"), F.col("to_parts").alias("parts"))
             .agg(*(value.alias(name) for name, value in received.items()))
@@ -108,7 +113,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-8) -> Da
         )
         if measured["change"] <= tolerance:
             scores = states.select("id", (score / measured["total"]).alias("score"))
-            return graph.nodes.join(scores, "id").select("name", "weight_in", "score")
+            return graph.nodes.join(scores.hint(_SHUFFLED), "id").select("name", "weight_in", "score")
         jump -= measured["growth"] / graph.size
 
 
@@ -123,7 +128,7 @@ def shortest_paths(graph: Graph, start: str) -> DataFrame:
     reached = frontier
     for level in count(1):
         arrivals = graph.step(frontier, ~is_loop, depth=F.min(depth) + 1)
-        frontier = materialize(arrivals.join(reached, "id", "left_anti"), "frontier")
+        frontier = materialize(arrivals.join(reached.hint(_SHUFFLED), "id", "left_anti"), "frontier")
         if frontier.isEmpty():
             break
         reached = reached.union(frontier)

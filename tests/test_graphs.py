@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import graphs
 from footfall.operators.graphs import Graph, connected_components, pagerank, shortest_paths
 from footfall.plans import navigation, removal_effects
 from footfall.sources.tables import MARKETING_EVENTS
@@ -73,6 +74,17 @@ def test_pagerank_with_a_split_hub(graph):
     assert dict(fetch(pagerank(graph).drop("weight_in"))) == pytest.approx(solve_pagerank(NAMES, EDGES), rel=1e-7)
 
 
+def test_pagerank_passes_neither_links_nor_scores_through_a_broadcast(graph, capsys):
+    with mock.patch.object(graphs, "materialize_measured", wraps=graphs.materialize_measured) as passes:
+        scores = pagerank(graph, tolerance=0.1)
+    for result in (passes.call_args.args[0], scores):
+        result.toArrow()
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "Join" in plan
+        assert "Broadcast" not in plan
+
+
 def test_shortest_paths_with_a_split_hub(graph):
     assert fetch(shortest_paths(graph, "/")) == search_breadth_first(NAMES, EDGES)
     assert fetch(shortest_paths(graph, "absent")) == [(name, None, None) for name in NAMES]
