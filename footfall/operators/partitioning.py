@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
 from footfall.session import SHUFFLE_PARTITIONS
 
+# A hash table or sort of this many rows of a few numbers takes 100 to 200 MB.
+_ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session uses after a shuffle."""
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str, size: int = 0) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of a step that costs far more than its input's size suggests.
 
-    Left to itself, adaptive execution would merge such small partitions into few tasks.
+    Left to itself, adaptive execution would merge such small partitions into few tasks. ``size`` is about how
+    many rows the step holds in memory over all its tasks. Tasks are added as it grows, so their shares stay small.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(max(shuffle_partitions(rows), math.ceil(size / _ROWS_PER_TASK)), *keys)

@@ -3,6 +3,9 @@
 Each audience is reduced to MinHash values, and each band is a fixed sample of those. Two items become candidates
 only if they agree on a whole band, which a few shared crawlers hardly ever bring about. Candidates are then
 measured exactly. Large buckets are cut into blocks, and none is dropped.
+
+Bands cost hundreds of rows per item, and most items have only a few viewers. So those small audiences that
+cannot have a partner are set aside first, which loses no pair.
 """
 
 from __future__ import annotations
@@ -12,13 +15,13 @@ import random
 from fractions import Fraction
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import is_view
 from footfall.operators.joins import salted_join
 from footfall.operators.partitioning import spread
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, materialize_measured
 from footfall.sources.tables import BEHAVIOR_EVENTS
 from footfall.sql_fragments import views_sql
 
@@ -28,6 +31,9 @@ _WIDEST_BAND = 16
 _RAREST_AGREEMENT = 1 / 32
 _MISSED_AT_THRESHOLD = 0.005
 _ITEMS_PER_BLOCK = 256
+# These two decide only how many items can be set aside, not which pairs are found.
+_SMALL_AUDIENCE = 128
+_MOST_ITEMS_OF_CASUAL_USER = 128
 
 
 def find_similar_items(events: DataFrame, min_similarity: float = 0.5, min_audience: int = 5) -> DataFrame:
@@ -81,17 +87,23 @@ def _bands(threshold: float) -> list[list[int]]:
 def candidate_pairs(viewers: DataFrame, threshold: float, min_audience: int) -> DataFrame:
     """``small, small_size, large, large_size`` for items of comparable audiences that agree on some band."""
     least = F.expr(f"array({', '.join(f'min(xxhash64({seed}, user_id))' for seed in range(_HASHES))})")
-    signatures = viewers.groupBy("item_id").agg(F.count("*").alias("size"), least.alias("least"))
+    audiences = viewers.groupBy("item_id").agg(F.count("*").alias("size"))
+    sizes = materialize(audiences.where(F.col("size") >= min_audience), "audience-sizes")
+    # The join brings an item's viewers together. Otherwise every task would send its own signature of each item.
+    gathered = salted_join(viewers, _matchable_items(viewers, sizes, threshold), sizes, "user_id", hint="shuffle_hash")
+    signatures = materialize(gathered.groupBy("item_id", "size").agg(least.alias("least")), "signatures")
     bands = _bands(threshold)
     places = F.expr(f"array({', '.join(f'array({str(band)[1:-1]})' for band in bands)})")
     values = (F.get("least", F.get("band", index)) for index in range(len(bands[0])))
     members = (
-        spread(materialize(signatures.where(F.col("size") >= min_audience), "signatures"), "item_id")
+        spread(signatures, "item_id")
         .withColumn("band", F.explode(places))
         .select(F.xxhash64(*values).alias("bucket"), "item_id", "size")
     )
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "shared-buckets")
-    members = materialize(salted_join(members, shared, shared, "item_id"), "bucket-members")
+    # Even a bucket of all items holds only one band's share of these rows.
+    members = spread(members, "bucket", size=signatures.count() * len(bands))
+    members = members.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    members = materialize(members.where(F.col("count") > 1), "bucket-members")
 
     blocks = F.ceil(F.col("count") / _ITEMS_PER_BLOCK)
     small = members.select("bucket", F.pmod(F.xxhash64("item_id"), blocks), "item_id", "size")
@@ -107,6 +119,50 @@ def candidate_pairs(viewers: DataFrame, threshold: float, min_audience: int) ->
     )
 
 
+def _matchable_items(viewers: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The ``item_id, size`` rows of ``sizes``, less small audiences that are certain to resemble no other.
+
+    Two audiences share at most their common casual users, who are counted, and all busy users of either, whose items
+    are never paired up. An item stays if that bound allows a partner, or if a partner may be too large to be counted.
+    """
+    size, items, busy = F.col("size"), F.col("items"), F.col("busy")
+    small = salted_join(viewers, sizes.where(size <= _SMALL_AUDIENCE), sizes, "user_id", hint="shuffle_hash")
+    small = materialize(small, "small-audiences")
+    is_casual = items <= _MOST_ITEMS_OF_CASUAL_USER
+    users, measured = materialize_measured(
+        small.groupBy("user_id").agg(F.count("*").alias("items")),
+        "items-per-user",
+        views=F.coalesce(F.sum(items), F.lit(0)),
+        pairs=F.coalesce(F.sum(F.when(is_casual, F.floor(items * (items - 1) / 2))), F.lit(0)),
+    )
+    busy_users = materialize(users.where(~is_casual), "busy-users")
+    marked = spread(salted_join(small, busy_users, busy_users, "item_id", "left"), "item_id", size=measured["views"])
+    marked = materialize(marked.withColumn("busy", F.count(items).over(Window.partitionBy("item_id"))), "busy-counts")
+
+    one, other = F.col("one"), F.col("other")
+    meetings = (
+        spread(marked.where(items.isNull()), "user_id", size=measured["views"])
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("size", "item_id", "busy")).alias("viewed"))
+        .select(F.explode("viewed").alias("one"), "viewed")
+        .select(one, F.explode("viewed").alias("other"))
+        .where((one < other) & _at_least(one["size"], threshold, other["size"]))
+        .select(one["item_id"], other["item_id"], one["size"] + other["size"], F.least(one["busy"], other["busy"]))
+        .toDF("one", "other", "both_sizes", "busy")
+    )
+    most_shared = F.col("count") + busy
+    plausible = (
+        spread(meetings, "one", size=measured["pairs"])
+        .groupBy(meetings.columns)
+        .count()
+        .where(_at_least(most_shared, threshold, F.col("both_sizes") - most_shared))
+        .select(F.explode(F.array(one, other)).alias("item_id"))
+    )
+    mostly_busy = marked.where(_at_least(busy, threshold, size)).select("item_id")
+    near_large = sizes.where(_at_least(size, threshold, F.lit(_SMALL_AUDIENCE + 1).cast("long"))).select("item_id")
+    return sizes.join(plausible.union(mostly_busy).union(near_large).distinct(), "item_id", "left_semi")
+
+
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of items with five or more viewers each, of whom at least half viewed both."""
     return find_similar_items(BEHAVIOR_EVENTS.read(spark, data_dir))

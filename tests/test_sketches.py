@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,6 +184,30 @@ def test_crawlers_do_not_make_candidates_of_all_pairs(spark):
     assert candidates.count() < 0.02 * items * (items - 1) / 2
 
 
+def test_only_items_that_may_have_a_partner_get_a_signature(spark):
+    crawlers = range(-4, 0)
+    matchable = {
+        1: range(5),
+        2: range(10),
+        # The larger of these is too large for its users to be paired up.
+        3: range(100, 170),
+        4: range(100, 230),
+        # These share crawlers only.
+        5: [*crawlers, 300],
+        6: [*crawlers, 301],
+        # These need their crawlers to reach the threshold.
+        7: [-1, -2, 310, 311, 312],
+        8: [-1, -2, 310, 311, 313],
+    }
+    loners = {item: [crawlers[item % 4], *range(4 * item, 4 * item + 5)] for item in range(1_000, 1_600)}
+    views = [shop_event(0, user, item) for item, users in (matchable | loners).items() for user in users]
+    with mock.patch.object(similar_items, "materialize", wraps=similar_items.materialize) as stored:
+        found = similar_items.find_similar_items(frame(spark, BEHAVIOR_EVENTS.schema, views))
+    assert fetch(found.drop("similarity")) == [(1, 2, 5), (3, 4, 70), (5, 6, 4), (7, 8, 4)]
+    [signatures] = [call.args[0] for call in stored.call_args_list if call.args[1] == "signatures"]
+    assert [item for (item,) in fetch(signatures.select("item_id"))] == sorted(matchable)
+
+
 def test_stored_summaries_take_in_late_and_repeated_loads(spark, tmp_path):
     monday = [shop_event(5, user) for user in range(50)]
     tuesday = [shop_event(86_399, 77), shop_event(86_399, 1), *(shop_event(86_400, user) for user in range(40, 60))]
