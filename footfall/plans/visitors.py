@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from footfall.functions.predicates import filled, is_page, is_signed_in, is_view
 from footfall.functions.times import HOUR, epoch_ms, event_date, period_end, window_date
 from footfall.operators.parsing import parse_behavior
+from footfall.operators.partitioning import spread
 from footfall.operators.visitors import hourly_viewers
 from footfall.operators.window_totals import count_members, event_ranges
 from footfall.operators.windows import ITEM_WINDOW, SlidingWindow
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from footfall.sql_fragments import (
     EVENT_DATE_SQL,
@@ -117,19 +119,23 @@ FROM ({pages_sql()}) GROUP BY event_date
 def roll_up_category_traffic(events: DataFrame) -> DataFrame:
     """Views, distinct viewers and distinct items by date and category, by either, and in total.
 
-    Users and items are first reduced at the finest grain, so the subtotals multiply far fewer rows.
+    Users and items are first reduced at the finest grain, so the subtotals multiply far fewer rows. Each id then
+    goes to one of as many tasks as those rows need, which counts it at all four grains without a further shuffle.
     """
     user_and_item = F.posexplode(F.array("user_id", "item_id")).alias("kind", "id")
-    finest = (
+    finest = materialize(
         events.where(is_view("event_time"))
         .select(event_date().alias("event_date"), "category_id", user_and_item)
         .groupBy("event_date", "category_id", "kind", "id")
-        .agg(F.count("*").alias("views"))
+        .agg(F.count("*").alias("views")),
+        "finest-traffic",
     )
+    grains = ["date_category", "date", "category", "total"]
     grain = F.col("grain")
     is_user = F.col("kind") == 0
     return (
-        finest.withColumn("grain", F.explode(F.lit(["date_category", "date", "category", "total"])))
+        spread(finest, "kind", "id", size=finest.count() * len(grains))
+        .withColumn("grain", F.explode(F.lit(grains)))
         .groupBy(
             "grain",
             F.when(grain.isin("date_category", "date"), F.col("event_date")).alias("event_date"),

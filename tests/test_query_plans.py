@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from footfall.plans import bitmap_counts, items, lateness, shopping, urls
+from footfall.operators import partitioning
+from footfall.plans import bitmap_counts, items, lateness, shopping, urls, visitors
+from footfall.sources.tables import BEHAVIOR_EVENTS
+from tests.support import fetch, frame, shop_event
 
 
 def executed_plan(result, capsys):
@@ -33,3 +36,12 @@ def test_item_counts_take_one_shuffle_and_read_only_what_they_need(spark, data_d
 def test_batch_plans_need_no_python_no_cross_join_and_no_single_task(spark, data_dir, query, capsys):
     plan = executed_plan(query(spark, data_dir), capsys)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(("users", "tasks"), [(198, 8), (398, 16)])
+def test_subtotals_take_more_tasks_for_more_visitors(spark, users, tasks, monkeypatch, capsys):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 100)
+    views = [shop_event(0, user) for user in (None, *range(users))]
+    rollup = visitors.roll_up_category_traffic(frame(spark, BEHAVIOR_EVENTS.schema, views * 2))
+    assert re.findall(r"Exchange hashpartitioning\(.*\bid#\w+, (\d+)\)", executed_plan(rollup, capsys)) == [str(tasks)]
+    assert fetch(rollup.select("page_views", "visitors", "viewed_items")) == [(2 * len(views), users, 1)] * 4
