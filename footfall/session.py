@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Recording the Python call site of every column expression doubles the time it takes to build a plan.
 _SETTINGS = {
@@ -53,6 +55,12 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def smaller_splits(spark: SparkSession, most_bytes: int) -> dict[str, str]:
+    """The setting under which a task reads about ``most_bytes`` of files; none if the session reads no more anyway."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_BYTES).lower()).groups()
+    return {SPLIT_BYTES: str(most_bytes)} if int(number) * 1024 ** "bkmgtp".index(unit or "b") > most_bytes else {}
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of the block. A streaming query that starts in it keeps its own copy."""

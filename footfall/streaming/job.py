@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.operators.parsing import Checked, OnInvalid, parse_behavior
-from footfall.session import changed_settings, local_defaults, unset_among
+from footfall.session import changed_settings, local_defaults, smaller_splits, unset_among
 from footfall.sources import files
 from footfall.sources.lines import LineFormat, stream_lines
 from footfall.sources.scratch import scratch_path
@@ -85,6 +85,7 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._end_folder = f"{restart}/{_END_OF_INPUT}"
         self._has_windows = False
+        self._split_bytes: int | None = None
 
     @classmethod
     def replay(cls, spark: SparkSession, name: str, until: Until = Until.END_OF_INPUT) -> StreamJob:
@@ -110,6 +111,14 @@ class StreamJob:
         if self.remember("pinned", digest) != digest:
             raise ValueError(f"the job in {self.restart} was started with other values for {', '.join(settings)}")
 
+    def split_input(self, most_bytes: int) -> None:
+        """Have each task read about ``most_bytes`` of files, so that a larger micro-batch takes more tasks.
+
+        A file stream goes by the session's split size as it is at each micro-batch, so this holds for the whole
+        session until the run ends.
+        """
+        self._split_bytes = most_bytes
+
     def stream_table(self, source: str, table: Table) -> DataFrame:
         """Follow the Parquet files at ``source``, which have the schema of ``table``."""
         return stream_files(self.spark, source, "parquet", table.schema, self.options)
@@ -202,11 +211,12 @@ class StreamJob:
         closes = self._has_windows and self.options.until == Until.END_OF_INPUT
         if not closes and files.exists(self.spark, f"{self._end_folder}/{_END_OF_INPUT}"):
             raise ValueError(f"the job in {self.restart} has closed all its windows; start anew in other folders")
-        if closes:
-            # The mark makes all later rows late, so it is written only once the input has been read.
-            self._run_queries({_BATCHES_WITHOUT_INPUT: "false"})
-            files.write_marker(self.spark, self._end_folder, _END_OF_INPUT)
-        self._run_queries()
+        with changed_settings(self.spark, smaller_splits(self.spark, self._split_bytes) if self._split_bytes else {}):
+            if closes:
+                # The mark makes all later rows late, so it is written only once the input has been read.
+                self._run_queries({_BATCHES_WITHOUT_INPUT: "false"})
+                files.write_marker(self.spark, self._end_folder, _END_OF_INPUT)
+            self._run_queries()
 
     def _run_queries(self, settings: Mapping[str, str] | None = None) -> None:
         is_live = self.options.until == Until.STOPPED

@@ -25,6 +25,8 @@ _CLOCK_LEAD = 730_485 * DAY
 _CART_CLOCK_RATE = 2
 # After every date up to the year 9999 on that clock, and before the end of input.
 _LAST_SESSION_MS = END_OF_INPUT_MS * 9 // 10
+# About a million events, which take some thirty times their stored size while they are sorted.
+_SESSION_SPLIT_BYTES = 8 * 2**20
 
 
 def _with_session_clock(job: StreamJob, events: DataFrame, delay_ms: int, rate: int = 1) -> DataFrame:
@@ -33,7 +35,10 @@ def _with_session_clock(job: StreamJob, events: DataFrame, delay_ms: int, rate:
     A watermark starts at the epoch, so a session that ends before 1970 would be late from the outset.
     Here ``event_time``, and with it the watermark that Spark reports, therefore runs 2,000 years ahead,
     and ``rate`` times as fast.
+
+    To merge sessions before the shuffle, a task sorts all the events that it reads, so the input is split finely.
     """
+    job.split_input(_SESSION_SPLIT_BYTES)
     clock = F.timestamp_micros(F.unix_micros(later(F.col("event_time"), _CLOCK_LEAD)) * rate)
     ahead = events.withColumns({"happened_at": F.col("event_time"), "event_time": clock})
     return job.with_watermark(ahead, delay_ms * rate)

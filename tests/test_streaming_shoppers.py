@@ -2,7 +2,11 @@
 
 from pathlib import Path
 
-from footfall.sources.tables import ACCESS_EVENTS
+import pytest
+from pyspark.sql import functions as F
+
+from footfall.session import changed_settings
+from footfall.sources.tables import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from footfall.streaming import clients, intake, shoppers
 from footfall.streaming.job import StreamJob, Until
 from tests.support import at, crash_after, fetch, ms, shop_event
@@ -15,6 +19,20 @@ def test_a_session_spans_restarts_and_ends_after_more_than_half_an_hour(inbox):
     assert fetch(shoppers.run_visitor_sessions(inbox.job(), inbox.source)) == [(1, at(0), at(1810), 3, 1, 1)]
 
 
+@pytest.mark.parametrize(("split_size", "tasks"), [("128MB", 3), ("1m", 6)])
+def test_a_backlog_of_sessions_is_read_in_small_splits(spark, inbox, split_size, tasks):
+    # Spark counts every file as at least 4 MB.
+    for second in range(6):
+        inbox.add_events(shop_event(second))
+    job = inbox.job(Until.END_OF_INPUT)
+    job.copy_to("readers", job.stream_table(inbox.source, BEHAVIOR_EVENTS).select(F.spark_partition_id().alias("task")))
+    settings = {"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.minPartitionNum": "1"}
+    with changed_settings(spark, settings):
+        assert fetch(shoppers.run_visitor_sessions(job, inbox.source)) == [(1, at(0), at(5), 6, 6, 0)]
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    assert job.read("readers", "task int").distinct().count() == tasks
+
+
 def test_purchases_match_views_from_before_a_restart_which_are_later_forgotten(inbox):
     inbox.add_events(shop_event(99), shop_event(100), shop_event(100), shop_event(2000), shop_event(2000, item=2))
     assert fetch(shoppers.run_view_purchase_match(inbox.job(), inbox.source)) == []
