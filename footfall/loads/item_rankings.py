@@ -13,6 +13,7 @@ from footfall.functions.predicates import covering_dates, is_view
 from footfall.functions.times import epoch_ms, event_date, utc_date, window_date
 from footfall.loads.ingest import accept_lines
 from footfall.operators.parsing import BEHAVIOR_COLUMNS, OnInvalid, parse_behavior
+from footfall.operators.partitioning import spread_if_large, tasks_for
 from footfall.operators.ranking import TOP_ITEMS, top_per_window
 from footfall.operators.window_totals import sum_ranges
 from footfall.operators.windows import ITEM_WINDOW
@@ -31,10 +32,14 @@ _REACH = ITEM_WINDOW.size - ITEM_WINDOW.slide
 
 def run_rankings_build(spark: SparkSession, archive: str, output: str) -> None:
     """Start the stored rankings in the new folder ``output``, from a table of typed shop events."""
-    views = read_parquet(spark, archive, BEHAVIOR_EVENTS.schema).where(is_view("item_id", "event_time"))
-    counts = views.groupBy("item_id", _pane_end()).agg(F.count("*").alias("cnt"))
+    events, keys = read_parquet(spark, archive, BEHAVIOR_EVENTS.schema), ["item_id", "pane_end"]
+    views = events.where(is_view("item_id", "event_time")).select("item_id", _pane_end())
+    size = events.count()
+    counts = spread_if_large(views, *keys, size=size).groupBy(keys).agg(F.count("*").alias("cnt"))
     panes = _dated(counts).withColumn("file_name", F.lit(None).cast("string"))
-    replace_partitions(panes.hint("rebalance", "event_date"), f"{output}/pane_counts", "event_date")
+    # A writing task sorts all its rows by date. Ranges keep both those rows and the files few.
+    in_ranges = panes.repartitionByRange(tasks_for(size), "pane_end", "item_id")
+    replace_partitions(in_ranges, f"{output}/pane_counts", "event_date")
     ranking = _rank(read_output(spark, f"{output}/pane_counts", PANE_COUNTS_SCHEMA))
     replace_partitions(ranking.repartition("event_date"), f"{output}/rankings", "event_date")
 
@@ -55,9 +60,8 @@ def run_rankings_refresh(
     """
     table = f"{output}/pane_counts"
     events = accept_lines(parse_behavior(read_lines(spark, source, line_format)), f"{output}/quarantine", on_invalid)
-    offered = _new_panes(events, read_parquet(spark, archive, BEHAVIOR_EVENTS.schema))
     withdrawn = _stored_panes(table, list_files(spark, source, line_format)).withColumn("cnt", F.lit(0))
-    new_panes = offered.unionByName(withdrawn).groupBy(offered.drop("cnt").columns).agg(F.sum("cnt").alias("cnt"))
+    new_panes = _new_panes(events, read_parquet(spark, archive, BEHAVIOR_EVENTS.schema), withdrawn)
     new_panes = materialize(new_panes, "new-panes")
     upsert(new_panes, table, "event_date", replacing(["file_name"]))
 
@@ -95,20 +99,23 @@ def _dated(panes: DataFrame) -> DataFrame:
 
 def _rank(panes: DataFrame) -> DataFrame:
     ranges = panes.withColumns({"enters": F.col("pane_end"), "leaves": F.col("pane_end") + ITEM_WINDOW.size})
-    ranking = top_per_window(sum_ranges(ranges, ITEM_WINDOW, ["item_id"]), "item_id", TOP_ITEMS)
+    ranking = top_per_window(sum_ranges(ranges, ITEM_WINDOW, ["item_id"], size=panes.count()), "item_id", TOP_ITEMS)
     return ranking.withColumn("event_date", window_date())
 
 
-def _new_panes(events: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per file, the pane counts of the views that equal no row of ``archive``."""
+def _new_panes(events: DataFrame, archive: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Per file, the pane counts of the views that equal no row of ``archive``, merged with the ``withdrawn`` ones."""
     copies = events.where(is_view()).groupBy("file_name", *BEHAVIOR_COLUMNS).count()
     views = materialize(copies.withColumn("event_date", event_date()), "offered-views")
-    archived = archive.where(is_view() & covering_dates(partition_values(views, "event_date"))).distinct()
-    return _dated(
-        views.join(archived, list(BEHAVIOR_COLUMNS), "left_anti")
-        .groupBy("file_name", "item_id", _pane_end())
-        .agg(F.sum("count").alias("cnt"))
-    )
+    archived = archive.where(is_view() & covering_dates(partition_values(views, "event_date")))
+    size = views.count()
+    # The join deals out the views to match, so both sides are compared in tasks of bounded size.
+    archived = spread_if_large(archived, *BEHAVIOR_COLUMNS, size=size + archived.count()).distinct()
+    new_views = views.join(archived, list(BEHAVIOR_COLUMNS), "left_anti")
+    offered = _dated(new_views.select("file_name", "item_id", _pane_end(), F.col("count").alias("cnt")))
+    keys = offered.drop("cnt").columns
+    dealt = spread_if_large(offered.unionByName(withdrawn), *keys, size=size + withdrawn.count())
+    return dealt.groupBy(keys).agg(F.sum("cnt").alias("cnt"))
 
 
 def _panes_around(new_panes: DataFrame) -> DataFrame:

@@ -17,10 +17,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
+def tasks_for(size: int) -> int:
+    """The fewest tasks that can hold ``size`` rows in memory between them."""
+    return max(1, math.ceil(size / _ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *keys: Column | str, size: int = 0) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of a step that costs far more than its input's size suggests.
 
     Left to itself, adaptive execution would merge such small partitions into few tasks. ``size`` is about how
     many rows the step holds in memory over all its tasks. Tasks are added as it grows, so their shares stay small.
     """
-    return rows.repartition(max(shuffle_partitions(rows), math.ceil(size / _ROWS_PER_TASK)), *keys)
+    return rows.repartition(max(shuffle_partitions(rows), tasks_for(size)), *keys)
+
+
+def spread_if_large(rows: DataFrame, *keys: Column | str, size: int) -> DataFrame:
+    """Like ``spread``, but leave ``rows`` where they are if a single task could hold ``size`` of them."""
+    return spread(rows, *keys, size=size) if tasks_for(size) > 1 else rows

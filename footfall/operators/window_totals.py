@@ -3,6 +3,9 @@
 The input is *ranges*: rows that count in the windows ending from ``enters`` up to, but not including,
 ``leaves``. Window ends are cut into *blocks*, and all work is grouped by key and block, which bounds every
 group however hot its key. Totals stay in a compact form until ``per_window`` spells them out.
+
+Where keys are so many that groups grow with the input, pass ``size``, about the number of ranges. A large input is
+then dealt out before it is summed, over enough tasks that each holds a bounded number of groups.
 """
 
 from __future__ import annotations
@@ -15,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_ms, floor_to, period_end
-from footfall.operators.partitioning import spread
+from footfall.operators.partitioning import spread, spread_if_large
 from footfall.operators.windows import SlidingWindow
 
 # Up to this many overlapping windows, a counter for each is faster than sorting changes.
 _MOST_COUNTERS = 24
+# Most ranges reach into two blocks.
+_ROWS_PER_RANGE = 2
 
 
 @dataclass(frozen=True)
@@ -92,26 +97,28 @@ def event_ranges(events: DataFrame, window: SlidingWindow) -> DataFrame:
     return events.withColumns({"enters": enters, "leaves": enters + window.size, "cnt": F.lit(1)})
 
 
-def sliding_counts(events: DataFrame, window: SlidingWindow, keys: Sequence[str]) -> WindowTotals:
+def sliding_counts(events: DataFrame, window: SlidingWindow, keys: Sequence[str], size: int = 0) -> WindowTotals:
     """The events per key and window, as ``cnt``."""
-    return sum_ranges(event_ranges(events, window), window, keys)
+    return sum_ranges(event_ranges(events, window), window, keys, size=size)
 
 
 def sum_ranges(
-    ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str] = ("cnt",)
+    ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str] = ("cnt",), size: int = 0
 ) -> WindowTotals:
     """Sum ``measures`` per key and window. No range may be longer than the window."""
     if window.overlap > _MOST_COUNTERS:
-        return Spans(_spans(ranges, window, keys, measures), window, keys, measures)
-    return Counters(_counters(ranges, window, keys, measures), window, keys, measures)
+        return Spans(_spans(ranges, window, keys, measures, size), window, keys, measures)
+    return Counters(_counters(ranges, window, keys, measures, size), window, keys, measures)
 
 
-def count_members(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], member: str) -> WindowTotals:
+def count_members(
+    ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], member: str, size: int = 0
+) -> WindowTotals:
     """Per key and window, the sum of ``cnt`` and, as ``members``, the distinct non-null values of ``member``."""
     places = range(_block_width(window))
     counts = [f"sum(counters[{place}])" for place in places]
     members = [f"count(if(counters[{place}] > 0, `{member}`, NULL))" for place in places]
-    per_member = _counters(ranges, window, [*keys, member], ["cnt"])
+    per_member = _counters(ranges, window, [*keys, member], ["cnt"], size)
     totals = per_member.groupBy(*keys, "block").agg(_array_of(counts + members))
     return Counters(totals, window, keys, ["cnt", "members"])
 
@@ -128,7 +135,9 @@ def _is_occupied(measures: Sequence[str]) -> Column:
     return F.greatest(F.lit(0), *measures) > 0
 
 
-def _counters(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _counters(
+    ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str], size: int
+) -> DataFrame:
     """One aggregation, in which each window of a block has a sum of its own."""
     length = _block_width(window) * window.slide
     blocks = F.sequence(floor_to(F.col("enters"), length), floor_to(F.col("leaves") - 1, length), F.lit(length))
@@ -137,16 +146,18 @@ def _counters(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], mea
         for name in measures
         for offset in range(0, length, window.slide)
     ]
-    return (
+    in_blocks = (
         ranges.where("enters < leaves")
         .withColumn("block", F.explode(blocks))
         .withColumns({name: F.col(name) - F.col("block") for name in ("enters", "leaves")})
-        .groupBy(*keys, "block")
-        .agg(_array_of(sums))
     )
+    dealt = spread_if_large(in_blocks, *keys, "block", size=_ROWS_PER_RANGE * size)
+    return dealt.groupBy(*keys, "block").agg(_array_of(sums))
 
 
-def _spans(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def _spans(
+    ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measures: Sequence[str], size: int
+) -> DataFrame:
     """A total changes only where a range enters or leaves, so it is a running sum over those changes.
 
     The sum starts afresh in each block, where the ranges that reach into it enter once more. Of several
@@ -170,5 +181,6 @@ def _spans(ranges: DataFrame, window: SlidingWindow, keys: Sequence[str], measur
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_change = F.coalesce(F.lead("first_end").over(in_block), F.col("block") + window.size)
     totals = {name: F.sum(name).over(so_far) for name in measures}
-    spans = spread(changes, *keys, "block").withColumns({"last_end": next_change - window.slide, **totals})
+    dealt = spread(changes, *keys, "block", size=_ROWS_PER_RANGE * size)
+    spans = dealt.withColumns({"last_end": next_change - window.slide, **totals})
     return spans.where((F.col("first_end") <= F.col("last_end")) & _is_occupied(measures))

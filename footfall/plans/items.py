@@ -21,7 +21,7 @@ def _item_views(events: DataFrame, *required: str) -> DataFrame:
 
 def count_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> WindowTotals:
     """Every item's views per sliding window."""
-    return sliding_counts(_item_views(events), window, ["item_id"])
+    return sliding_counts(_item_views(events), window, ["item_id"], size=events.count())
 
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
 
 def rank_items_by_visitors(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, top: int = TOP_ITEMS) -> DataFrame:
     """Rank items by their distinct viewers, so that reloads cannot push an item to the top."""
-    totals = count_members(event_ranges(_item_views(events, "user_id"), window), window, ["item_id"], "user_id")
+    ranges = event_ranges(_item_views(events, "user_id"), window)
+    totals = count_members(ranges, window, ["item_id"], "user_id", size=events.count())
     return top_per_window(totals, "item_id", top, "members").select(
         "window_end", "rnk", "item_id", F.col("members").alias("visitors"), F.col("cnt").alias("page_views")
     )
@@ -88,7 +89,8 @@ def rank_items_per_category(events: DataFrame, window: SlidingWindow = ITEM_WIND
     """Rank items within each category, beside the category's views. A view belongs to the category on its row."""
     views = _item_views(events, "category_id")
     totals = sliding_counts(views, window, ["category_id"]).per_window().withColumnRenamed("cnt", "category_views")
-    ranking = top_per_window(sliding_counts(views, window, ["category_id", "item_id"]), "item_id", top)
+    counts = sliding_counts(views, window, ["category_id", "item_id"], size=events.count())
+    ranking = top_per_window(counts, "item_id", top)
     # Size estimates miss that rows multiply into windows, so a broadcast is ruled out by hand.
     return ranking.join(totals.hint("merge"), ["window_end", "category_id"])
 
@@ -118,7 +120,8 @@ def rank_rising_items(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, to
         .withColumn("cnt", (sign > 0).cast("int"))
         .withColumns({bound: F.col(bound) + delay for bound in ("enters", "leaves")})
     )
-    ranking = top_per_window(sum_ranges(ranges, window, ["item_id"], ["cnt", "gain"]), "item_id", top, "gain")
+    totals = sum_ranges(ranges, window, ["item_id"], ["cnt", "gain"], size=2 * events.count())
+    ranking = top_per_window(totals, "item_id", top, "gain")
     previous = (F.col("cnt") - F.col("gain")).alias("previous_cnt")
     return ranking.where(F.col("gain") > 0).select("window_end", "rnk", "item_id", "cnt", previous, "gain")
 

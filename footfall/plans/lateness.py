@@ -45,8 +45,8 @@ def _views_with_clock_sql(events: str) -> str:
     """
 
 
-def count_late_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
-    """Each item's timely and late views per window, from events with ``file_name`` and ``line_no``."""
+def count_late_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW, size: int = 0) -> DataFrame:
+    """Each item's timely and late views per window, from about ``size`` events with ``file_name, line_no``."""
     enters, leaves, is_late = F.col("enters"), F.col("leaves"), F.col("late_cnt") == 1
     first_open = F.least(F.greatest(window.first_end(F.col("clock_ms")), enters), leaves)
     # Each view's windows are cut in two: those already closed, and those still open.
@@ -61,12 +61,13 @@ def count_late_item_views(events: DataFrame, window: SlidingWindow = ITEM_WINDOW
             }
         )
     )
-    return sum_ranges(ranges, window, ["item_id"], ["cnt", "late_cnt"]).per_window()
+    return sum_ranges(ranges, window, ["item_id"], ["cnt", "late_cnt"], size).per_window()
 
 
 def item_counts_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item views per sliding hour, where a late view misses closed windows but counts in open ones."""
-    return count_late_item_views(parse_behavior(BEHAVIOR_LINES.read(spark, data_dir)).valid())
+    lines = BEHAVIOR_LINES.read(spark, data_dir)
+    return count_late_item_views(parse_behavior(lines).valid(), size=lines.count())
 
 
 ITEM_COUNTS_LATE_DROP_SQL = f"""

@@ -63,7 +63,7 @@ FROM ({STRICT_SHOP_EVENTS_SQL}) WHERE behavior = 'pv' GROUP BY ALL
 def count_sliding_visitors(events: DataFrame, window: SlidingWindow = ITEM_WINDOW) -> DataFrame:
     """Views and distinct viewers per sliding window. Views without a user count as views only."""
     ranges = event_ranges(events.where(is_view("event_time")), window)
-    counts = count_members(ranges, window, [], "user_id").per_window()
+    counts = count_members(ranges, window, [], "user_id", size=events.count()).per_window()
     return counts.withColumnsRenamed({"cnt": "page_views", "members": "visitors"})
 
 

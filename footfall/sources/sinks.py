@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.session import changed_settings, smaller_splits
 from footfall.sources import files
 from footfall.sources.tables import read_parquet, read_partitions
 
@@ -15,6 +16,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+# A task that publishes staged rows sorts them by partition, so they are written and read in pieces.
+_ROWS_PER_STAGED_FILE = 1_000_000
+_STAGED_SPLIT_BYTES = 8 * 2**20
 
 
 def file_key() -> Column:
@@ -40,7 +44,12 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 def replacing(keys: Sequence[str]) -> Merge:
     """The merge in which changes take the place of all stored rows with the same ``keys``."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        # A key such as a file name stands for many changes, all of which the join would otherwise hold in memory.
+        return stored.join(changes.select(*keys).distinct(), list(keys), "left_anti").unionByName(changes)
+
+    return merge
 
 
 def upsert(changes: DataFrame, path: str, partition_by: str, merge: Merge) -> DataFrame:
@@ -60,14 +69,16 @@ def upsert(changes: DataFrame, path: str, partition_by: str, merge: Merge) -> Da
     if touched:
         merged = merge(read_partitions(spark, path, schema, partition_by, touched), changes)
         with files.staging_folder(spark, staging) as folder:
-            merged.hint("rebalance", partition_by).write.parquet(f"{folder}/rows")
+            writer = merged.hint("rebalance", partition_by).write.option("maxRecordsPerFile", _ROWS_PER_STAGED_FILE)
+            writer.parquet(f"{folder}/rows")
             files.write_marker(spark, folder, _STAGED)
             _publish(spark, folder, schema, path, partition_by)
     return read_partitions(spark, path, schema, partition_by, touched)
 
 
 def _publish(spark: SparkSession, folder: str, schema: StructType, path: str, partition_by: str) -> None:
-    replace_partitions(read_parquet(spark, f"{folder}/rows", schema), path, partition_by)
+    with changed_settings(spark, smaller_splits(spark, _STAGED_SPLIT_BYTES)):
+        replace_partitions(read_parquet(spark, f"{folder}/rows", schema), path, partition_by)
     files.write_marker(spark, folder, _PUBLISHED)
 
 

@@ -1,13 +1,17 @@
 """The table loads: what they write, and that they can be repeated and resumed."""
 
+import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from footfall.loads import archive, hourly_traffic, ingest, item_rankings, publish
+from footfall.operators import partitioning
 from footfall.operators.parsing import OnInvalid
 from footfall.plans.items import rank_items
+from footfall.sources.sinks import replacing
 from footfall.sources.tables import BEHAVIOR_EVENTS, read_output
 from footfall.streaming.rankings import run_hot_items_from_topic
 from tests.support import at, crash_after, data_files, fetch, frame, log_line, ms, shop_event, shop_line
@@ -140,3 +144,32 @@ def test_a_file_that_is_offered_again_replaces_its_own_counts(spark, inbox, type
     refresh([])
     stored = read_output(spark, f"{inbox.output}/rankings", item_rankings.RANKINGS_SCHEMA).drop("event_date")
     assert fetch(stored.where("rnk > 0")) == fetch(rank_items(spark.read.parquet(typed)))
+
+
+def test_a_large_refresh_takes_more_tasks_and_ranks_the_same(spark, inbox, typed_table, monkeypatch, capsys):
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 20)
+    stored = typed_table(*(shop_event(0, item=item) for item in (*range(98), 5, 5)))
+    inbox.add_lines(shop_line(0, item=3), *[shop_line(1, item=7)] * 3)
+    with (
+        mock.patch.object(item_rankings, "replace_partitions", wraps=item_rankings.replace_partitions) as built,
+        mock.patch.object(item_rankings, "materialize", wraps=item_rankings.materialize) as refreshed,
+    ):
+        item_rankings.run_rankings_build(spark, stored, inbox.output)
+        changes = item_rankings.run_rankings_refresh(spark, inbox.source, stored, inbox.output)
+    ranks = [(1, 7, 4, 5, 3), (2, 5, 3, 0, 1), (3, 0, 1, 1, 1)]
+    assert fetch(changes) == [(ms(end), *rank) for end in range(300, HOUR + 1, 300) for rank in ranks]
+
+    for write in (*built.call_args_list, *refreshed.call_args_list):
+        write.args[0].explain()
+    rank_items(spark.read.parquet(stored)).explain()
+    tasks = re.findall(r"Exchange hashpartitioning\((?:item_id|user_id)#[^)]*, (\d+)\)", capsys.readouterr().out)
+    assert min(map(int, tasks)) > partitioning.shuffle_partitions(changes)
+
+
+def test_stored_rows_are_compared_with_each_replaced_key_once(spark, capsys):
+    schema = "file_name string, cnt bigint"
+    changes = [("b", number) for number in range(5)]
+    merged = replacing(["file_name"])(frame(spark, schema, [(None, 7), ("b", 9)]), frame(spark, schema, changes))
+    merged.explain()
+    assert "HashAggregate(keys=[file_name" in capsys.readouterr().out
+    assert fetch(merged) == [(None, 7), *changes]
