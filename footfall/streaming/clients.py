Count URLs only around bursts in client_burst_alerts_stream

Symptom: The job shuffled 141 MB for a million requests that take under 8 MB on disk.
Evidence: 110 MB of that were window counters per URL and per address, built for all traffic before the alert threshold left 3,769 rows.
Fix: Each micro-batch first sums requests per address and minute, and counts URLs only in and beside the minutes that hold half the threshold, which every alert needs. Stored state and alerts are unchanged, and no broadcast is forced.
Effect: at 1 GB of input CPU 845 -> 676 s, shuffle 1.75 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.01 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 12664 -> 7036 s, shuffle 12.85 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 8.80 GB, longest task 1117 -> 686 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 695 -> 630 s, shuffle 1.56 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 134 MB.

@@ -32,7 +32,8 @@ def run_client_burst_alerts(
     counter = SlidingCounter(window, ["ip", "url"], publish_every)
 
     def bursts(released: DataFrame) -> DataFrame:
-        busy = counter.totals_with_members(released).per_window().where(F.col("cnt") >= min_requests)
+        totals = counter.totals_with_members(counter.near_peaks(job, released, min_requests))
+        busy = totals.per_window().where(F.col("cnt") >= min_requests)
         return busy.withColumnsRenamed({"cnt": "requests", "members": "distinct_urls"})
 
     requests = job.stream_table(source, ACCESS_EVENTS)

@@ -6,7 +6,7 @@ import hashlib
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 from uuid import uuid4
@@ -86,6 +86,7 @@ class StreamJob:
         self._end_folder = f"{restart}/{_END_OF_INPUT}"
         self._has_windows = False
         self._split_bytes: int | None = None
+        self._kept = ExitStack()
 
     @classmethod
     def replay(cls, spark: SparkSession, name: str, until: Until = Until.END_OF_INPUT) -> StreamJob:
@@ -165,6 +166,11 @@ class StreamJob:
         filed = rows.withColumns(partitions)
         replace_partitions(filed if bulky else filed.hint("rebalance", *partitions), self.path(table), *partitions)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, which tells Spark their true size, and keep them until the micro-batch is delivered."""
+        self._kept.enter_context(cached(rows)).count()
+        return rows
+
     def echo(self, rows: DataFrame, label: str | None = None) -> None:
         """Print ``rows`` if the options ask for it."""
         if self.options.echo:
@@ -196,7 +202,7 @@ class StreamJob:
                 # Counting, unlike asking for a first row, makes every partition commit its state.
                 if batch.count():
                     # Spark turns adaptive execution off for stateful queries; from here on, this is a batch.
-                    with changed_settings(batch.sparkSession, adaptive):
+                    with changed_settings(batch.sparkSession, adaptive), self._kept:
                         deliver(batch, batch_id)
 
         self._writers = {"results": results.writeStream.foreachBatch(process)} | self._writers

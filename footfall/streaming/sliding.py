@@ -75,6 +75,21 @@ class SlidingCounter:
         """Like ``totals``, but the last key's distinct values are counted as ``members`` instead of told apart."""
         return count_members(released, self._reach, self.keys[:-1], self.keys[-1])
 
+    def near_peaks(self, job: StreamJob, released: DataFrame, least: int) -> DataFrame:
+        """Enough of ``released`` for ``totals_with_members`` to be right wherever the true ``cnt`` reaches ``least``.
+
+        Smaller totals may come out too low or not at all. A window's ranges enter in two neighbouring periods of
+        its size, so one of the two must hold half of ``least``. Only such periods and their neighbours are kept.
+        """
+        keys, size = self.keys[:-1], self._reach.size
+        entered, period = floor_to(F.col("enters"), size), F.col("period")
+        sums = released.groupBy(*keys, entered.alias("period")).agg(F.sum("cnt").alias("cnt"))
+        peaks = sums.where(2 * F.col("cnt") >= least)
+        around = peaks.withColumn("period", F.explode(F.array(period - size, period, period + size)))
+        # Colliding hashes only keep more ranges. Peaks grow with the input, so their size decides the kind of join.
+        wanted = job.keep(around.select(F.xxhash64(*keys, period).alias("wanted")))
+        return released.join(wanted, F.xxhash64(*keys, entered) == F.col("wanted"), "left_semi")
+
     def _weighted(self, events: DataFrame, counted: Column) -> DataFrame:
         """The keys, ``event_time`` and ``cnt``, the number of counted events that a row stands for."""
         rows = events.select(
