Shuffle views less often and narrower in items_viewed_next

Symptom: The query wrote 313 MB of shuffle and read 342 MB for four million events that take 35 MB on disk.
Evidence: Finding each view's predecessor shuffled all views three times: 55 MB to drop repeats, then 100 and 111 MB for two windows whose rows also carried their minute and a second copy of time and item.
Fix: The ordered scan now accepts repeats, so they are merged inside each task instead of by a shuffle, and it derives its helper columns after each shuffle. A busy shopper is still split by minute. Page graphs and channel paths share the scan; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 530 -> 460 s, shuffle 3.35 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2309 -> 1842 s, shuffle 21.14 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 501 -> 504 s, shuffle 3.14 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, at_most_apart, epoch_ms, floor_to
 from footfall.operators.partitioning import spread
+from footfall.streaming.combine import combine_in_tasks
 
 VISIT_GAP = 30 * MINUTE
 
@@ -36,18 +37,24 @@ def position_chunk(position: str) -> Column:
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
     """Add ``previous``, a struct of the ``order`` columns of the key's row before, or null for its first.
 
-    ``order`` must tell a key's rows apart.
+    Rows that are equal in ``order`` follow one another.
     """
-    position = F.struct(*order)
+
+    def row_before(group: WindowSpec) -> Column:
+        lagged = F.struct(*(F.lag(name).over(group).alias(name) for name in order))
+        return F.when(F.lag(F.lit(True)).over(group), lagged)
+
     in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    scanned = rows.withColumn(_CHUNK, chunk).withColumns(
-        {"previous": F.lag(position).over(in_chunk), "_is_last": F.lead(F.lit(False), 1, True).over(in_chunk)}
+    # A window's own shuffle would carry the chunk in every row, so rows are dealt out before it is added.
+    chunked = spread(rows, *keys, chunk).withColumn(_CHUNK, chunk)
+    scanned = chunked.withColumns(
+        {"previous": row_before(in_chunk), "_is_last": F.lead(F.lit(False), 1, True).over(in_chunk)}
     )
     # The first and last rows of all chunks meet in one group; inner rows stay with their chunk.
-    is_inner = F.col("previous").isNotNull() & ~F.col("_is_last")
-    across_chunks = Window.partitionBy(*keys, F.when(is_inner, F.col(_CHUNK))).orderBy(*order)
-    linked = scanned.withColumn("previous", F.coalesce("previous", F.lag(position).over(across_chunks)))
-    return linked.drop(_CHUNK, "_is_last")
+    inner_chunk = F.when(F.col("previous").isNotNull() & ~F.col("_is_last"), chunk)
+    across_chunks = Window.partitionBy(*keys, inner_chunk).orderBy(*order, "_is_last")
+    regrouped = spread(scanned.drop(_CHUNK), *keys, inner_chunk)
+    return regrouped.withColumn("previous", F.coalesce("previous", row_before(across_chunks))).drop("_is_last")
 
 
 def count_moves(events: DataFrame, visitor: str, place: str, gap: int = VISIT_GAP) -> DataFrame:
@@ -55,7 +62,8 @@ def count_moves(events: DataFrame, visitor: str, place: str, gap: int = VISIT_GA
 
     A visitor's events are ordered by time and then by place, and repeated events count once.
     """
-    steps = events.select(visitor, "event_time", place).distinct()
+    # A repeat follows its original and makes no move. Merging repeats within tasks is enough to keep chunks small.
+    steps = combine_in_tasks(events, [visitor, "event_time", place])
     source, target = F.col(f"previous.{place}"), F.col(place)
     return (
         with_previous(steps, [visitor], ["event_time", place], time_chunk(epoch_ms()))

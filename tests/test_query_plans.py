@@ -30,6 +30,14 @@ def test_item_counts_take_one_shuffle_and_read_only_what_they_need(spark, data_d
     assert "ReadSchema: struct<item_id:bigint,behavior:string,event_time:timestamp>" in plan
 
 
+def test_views_are_shuffled_twice_and_without_helper_columns_to_find_the_next_item(spark, data_dir, capsys):
+    plan = executed_plan(shopping.items_viewed_next(spark, data_dir), capsys)
+    shuffled = re.findall(r"Exchange hashpartitioning\(user_id.*\n(.*)", plan)
+    assert len(shuffled) == 2
+    assert not re.search(r"\b(_chunk|_w\d+)#", "".join(shuffled))
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "query", [bitmap_counts.hourly_traffic_summary, lateness.late_requests, shopping.category_purchase_funnel]
 )

@@ -1,11 +1,13 @@
 """The chunked and salted operators, against the plain windows and joins that they stand in for."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from footfall.operators import sequences
 from footfall.operators.joins import salted_join, summarize_and_rejoin
 from footfall.operators.sequences import (
     expand_range,
@@ -14,8 +16,10 @@ from footfall.operators.sequences import (
     with_previous,
     with_running_sums,
 )
+from footfall.plans.shopping import rank_next_items
 from footfall.session import changed_settings
-from tests.support import fetch, frame
+from footfall.sources.tables import BEHAVIOR_EVENTS
+from tests.support import fetch, frame, shop_event
 
 
 def in_order():
@@ -37,6 +41,43 @@ def test_previous_rows_are_found_across_chunks(rows):
     assert fetch(found.withColumn("previous", F.col("previous.position"))) == fetch(expected)
 
 
+def test_repeated_rows_follow_one_another(rows):
+    thrice = rows.union(rows).union(rows)
+    expected = thrice.withColumn("previous", F.lag("position").over(in_order()))
+    found = with_previous(thrice, ["key"], ["position"], position_chunk("position"))
+    assert fetch(found.withColumn("previous", F.col("previous.position"))) == fetch(expected)
+
+
+def test_the_previous_rows_of_a_hot_key_are_found_by_several_tasks(spark):
+    hot = spark.range(500_000).select(F.lit("h").alias("key"), F.col("id").alias("position"))
+    found = with_previous(hot, ["key"], ["position"], position_chunk("position"))
+    shares = [count for _, count in fetch(found.groupBy(F.spark_partition_id()).agg(F.count("previous")))]
+    assert sum(shares) == 499_999
+    assert max(shares) < 250_000
+
+
+@pytest.mark.parametrize("copies", [1, 2, 3])
+def test_repeated_and_incomplete_views_make_no_moves(spark, copies):
+    # One shopper, with a tie in time, a reload, and pauses of exactly and of just over half an hour.
+    path = [(0, 1), (10, 3), (10, 2), (59, 3), (60, 1), (1860, 2), (3660.000001, 4), (3720, 1)]
+    events = [shop_event(second, item=item) for second, item in path]
+    events += [shop_event(1, None, 8), shop_event(2, None, 9), shop_event(5, item=None), (1, 9, 1, "pv", None)]
+    events += [shop_event(6, item=9, behavior=None), shop_event(0, 2, 1), shop_event(0, 2, 5)]
+    ranking = rank_next_items(frame(spark, BEHAVIOR_EVENTS.schema, events * copies).repartition(3))
+    assert fetch(ranking) == [(1, 1, 2, 2, 3), (1, 2, 5, 1, 3), (2, 1, 3, 1, 1), (3, 1, 1, 1, 1), (4, 1, 1, 1, 1)]
+
+
+def test_a_flood_of_repeats_is_merged_before_it_meets_in_one_chunk(spark):
+    flood = frame(spark, BEHAVIOR_EVENTS.schema, [shop_event(0)] * 5_000 + [shop_event(1, item=2)]).repartition(3)
+    with mock.patch.object(sequences, "with_previous", wraps=with_previous) as scan:
+        assert fetch(rank_next_items(flood)) == [(1, 1, 2, 1, 1)]
+    assert scan.call_args.args[0].count() <= 4
+
+
+def test_no_views_make_no_moves(spark):
+    assert fetch(rank_next_items(frame(spark, BEHAVIOR_EVENTS.schema, []))) == []
+
+
 def test_sums_run_across_chunks(rows):
     found = with_running_sums(rows, ["key"], ["position"], position_chunk("position"), total=F.col("value"))
     assert fetch(found) == fetch(rows.withColumn("total", F.sum("value").over(in_order())))
